@@ -1,0 +1,112 @@
+"""What one task does with one bounded part of a tree, on Arrow tables.
+
+The module depends on NumPy and Arrow only and travels with the tasks, so executors need not have
+this package installed.
+"""
+
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+ROOT = "T"
+
+# A split must lower the summed squared error by more than MIN_FALL. Splits within a relative
+# TIE_TOLERANCE of the best one tie; the earlier feature wins, then the lower threshold.
+MIN_FALL = 1e-6
+TIE_TOLERANCE = 1e-9
+
+NODE_SCHEMA = pa.schema(
+    [
+        ("node_path", pa.string()),
+        ("feature", pa.int32()),
+        ("threshold", pa.float64()),
+        ("fall", pa.float64()),
+        ("n_rows", pa.int64()),
+        ("mean", pa.float64()),
+        ("branch", pa.string()),
+    ]
+)
+
+
+def grow_branch(examples: pa.Table, features: list[str], min_leaf: int) -> pa.Table:
+    """All nodes at and below the node that ``examples`` have reached.
+
+    Each feature is sorted once. A split keeps the order, so no child has to sort again.
+    """
+    branch = examples["node_path"][0].as_py()
+    values = np.stack([examples[name].to_numpy() for name in features])
+    weights, totals = examples["n"].to_numpy().astype(float), examples["total"].to_numpy()
+    goes_left = np.empty(len(weights), dtype=bool)
+
+    nodes, pending = [], [(branch, np.argsort(values, axis=1))]
+    while pending:
+        path, order = pending.pop()
+        n_rows, total = weights[order[0]].sum(), totals[order[0]].sum()
+        split = None
+        if n_rows >= 2 * min_leaf:
+            sorted_values = np.take_along_axis(values, order, axis=1)
+            split = _best_split(sorted_values, weights[order], totals[order], min_leaf)
+        feature, threshold, fall = split or (None, None, None)
+        nodes.append((path, feature, threshold, fall, int(n_rows), total / n_rows, branch))
+        if split:
+            goes_left[order[feature]] = sorted_values[feature] <= threshold
+            left = goes_left[order]
+            pending.append((path + "L", order[left].reshape(len(features), -1)))
+            pending.append((path + "R", order[~left].reshape(len(features), -1)))
+    return pa.table(list(zip(*nodes)), schema=NODE_SCHEMA)
+
+
+def _best_split(
+    values: np.ndarray, weights: np.ndarray, totals: np.ndarray, min_leaf: int
+) -> tuple[int, float, float] | None:
+    """The feature, threshold and fall of the best split. Each input row is sorted by a feature."""
+    n_upto, total_upto = weights.cumsum(axis=1), totals.cumsum(axis=1)
+    n_rows, total = n_upto[0, -1], total_upto[0, -1]
+    is_balanced = (n_upto >= min_leaf) & (n_upto <= n_rows - min_leaf)
+    feature, place = np.nonzero(is_balanced[:, :-1] & (values[:, :-1] < values[:, 1:]))
+    if len(feature) == 0:
+        return None
+
+    n_left, total_left = n_upto[feature, place], total_upto[feature, place]
+    gap = total_left / n_left - (total - total_left) / (n_rows - n_left)
+    falls = gap * gap * n_left * (n_rows - n_left) / n_rows
+    best_fall = falls.max()
+    if best_fall <= MIN_FALL:
+        return None
+    best = np.argmax(falls >= best_fall * (1 - TIE_TOLERANCE))
+    below, above = values[feature[best], place[best] : place[best] + 2]
+    middle = (below + above) / 2
+    return int(feature[best]), middle if middle < above else below, falls[best]
+
+
+def descend_branch(rows: pa.Table, nodes: pa.Table, features: list[str]) -> pa.Table:
+    """Replace the features of ``rows`` by the mean of the leaf that each reaches in ``nodes``."""
+    paths = nodes["node_path"].to_pylist()
+    index = {path: i for i, path in enumerate(paths)}
+    left, right = (np.array([index.get(path + side, -1) for path in paths]) for side in "LR")
+    feature = nodes["feature"].fill_null(0).to_numpy()
+    threshold = nodes["threshold"].to_numpy()
+    values = np.stack([rows[name].to_numpy() for name in features])
+
+    at = np.full(len(rows), index[min(paths, key=len)])
+    moving = np.flatnonzero(left[at] >= 0)
+    while len(moving):
+        node = at[moving]
+        goes_left = values[feature[node], moving] <= threshold[node]
+        at[moving] = np.where(goes_left, left[node], right[node])
+        moving = moving[left[at[moving]] >= 0]
+    return rows.drop_columns(features).append_column("prediction", nodes["mean"].take(at))
+
+
+def add_node_paths(nodes: pa.Table) -> pa.Table:
+    """Add ``node_path`` to one tree whose nodes are numbered parents first, from 0."""
+    nodes = nodes.sort_by("node")
+    paths = [ROOT] * len(nodes)
+    for node, (left, right) in enumerate(zip(nodes["left"].to_numpy(), nodes["right"].to_numpy())):
+        if left >= 0:
+            paths[left], paths[right] = paths[node] + "L", paths[node] + "R"
+    return nodes.append_column("node_path", pa.array(paths))

@@ -1,0 +1,69 @@
+"""Stored reports that follow their input batch by batch and always equal a full recomputation."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfcast.operators.lookup import Lookup, join_null_safe, keep_matching
+from shelfcast.sources.stored import CountTable, KeyedTable
+
+COMPACT_EVERY = 16
+
+_LIVE = "_live"
+
+
+class IncrementalReport:
+    """One stored row per group of ``keys``, derived from stored counts.
+
+    Medians cannot be merged, but counts of values can. A batch adds its counts, and only the
+    groups that it touches are summarized again and upserted. Negative counts take rows back out,
+    and a group that loses all its rows disappears.
+
+    ``summarize`` turns the counts of some whole groups into one row for each of them.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str],
+        summarize: Callable[[DataFrame], DataFrame],
+    ):
+        self._keys = tuple(keys)
+        self._summarize = summarize
+        self._counts = CountTable(spark, f"{root}/counts")
+        self._report = KeyedTable(spark, f"{root}/report", keys)
+
+    def version(self) -> int | None:
+        """The number of the last batch whose counts are stored, or None."""
+        return self._counts.version()
+
+    def update(self, number: int, counts: DataFrame) -> None:
+        """Add the counts of batch ``number``. A batch that was added before is not added again."""
+        self._counts.add(number, counts)
+        self.catch_up()
+
+    def catch_up(self) -> None:
+        """Bring the report in line with the stored counts, also after an update was stopped."""
+        reported, counted = self._report.version(), self._counts.version()
+        if reported == counted:
+            return
+        counts = self._counts.read(counted)
+        if reported is None:
+            rows = self._live_rows(counts)
+        else:
+            added = self._counts.added(reported, counted)
+            touched = Lookup.store(added.select(*self._keys).distinct(), self._keys)
+            live = self._live_rows(CountTable.total(keep_matching(counts, touched)))
+            rows = join_null_safe(touched.table, live, self._keys, "left").select(*live.columns)
+        self._report.add(counted, rows)
+        self._counts.compact(COMPACT_EVERY)
+        self._report.compact(COMPACT_EVERY)
+
+    def read(self) -> DataFrame:
+        """The report as of the last finished update."""
+        return self._report.read().where(_LIVE).drop(_LIVE)
+
+    def _live_rows(self, counts: DataFrame) -> DataFrame:
+        return self._summarize(counts).withColumn(_LIVE, F.lit(True))

@@ -1,0 +1,93 @@
+"""Keeping stored statistics and encoded rows in line with a history that gets revised."""
+
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfcast.functions.statistics import SPREAD
+from shelfcast.operators.encoding import QuantileTargetEncoder, QuantileTargetEncoderModel
+from shelfcast.operators.histograms import (
+    CATEGORY_KEYS,
+    aggregate_categories,
+    has_many_values,
+    labelled,
+    order_statistics,
+)
+from shelfcast.operators.incremental import IncrementalReport
+from shelfcast.schema import DEMAND, ID_COLUMNS, REQUEST_ID
+from shelfcast.sources.history import SIGN, StoredHistory
+from shelfcast.sources.scratch import materialize
+from shelfcast.sources.stored import KeyedTable
+
+
+class StoredStatistics:
+    """The median, quartiles and range of demand per id and overall, updated without a refit.
+
+    Feed a store either batches of new rows or the versions of one stored history, not both.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._report = IncrementalReport(spark, root, CATEGORY_KEYS, _summarize)
+
+    def add_rows(self, batch_no: int, rows: DataFrame) -> None:
+        """Count a batch of new history rows. A repeated batch number changes nothing."""
+        self._report.update(batch_no, _demand_counts(rows, F.count("*")))
+
+    def follow(self, history: StoredHistory) -> None:
+        """Catch up with ``history``: replaced rows are counted out, and their revisions in."""
+        counted, latest = self._report.version(), history.version()
+        if counted == latest:
+            self._report.catch_up()
+        else:
+            changes = history.changes(counted, latest)
+            self._report.update(latest, _demand_counts(changes, F.sum(SIGN)))
+
+    def read(self) -> DataFrame:
+        """``feature``, ``category``, ``n_rows`` and the statistics; a null category is overall."""
+        return self._report.read().select("feature", "category", "n_rows", *SPREAD)
+
+    def encoding(self) -> QuantileTargetEncoderModel:
+        """The current statistics as a fitted encoding."""
+        return QuantileTargetEncoder(statistics=SPREAD).from_statistics(self.read())
+
+
+class StoredFeatures:
+    """Encoded scoring rows by request id. They keep their ids, so they can be encoded again."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._table = KeyedTable(spark, root, [REQUEST_ID])
+
+    def create(self, requests: DataFrame, encoding: QuantileTargetEncoderModel) -> "StoredFeatures":
+        """Store the encoded requests, unless the table exists already."""
+        self._table.add(0, encoding.transform(requests))
+        return self
+
+    def refresh(self, encoding: QuantileTargetEncoderModel) -> DataFrame:
+        """Upsert the rows whose features differ under ``encoding``.
+
+        Returns their id and new features, and ``n_changed``: how many of these differ.
+        """
+        stored = self._table.read()
+        features = encoding.getOutputCols()
+        both = encoding.transform(stored.withColumnsRenamed({c: f"old_{c}" for c in features}))
+        differs = [(~F.equal_null(name, f"old_{name}")).cast("int") for name in features]
+        compared = both.select(*stored.columns, reduce(add, differs).alias("n_changed"))
+        changed = materialize(compared.where("n_changed > 0"), "changed-features")
+        self._table.add(self._table.version() + 1, changed.drop("n_changed"))
+        return changed.select(REQUEST_ID, *features, "n_changed")
+
+    def read(self) -> DataFrame:
+        return self._table.read()
+
+
+def _demand_counts(rows: DataFrame, count: Column) -> DataFrame:
+    rows = labelled(rows, DEMAND).withColumnRenamed(DEMAND, "value")
+    counts = aggregate_categories(rows, ID_COLUMNS, [count.alias("n")], ["value"], overall=True)
+    return counts.where(F.col("n") != 0)
+
+
+def _summarize(counts: DataFrame) -> DataFrame:
+    many_values = has_many_values(counts, "value")
+    return order_statistics(counts, CATEGORY_KEYS, SPREAD, many_values=many_values)

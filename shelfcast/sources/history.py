@@ -1,0 +1,70 @@
+"""The stored sales history, kept up to date with late and corrected rows."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfcast.operators.lookup import Lookup, keep_matching
+from shelfcast.schema import HISTORY_COLUMNS, REVISION_ID, ROW_ID
+from shelfcast.sources.scratch import materialize
+from shelfcast.sources.stored import KeyedTable, newest
+
+IS_NEW = "is_new"
+SIGN = "sign"
+
+
+def apply_revisions(history: DataFrame, revisions: DataFrame) -> DataFrame:
+    """``history`` with the newest revision of each row in its place, without storing anything."""
+    untouched = history.join(revisions.select(ROW_ID).distinct(), ROW_ID, "left_anti")
+    revised = newest(revisions.select(*history.columns, REVISION_ID), [ROW_ID], REVISION_ID)
+    return untouched.unionByName(revised.drop(REVISION_ID))
+
+
+class StoredHistory(KeyedTable):
+    """History rows by ``row_id``.
+
+    Each row also holds the ``revision_id`` that last wrote it (null if none has) and ``is_new``:
+    whether it was inserted by a revision. A merge writes the changed rows only, never the table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, [ROW_ID])
+
+    def create(self, history: DataFrame) -> "StoredHistory":
+        """Store the unrevised history, unless the table exists already."""
+        unrevised = {REVISION_ID: F.lit(None).cast("bigint"), IS_NEW: F.lit(False)}
+        self.add(0, history.select(ROW_ID, *HISTORY_COLUMNS).withColumns(unrevised))
+        return self
+
+    def merge(self, revisions: DataFrame) -> None:
+        """Upsert the revisions that are newer than the stored rows.
+
+        A revision replaces the whole row, nulls included. Copies, older revisions and revisions
+        that were merged before change no row, so batches may come in any order, and a merge that
+        was stopped can simply be run again.
+        """
+        stored = self.read().select(ROW_ID, F.col(REVISION_ID).alias("_stored"), IS_NEW)
+        incoming = revisions.select(ROW_ID, *HISTORY_COLUMNS, REVISION_ID)
+        incoming = materialize(newest(incoming, [ROW_ID], REVISION_ID), "revisions")
+        stored = keep_matching(stored, Lookup.measure(incoming.select(ROW_ID), [ROW_ID]))
+        changes = (
+            incoming.join(stored, ROW_ID, "left")
+            .where(F.isnull("_stored") | (F.col(REVISION_ID) > F.col("_stored")))
+            .select(*incoming.columns, F.coalesce(IS_NEW, F.lit(True)).alias(IS_NEW))
+        )
+        self.add(self.version() + 1, changes)
+
+    def revised_rows(self) -> DataFrame:
+        """The stored rows that a revision wrote."""
+        return self.read().where(F.isnotnull(REVISION_ID))
+
+    def changes(self, after: int | None, upto: int) -> DataFrame:
+        """What happened between two versions: rows that came (``sign`` 1) and that went (-1).
+
+        With ``after`` None, every row has come.
+        """
+        new_rows = self.read(upto).withColumn(SIGN, F.lit(1))
+        if after is None:
+            return new_rows
+        old_rows = self.read(after).withColumn(SIGN, F.lit(-1))
+        touched = Lookup.measure(self.added(after, upto).select(ROW_ID), [ROW_ID])
+        return keep_matching(old_rows.unionByName(new_rows.where(F.isnotnull(REVISION_ID))), touched)

@@ -1,0 +1,34 @@
+"""Fitted models under one folder, as numbered versions that appear whole or not at all."""
+
+from typing import TypeVar
+
+from pyspark.sql import SparkSession
+
+from shelfcast.errors import NothingStoredError
+from shelfcast.sources import files
+from shelfcast.sources.stored import Commits
+
+M = TypeVar("M")
+
+
+class ModelStore:
+    """Holds anything with ``save(path)`` and ``load(path)``. Earlier versions stay in place."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._versions = Commits(spark, root)
+
+    def is_empty(self) -> bool:
+        return not self._versions.folders()
+
+    def save(self, model) -> None:
+        """Store ``model`` as the newest version."""
+        folder = self._versions.new_folder(max(self._versions.folders(), default=0) + 1)
+        model.save(folder)
+        files.touch(self._versions.spark, f"{folder}/_SUCCESS")
+
+    def load(self, kind: type[M]) -> M:
+        """The newest complete version."""
+        folders = self._versions.folders()
+        if not folders:
+            raise NothingStoredError(f"No model has been stored under {self._versions.root}.")
+        return kind.load(folders[max(folders)])

@@ -1,0 +1,54 @@
+"""Intermediate results that survive the loss of any executor.
+
+They are Parquet tables under ``spark.checkpoint.dir``, in a folder that this run creates for
+itself and that goes away when the application ends.
+"""
+
+import re
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shelfcast.sources import files
+
+_RUN_FOLDER = f"shelfcast-{uuid.uuid4().hex}"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may go without naming one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfcast-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new, unused path in the shared folder. ``label`` says what will be put there."""
+    run_folder = f"{shared_folder(spark).rstrip('/')}/{_RUN_FOLDER}"
+    files.make_temporary_folder(spark, run_folder)
+    return f"{run_folder}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` once and return them as a written table, without their lineage."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, label)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the length of a block. Lost parts are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

@@ -1,0 +1,147 @@
+"""Parquet tables that grow by numbered batches and can be stopped at any moment.
+
+Each batch is an ordinary Spark write to a new folder, and counts once its ``_SUCCESS`` marker is
+there. A batch number is committed at most once, so replaying a batch changes nothing, and the
+leftovers of a failed write are never read. Nothing is renamed, overwritten or deleted, so this
+also holds on object stores. A table has one writer at a time.
+"""
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfcast.errors import NothingStoredError
+from shelfcast.operators.lookup import join_null_safe
+from shelfcast.sources import files
+
+_BATCH = "_batch"
+
+
+class Commits:
+    """The numbered, completely written folders under one root."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self._schema = None
+
+    def folders(self) -> dict[int, str]:
+        """The committed folders by number, in ascending order."""
+        markers = files.glob(self.spark, f"{self.root}/[0-9]*-*/_SUCCESS")
+        paths = [marker.removesuffix("/_SUCCESS") for marker in markers]
+        return {int(path.rsplit("/", 1)[-1].split("-")[0]): path for path in paths}
+
+    def new_folder(self, number: int) -> str:
+        """A path for one attempt at writing ``number``."""
+        return f"{self.root}/{number:010d}-{uuid.uuid4().hex[:8]}"
+
+    def write(self, number: int, rows: DataFrame) -> None:
+        """Commit ``rows`` as ``number``, unless that number is committed already."""
+        if number not in self.folders():
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.parquet(self.new_folder(number))
+            self._schema = rows.schema
+
+    def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
+        """The rows of the given commits, or of all of them."""
+        folders = self.folders()
+        paths = list(folders.values()) if numbers is None else [folders[n] for n in numbers]
+        if not paths:
+            raise NothingStoredError(f"Nothing has been committed to {self.root}.")
+        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
+        return reader.parquet(*paths)
+
+
+class BatchedTable:
+    """A snapshot and the batches after it. The first batch is the first snapshot.
+
+    Adding a batch writes that batch only. ``compact`` folds the batches into a new snapshot, to
+    keep reads short. Subclasses say how batches combine.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.root = root
+        self._snapshots = Commits(spark, f"{root}/snapshots")
+        self._batches = Commits(spark, f"{root}/batches")
+
+    def version(self) -> int | None:
+        """The number of the last committed batch, or None for a table that is still empty."""
+        return max([*self._snapshots.folders(), *self._batches.folders()], default=None)
+
+    def has(self, number: int) -> bool:
+        version = self.version()
+        return version is not None and number <= version
+
+    def add(self, number: int, rows: DataFrame) -> None:
+        """Commit ``rows`` as batch ``number``. Numbers ascend; a repeated one is ignored."""
+        version = self.version()
+        if version is None:
+            self._snapshots.write(number, rows)
+        elif number > version:
+            self._batches.write(number, rows.withColumn(_BATCH, F.lit(number).cast("bigint")))
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table after batch ``version``, by default the last."""
+        snapshot, batches = self._parts(version)
+        rows = self._snapshots.read([snapshot])
+        return self._combine(rows, self._batches.read(batches)) if batches else rows
+
+    def added(self, after: int, upto: int) -> DataFrame:
+        """The rows of the batches in (``after``, ``upto``], as they were added."""
+        numbers = [number for number in self._batches.folders() if after < number <= upto]
+        return self._batches.read(numbers).drop(_BATCH)
+
+    def compact(self, min_batches: int = 1) -> None:
+        """Write a new snapshot if at least ``min_batches`` have been added since the last."""
+        _, batches = self._parts(None)
+        if batches and len(batches) >= min_batches:
+            self._snapshots.write(batches[-1], self._compacted(self.read(batches[-1])))
+
+    def _parts(self, version: int | None) -> tuple[int, list[int]]:
+        limit = float("inf") if version is None else version
+        snapshot = max((n for n in self._snapshots.folders() if n <= limit), default=None)
+        if snapshot is None:
+            raise NothingStoredError(f"Nothing has been committed to {self.root}.")
+        return snapshot, [n for n in self._batches.folders() if snapshot < n <= limit]
+
+    def _combine(self, snapshot: DataFrame, batches: DataFrame) -> DataFrame:
+        return snapshot.unionByName(batches.drop(_BATCH))
+
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+
+class CountTable(BatchedTable):
+    """Counts ``n`` per combination of the other columns. Batches add up and may be negative.
+
+    ``read`` leaves the adding to ``total``, so that a filter can go in between.
+    """
+
+    @staticmethod
+    def total(counts: DataFrame) -> DataFrame:
+        """One row per combination whose counts do not cancel out."""
+        keys = [name for name in counts.columns if name != "n"]
+        return counts.groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") != 0)
+
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return self.total(rows)
+
+
+class KeyedTable(BatchedTable):
+    """One row per value of ``keys``. A batch updates the keys it holds and inserts the new ones."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
+        super().__init__(spark, root)
+        self.keys = tuple(keys)
+
+    def _combine(self, snapshot: DataFrame, batches: DataFrame) -> DataFrame:
+        untouched = join_null_safe(snapshot, batches.select(*self.keys), self.keys, "left_anti")
+        return untouched.unionByName(newest(batches, self.keys, _BATCH).drop(_BATCH))
+
+
+def newest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """The row with the greatest ``version`` per key. A much-revised key shrinks on the map side."""
+    whole_row = F.max_by(F.struct(*rows.columns), version).alias("_row")
+    return rows.groupBy(*keys).agg(whole_row).select("_row.*")
