@@ -46,7 +46,9 @@ def aggregate_categories(
     ``keep_null`` makes null a category. ``overall`` adds a group of all rows, whose feature is
     ``OVERALL`` and whose category is null.
     """
-    categories = _categories(rows, features) + ([F.lit(None)] if overall else [])
+    categories = _categories(rows, features)
+    if overall:
+        categories.append(F.lit(None) if features else F.lit(None).cast("bigint"))
     stacked = rows.select("*", F.posexplode(F.array(*categories)).alias("_feature", "_category"))
     if not keep_null:
         stacked = stacked.where(f"_category IS NOT NULL OR _feature = {len(features)}")
@@ -110,10 +112,10 @@ def category_statistics(
     overall: bool = False,
 ) -> DataFrame:
     """Statistics of ``target`` per feature, non-null category and ``by``, over labelled rows."""
-    rows = labelled(rows, target)
-    counts = category_counts(rows, features, [*by, target], overall=overall)
+    rows = labelled(rows, target).withColumn("_target", F.col(target))
+    counts = category_counts(rows, features, [*by, "_target"], overall=overall)
     return order_statistics(
-        counts.withColumnRenamed(target, "value"),
+        counts.withColumnRenamed("_target", "value"),
         [*CATEGORY_KEYS, *by],
         statistics,
         many_values=has_many_values(rows, target),
