@@ -7,6 +7,7 @@ A statistic is named ``median``, ``<percent>pct``, ``min``, ``max`` or ``range``
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,13 +16,7 @@ MEDIAN = ("median",)
 SPREAD = ("median", "25pct", "75pct", "range")
 QUANTILES = ("median", "5pct", "25pct", "75pct", "95pct")
 
-# The range is taken in the value's own type, and in doubles only where that would overflow.
-_EXTREMES = {
-    "min": "min(value)",
-    "max": "max(value)",
-    "range": """coalesce(double(try_subtract(max(value), min(value))),
-                         double(max(value)) - double(min(value)))""",
-}
+_EXTREMES = ("min", "max", "range")
 
 
 def percent_of(statistic: str) -> int | None:
@@ -37,25 +32,42 @@ def percent_of(statistic: str) -> int | None:
     return int(statistic.removesuffix("pct"))
 
 
-def order_statistic(statistic: str) -> Column:
-    """The aggregate for ``statistic``. Quantile q interpolates linearly at position (n - 1) q."""
+def order_statistic(statistic: str, n: str = "n") -> Column:
+    """The aggregate for ``statistic`` of the values that column ``n`` counts; null without any.
+
+    Quantile q interpolates linearly at position (count - 1) q of the sorted values.
+    """
     percent = percent_of(statistic)
     if percent is None:
-        return F.expr(_EXTREMES[statistic])
+        least, greatest = f"min(if({n} > 0, value, null))", f"max(if({n} > 0, value, null))"
+        # The range is taken in the value's own type, and in doubles only where that overflows.
+        exact = f"double(try_subtract({greatest}, {least}))"
+        spread = f"coalesce({exact}, double({greatest}) - double({least}))"
+        return F.expr({"min": least, "max": greatest, "range": spread}[statistic])
     # Positions are counted in hundredths, so that finding the two neighbours needs no floats.
-    position = f"((n_total - 1) * {percent})"
-    below = f"double(min(if(n_upto * 100 > {position}, value, null)))"
-    above = f"double(min(if((n_upto - 1) * 100 >= {position}, value, null)))"
+    position = f"if({n}_total > 0, ({n}_total - 1) * {percent}, null)"
+    below = f"double(min(if({n}_upto * 100 > {position}, value, null)))"
+    above = f"double(min(if(({n}_upto - 1) * 100 >= {position}, value, null)))"
     return F.expr(f"{below} + ({above} - {below}) * (max({position} % 100) / 100)")
 
 
-def deviation_from_median() -> Column:
+def decides(statistics: Sequence[str]) -> Column:
+    """Whether a row of a ranked histogram holds an extreme, or a rank that ``statistics`` use."""
+    percents = {0, 100, *map(percent_of, statistics)} - {None}
+    tests = [
+        f"(n_total - 1) * {percent} BETWEEN (n_upto - n - 1) * 100 AND n_upto * 100"
+        for percent in sorted(percents)
+    ]
+    return F.expr(" OR ".join(tests))
+
+
+def deviation_from_median(n: str = "n") -> Column:
     """The aggregate for the summed absolute distance of whole-number values from their median.
 
     That is the sum of the upper half of the values minus the sum of the lower half, so the
     median itself is never needed.
     """
-    half = "(n_total div 2)"
-    in_upper_half = f"least(n, greatest(n_upto - (n_total - {half}), 0))"
-    in_lower_half = f"least(n, greatest({half} - (n_upto - n), 0))"
-    return F.expr(f"sum(cast(value as decimal(20, 0)) * ({in_upper_half} - {in_lower_half}))")
+    half = f"({n}_total div 2)"
+    in_upper_half = f"least({n}, greatest({n}_upto - ({n}_total - {half}), 0))"
+    in_lower_half = f"least({n}, greatest({half} - ({n}_upto - {n}), 0))"
+    return F.expr(f"sum(cast(value AS decimal(20, 0)) * ({in_upper_half} - {in_lower_half}))")

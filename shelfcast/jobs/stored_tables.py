@@ -59,7 +59,7 @@ def merge_revisions(
 def refresh_statistics(
     spark: SparkSession, history_path: str, revisions_path: str, store_path: str
 ) -> StoredStatistics:
-    """``merge_revisions``, and update the encoding statistics that are stored beside the history."""
+    """Merge revisions, and update the encoding statistics that are stored beside the history."""
     statistics = StoredStatistics(spark, f"{store_path}/statistics")
     statistics.follow(_open_history(spark, history_path, revisions_path, store_path))
     statistics.follow(merge_revisions(spark, history_path, revisions_path, store_path))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Model, PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.statistics import MEDIAN, QUANTILES, SPREAD
 from shelfcast.models.learners import PREDICTION, BoostedTrees, Forest, Tree
@@ -31,6 +31,10 @@ class Forecaster:
     def encoding(self) -> QuantileTargetEncoderModel:
         return self.model.stages[0]
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.encoding.table.sparkSession
+
     @property
     def features(self) -> list[str]:
         return self.model.stages[1].getInputCols()

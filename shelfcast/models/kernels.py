@@ -33,54 +33,71 @@ NODE_SCHEMA = pa.schema(
 
 
 def grow_branch(examples: pa.Table, features: list[str], min_leaf: int) -> pa.Table:
-    """All nodes at and below the node that ``examples`` have reached.
+    """All nodes at and below the node that ``examples`` have reached, grown a level at a time.
 
-    Each feature is sorted once. A split keeps the order, so no child has to sort again.
+    Row f of ``order`` lists the examples node by node, and within a node by feature f. Splitting
+    keeps that order, so each feature is sorted only once.
     """
     branch = examples["node_path"][0].as_py()
     values = np.stack([examples[name].to_numpy() for name in features])
-    weights, totals = examples["n"].to_numpy().astype(float), examples["total"].to_numpy()
-    goes_left = np.empty(len(weights), dtype=bool)
-
-    nodes, pending = [], [(branch, np.argsort(values, axis=1))]
-    while pending:
-        path, order = pending.pop()
-        n_rows, total = weights[order[0]].sum(), totals[order[0]].sum()
-        split = None
-        if n_rows >= 2 * min_leaf:
-            sorted_values = np.take_along_axis(values, order, axis=1)
-            split = _best_split(sorted_values, weights[order], totals[order], min_leaf)
-        feature, threshold, fall = split or (None, None, None)
-        nodes.append((path, feature, threshold, fall, int(n_rows), total / n_rows, branch))
-        if split:
-            goes_left[order[feature]] = sorted_values[feature] <= threshold
-            left = goes_left[order]
-            pending.append((path + "L", order[left].reshape(len(features), -1)))
-            pending.append((path + "R", order[~left].reshape(len(features), -1)))
-    return pa.table(list(zip(*nodes)), schema=NODE_SCHEMA)
-
-
-def _best_split(
-    values: np.ndarray, weights: np.ndarray, totals: np.ndarray, min_leaf: int
-) -> tuple[int, float, float] | None:
-    """The feature, threshold and fall of the best split. Each input row is sorted by a feature."""
-    n_upto, total_upto = weights.cumsum(axis=1), totals.cumsum(axis=1)
-    n_rows, total = n_upto[0, -1], total_upto[0, -1]
-    is_balanced = (n_upto >= min_leaf) & (n_upto <= n_rows - min_leaf)
-    feature, place = np.nonzero(is_balanced[:, :-1] & (values[:, :-1] < values[:, 1:]))
-    if len(feature) == 0:
-        return None
-
-    n_left, total_left = n_upto[feature, place], total_upto[feature, place]
-    gap = total_left / n_left - (total - total_left) / (n_rows - n_left)
-    falls = gap * gap * n_left * (n_rows - n_left) / n_rows
-    best_fall = falls.max()
-    if best_fall <= MIN_FALL:
-        return None
-    best = np.argmax(falls >= best_fall * (1 - TIE_TOLERANCE))
-    below, above = values[feature[best], place[best] : place[best] + 2]
+    weights, totals = examples["n"].to_numpy(), examples["total"].to_numpy()
+    if np.abs(totals).sum() >= 2**53:
+        # Running totals span nodes, so one huge label must not cost the other nodes their digits.
+        totals = totals.astype(np.longdouble)
+
+    levels = []
+    order = np.argsort(values, axis=1)
+    paths, sizes = np.array([branch], dtype=object), np.array([len(weights)])
+    goes_left, goes_right = np.empty((2, len(weights)), dtype=bool)
+    while len(paths):
+        sorted_values = np.take_along_axis(values, order, axis=1)
+        level = _split_level(sorted_values, weights[order], totals[order], sizes, min_leaf)
+        columns = level | {"node_path": paths, "branch": [branch] * len(paths)}
+        levels.append(pa.table({k: pa.array(v, from_pandas=True) for k, v in columns.items()}))
+
+        # A leaf's threshold is NaN, so its examples go to neither side and drop out.
+        node, members = np.repeat(np.arange(len(paths)), sizes), order[0]
+        value = values[np.nan_to_num(level["feature"]).astype(int)[node], members]
+        goes_left[members] = value <= level["threshold"][node]
+        goes_right[members] = value > level["threshold"][node]
+        sides = (goes_left[order], goes_right[order])
+        order = np.hstack([order[side].reshape(len(features), -1) for side in sides])
+        sizes = np.hstack([np.bincount(node[side[0]], minlength=len(paths)) for side in sides])
+        paths, sizes = np.hstack([paths + "L", paths + "R"])[sizes > 0], sizes[sizes > 0]
+    return pa.concat_tables(levels).select(NODE_SCHEMA.names).cast(NODE_SCHEMA)
+
+
+def _split_level(
+    values: np.ndarray, weights: np.ndarray, totals: np.ndarray, sizes: np.ndarray, min_leaf: int
+) -> dict[str, np.ndarray]:
+    """The size, mean and best split of each node; NaN where a node has no split."""
+    starts = np.cumsum(sizes) - sizes
+    n_rows, total = np.add.reduceat(weights[0], starts), np.add.reduceat(totals[0], starts)
+
+    # A cut after a node's last example leaves nothing on the right, and so is never balanced.
+    feature, place = np.nonzero(values[:, :-1] < values[:, 1:])
+    node = np.repeat(np.arange(len(sizes)), sizes)[place]
+    n_left = weights.cumsum(axis=1)[feature, place] - (np.cumsum(n_rows) - n_rows)[node]
+    balanced = np.minimum(n_left, n_rows[node] - n_left) >= min_leaf
+    feature, place, node, n_left = (column[balanced] for column in (feature, place, node, n_left))
+
+    n_right = n_rows[node] - n_left
+    total_left = totals.cumsum(axis=1)[feature, place] - (np.cumsum(total) - total)[node]
+    gap = (total_left / n_left - (total[node] - total_left) / n_right).astype(float)
+    fall = gap * gap * n_left * n_right / n_rows[node]
+    best_fall = np.zeros(len(sizes))
+    np.maximum.at(best_fall, node, fall)
+
+    # Cuts are listed by feature and then by value, so a node's first tie is its winner.
+    ties = np.flatnonzero((fall > MIN_FALL) & (fall >= best_fall[node] * (1 - TIE_TOLERANCE)))
+    split_nodes, first = np.unique(node[ties], return_index=True)
+    best = ties[first]
+    below, above = values[feature[best], place[best]], values[feature[best], place[best] + 1]
     middle = (below + above) / 2
-    return int(feature[best]), middle if middle < above else below, falls[best]
+    splits = np.full((3, len(sizes)), np.nan)
+    splits[:, split_nodes] = feature[best], np.where(middle < above, middle, below), fall[best]
+    summary = {"n_rows": n_rows, "mean": (total / n_rows).astype(float)}
+    return summary | dict(zip(("feature", "threshold", "fall"), splits))
 
 
 def descend_branch(rows: pa.Table, nodes: pa.Table, features: list[str]) -> pa.Table:

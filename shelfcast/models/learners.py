@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.noise import DEFAULT_STRENGTH, jittered
 from shelfcast.operators.encoding import QuantileTargetEncoderModel
 from shelfcast.operators.histograms import labelled
+from shelfcast.operators.reshape import spread
 
 LABEL = "label"
 WEIGHT = "weight"
@@ -116,9 +117,7 @@ class Forest:
         target, features = encoding.getLabelCol(), encoding.getOutputCols()
         rows = labelled(history, target).select(*row_key, *encoding.getInputCols(), target)
         cores = history.sparkSession.sparkContext.defaultParallelism
-        n_tasks = min(cores, encoding.n_rows // _MIN_ROWS_PER_TASK)
-        if rows.rdd.getNumPartitions() < n_tasks:
-            rows = rows.repartition(n_tasks, *row_key)
+        rows = spread(rows, row_key, min(cores, 1 + encoding.n_rows // _MIN_ROWS_PER_TASK))
 
         # Bootstrap draws follow the order of the rows, so a fixed order lets a lost partition be
         # recomputed with the same draws. It also makes neighbours take the same way down the

@@ -1,4 +1,4 @@
-"""Target encoding: replace each id by order statistics of the target among the rows that hold it."""
+"""Target encoding: each id stands for order statistics of the target in the rows that hold it."""
 
 from collections.abc import Sequence
 
@@ -15,7 +15,7 @@ from pyspark.ml.util import (
     MLWritable,
     MLWriter,
 )
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.errors import NoTrainingRowsError
@@ -164,22 +164,17 @@ class QuantileTargetEncoderModel(Model, _EncoderParams, MLReadable, MLWritable):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         self._check_fallback()
         statistics = self.getStatistics()
-        encoded = self._categories.attach(
-            dataset, {name: self._as_output(F.col(name)) for name in statistics}
-        )
-        fallbacks = {name: self._as_output(F.lit(self.fallback_value(name))) for name in statistics}
-        return encoded.withColumns(
-            {
-                f"{key}_{name}": F.coalesce(f"{key}_{name}", fallback)
-                for key in self.getInputCols()
-                for name, fallback in fallbacks.items()
-            }
-        )
-
-    def _as_output(self, value: Column) -> Column:
+        values = {name: F.col(name).cast("double") for name in statistics}
+        fills = {name: self.fallback_value(name) for name in statistics}
+        fills = {name: float(fill) for name, fill in fills.items() if fill is not None}
         if self.isDefined(self.decimals):
-            return F.round(value.cast("double"), self.getOrDefault(self.decimals))
-        return value.cast("double")
+            # Rounding the lookup table costs far less than rounding every encoded row.
+            decimals = self.getOrDefault(self.decimals)
+            values = {name: F.round(value, decimals) for name, value in values.items()}
+            fills = {name: round(fill, decimals) for name, fill in fills.items()}
+        return self._categories.attach(dataset, values).fillna(
+            {f"{key}_{name}": fill for key in self.getInputCols() for name, fill in fills.items()}
+        )
 
     def write(self) -> MLWriter:
         return _ModelWriter(self)

@@ -2,68 +2,65 @@
 
 Rows are first counted per group and value. That count is combined on the map side and shuffled
 by group *and* value, so a group with a third of all rows shrinks to its distinct values before it
-reaches a task. Unit counts have few of those. A continuous measure has many, and is then ranked
-across several tasks. No aggregate ever buffers the values of a group.
+reaches a task. Unit counts have few of those. A continuous measure has many; its histogram is
+first condensed, and ranked across several tasks if it is still long. No aggregate ever buffers
+the values of a group.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfcast.functions.statistics import order_statistic
+from shelfcast.functions.statistics import decides, order_statistic
+from shelfcast.operators.lookup import Lookup, attach
 from shelfcast.operators.ordering import running_totals
 from shelfcast.settings import VALUES_PER_TASK
+from shelfcast.sources.scratch import materialize
 
 OVERALL = "overall"
 
 # The category comes first because Spark sorts fastest when the first column tells rows apart.
 CATEGORY_KEYS = ("category", "feature")
+_STACKED_KEYS = ("_category", "_feature")
+
+# A band spans 0.6% of its values. All finite doubles together fall into fewer than 230,000 bands.
+_BANDS_PER_LOG_UNIT = 160
 
 
 def labelled(rows: DataFrame, target: str) -> DataFrame:
     """The rows whose ``target`` is a number: not null, NaN or infinite."""
     if isinstance(rows.select(target).schema[0].dataType, (T.FloatType, T.DoubleType)):
         return rows.where(F.abs(target) < float("inf"))
-    return rows.where(F.col(target).isNotNull())
+    return rows.where(F.isnotnull(target))
 
 
 def aggregate_categories(
     rows: DataFrame,
     features: Sequence[str],
     aggregates: Sequence[Column],
-    by: Sequence[str] = (),
+    by: Sequence[str | Column] = (),
     *,
     keep_null: bool = False,
     overall: bool = False,
 ) -> DataFrame:
-    """Group by each of ``features`` separately, in one scan and one shuffle.
+    """Group by each of ``features``, which share a type, separately: one scan and one shuffle.
 
     Returns ``feature`` (the column's name), ``category`` (its value), ``by`` and the aggregates.
-    If the features have no common type, the category is a struct in which one field is set.
-
     ``keep_null`` makes null a category. ``overall`` adds a group of all rows, whose feature is
     ``OVERALL`` and whose category is null.
     """
-    categories = _categories(rows, features)
-    if overall:
-        categories.append(F.lit(None) if features else F.lit(None).cast("bigint"))
-    stacked = rows.select("*", F.posexplode(F.array(*categories)).alias("_feature", "_category"))
-    if not keep_null:
-        stacked = stacked.where(f"_category IS NOT NULL OR _feature = {len(features)}")
-    grouped = stacked.groupBy("_category", "_feature", *by).agg(*aggregates)
-    return grouped.select(
-        F.lit([*features, OVERALL])[F.col("_feature")].alias("feature"),
-        F.col("_category").alias("category"),
-        *grouped.columns[2:],
-    )
+    stacked = _stack(rows, features, keep_null, overall)
+    return _name_features(stacked.groupBy(*_STACKED_KEYS, *by).agg(*aggregates), features)
 
 
 def category_counts(
     rows: DataFrame,
     features: Sequence[str],
-    by: Sequence[str] = (),
+    by: Sequence[str | Column] = (),
     *,
     keep_null: bool = False,
     overall: bool = False,
@@ -74,32 +71,37 @@ def category_counts(
 
 
 def has_many_values(rows: DataFrame, *columns: str) -> bool:
-    """Whether any of ``columns`` has more distinct values than one task should rank."""
-    distinct = rows.agg(*[F.approx_count_distinct(column) for column in columns]).first()
-    return max(distinct) > VALUES_PER_TASK.of(rows.sparkSession)
+    """Whether ``columns`` have more distinct combinations than one task should rank."""
+    combination = F.xxhash64(*columns) if len(columns) > 1 else columns[0]
+    (distinct,) = rows.agg(F.approx_count_distinct(combination)).first()
+    return distinct > VALUES_PER_TASK.of(rows.sparkSession)
 
 
-def ranked(counts: DataFrame, keys: Sequence[str], *, many_values: bool) -> DataFrame:
-    """Add ``n_upto`` and ``n_total`` to a histogram with columns ``keys``, ``value`` and ``n``.
+def aggregate_ranked(
+    histogram: DataFrame,
+    keys: Sequence[str],
+    aggregates: Sequence[Column],
+    counts: Sequence[str] = ("n",),
+    *,
+    many_values: bool,
+) -> DataFrame:
+    """Rank a histogram by ``value``, then apply aggregates from ``functions.statistics``.
 
-    Null values take no rank: their ``n`` becomes 0, and ``n_rows`` keeps the original count.
+    Several ``counts`` columns stand for several histograms over the same values, which then share
+    one sort. ``many_values`` says that a group's histogram may be too long for one task.
     """
-    weighted = counts.select(
-        *keys, "value", F.expr("n AS n_rows"), F.expr("if(value IS NULL, 0, n) AS n")
-    )
-    return running_totals(weighted, keys, "value", ["n"], large_groups=many_values)
+    ranked = running_totals(histogram, keys, "value", counts, large_groups=many_values)
+    return ranked.groupBy(*keys).agg(*aggregates)
 
 
 def order_statistics(
-    counts: DataFrame, keys: Sequence[str], statistics: Sequence[str], *, many_values: bool
+    histogram: DataFrame, keys: Sequence[str], statistics: Sequence[str], *, many_values: bool
 ) -> DataFrame:
-    """Per group of a histogram: ``n_rows``, and each statistic of the non-null values."""
-    aggregates = [order_statistic(name).alias(name) for name in statistics]
-    return (
-        ranked(counts, keys, many_values=many_values)
-        .groupBy(*keys)
-        .agg(F.sum("n_rows").alias("n_rows"), *aggregates)
-    )
+    """Per group of counts ``n`` by ``value``: ``n_rows``, and statistics of the non-null values."""
+    histogram = histogram.withColumns({"n_rows": F.col("n"), "n": F.expr("nvl2(value, n, 0)")})
+    aggregates = [F.sum("n_rows").alias("n_rows")]
+    aggregates += [order_statistic(name).alias(name) for name in statistics]
+    return aggregate_ranked(histogram, keys, aggregates, many_values=many_values)
 
 
 def category_statistics(
@@ -107,29 +109,96 @@ def category_statistics(
     features: Sequence[str],
     target: str,
     statistics: Sequence[str],
-    by: Sequence[str] = (),
     *,
     overall: bool = False,
 ) -> DataFrame:
-    """Statistics of ``target`` per feature, non-null category and ``by``, over labelled rows."""
-    rows = labelled(rows, target).withColumn("_target", F.col(target))
-    counts = category_counts(rows, features, [*by, "_target"], overall=overall)
-    return order_statistics(
-        counts.withColumnRenamed("_target", "value"),
-        [*CATEGORY_KEYS, *by],
-        statistics,
-        many_values=has_many_values(rows, target),
-    ).select("feature", "category", *by, "n_rows", *statistics)
-
-
-def _categories(rows: DataFrame, features: Sequence[str]) -> list[Column]:
-    """The features as columns of one common type, without changing any value."""
-    types = [field.dataType for field in rows.select(*features).schema]
-    all_whole_numbers = all(isinstance(kind, T.IntegralType) for kind in types)
-    if all_whole_numbers or (len(set(types)) == 1 and not isinstance(types[0], T.StructType)):
-        return [F.col(feature) for feature in features]
-    blanks = {name: F.lit(None).cast(kind).alias(name) for name, kind in zip(features, types)}
-    return [
-        F.when(F.col(name).isNotNull(), F.struct(*(blanks | {name: F.col(name)}).values()))
-        for name in features
-    ]
+    """``n_rows`` and statistics of ``target`` per feature and non-null category, of labelled rows.
+
+    Features of one type share a pass. If there are several types, the category is a struct, and
+    its value is in the field that is named after the feature.
+    """
+    rows = labelled(rows, target)
+    many_values = has_many_values(rows, target)
+
+    def of_family(family: Sequence[str], with_overall: bool) -> DataFrame:
+        if many_values and (with_overall or _any_over_limit(category_counts(rows, family))):
+            histogram = _condensed_histogram(rows, family, target, statistics, with_overall)
+            lengths = histogram.groupBy(*CATEGORY_KEYS).agg(F.count("*").alias("n"))
+            is_long = _any_over_limit(lengths)
+        else:
+            value = F.col(target).alias("value")
+            histogram, is_long = category_counts(rows, family, [value], overall=with_overall), False
+        table = order_statistics(histogram, CATEGORY_KEYS, statistics, many_values=is_long)
+        return table.select("feature", "category", "n_rows", *statistics)
+
+    families = _by_type(rows, features)
+    if len(families) <= 1 and not any(isinstance(kind, T.StructType) for kind in families):
+        return of_family(features, overall)
+    tables = []
+    for family in families.values():
+        fields = F.struct(*[F.col("category").alias(feature) for feature in family])
+        table = of_family(family, overall and not tables)
+        tables.append(table.withColumn("category", F.when(F.isnotnull("category"), fields)))
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
+
+
+def _by_type(rows: DataFrame, features: Sequence[str]) -> dict[T.DataType, list[str]]:
+    """The features by type. Whole numbers of any width count as one type."""
+    families = defaultdict(list)
+    for feature, field in zip(features, rows.select(*features).schema):
+        is_whole = isinstance(field.dataType, T.IntegralType)
+        families[T.LongType() if is_whole else field.dataType].append(feature)
+    return families
+
+
+def _stack(rows: DataFrame, features: Sequence[str], keep_null: bool, overall: bool) -> DataFrame:
+    """Each row once per feature. Features go by number until the rows have been aggregated."""
+    categories = list(features)
+    if overall:
+        categories.append(F.lit(None) if features else F.lit(None).cast("bigint"))
+    stacked = rows.select("*", F.posexplode(F.array(*categories)).alias("_feature", "_category"))
+    if keep_null:
+        return stacked
+    return stacked.where(f"_category IS NOT NULL OR _feature = {len(features)}")
+
+
+def _name_features(grouped: DataFrame, features: Sequence[str]) -> DataFrame:
+    return grouped.select(
+        F.lit([*features, OVERALL])[F.col("_feature")].alias("feature"),
+        F.col("_category").alias("category"),
+        *[name for name in grouped.columns if name not in _STACKED_KEYS],
+    )
+
+
+def _condensed_histogram(
+    rows: DataFrame, features: Sequence[str], target: str, statistics: Sequence[str], overall: bool
+) -> DataFrame:
+    """A much shorter histogram of a continuous target that has exactly the same ``statistics``.
+
+    A first pass counts narrow bands of values, which shows the few bands where the wanted ranks
+    lie. The second pass counts all values of any other band as one, so every rank stays in place
+    and a large group is never sorted.
+    """
+    band = F.expr(f"int(signum(value) * log1p(abs(double(value))) * {_BANDS_PER_LOG_UNIT})")
+    banded = (
+        _stack(rows, features, False, overall)
+        .select(*_STACKED_KEYS, F.col(target).alias("value"))
+        .withColumn("band", band)
+    )
+    band_keys = [*_STACKED_KEYS, "band"]
+    bands = banded.groupBy(*band_keys).agg(F.count("*").alias("n"), F.min("value").alias("least"))
+    mergeable = (
+        running_totals(bands, _STACKED_KEYS, "band", ["n"], large_groups=False)
+        .where((F.col("n_total") > VALUES_PER_TASK.of(rows.sparkSession)) & ~decides(statistics))
+        .select(*band_keys, "least")
+    )
+    counts = (
+        attach(banded, [Lookup.store(mergeable, band_keys, nulls_match=True)])
+        .groupBy(*_STACKED_KEYS, F.coalesce("least", "value").alias("value"))
+        .agg(F.count("*").alias("n"))
+    )
+    return materialize(_name_features(counts, features), "histogram")
+
+
+def _any_over_limit(counts: DataFrame) -> bool:
+    return not counts.where(F.col("n") > VALUES_PER_TASK.of(counts.sparkSession)).isEmpty()

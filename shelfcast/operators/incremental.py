@@ -33,7 +33,7 @@ class IncrementalReport:
         self._keys = tuple(keys)
         self._summarize = summarize
         self._counts = CountTable(spark, f"{root}/counts")
-        self._report = KeyedTable(spark, f"{root}/report", keys)
+        self._report = KeyedTable(spark, f"{root}/report", keys, null_keys=True)
 
     def version(self) -> int | None:
         """The number of the last batch whose counts are stored, or None."""
@@ -53,8 +53,8 @@ class IncrementalReport:
         if reported is None:
             rows = self._live_rows(counts)
         else:
-            added = self._counts.added(reported, counted)
-            touched = Lookup.store(added.select(*self._keys).distinct(), self._keys)
+            groups = self._counts.added(reported, counted).select(*self._keys).distinct()
+            touched = Lookup.store(groups, self._keys, nulls_match=True)
             live = self._live_rows(CountTable.total(keep_matching(counts, touched)))
             rows = join_null_safe(touched.table, live, self._keys, "left").select(*live.columns)
         self._report.add(counted, rows)

@@ -28,21 +28,26 @@ _FIELD_BYTES = 8
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with at most one row per value of ``keys``, and its measured size."""
+    """A table with at most one row per value of ``keys``, and its measured size.
+
+    A null key matches nothing, unless ``nulls_match`` makes null a value like any other.
+    """
 
     table: DataFrame
     keys: Sequence[str]
     size_bytes: int
+    nulls_match: bool = False
 
     @classmethod
-    def store(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
+    def store(cls, table: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> "Lookup":
         """Compute ``table`` once and measure it."""
-        return cls.measure(materialize(table, "lookup"), keys)
+        return cls.measure(materialize(table, "lookup"), keys, nulls_match)
 
     @classmethod
-    def measure(cls, table: DataFrame, keys: Sequence[str]) -> "Lookup":
+    def measure(cls, table: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> "Lookup":
         """Measure a table that is cheap to read again."""
-        return cls(table, keys, table.agg(F.sum(row_bytes(table.schema))).first()[0] or 0)
+        (size,) = table.agg(F.sum(row_bytes(table.schema))).first()
+        return cls(table, keys, size or 0, nulls_match)
 
     @property
     def is_small(self) -> bool:
@@ -63,19 +68,20 @@ class CategoryTable:
         self._sizes = dict(table.groupBy("feature").agg(size).collect())
 
     def attach(self, rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-        """Add ``<feature>_<name>`` for each feature and value; null where the table has no match."""
-        return attach(rows, [self._lookup(feature, values) for feature in self.features])
-
-    def _lookup(self, feature: str, values: Mapping[str, Column]) -> Lookup:
-        category = F.col("category")
-        if isinstance(self.table.schema["category"].dataType, T.StructType):
-            category = category[feature]
-        table = self.table.where(F.col("feature") == feature).select(
-            category.alias(feature),
-            *self.shared_keys,
-            *[value.alias(f"{feature}_{name}") for name, value in values.items()],
-        )
-        return Lookup(table, (feature, *self.shared_keys), self._sizes.get(feature, 0))
+        """Add ``<feature>_<name>`` for each feature and value; null without a match."""
+        named = [value.alias(name) for name, value in values.items()]
+        is_struct = isinstance(self.table.schema["category"].dataType, T.StructType)
+        lookups = []
+        for feature in self.features:
+            keys = (feature, *self.shared_keys)
+            category = f"category.{feature}" if is_struct else "category"
+            table = (
+                self.table.where(F.col("feature") == feature)
+                .select(category, *self.shared_keys, *named)
+                .toDF(*keys, *[f"{feature}_{name}" for name in values])
+            )
+            lookups.append(Lookup(table, keys, self._sizes.get(feature, 0)))
+        return attach(rows, lookups)
 
 
 def row_bytes(schema: T.StructType) -> Column:
@@ -88,28 +94,23 @@ def row_bytes(schema: T.StructType) -> Column:
 
 
 def attach(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
-    """Append the value columns of each lookup. Every row is kept once; null keys match nothing."""
-    columns = list(rows.columns)
+    """Append the value columns of each lookup, null without a match. Every row is kept once."""
     joined = rows
     # Shuffle joins go first, while the rows are still narrow.
     for lookup in sorted(lookups, key=lambda lookup: lookup.is_small):
-        if lookup.is_small:
-            joined = joined.join(F.broadcast(lookup.table), list(lookup.keys), "left")
-        else:
-            salted, repeated = _salt(joined, lookup.table, lookup.keys, rows)
-            joined = salted.join(repeated, [*lookup.keys, _SALT], "left").drop(_SALT)
-    for lookup in lookups:
-        columns += [name for name in lookup.table.columns if name not in lookup.keys]
-    return joined.select(*columns)
+        joined = _join(joined, lookup, "left", rows)
+    values = [name for each in lookups for name in each.table.columns if name not in each.keys]
+    return joined.select(*rows.columns, *values)
 
 
 def keep_matching(rows: DataFrame, wanted: Lookup) -> DataFrame:
-    """The rows whose key is in ``wanted``, with null equal to null."""
-    keys = wanted.table.select(*wanted.keys)
-    if wanted.is_small:
-        return join_null_safe(rows, F.broadcast(keys), wanted.keys, "left_semi")
-    salted, repeated = _salt(rows, keys, wanted.keys, rows)
-    return join_null_safe(salted, repeated, [*wanted.keys, _SALT], "left_semi").drop(_SALT)
+    """The rows whose key is in ``wanted``."""
+    return _join(rows, wanted, "left_semi", rows).select(*rows.columns)
+
+
+def drop_matching(rows: DataFrame, unwanted: Lookup) -> DataFrame:
+    """The rows whose key is not in ``unwanted``."""
+    return _join(rows, unwanted, "left_anti", rows).select(*rows.columns)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -119,19 +120,21 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def _salt(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], source: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Both sides of a shuffle join, salted. ``source`` is ``rows`` before any earlier join."""
+def _join(rows: DataFrame, lookup: Lookup, how: str, source: DataFrame) -> DataFrame:
+    """Join by broadcast or by salted shuffle. ``source`` is ``rows`` before any earlier join."""
+    table, keys = lookup.table, list(lookup.keys)
+    join = join_null_safe if lookup.nulls_match else DataFrame.join
+    if lookup.is_small:
+        return join(rows, F.broadcast(table), keys, how)
+
     key_hash = F.xxhash64(*[F.col(key).try_cast(table.schema[key].dataType) for key in keys])
     n_salts = _salts_per_key(source, key_hash)
-
     # The salt is a hash of the row, so a recomputed task sends each row where it went before.
     scalars = [field.name for field in source.schema if isinstance(field.dataType, T.AtomicType)]
     salted = rows.withColumn(_SALT, F.pmod(F.hash(key_hash, *scalars), n_salts))
     repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     # Compressed files understate the measured size, so the planner is told not to broadcast.
-    return salted, repeated.hint("merge")
+    return join(salted, repeated.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
 def _salts_per_key(rows: DataFrame, key_hash: Column) -> Column:

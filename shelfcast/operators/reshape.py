@@ -1,9 +1,9 @@
-"""Small helpers that give reports their shape."""
+"""Small helpers that combine, spread and shape DataFrames."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,6 +17,15 @@ def union_labelled(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
 
 
+def spread(rows: DataFrame, key: Sequence[str], n_tasks: int | None = None) -> DataFrame:
+    """Deal a scan out over ``n_tasks``, by default one per core, if it has fewer partitions.
+
+    A large input is left where it is. Dealing by a unique ``key`` is repeatable under retries.
+    """
+    n_tasks = n_tasks or rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(n_tasks, *key) if rows.rdd.getNumPartitions() < n_tasks else rows
+
+
 def aggregate_to_rows(rows: DataFrame, report: Iterable[Mapping[str, object]]) -> DataFrame:
     """Compute a small report of whole-table aggregates in one pass.
 
@@ -28,7 +37,7 @@ def aggregate_to_rows(rows: DataFrame, report: Iterable[Mapping[str, object]]) -
 
 
 def pad_groups(rows: DataFrame, **labels: Iterable[str]) -> DataFrame:
-    """Add an otherwise null row per combination of ``labels``, so that empty groups get reported."""
+    """Add an otherwise null row per combination of ``labels``, so that no group is empty."""
     padding = rows.sparkSession.range(0, 1, 1, 1).select()
     for name, values in labels.items():
         padding = padding.withColumn(name, F.explode(F.lit(list(values))))

@@ -1,24 +1,28 @@
 """Splitting the history by sales week, and encoding rows from earlier weeks only."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.statistics import MEDIAN
+from shelfcast.functions.statistics import order_statistic
 from shelfcast.operators.histograms import (
     CATEGORY_KEYS,
-    category_counts,
+    aggregate_categories,
+    aggregate_ranked,
     has_many_values,
     labelled,
-    order_statistics,
 )
 from shelfcast.operators.lookup import CategoryTable, Lookup, attach
+from shelfcast.operators.reshape import union_all
 from shelfcast.schema import DEMAND, ID_COLUMNS, WEEK
 from shelfcast.sources.scratch import materialize
 
 HELD_OUT = "held_out"
 
+# More count columns than this would make the rows too wide for Spark's generated code.
+_WEEKS_PER_PASS = 13
+
 
 def dated(history: DataFrame) -> DataFrame:
     """The rows that have both a week and a demand."""
@@ -31,11 +35,6 @@ def list_weeks(rows: DataFrame) -> list[int]:
     return sorted(week for (week,) in weeks.collect())
 
 
-def week_array(weeks: Sequence[int]) -> Column:
-    """``weeks`` as an array literal."""
-    return F.expr(f"cast(array({', '.join(map(str, weeks))}) AS array<bigint>)")
-
-
 def mark_latest_week(history: DataFrame) -> DataFrame:
     """The dated rows, with ``HELD_OUT`` true for those of the greatest week."""
     rows = dated(history)
@@ -49,33 +48,49 @@ def split_latest_week(history: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where(~F.col(HELD_OUT)).drop(HELD_OUT), rows.where(HELD_OUT).drop(HELD_OUT)
 
 
-def past_medians(history: DataFrame, features: Sequence[str] = ID_COLUMNS) -> DataFrame:
-    """Median demand per feature, category and week, over all weeks *before* that week.
+def period_medians(
+    rows: DataFrame,
+    features: Sequence[str],
+    periods: Mapping[str, Column],
+    *,
+    many_values: bool,
+    overall: bool = False,
+) -> DataFrame:
+    """Per feature and category of labelled ``rows``: ``n_<period>`` and ``median_<period>``.
 
-    The counts of each demand value are accumulated over the weeks, and a running count is
-    repeated only for the weeks until it next changes. The work is one histogram per week, and
-    no history row is copied.
+    A period is a condition on the rows, and periods may overlap. Each is one more count column in
+    the same histogram, so they all share one scan and one sort, and no row is copied.
     """
-    rows = dated(history).withColumnRenamed(DEMAND, "value")
-    over_weeks = Window.partitionBy(*CATEGORY_KEYS, "value").orderBy(WEEK)
-    upto = over_weeks.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = category_counts(rows, features, ["value", WEEK], overall=True).select(
-        *CATEGORY_KEYS,
-        "value",
-        F.sum("n").over(upto).alias("n"),
-        F.col(WEEK).alias("after"),
-        F.lead(WEEK).over(over_weeks).alias("until"),
-    )
-    valid_weeks = F.filter(
-        week_array(list_weeks(history)),
-        lambda week: (week > F.col("after")) & (week <= F.coalesce("until", week)),
-    )
-    return order_statistics(
-        running.withColumn(WEEK, F.explode(valid_weeks)),
-        [*CATEGORY_KEYS, WEEK],
-        MEDIAN,
-        many_values=has_many_values(rows, "value"),
+    counts = {f"n_{name}": F.count_if(condition) for name, condition in periods.items()}
+    histogram = aggregate_categories(
+        rows,
+        features,
+        [count.alias(name) for name, count in counts.items()],
+        [F.col(DEMAND).alias("value")],
+        overall=overall,
     )
+    aggregates = [F.sum(name).alias(name) for name in counts]
+    aggregates += [order_statistic("median", f"n_{p}").alias(f"median_{p}") for p in periods]
+    table = aggregate_ranked(histogram, CATEGORY_KEYS, aggregates, counts, many_values=many_values)
+    return table.select("feature", "category", *table.columns[2:])
+
+
+def past_medians(history: DataFrame, features: Sequence[str] = ID_COLUMNS) -> DataFrame:
+    """The ``median`` demand per feature, category and week, over all weeks *before* that week."""
+    rows = dated(history)
+    many_values = has_many_values(rows, DEMAND)
+
+    def before(weeks: Sequence[int]) -> DataFrame:
+        pasts = {str(i): F.col(WEEK) < week for i, week in enumerate(weeks)}
+        earlier = rows.where(F.col(WEEK) < weeks[-1])
+        wide = period_medians(earlier, features, pasts, many_values=many_values, overall=True)
+        cells = ", ".join(f"{week}L, median_{i}" for i, week in enumerate(weeks))
+        return wide.selectExpr(*CATEGORY_KEYS, f"stack({len(weeks)}, {cells}) AS ({WEEK}, median)")
+
+    # Without any week there are no dated rows, and any one week gives the empty table.
+    weeks = list_weeks(history) or [0]
+    passes = [weeks[i : i + _WEEKS_PER_PASS] for i in range(0, len(weeks), _WEEKS_PER_PASS)]
+    return union_all(map(before, passes)).where("median IS NOT NULL")
 
 
 def encode_from_past(history: DataFrame, features: Sequence[str] = ID_COLUMNS) -> DataFrame:

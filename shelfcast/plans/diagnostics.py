@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.statistics import MEDIAN
 from shelfcast.operators.encoding import NO_FALLBACK, QuantileTargetEncoder
-from shelfcast.operators.histograms import category_statistics
+from shelfcast.operators.histograms import has_many_values
 from shelfcast.operators.reshape import aggregate_to_rows
-from shelfcast.operators.weeks import HELD_OUT, mark_latest_week, split_latest_week
+from shelfcast.operators.weeks import HELD_OUT, mark_latest_week, period_medians, split_latest_week
 from shelfcast.schema import DEMAND, ID_COLUMNS
 
 BANDS = {"p5_p95": ("5pct", "95pct"), "p25_p75": ("25pct", "75pct")}
@@ -65,16 +64,10 @@ def band_coverage(history: DataFrame) -> DataFrame:
 
 def median_drift(history: DataFrame) -> DataFrame:
     """For every id with rows both in and before the latest week, how far its median has moved."""
-    medians = category_statistics(mark_latest_week(history), ID_COLUMNS, DEMAND, MEDIAN, [HELD_OUT])
+    rows = mark_latest_week(history)
     periods = {"earlier": ~F.col(HELD_OUT), "latest": F.col(HELD_OUT)}
-    side_by_side = [
-        F.max(F.when(in_period, F.col(column))).alias(f"{name}_{period}")
-        for name, column in (("n", "n_rows"), ("median", "median"))
-        for period, in_period in periods.items()
-    ]
     return (
-        medians.groupBy("feature", "category")
-        .agg(*side_by_side)
+        period_medians(rows, ID_COLUMNS, periods, many_values=has_many_values(rows, DEMAND))
         .withColumn("median_shift", F.col("median_latest") - F.col("median_earlier"))
-        .where(F.isnotnull("median_shift"))
+        .where("n_earlier > 0 AND n_latest > 0")
     )

@@ -4,18 +4,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from shelfcast.functions.statistics import percent_of
-from shelfcast.operators.histograms import aggregate_categories, labelled
+from shelfcast.operators.histograms import labelled
 from shelfcast.operators.reshape import aggregate_to_rows
-from shelfcast.operators.weeks import list_weeks, week_array
+from shelfcast.operators.weeks import list_weeks
 from shelfcast.schema import CLIENT, DEMAND, ID_COLUMNS, WEEK
 
 # 2 ** 14 registers give distinct counts a standard error of 0.8%.
 _HLL_LOG2_REGISTERS = 14
 
-# The rank error of a KLL sketch of this size stays under 0.2% with 99% confidence.
-_KLL_SIZE = 1600
+# The rank error of a KLL sketch of this size stays under 0.3% with 99% confidence.
+_KLL_SIZE = 1000
 
 
 def approximate_cardinality(rows: DataFrame, features: Sequence[str] = ID_COLUMNS) -> DataFrame:
@@ -32,29 +33,30 @@ def approximate_cardinality(rows: DataFrame, features: Sequence[str] = ID_COLUMN
 
 
 def approximate_statistics(
-    rows: DataFrame,
-    features: Sequence[str],
-    target: str,
-    quantiles: Sequence[str],
-    *,
-    rank_error: float = 0.01,
-    overall: bool = False,
+    rows: DataFrame, key: str | None, target: str, quantiles: Sequence[str]
 ) -> DataFrame:
-    """Per feature and category: exact ``n_rows`` and ``range``, and estimated ``quantiles``.
+    """Exact ``n_rows`` and ``range``, and estimated ``quantiles``, per ``category`` of ``key``.
 
-    An estimate is a value of the group whose rank is within ``rank_error`` of the wanted one.
+    Without a key there is one group, whose category is null. An estimate is a value of the group
+    whose rank is well within one percent of the wanted one.
+
+    Keys are taken one at a time, unlike in the exact statistics: sketches of many groups make
+    Spark sort the input, which a key with few values is then spared.
     """
-    shares = [percent_of(name) / 100 for name in quantiles]
-    # The sketch aims well inside the allowed error, which leaves room for rounding to a rank.
-    estimates = F.percentile_approx(F.col(target).cast("double"), shares, int(4 / rank_error))
-    aggregates = [
+    rows, value = labelled(rows, target), F.col(target).cast("double")
+    groups = rows.groupBy() if key is None else rows.where(F.isnotnull(key)).groupBy(key)
+    sketched = groups.agg(
         F.count("*").alias("n_rows"),
-        (F.max(target).cast("double") - F.min(target).cast("double")).alias("range"),
-        estimates.alias("estimates"),
-    ]
-    groups = aggregate_categories(labelled(rows, target), features, aggregates, overall=overall)
-    unpacked = {name: F.col("estimates")[i] for i, name in enumerate(quantiles)}
-    return groups.withColumns(unpacked).drop("estimates")
+        (F.max(value) - F.min(value)).alias("range"),
+        F.kll_sketch_agg_double(value, _KLL_SIZE).alias("sketch"),
+    )
+    category = F.lit(None) if key is None else F.col(key)
+    return sketched.where("n_rows > 0").select(
+        category.alias("category"),
+        "n_rows",
+        "range",
+        *[_estimate("sketch", name).alias(name) for name in quantiles],
+    )
 
 
 def weekly_summaries(history: DataFrame) -> DataFrame:
@@ -65,30 +67,33 @@ def weekly_summaries(history: DataFrame) -> DataFrame:
         .agg(
             F.count(DEMAND).alias("n_labelled"),
             _distinct_sketch(CLIENT).alias("clients"),
-            F.kll_sketch_agg_bigint(DEMAND, _KLL_SIZE).alias("demand"),
+            F.kll_sketch_agg_double(F.col(DEMAND).cast("double"), _KLL_SIZE).alias("demand"),
         )
     )
 
 
 def figures_to_date(summaries: DataFrame) -> DataFrame:
     """Merge the summaries up to each week. A week may have several, say one for its late rows."""
-    later_weeks = F.filter(week_array(list_weeks(summaries)), lambda week: week >= F.col(WEEK))
+    weeks = F.lit(list_weeks(summaries)).cast(ArrayType(summaries.schema[WEEK].dataType))
     merged = (
-        summaries.withColumn("to_week", F.explode(later_weeks))
-        .groupBy(F.col("to_week").cast(summaries.schema[WEEK].dataType).alias(WEEK))
+        summaries.withColumn("upto", F.explode(F.filter(weeks, lambda week: week >= F.col(WEEK))))
+        .groupBy(F.col("upto").alias(WEEK))
         .agg(
             F.sum("n_labelled").alias("n_labelled"),
             F.hll_sketch_estimate(F.hll_union_agg("clients")).alias("approx_clients"),
-            F.kll_merge_agg_bigint("demand").alias("demand"),
+            F.kll_merge_agg_double("demand").alias("demand"),
         )
     )
-
-    def quantile(share: float) -> Column:
-        estimate = F.kll_sketch_get_quantile_bigint("demand", F.lit(share))
-        return F.when(F.col("n_labelled") > 0, estimate.cast("double"))
-
-    return merged.withColumns({"median_demand": quantile(0.5), "p95": quantile(0.95)}).drop("demand")
+    quantiles = {
+        name: F.when(F.col("n_labelled") > 0, _estimate("demand", quantile))
+        for name, quantile in (("median_demand", "median"), ("p95", "95pct"))
+    }
+    return merged.withColumns(quantiles).drop("demand")
 
 
 def _distinct_sketch(column: str) -> Column:
     return F.hll_sketch_agg(column, _HLL_LOG2_REGISTERS)
+
+
+def _estimate(sketch: str, quantile: str) -> Column:
+    return F.kll_sketch_get_quantile_double(sketch, F.lit(percent_of(quantile) / 100))

@@ -2,18 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.statistics import MEDIAN, deviation_from_median
+from shelfcast.functions.statistics import MEDIAN, deviation_from_median, order_statistic
 from shelfcast.operators.histograms import (
     CATEGORY_KEYS,
     OVERALL,
+    aggregate_ranked,
     category_counts,
     category_statistics,
     has_many_values,
     order_statistics,
-    ranked,
 )
 from shelfcast.operators.reshape import aggregate_to_rows, pad_groups
 from shelfcast.schema import CHANNEL, DEMAND, ID_COLUMNS, MEASURES, MEDIAN_NAMES, WEEK
@@ -27,21 +27,15 @@ _GRAINS = ("week_channel", "week", "channel", "all")
 
 def measure_medians(counts: DataFrame, keys: Sequence[str], *, many_values: bool) -> DataFrame:
     """``n_rows`` and the median of each measure per group, from counts by group and measures."""
-    histogram = _by_measure(counts, keys)
-    medians = order_statistics(histogram, [*keys, "measure"], MEDIAN, many_values=many_values)
-    return medians.groupBy(*keys).agg(
-        F.max("n_rows").alias("n_rows"),
-        *[
-            F.max(F.when(F.col("measure") == measure, F.col("median"))).alias(name)
-            for measure, name in MEDIAN_NAMES.items()
-        ],
-    )
+    medians = [order_statistic("median", name).alias(MEDIAN_NAMES[name]) for name in MEASURES]
+    return _aggregate_measures(counts, keys, [F.sum("n").alias("n_rows"), *medians], many_values)
 
 
 def category_profile(history: DataFrame, features: Sequence[str]) -> DataFrame:
     """Rows and median sales, returns and demand for every value of each feature, null included."""
     counts = category_counts(history, features, MEASURES, keep_null=True)
-    medians = measure_medians(counts, CATEGORY_KEYS, many_values=has_many_values(history, *MEASURES))
+    many_values = has_many_values(history, *MEASURES)
+    medians = measure_medians(counts, CATEGORY_KEYS, many_values=many_values)
     return medians.select("feature", "category", "n_rows", *MEDIAN_NAMES.values())
 
 
@@ -93,12 +87,19 @@ def feature_informativeness(history: DataFrame, features: Sequence[str]) -> Data
     An ``error_ratio`` near 1 says that the feature tells nothing about the measure.
     """
     counts = category_counts(history, features, MEASURES, keep_null=True, overall=True)
-    histogram = _by_measure(counts, CATEGORY_KEYS).where(F.isnotnull("value"))
-    keys = [*CATEGORY_KEYS, "measure"]
+    per_measure = [
+        F.struct(
+            F.lit(measure).alias("measure"),
+            F.sum(measure).alias("n"),
+            deviation_from_median(measure).alias("deviation"),
+        )
+        for measure in MEASURES
+    ]
+    aggregates = [F.array(*per_measure).alias("measures")]
     groups = (
-        ranked(histogram, keys, many_values=has_many_values(history, *MEASURES))
-        .groupBy(*keys)
-        .agg(F.sum("n").alias("n"), deviation_from_median().alias("deviation"))
+        _aggregate_measures(counts, CATEGORY_KEYS, aggregates, has_many_values(history, *MEASURES))
+        .select("feature", F.inline("measures"))
+        .where("n > 0")
     )
     errors = (
         pad_groups(groups, feature=features, measure=MEASURES)
@@ -149,13 +150,23 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return aggregate_to_rows(rows, profiles)
 
 
-def _by_measure(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One histogram per measure, from counts by all measures together.
+def _aggregate_measures(
+    counts: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], many_values: bool
+) -> DataFrame:
+    """Aggregate over one histogram with a count column per measure, named after the measure.
 
-    The measures move together, so counting them jointly first leaves few rows to unpivot.
+    ``counts`` is by all measures jointly. They move together, so that leaves few rows to stack.
     """
-    return (
-        counts.unpivot([*keys, "n"], list(MEASURES), "measure", "value")
-        .groupBy(*keys, "measure", "value")
-        .agg(F.sum("n").alias("n"))
+    if not many_values:
+        # A group's joint counts fit one task, so one shuffle can serve all further steps.
+        counts = counts.repartition(*keys)
+    per_measure = [
+        F.expr(f"sum(if(measure = {i} AND value IS NOT NULL, n, 0)) AS {measure}")
+        for i, measure in enumerate(MEASURES)
+    ]
+    histogram = (
+        counts.select(*keys, "n", F.posexplode(F.array(*MEASURES)).alias("measure", "value"))
+        .groupBy(*keys, "value")
+        .agg(F.expr("sum(if(measure = 0, n, 0)) AS n"), *per_measure)
     )
+    return aggregate_ranked(histogram, keys, aggregates, MEASURES, many_values=many_values)

@@ -1,12 +1,11 @@
 """Rows with their ids replaced by statistics of demand, and checks of how well those hold."""
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.noise import jittered
 from shelfcast.functions.statistics import MEDIAN, QUANTILES, SPREAD
-from shelfcast.models.learners import FEATURES, LABEL, assembler
+from shelfcast.models.learners import FEATURES, LABEL
 from shelfcast.operators.encoding import (
     LOW_TAIL,
     NO_FALLBACK,
@@ -62,7 +61,7 @@ ENCODE_QUANTILES_SQL = sql.encoded(REQUESTS, "id", QUANTILES, decimals=DECIMALS)
 
 
 def fill_quantiles_p5(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """``encode_quantiles``, with the overall 5th percentile in an unseen id's four outer columns."""
+    """The 25 quantile features; an unseen id gets the overall 5th percentile beside its median."""
     encoder = QuantileTargetEncoder(statistics=QUANTILES, fallback=LOW_TAIL, decimals=DECIMALS)
     return _encode_requests(spark, sf_dir, encoder)
 
@@ -120,10 +119,9 @@ def training_feature_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training matrix: an ordered vector of twenty features, and the label, per history row."""
     training = labelled(read_history(spark, sf_dir), DEMAND)
     encoding = QuantileTargetEncoder(statistics=SPREAD, allowEmpty=True).fit(training)
-    vectors = assembler(encoding.getOutputCols()).transform(encoding.transform(training))
-    return vectors.select(
-        ROW_ID, vector_to_array(FEATURES).alias(FEATURES), F.col(DEMAND).cast("double").alias(LABEL)
-    )
+    features = F.array(*encoding.getOutputCols()).alias(FEATURES)
+    label = F.col(DEMAND).cast("double").alias(LABEL)
+    return encoding.transform(training).select(ROW_ID, features, label)
 
 
 TRAINING_FEATURE_VECTORS_SQL = f"""

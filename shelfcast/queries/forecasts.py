@@ -13,7 +13,7 @@ from shelfcast.plans.baseline import backoff_forecast
 from shelfcast.queries import sql_parts as sql
 from shelfcast.schema import DEMAND, PRODUCT, REQUEST_ID
 from shelfcast.sources.outputs import read_predictions, read_predictions_in_order, write_predictions
-from shelfcast.sources.scratch import scratch_path
+from shelfcast.sources.scratch import materialize, scratch_path
 from shelfcast.sources.tables import HISTORY, REQUESTS, read_history, read_requests, table_path
 
 SEGMENT_DEPTH = 5
@@ -36,6 +36,7 @@ FROM ({sql.encoded(REQUESTS, "id", MEDIAN, keys=[PRODUCT])})"""
 def median_backoff_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The baseline forecast from the most specific median, also written as prediction files."""
     forecast = backoff_forecast(read_history(spark, sf_dir), read_requests(spark, sf_dir))
+    forecast = materialize(forecast, "forecast")
     write_predictions(forecast, scratch_path(spark, "predictions"))
     return forecast
 

@@ -124,7 +124,7 @@ def csv_checked(table: str, fields: Sequence[str]) -> str:
     """``csv_lines`` with each field as an integer, and with what is wrong with the line."""
     values = {field: f"fields[list_position(header, '{field}')]" for field in fields}
     numbers = [f"{integer(value)} AS {field.lower()}" for field, value in values.items()]
-    junk = [f"({value} NOT IN ('', 'NA') AND {integer(value)} IS NULL)" for value in values.values()]
+    junk = [f"({text} NOT IN ('', 'NA') AND {integer(text)} IS NULL)" for text in values.values()]
     absent = [f"(NOT list_contains(header, '{field}'))::INT" for field in fields]
     return f"""(
         SELECT file_name, line_no, line_text, is_header, is_data, {", ".join(numbers)},

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.statistics import MEDIAN
-from shelfcast.operators.histograms import category_statistics
+from shelfcast.operators.histograms import OVERALL, category_statistics
 from shelfcast.operators.reshape import union_labelled
 from shelfcast.plans import estimates
 from shelfcast.plans.profiles import overall_statistics
@@ -71,26 +71,30 @@ def approx_category_cardinality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_category_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Five quantiles of demand for every id, within a rank error of one percent."""
     history = read_history(spark, sf_dir)
-    sketched = estimates.approximate_statistics(history, ID_COLUMNS, DEMAND, ASCENDING_QUANTILES)
-    return sketched.select(*CATEGORY_COLUMNS, *statistic_columns(ASCENDING_QUANTILES))
+    per_key = {
+        key: estimates.approximate_statistics(history, key, DEMAND, ASCENDING_QUANTILES)
+        for key in ID_COLUMNS
+    }
+    columns = statistic_columns(ASCENDING_QUANTILES)
+    return union_labelled("feature", per_key).select(*CATEGORY_COLUMNS, *columns)
 
 
 def approx_continuous_target_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated encoding statistics and fallbacks for a continuous target: order line prices."""
     items = read_table(spark, sf_dir, "lineitem")
-    keys = {key: F.col(key).cast("string") for key in ("l_returnflag", "l_linestatus", "l_suppkey")}
     quantiles = ("5pct", "25pct", "50pct", "75pct", "95pct")
-    sketched = estimates.approximate_statistics(
-        items.withColumns(keys), list(keys), "l_extendedprice", quantiles, overall=True
-    )
-    target_range = F.col("range").alias("target_range")
-    return sketched.select(*CATEGORY_COLUMNS, target_range, *statistic_columns(quantiles))
+    per_key = {}
+    for key in ("l_returnflag", "l_linestatus", "l_suppkey", None):
+        table = estimates.approximate_statistics(items, key, "l_extendedprice", quantiles)
+        per_key[key or OVERALL] = table.withColumn("category", F.col("category").cast("string"))
+    columns = [F.col("range").alias("target_range"), *statistic_columns(quantiles)]
+    return union_labelled("feature", per_key).select(*CATEGORY_COLUMNS, *columns)
 
 
 def approx_weekly_summary_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clients and demand quantiles to date for each week, from stored weekly sketches alone."""
     summaries = estimates.weekly_summaries(read_history(spark, sf_dir))
-    return estimates.figures_to_date(write_table(summaries, scratch_path(spark, "weekly-summaries")))
+    return estimates.figures_to_date(write_table(summaries, scratch_path(spark, "summaries")))
 
 
 def _per_category(

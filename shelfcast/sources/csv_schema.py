@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.csv_fields import TYPE_NAMES, field_value, split_fields, type_rank
 from shelfcast.operators.lookup import Lookup, attach
+from shelfcast.operators.reshape import spread
 from shelfcast.sources.csv_lines import FILE_NAME, LINE_KEY, LINE_TEXT
 from shelfcast.sources.csv_records import bind_headers, is_data_line, pick_fields, read_headers
 from shelfcast.sources.scratch import materialize
@@ -16,7 +17,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     layouts = headers.select(FILE_NAME, "header_no", F.size("header").alias("header_size"))
     fields = F.slice(split_fields(F.col(LINE_TEXT)), 1, F.col("header_size"))
     observed = (
-        attach(lines, [Lookup.measure(layouts, [FILE_NAME])])
+        attach(spread(lines, LINE_KEY), [Lookup.measure(layouts, [FILE_NAME])])
         .where(is_data_line())
         .select(FILE_NAME, F.posexplode(fields).alias("position", "field"))
         .select(FILE_NAME, "position", field_value(F.col("field")).alias("value"))
@@ -70,7 +71,7 @@ def read_inferred(lines: DataFrame) -> DataFrame:
         return lines.select(*LINE_KEY).limit(0)
     data_lines = bind_headers(lines, list(schema)).where(is_data_line())
     picked, values = pick_fields(data_lines, len(schema))
-    columns = [_typed(value, kind).alias(name) for value, (name, kind) in zip(values, schema.items())]
+    columns = [_typed(value, schema[name]).alias(name) for name, value in zip(schema, values)]
     return picked.select(*LINE_KEY, *columns)
 
 

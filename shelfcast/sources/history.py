@@ -67,4 +67,5 @@ class StoredHistory(KeyedTable):
             return new_rows
         old_rows = self.read(after).withColumn(SIGN, F.lit(-1))
         touched = Lookup.measure(self.added(after, upto).select(ROW_ID), [ROW_ID])
-        return keep_matching(old_rows.unionByName(new_rows.where(F.isnotnull(REVISION_ID))), touched)
+        revised_rows = new_rows.where(F.isnotnull(REVISION_ID))
+        return keep_matching(old_rows.unionByName(revised_rows), touched)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import NothingStoredError
-from shelfcast.operators.lookup import join_null_safe
+from shelfcast.operators.lookup import Lookup, drop_matching
 from shelfcast.sources import files
 
 _BATCH = "_batch"
@@ -130,15 +130,22 @@ class CountTable(BatchedTable):
 
 
 class KeyedTable(BatchedTable):
-    """One row per value of ``keys``. A batch updates the keys it holds and inserts the new ones."""
+    """One row per value of ``keys``. A batch updates the keys it holds and inserts the new ones.
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str]):
+    Keys must not be null, unless ``null_keys`` says so.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, keys: Sequence[str], null_keys: bool = False
+    ):
         super().__init__(spark, root)
-        self.keys = tuple(keys)
+        self._keys = tuple(keys)
+        self._null_keys = null_keys
 
     def _combine(self, snapshot: DataFrame, batches: DataFrame) -> DataFrame:
-        untouched = join_null_safe(snapshot, batches.select(*self.keys), self.keys, "left_anti")
-        return untouched.unionByName(newest(batches, self.keys, _BATCH).drop(_BATCH))
+        updated = Lookup.measure(batches.select(*self._keys), self._keys, self._null_keys)
+        latest = newest(batches, self._keys, _BATCH).drop(_BATCH)
+        return drop_matching(snapshot, updated).unionByName(latest)
 
 
 def newest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:

@@ -46,7 +46,8 @@ def test_demand_quantiles(spark, folder):
         f"""SELECT feature, category, list(demanda_uni_equil)
             FROM {sql_parts.stacked(sql_parts.LABELLED)} WHERE category IS NOT NULL GROUP BY ALL""",
     )
-    for feature, category, n, *found in statistics.approx_category_quantiles(spark, folder).collect():
+    rows = statistics.approx_category_quantiles(spark, folder).collect()
+    for feature, category, n, *found in rows:
         values = groups.pop((feature, category))
         assert n == len(values)
         assert_within_rank_error(found, SHARES, values)

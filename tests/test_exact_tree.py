@@ -3,7 +3,6 @@
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from shelfcast.errors import NoTrainingRowsError
 from shelfcast.functions.statistics import MEDIAN, SPREAD
@@ -38,8 +37,9 @@ def check_segments(spark, folder):
 
 def check_forecast(spark, folder):
     requests = run_sql(folder, sql_parts.encoded("demand_requests", "id", SPREAD))
-    expected = {"id": requests["id"], DEMAND: predict_with(expected_nodes(folder, SPREAD), requests)}
-    assert_same_rows(forecasts.full_depth_exact_tree_forecast(spark, folder), pa.table(expected))
+    predicted = predict_with(expected_nodes(folder, SPREAD), requests)
+    expected = pa.table({"id": requests["id"], DEMAND: predicted})
+    assert_same_rows(forecasts.full_depth_exact_tree_forecast(spark, folder), expected)
 
 
 def history_of(spark, rows):

@@ -1,8 +1,9 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ def test_statistics_worked_out_by_hand(tiny_history):
     assert found["overall", None] == pytest.approx((0.7, 2.75, 4.5, 7.75, 29.5, 40))
 
 
-@settings(max_examples=6, deadline=None, database=None, derandomize=True)
+@settings(max_examples=6, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
 @given(
     groups=st.lists(st.lists(st.integers(-20, 20), min_size=1), min_size=20, max_size=40),
     values_per_task=st.sampled_from([0, 1000]),
@@ -49,6 +50,21 @@ def test_quantiles_equal_those_of_numpy(spark, groups, values_per_task):
         assert found["key", key] == pytest.approx(np.percentile(values, percents))
 
 
+@pytest.mark.parametrize("spread", [1e-6, 1.0, 1e6], ids=["one band", "few bands", "many bands"])
+def test_a_continuous_target_stays_exact_when_its_groups_are_large(spark, spread):
+    rng = np.random.default_rng(0)
+    keys = np.minimum(rng.geometric(0.4, 20_000), 12)
+    values = 2 + spread * rng.standard_normal(len(keys))
+    rows = spark.createDataFrame(pa.table({"key": keys, "y": values}))
+    with configured(spark, {VALUES_PER_TASK.key: 1000}):
+        found = by_category(category_statistics(rows, ["key"], "y", STATISTICS, overall=True))
+    assert len(found) == 13
+    for (_, key), statistics in found.items():
+        own = values if key is None else values[keys == key]
+        expected = [*np.percentile(own, [5, 25, 50, 75, 95]), np.ptp(own)]
+        assert statistics == pytest.approx(expected, rel=1e-13, abs=0)
+
+
 def test_extreme_values_neither_overflow_nor_lose_a_small_range(spark):
     rows = [(1, MIN_LONG), (1, MAX_LONG), (2, MAX_LONG - 3), (2, MAX_LONG)]
     table = category_statistics(

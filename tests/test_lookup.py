@@ -44,8 +44,9 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, squares, large_data_plans, ho
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 10_000])
-def test_matching_treats_null_as_a_key(spark, broadcast_bytes):
-    wanted = Lookup.measure(spark.createDataFrame([(None,), (1,)], "key int"), ["key"])
+def test_null_can_be_a_key(spark, broadcast_bytes):
+    keys = spark.createDataFrame([(None,), (1,)], "key int")
+    wanted = Lookup.measure(keys, ["key"], nulls_match=True)
     with configured(spark, {BROADCAST_BYTES.key: broadcast_bytes}):
         kept = keep_matching(rows_with_hot_key(spark, None), wanted)
         assert rows_of(kept.groupBy("key").count()) == [(None, N_ROWS // 2), (1, 8)]

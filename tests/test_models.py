@@ -45,7 +45,7 @@ def test_forecasts_are_complete_consistent_and_beat_the_median(spark, small_dir,
     sql = f"""
         WITH history AS (FROM {history} WHERE demanda_uni_equil IS NOT NULL),
         pairs AS (
-            SELECT cliente_id, producto_id, avg(demanda_uni_equil) AS usual FROM history GROUP BY ALL
+            SELECT cliente_id, producto_id, avg({DEMAND}) AS usual FROM history GROUP BY ALL
         )
         SELECT count(*) = count(DISTINCT r.id) AND count(*) = count(p.{DEMAND}) AS is_complete,
                count(DISTINCT ({", ".join(ID_COLUMNS)}, p.{DEMAND}))
@@ -86,7 +86,8 @@ def test_importance_is_the_share_of_the_fall_in_error(tree):
     falls = dict.fromkeys(tree.features, 0.0)
     for path, node in nodes.items():
         if parent := nodes.get(path[:-1]):
-            falls[parent.split_feature] += node.n_rows * (node.mean_demand - parent.mean_demand) ** 2
+            shift = node.mean_demand - parent.mean_demand
+            falls[parent.split_feature] += node.n_rows * shift**2
     shares = {feature: fall / sum(falls.values()) for feature, fall in falls.items()}
     assert {row[0]: row[1] for row in feature_importances(tree).collect()} == pytest.approx(shares)
 
@@ -110,7 +111,10 @@ def test_the_forest_has_fifty_different_bootstrapped_trees(spark, small_dir):
 
 @pytest.mark.parametrize(
     ("query", "n_features", "share"),
-    [(forecasts.tree_feature_importances, 20, 0.75), (forecasts.forest_feature_importances, 5, 0.7)],
+    [
+        (forecasts.tree_feature_importances, 20, 0.75),
+        (forecasts.forest_feature_importances, 5, 0.7),
+    ],
 )
 def test_client_and_product_matter_most(spark, medium_dir, query, n_features, share):
     ranked = rows_of(query(spark, medium_dir), "importance_rank")

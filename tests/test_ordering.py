@@ -21,7 +21,8 @@ def test_rows_are_numbered_in_order_without_gaps(spark):
 
 @pytest.mark.parametrize("n_rows", [0, 1, 3])
 def test_numbering_fewer_rows_than_partitions(spark, n_rows):
-    assert rows_of(number_rows(spark.range(n_rows), ["id"], "no")) == [(i, i) for i in range(n_rows)]
+    numbered = number_rows(spark.range(n_rows), ["id"], "no")
+    assert rows_of(numbered) == [(i, i) for i in range(n_rows)]
 
 
 def test_sliced_running_totals_equal_a_plain_window(skewed):

@@ -68,7 +68,12 @@ def test_on_empty_tables(spark, empty_dir, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["encoding_holdout_error", "quantile_band_coverage", "encoding_drift", "encode_from_past_weeks"],
+    [
+        "encoding_holdout_error",
+        "quantile_band_coverage",
+        "encoding_drift",
+        "encode_from_past_weeks",
+    ],
 )
 def test_without_earlier_weeks(spark, one_week_dir, name):
     check(spark, name, one_week_dir)

@@ -28,8 +28,8 @@ def revision(history, row_id, revision_id, **values):
 
 def test_an_unfinished_write_is_not_read_and_a_replay_is_ignored(spark, tmp_path):
     commits = Commits(spark, str(tmp_path))
-    unmarked = spark.range(99).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(commits.new_folder(0))
+    without_marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    spark.range(99).write.options(**without_marker).parquet(commits.new_folder(0))
     with pytest.raises(NothingStoredError):
         commits.read()
     commits.write(0, spark.range(2))
@@ -38,7 +38,7 @@ def test_an_unfinished_write_is_not_read_and_a_replay_is_ignored(spark, tmp_path
 
 
 def test_a_keyed_table_keeps_the_newest_row_per_key(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table = KeyedTable(spark, str(tmp_path), ["key"], null_keys=True)
     batches = [[(1, "a"), (2, "a"), (None, "a")], [(2, "b"), (None, "b")], [(2, "c"), (3, "c")]]
     for number, rows in enumerate(batches):
         table.add(number, spark.createDataFrame(rows, "key int, value string"))
@@ -93,7 +93,8 @@ def test_a_stopped_refresh_can_be_run_again(spark, tiny_history, tiny_requests,
     statistics, expected = refresh(), refit(apply_revisions(tiny_history, moved))
     assert statistics.read().where("category = 103").count() == 0
     assert_same_rows(statistics.read(), expected.table)
-    assert_same_rows(statistics.encoding().transform(tiny_requests), expected.transform(tiny_requests))
+    encoded = statistics.encoding().transform(tiny_requests)
+    assert_same_rows(encoded, expected.transform(tiny_requests))
 
 
 def test_only_requests_with_changed_features_are_rewritten(
@@ -101,7 +102,8 @@ def test_only_requests_with_changed_features_are_rewritten(
 ):
     encoder = QuantileTargetEncoder()
     stored = StoredFeatures(spark, str(tmp_path)).create(tiny_requests, encoder.fit(tiny_history))
-    revised = encoder.fit(apply_revisions(tiny_history, revision(tiny_history, 6, 1, **{DEMAND: 50})))
+    correction = revision(tiny_history, 6, 1, **{DEMAND: 50})
+    revised = encoder.fit(apply_revisions(tiny_history, correction))
     assert rows_of(stored.refresh(revised)) == [(1, 6, 10, 50, 4.5, 5.5, 1)]
     assert stored.refresh(revised).count() == 0
     assert_same_rows(stored.read(), revised.transform(tiny_requests))

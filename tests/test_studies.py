@@ -37,13 +37,17 @@ def by_variant(report, latest):
     return rows
 
 
+def assert_only_the_best_is_marked(rows):
+    assert [row for row in rows if row.is_best] == [min(rows, key=lambda row: row.rmse)]
+
+
 @pytest.mark.parametrize(
     "query", [evaluations.tree_holdout_forecast, evaluations.forest_holdout_forecast]
 )
 def test_the_latest_week_is_predicted_row_by_row(spark, medium_dir, latest, query):
     result = query(spark, medium_dir).toArrow()
-    held_out = run_sql(medium_dir, f"SELECT row_id, {DEMAND} AS actual FROM {sql_parts.LATEST_WEEK}")
-    assert_same_rows(result.drop_columns("predicted"), held_out)
+    held_out = f"SELECT row_id, {DEMAND} AS actual FROM {sql_parts.LATEST_WEEK}"
+    assert_same_rows(result.drop_columns("predicted"), run_sql(medium_dir, held_out))
     errors = result["actual"].to_numpy() - result["predicted"].to_numpy()
     assert np.abs(errors).mean() <= 0.7 * latest["baseline_mae"]
 
@@ -59,7 +63,7 @@ def test_held_out_demand_never_affects_a_prediction(spark, small_dir, recipe):
 
 def test_model_comparison(spark, medium_dir, latest):
     rows = by_variant(evaluations.model_comparison(spark, medium_dir), latest)
-    assert [row for row in rows.values() if row.is_best] == [min(rows.values(), key=lambda r: r.rmse)]
+    assert_only_the_best_is_marked(rows.values())
     assert rows.pop("mean").rmse == pytest.approx(latest["mean_rmse"])
     assert rows.pop("median").mae == pytest.approx(latest["baseline_mae"])
     assert set(rows) == {"tree", "quantile_tree", "forest"}
@@ -82,7 +86,7 @@ def test_one_week_leaves_nothing_to_backtest(tiny_history):
 def test_leaf_size_search(spark, medium_dir, latest):
     rows = by_variant(evaluations.leaf_size_search(spark, medium_dir), latest)
     assert set(rows) == {5, 10, 20, 50, 100}
-    assert [row for row in rows.values() if row.is_best] == [min(rows.values(), key=lambda r: r.rmse)]
+    assert_only_the_best_is_marked(rows.values())
     assert len({row.mae for row in rows.values()}) == 5
     assert all(row.mae <= 0.7 * row.baseline_mae for row in rows.values())
 
@@ -105,7 +109,8 @@ def test_the_size_curve_ends_at_the_whole_forest(spark, medium_dir, latest):
     assert all(row.mae <= 0.7 * row.baseline_mae for row in rows.values())
     assert rows[50].rmse < rows[1].rmse
     whole = evaluations.forest_holdout_forecast(spark, medium_dir)
-    assert rows[50].mae == pytest.approx(whole.selectExpr("avg(abs(actual - predicted))").first()[0])
+    (whole_mae,) = whole.selectExpr("avg(abs(actual - predicted))").first()
+    assert rows[50].mae == pytest.approx(whole_mae)
 
 
 def test_ablation(spark, medium_dir, latest):
