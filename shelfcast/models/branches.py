@@ -1,4 +1,4 @@
-"""What one task does with one bounded part of a tree, on Arrow tables.
+"""What one task does with one branch of an exact tree, whose size ``exact_tree`` has bounded.
 
 The module depends on NumPy and Arrow only and travels with the tasks, so executors need not have
 this package installed.
@@ -12,8 +12,6 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ROOT = "T"
-
 # A split must lower the summed squared error by more than MIN_FALL. Splits within a relative
 # TIE_TOLERANCE of the best one tie; the earlier feature wins, then the lower threshold.
 MIN_FALL = 1e-6
@@ -40,7 +38,7 @@ def grow_branch(examples: pa.Table, features: list[str], min_leaf: int) -> pa.Ta
     """
     branch = examples["node_path"][0].as_py()
     values = np.stack([examples[name].to_numpy() for name in features])
-    weights, totals = examples["n"].to_numpy(), examples["total"].to_numpy()
+    weights, totals = examples["n"].to_numpy(), examples["labels"].to_numpy()
     if np.abs(totals).sum() >= 2**53:
         # Running totals span nodes, so one huge label must not cost the other nodes their digits.
         totals = totals.astype(np.longdouble)
@@ -117,13 +115,3 @@ def descend_branch(rows: pa.Table, nodes: pa.Table, features: list[str]) -> pa.T
         at[moving] = np.where(goes_left, left[node], right[node])
         moving = moving[left[at[moving]] >= 0]
     return rows.drop_columns(features).append_column("prediction", nodes["mean"].take(at))
-
-
-def add_node_paths(nodes: pa.Table) -> pa.Table:
-    """Add ``node_path`` to one tree whose nodes are numbered parents first, from 0."""
-    nodes = nodes.sort_by("node")
-    paths = [ROOT] * len(nodes)
-    for node, (left, right) in enumerate(zip(nodes["left"].to_numpy(), nodes["right"].to_numpy())):
-        if left >= 0:
-            paths[left], paths[right] = paths[node] + "L", paths[node] + "R"
-    return nodes.append_column("node_path", pa.array(paths))

@@ -15,7 +15,6 @@ from shelfcast.operators.encoding import (
     QuantileTargetEncoderModel,
 )
 from shelfcast.schema import DEMAND, REQUEST_ID, ROW_ID
-from shelfcast.sources.scratch import cached
 
 
 class Forecaster:
@@ -84,8 +83,8 @@ class Recipe:
         encoding = encoding.copy(
             {encoding.statistics: list(self.statistics), encoding.fallback: self.fallback}
         )
-        with cached(self.learner.examples(history, encoding, row_key)) as examples:
-            fitted = self.learner.fit(examples, encoding.getOutputCols(), encoding.n_rows)
+        examples = self.learner.examples(history, encoding, row_key)
+        fitted = self.learner.fit(examples, encoding.getOutputCols(), encoding.n_rows)
         return Forecaster(PipelineModel([encoding, *fitted.stages]))
 
 

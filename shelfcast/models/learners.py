@@ -17,6 +17,7 @@ from shelfcast.functions.noise import DEFAULT_STRENGTH, jittered
 from shelfcast.operators.encoding import QuantileTargetEncoderModel
 from shelfcast.operators.histograms import labelled
 from shelfcast.operators.reshape import spread
+from shelfcast.sources.scratch import materialize
 
 LABEL = "label"
 WEIGHT = "weight"
@@ -44,7 +45,7 @@ def pooled_examples(
     target = encoding.getLabelCol()
     pools = labelled(history, target).groupBy(*encoding.getInputCols(), *also_by)
     pooled = pools.agg(F.count("*").alias(WEIGHT), F.avg(target).alias(LABEL))
-    return encoding.transform(pooled).drop(*encoding.getInputCols())
+    return encoding.transform(materialize(pooled, "pools")).drop(*encoding.getInputCols())
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,7 @@ class Tree:
 
     min_leaf: int = 10
     max_depth: int = 10
-    max_bins: int = 256
+    max_bins: int = 128
     seed: int = 0
 
     def examples(
@@ -87,7 +88,6 @@ class BoostedTrees(Tree):
     """A sum of shallow trees, each fitted to the errors that the earlier ones leave."""
 
     max_depth: int = 4
-    max_bins: int = 128
     n_trees: int = 20
     step_size: float = 0.2
 
@@ -119,12 +119,18 @@ class Forest:
         cores = history.sparkSession.sparkContext.defaultParallelism
         rows = spread(rows, row_key, min(cores, 1 + encoding.n_rows // _MIN_ROWS_PER_TASK))
 
+        noisy = {name: jittered(name, row_key, self.noise, self.seed) for name in features}
+
         # Bootstrap draws follow the order of the rows, so a fixed order lets a lost partition be
-        # recomputed with the same draws. It also makes neighbours take the same way down the
-        # trees, which about halves the time of the fit.
-        ordered = encoding.transform(rows).sortWithinPartitions(*reversed(features), *row_key)
-        noisy = [jittered(name, row_key, self.noise, self.seed).alias(name) for name in features]
-        return ordered.select(*noisy, F.col(target).cast("double").alias(LABEL))
+        # recomputed with the same draws. Ordering by rough magnitude also makes neighbours take
+        # the same way down the trees, which about halves the time of the fit.
+        magnitudes = [F.floor(8 * F.log1p(F.abs(name))) for name in reversed(features)]
+        return (
+            encoding.transform(rows)
+            .withColumns(noisy)
+            .sortWithinPartitions(*magnitudes, *row_key)
+            .select(*features, F.col(target).cast("double").alias(LABEL))
+        )
 
     def fit(self, examples: DataFrame, features: Sequence[str], n_rows: int) -> PipelineModel:
         """Fit on ``n_rows`` single-row ``examples``."""

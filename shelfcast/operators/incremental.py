@@ -41,6 +41,7 @@ class IncrementalReport:
 
     def update(self, number: int, counts: DataFrame) -> None:
         """Add the counts of batch ``number``. A batch that was added before is not added again."""
+        self.catch_up()
         self._counts.add(number, counts)
         self.catch_up()
 

@@ -143,13 +143,14 @@ def _salts_per_key(rows: DataFrame, key_hash: Column) -> Column:
     if rows.isStreaming:
         return n_salts
     n_pieces = math.ceil(SHUFFLE_PARTITIONS.of(rows.sparkSession) / _PIECE_OF_PARTITION)
-    piece_rows = rows.count() // n_pieces + 1
-    # Fewer than n_pieces keys can hold more than piece_rows rows each.
-    hot_keys = rows.groupBy(key_hash).count().where(F.col("count") > piece_rows).collect()
+    # The first row is the grand total. Fewer than n_pieces keys can outgrow a piece.
+    heaviest = rows.rollup(key_hash).count().orderBy(F.desc("count")).limit(n_pieces).collect()
+    piece_rows = heaviest[0]["count"] // n_pieces + 1 if heaviest else 1
 
     tiers = defaultdict(list)
-    for hashed_key, count in hot_keys:
-        tiers[2 ** math.ceil(math.log2(count / piece_rows))].append(hashed_key)
+    for hashed_key, count in heaviest:
+        if hashed_key is not None and count > piece_rows:
+            tiers[2 ** math.ceil(math.log2(count / piece_rows))].append(hashed_key)
     for salts, hashed_keys in tiers.items():
         n_salts = F.when(key_hash.isin(hashed_keys), salts).otherwise(n_salts)
     return n_salts

@@ -75,7 +75,7 @@ class StoredFeatures:
         differs = [(~F.equal_null(name, f"old_{name}")).cast("int") for name in features]
         compared = both.select(*stored.columns, reduce(add, differs).alias("n_changed"))
         changed = materialize(compared.where("n_changed > 0"), "changed-features")
-        self._table.add(self._table.version() + 1, changed.drop("n_changed"))
+        self._table.upsert(changed.drop("n_changed"))
         return changed.select(REQUEST_ID, *features, "n_changed")
 
     def read(self) -> DataFrame:

@@ -1,7 +1,7 @@
 """Judging models and their settings on weeks that they were not fitted on.
 
 The encoding is part of the model: it is always fitted on the training weeks alone. Variants share
-one encoding and, where they can, one cached training set, and are fitted side by side.
+one encoding and, where they can, one written training set, and are fitted side by side.
 """
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.statistics import QUANTILES
 from shelfcast.models.forecaster import FOREST, TREE, Forecaster, Recipe
+from shelfcast.models.inspection import tree_votes
 from shelfcast.models.learners import FEATURES, PREDICTION, Forest, Tree, pooled_examples
 from shelfcast.operators.encoding import QuantileTargetEncoder, QuantileTargetEncoderModel
 from shelfcast.operators.reshape import aggregate_to_rows, union_all
 from shelfcast.operators.weeks import dated, list_weeks, split_latest_week
 from shelfcast.schema import DEMAND, ID_COLUMNS, ROW_ID, WEEK
-from shelfcast.sources.scratch import cached
+from shelfcast.sources.scratch import materialize
 
 # Tree fitting alternates between the cluster and short waits, so a few fits overlap well.
 _CONCURRENT_FITS = 4
@@ -79,12 +80,12 @@ def search_leaf_size(history: DataFrame, sizes: Sequence[int] = (5, 10, 20, 50,
     training, holdout = split_latest_week(history)
     encoding = QuantileTargetEncoder(statistics=TREE.statistics).fit(training)
     features = encoding.getOutputCols()
-    with cached(pooled_examples(training, encoding)) as examples:
-        models = _fit_each(
-            history.sparkSession,
-            lambda size: Tree(min_leaf=size).fit(examples, features, encoding.n_rows),
-            sorted(sizes, reverse=True),
-        )
+    examples = materialize(pooled_examples(training, encoding), "examples")
+    models = _fit_each(
+        history.sparkSession,
+        lambda size: Tree(min_leaf=size).fit(examples, features, encoding.n_rows),
+        sorted(sizes, reverse=True),
+    )
     scored, forecasts = _score_each(encoding.transform(holdout), models)
     return aggregate_to_rows(scored, _mark_best(_variant_report("min_leaf", forecasts, encoding)))
 
@@ -97,12 +98,12 @@ def ablate_features(history: DataFrame) -> DataFrame:
     feature_sets = {"all": list(medians.values()), f"with_{WEEK}": [*medians.values(), WEEK]}
     for left_out in medians:
         feature_sets[f"without_{left_out}"] = [medians[key] for key in medians if key != left_out]
-    with cached(pooled_examples(training, encoding, also_by=[WEEK])) as examples:
-        models = _fit_each(
-            history.sparkSession,
-            lambda name: Tree().fit(examples, feature_sets[name], encoding.n_rows),
-            feature_sets,
-        )
+    examples = materialize(pooled_examples(training, encoding, also_by=[WEEK]), "examples")
+    models = _fit_each(
+        history.sparkSession,
+        lambda name: Tree().fit(examples, feature_sets[name], encoding.n_rows),
+        feature_sets,
+    )
     scored, forecasts = _score_each(encoding.transform(holdout), models)
     return aggregate_to_rows(scored, _variant_report("feature_set", forecasts, encoding))
 
@@ -125,11 +126,11 @@ def forest_size_curve(history: DataFrame, sizes: Sequence[int] = (1, 5, 10, 25,
     """The errors of the first so many trees of one forest, which is fitted only once."""
     training, holdout = split_latest_week(history)
     forecaster = replace(FOREST, learner=Forest(n_trees=max(sizes))).fit(training)
-    scored = PipelineModel(forecaster.model.stages[:-1]).transform(holdout).select(DEMAND, FEATURES)
-    votes = [f"tree_{tree_no}" for tree_no in range(max(sizes))]
-    for vote, tree in zip(votes, forecaster.regressor.trees):
-        scored = tree.setPredictionCol(vote).transform(scored)
-    forecasts = {size: F.expr(f"({' + '.join(votes[:size])}) / {size}") for size in sizes}
+    scored = tree_votes(forecaster, holdout)
+    forecasts = {
+        size: F.aggregate(F.slice("votes", 1, size), F.lit(0.0), lambda a, b: a + b) / size
+        for size in sizes
+    }
     return aggregate_to_rows(scored, _variant_report("n_trees", forecasts, forecaster.encoding))
 
 

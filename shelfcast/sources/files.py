@@ -1,5 +1,7 @@
 """The few file-system calls that DataFrames lack, for any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -31,9 +33,16 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that is removed when the application ends. An existing one is left alone."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        file_system.mkdirs(location)
-        file_system.deleteOnExit(location)
+class TemporaryFolder:
+    """A new folder with a name of its own under ``parent``, gone when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent.rstrip('/')}/shelfcast-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)

@@ -44,14 +44,15 @@ class StoredHistory(KeyedTable):
         """
         stored = self.read().select(ROW_ID, F.col(REVISION_ID).alias("_stored"), IS_NEW)
         incoming = revisions.select(ROW_ID, *HISTORY_COLUMNS, REVISION_ID)
-        incoming = materialize(newest(incoming, [ROW_ID], REVISION_ID), "revisions")
+        incoming = newest(incoming, [ROW_ID], REVISION_ID)
         stored = keep_matching(stored, Lookup.measure(incoming.select(ROW_ID), [ROW_ID]))
-        changes = (
+        changes = materialize(
             incoming.join(stored, ROW_ID, "left")
             .where(F.isnull("_stored") | (F.col(REVISION_ID) > F.col("_stored")))
-            .select(*incoming.columns, F.coalesce(IS_NEW, F.lit(True)).alias(IS_NEW))
+            .select(*incoming.columns, F.coalesce(IS_NEW, F.lit(True)).alias(IS_NEW)),
+            "changes",
         )
-        self.add(self.version() + 1, changes)
+        self.upsert(changes)
 
     def revised_rows(self) -> DataFrame:
         """The stored rows that a revision wrote."""

@@ -9,12 +9,14 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.sources import files
+from shelfcast.sources.files import TemporaryFolder
 
-_RUN_FOLDER = f"shelfcast-{uuid.uuid4().hex}"
+_run_folders: dict[str, TemporaryFolder] = {}
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,9 +33,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path in the shared folder. ``label`` says what will be put there."""
-    run_folder = f"{shared_folder(spark).rstrip('/')}/{_RUN_FOLDER}"
-    files.make_temporary_folder(spark, run_folder)
-    return f"{run_folder}/{label}-{uuid.uuid4().hex[:12]}"
+    folder = _scope.get()
+    if folder is None:
+        run = spark.sparkContext.applicationId
+        if run not in _run_folders:
+            _run_folders[run] = TemporaryFolder(spark, shared_folder(spark))
+        folder = _run_folders[run]
+    return f"{folder.path}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give a block its own scratch folder, and remove it afterwards. For runs that never end."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -70,10 +70,6 @@ class BatchedTable:
         """The number of the last committed batch, or None for a table that is still empty."""
         return max([*self._snapshots.folders(), *self._batches.folders()], default=None)
 
-    def has(self, number: int) -> bool:
-        version = self.version()
-        return version is not None and number <= version
-
     def add(self, number: int, rows: DataFrame) -> None:
         """Commit ``rows`` as batch ``number``. Numbers ascend; a repeated one is ignored."""
         version = self.version()
@@ -142,6 +138,11 @@ class KeyedTable(BatchedTable):
         self._keys = tuple(keys)
         self._null_keys = null_keys
 
+    def upsert(self, rows: DataFrame) -> None:
+        """Add ``rows`` to an existing table as its next batch. No rows make no batch."""
+        if not rows.isEmpty():
+            self.add(self.version() + 1, rows)
+
     def _combine(self, snapshot: DataFrame, batches: DataFrame) -> DataFrame:
         updated = Lookup.measure(batches.select(*self._keys), self._keys, self._null_keys)
         latest = newest(batches, self._keys, _BATCH).drop(_BATCH)

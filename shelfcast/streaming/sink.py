@@ -10,6 +10,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfcast.sources.scratch import scratch_scope
+
 
 class StreamSink(ABC):
     """Keeps the result of one stream, and its checkpoint, under ``root``."""
@@ -30,7 +32,7 @@ class StreamSink(ABC):
         """Start or resume. With ``every``, such as "5 minutes", keep looking for new input."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         return (
-            feed.writeStream.foreachBatch(self.process)
+            feed.writeStream.foreachBatch(self._process_and_tidy)
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -40,3 +42,7 @@ class StreamSink(ABC):
         """Process all that has arrived, stop, and return the result."""
         self.start(feed).awaitTermination()
         return self.read()
+
+    def _process_and_tidy(self, batch: DataFrame, batch_no: int) -> None:
+        with scratch_scope(self.spark):
+            self.process(batch, batch_no)

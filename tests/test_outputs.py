@@ -1,3 +1,6 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from shelfcast.sources.outputs import (
     write_predictions,
     write_table,
 )
-from shelfcast.sources.scratch import materialize, shared_folder
+from shelfcast.sources.scratch import materialize, scratch_scope, shared_folder
 from tests.support import rows_of
 
 
@@ -61,3 +64,12 @@ def test_an_output_may_not_overlap_an_input(spark):
 def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     (path,) = materialize(spark.range(3).coalesce(1), "example").inputFiles()
     assert shared_folder(spark).removeprefix("file:") in path
+
+
+def test_a_scratch_scope_removes_its_own_tables_only(spark):
+    kept = materialize(spark.range(3), "kept")
+    with scratch_scope(spark):
+        (uri,) = materialize(spark.range(3).coalesce(1), "passing").inputFiles()
+        assert Path(urlparse(uri).path).exists()
+    assert not Path(urlparse(uri).path).exists()
+    assert kept.count() == 3

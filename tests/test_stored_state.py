@@ -69,6 +69,7 @@ def test_revisions_merge_to_the_same_table_in_any_order(spark, odd_dir, tmp_path
     stored.compact()
     stored.merge(revisions.where("revision_id % 3 = 1"))
     stored.merge(revisions)
+    assert stored.version() == 3
     statistics.follow(stored)
 
     assert_same_rows(stored.read().drop(IS_NEW), run_sql(odd_dir, HISTORY_UPSERT_SQL))
