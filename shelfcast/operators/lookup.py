@@ -19,8 +19,9 @@ from shelfcast.sources.scratch import materialize
 
 _SALT = "_salt"
 
-# Hot keys are cut into pieces of at most this share of an average shuffle partition.
-_PIECE_OF_PARTITION = 0.25
+# Hot keys are cut into pieces so small that an average shuffle partition holds several.
+_PIECES_PER_PARTITION = 8
+_SAMPLED_ROWS_PER_PIECE = 100
 
 _ROW_OVERHEAD_BYTES = 24
 _FIELD_BYTES = 8
@@ -103,14 +104,14 @@ def attach(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     return joined.select(*rows.columns, *values)
 
 
-def keep_matching(rows: DataFrame, wanted: Lookup) -> DataFrame:
-    """The rows whose key is in ``wanted``."""
-    return _join(rows, wanted, "left_semi", rows).select(*rows.columns)
+def keep_matching(rows: DataFrame, wanted: Lookup, *, unique: bool = False) -> DataFrame:
+    """The rows whose key is in ``wanted``. ``unique`` says that no key of ``rows`` can be hot."""
+    return _join(rows, wanted, "left_semi", None if unique else rows).select(*rows.columns)
 
 
-def drop_matching(rows: DataFrame, unwanted: Lookup) -> DataFrame:
-    """The rows whose key is not in ``unwanted``."""
-    return _join(rows, unwanted, "left_anti", rows).select(*rows.columns)
+def drop_matching(rows: DataFrame, unwanted: Lookup, *, unique: bool = False) -> DataFrame:
+    """The rows whose key is not in ``unwanted``. See ``keep_matching``."""
+    return _join(rows, unwanted, "left_anti", None if unique else rows).select(*rows.columns)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -120,37 +121,44 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def _join(rows: DataFrame, lookup: Lookup, how: str, source: DataFrame) -> DataFrame:
-    """Join by broadcast or by salted shuffle. ``source`` is ``rows`` before any earlier join."""
+def _join(rows: DataFrame, lookup: Lookup, how: str, source: DataFrame | None) -> DataFrame:
+    """Join by broadcast or by shuffle.
+
+    Hot keys are looked for in ``source``, which is ``rows`` before any earlier join, if given.
+    """
     table, keys = lookup.table, list(lookup.keys)
     join = join_null_safe if lookup.nulls_match else DataFrame.join
     if lookup.is_small:
         return join(rows, F.broadcast(table), keys, how)
 
-    key_hash = F.xxhash64(*[F.col(key).try_cast(table.schema[key].dataType) for key in keys])
-    n_salts = _salts_per_key(source, key_hash)
-    # The salt is a hash of the row, so a recomputed task sends each row where it went before.
-    scalars = [field.name for field in source.schema if isinstance(field.dataType, T.AtomicType)]
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(key_hash, *scalars), n_salts))
-    repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    if source is not None and not source.isStreaming:
+        key_hash = F.xxhash64(*[F.col(key).try_cast(table.schema[key].dataType) for key in keys])
+        n_salts = _salts_per_key(source, key_hash)
+        # The salt is a hash of the row, so a recomputed task sends each row where it went before.
+        scalars = [each.name for each in source.schema if isinstance(each.dataType, T.AtomicType)]
+        rows = rows.withColumn(_SALT, F.pmod(F.hash(key_hash, *scalars), n_salts))
+        table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+        keys.append(_SALT)
     # Compressed files understate the measured size, so the planner is told not to broadcast.
-    return join(salted, repeated.hint("merge"), [*keys, _SALT], how).drop(_SALT)
+    return join(rows, table.hint("merge"), keys, how).drop(_SALT)
 
 
 def _salts_per_key(rows: DataFrame, key_hash: Column) -> Column:
-    """How many salts a key gets: 1, or for a hot key a power of two in line with its rows."""
-    n_salts = F.lit(1)
-    if rows.isStreaming:
-        return n_salts
-    n_pieces = math.ceil(SHUFFLE_PARTITIONS.of(rows.sparkSession) / _PIECE_OF_PARTITION)
-    # The first row is the grand total. Fewer than n_pieces keys can outgrow a piece.
-    heaviest = rows.rollup(key_hash).count().orderBy(F.desc("count")).limit(n_pieces).collect()
-    piece_rows = heaviest[0]["count"] // n_pieces + 1 if heaviest else 1
+    """How many salts a key gets: 1, or for a hot key a power of two in line with its rows.
+
+    The shares are estimated from a sample. They decide where rows go, never which rows are joined.
+    """
+    n_pieces = SHUFFLE_PARTITIONS.of(rows.sparkSession) * _PIECES_PER_PARTITION
+    n_rows = max(rows.count(), 1)
+    n_sampled = min(n_rows, n_pieces * _SAMPLED_ROWS_PER_PIECE)
+    piece_rows = math.ceil(n_sampled / n_pieces)
+    counts = rows.sample(n_sampled / n_rows, seed=0).groupBy(key_hash).count()
 
     tiers = defaultdict(list)
-    for hashed_key, count in heaviest:
-        if hashed_key is not None and count > piece_rows:
-            tiers[2 ** math.ceil(math.log2(count / piece_rows))].append(hashed_key)
+    # At most about n_pieces keys can hold more than one piece each.
+    for hashed_key, count in counts.where(F.col("count") > piece_rows).collect():
+        tiers[2 ** math.ceil(math.log2(count / piece_rows))].append(hashed_key)
+    n_salts = F.lit(1)
     for salts, hashed_keys in tiers.items():
         n_salts = F.when(key_hash.isin(hashed_keys), salts).otherwise(n_salts)
     return n_salts

@@ -14,10 +14,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.statistics import QUANTILES
+from shelfcast.models.exact_tree import fit_exact_tree
 from shelfcast.models.forecaster import FOREST, TREE, Forecaster, Recipe
 from shelfcast.models.inspection import tree_votes
 from shelfcast.models.learners import FEATURES, PREDICTION, Forest, Tree, pooled_examples
-from shelfcast.operators.encoding import QuantileTargetEncoder, QuantileTargetEncoderModel
+from shelfcast.operators.encoding import (
+    LOW_TAIL,
+    MATCHED,
+    NO_FALLBACK,
+    QuantileTargetEncoder,
+    QuantileTargetEncoderModel,
+)
 from shelfcast.operators.reshape import aggregate_to_rows, union_all
 from shelfcast.operators.weeks import dated, list_weeks, split_latest_week
 from shelfcast.schema import DEMAND, ID_COLUMNS, ROW_ID, WEEK
@@ -58,6 +65,35 @@ def compare_models(history: DataFrame) -> DataFrame:
     return aggregate_to_rows(scored, _mark_best(report))
 
 
+def compare_trees(history: DataFrame) -> DataFrame:
+    """The errors of the binned, depth-limited tree and of the exact tree, on the same features."""
+    training, holdout = split_latest_week(history)
+    exact = fit_exact_tree(training, TREE.statistics)
+    scored = {
+        "binned": TREE.fit_with(exact.encoding, training).transform(holdout),
+        "exact": exact.predict(holdout, [ROW_ID, DEMAND]),
+    }
+    errors = _errors_with_baseline(F.col(PREDICTION), exact.encoding)
+    return union_all(
+        aggregate_to_rows(rows, [{"tree_kind": kind} | errors]) for kind, rows in scored.items()
+    )
+
+
+def compare_fallbacks(history: DataFrame) -> DataFrame:
+    """The quantile tree's errors under each fallback, on the rows that have a null or new id."""
+    training, holdout = split_latest_week(history)
+    encoding = QuantileTargetEncoder(statistics=QUANTILES, fallback=NO_FALLBACK).fit(training)
+    has_gap = F.greatest(*[F.isnull(f"{key}_median") for key in ID_COLUMNS])
+    cold_rows = encoding.transform(holdout).where(has_gap).select(*holdout.columns)
+
+    def test_fallback(fallback: str) -> DataFrame:
+        forecaster = Recipe(QUANTILES, Tree(), fallback).fit_with(encoding, training)
+        errors = _errors_with_baseline(F.col(PREDICTION), encoding)
+        return aggregate_to_rows(forecaster.transform(cold_rows), [{"fallback": fallback} | errors])
+
+    return union_all(_fit_each(history.sparkSession, test_fallback, (MATCHED, LOW_TAIL)).values())
+
+
 def rolling_backtest(history: DataFrame, recipe: Recipe = TREE) -> DataFrame:
     """For every week but the first, the errors of a model refitted on all weeks before it."""
     rows = dated(history)

@@ -22,6 +22,16 @@ def model_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
     return studies.compare_models(read_history(spark, sf_dir))
 
 
+def exact_tree_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether exact splits and unlimited depth are worth their cost, on the latest week."""
+    return studies.compare_trees(read_history(spark, sf_dir))
+
+
+def fallback_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which fill for unseen ids serves the quantile tree better, on the rows that need one."""
+    return studies.compare_fallbacks(read_history(spark, sf_dir))
+
+
 def rolling_week_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The weekly forecast replayed through the history, refitting the tree for each week."""
     return studies.rolling_backtest(read_history(spark, sf_dir))

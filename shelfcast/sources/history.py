@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.lookup import Lookup, keep_matching
+from shelfcast.operators.lookup import Lookup, drop_matching, keep_matching
 from shelfcast.schema import HISTORY_COLUMNS, REVISION_ID, ROW_ID
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.stored import KeyedTable, newest
@@ -14,8 +14,9 @@ SIGN = "sign"
 
 def apply_revisions(history: DataFrame, revisions: DataFrame) -> DataFrame:
     """``history`` with the newest revision of each row in its place, without storing anything."""
-    untouched = history.join(revisions.select(ROW_ID).distinct(), ROW_ID, "left_anti")
     revised = newest(revisions.select(*history.columns, REVISION_ID), [ROW_ID], REVISION_ID)
+    revised_ids = Lookup.measure(revised.select(ROW_ID), [ROW_ID])
+    untouched = drop_matching(history, revised_ids, unique=True)
     return untouched.unionByName(revised.drop(REVISION_ID))
 
 
@@ -45,7 +46,7 @@ class StoredHistory(KeyedTable):
         stored = self.read().select(ROW_ID, F.col(REVISION_ID).alias("_stored"), IS_NEW)
         incoming = revisions.select(ROW_ID, *HISTORY_COLUMNS, REVISION_ID)
         incoming = newest(incoming, [ROW_ID], REVISION_ID)
-        stored = keep_matching(stored, Lookup.measure(incoming.select(ROW_ID), [ROW_ID]))
+        stored = _with_ids_of(stored, incoming)
         changes = materialize(
             incoming.join(stored, ROW_ID, "left")
             .where(F.isnull("_stored") | (F.col(REVISION_ID) > F.col("_stored")))
@@ -67,6 +68,15 @@ class StoredHistory(KeyedTable):
         if after is None:
             return new_rows
         old_rows = self.read(after).withColumn(SIGN, F.lit(-1))
-        touched = Lookup.measure(self.added(after, upto).select(ROW_ID), [ROW_ID])
         revised_rows = new_rows.where(F.isnotnull(REVISION_ID))
-        return keep_matching(old_rows.unionByName(revised_rows), touched)
+        return _with_ids_of(old_rows.unionByName(revised_rows), self.added(after, upto))
+
+
+def _with_ids_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored rows whose id is in ``batch``.
+
+    Ids rise in load order and most revisions are recent, so the range lets the scan skip old files.
+    """
+    first, last = batch.agg(F.min(ROW_ID), F.max(ROW_ID)).first()
+    in_range = stored.where(F.col(ROW_ID).between(first, last))
+    return keep_matching(in_range, Lookup.measure(batch.select(ROW_ID), [ROW_ID]), unique=True)

@@ -146,10 +146,11 @@ class KeyedTable(BatchedTable):
     def _combine(self, snapshot: DataFrame, batches: DataFrame) -> DataFrame:
         updated = Lookup.measure(batches.select(*self._keys), self._keys, self._null_keys)
         latest = newest(batches, self._keys, _BATCH).drop(_BATCH)
-        return drop_matching(snapshot, updated).unionByName(latest)
+        return drop_matching(snapshot, updated, unique=True).unionByName(latest)
 
 
 def newest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """The row with the greatest ``version`` per key. A much-revised key shrinks on the map side."""
-    whole_row = F.max_by(F.struct(*rows.columns), version).alias("_row")
-    return rows.groupBy(*keys).agg(whole_row).select("_row.*")
+    values = F.struct(*[name for name in rows.columns if name not in keys])
+    latest = rows.groupBy(*keys).agg(F.max_by(values, version).alias("_values"))
+    return latest.select(*keys, "_values.*").select(*rows.columns)

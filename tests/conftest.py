@@ -4,9 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from shelfcast import settings
 from tests import odd_tables
-from tests.support import configured
+from tests.support import LARGE_DATA_PLANS, configured
 
 
 @pytest.fixture(scope="session")
@@ -49,15 +48,7 @@ def odd_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def large_data_plans(spark):
-    """Limits so low that every operator takes the plan it would take on a cluster."""
-    limits = {
-        settings.BROADCAST_BYTES.key: 0,
-        settings.VALUES_PER_TASK.key: 0,
-        settings.BRANCH_ROWS.key: 150,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with configured(spark, limits):
+    with configured(spark, LARGE_DATA_PLANS):
         yield
 
 

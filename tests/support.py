@@ -1,6 +1,7 @@
 """Helpers for comparing results, and plain single-machine versions to compare them with."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from fractions import Fraction
 from pathlib import Path
@@ -11,8 +12,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast import settings
 from shelfcast.sources.stored import Commits
 
+# Limits so low that every operator takes the plan that it would take on a cluster.
+LARGE_DATA_PLANS = {
+    settings.BROADCAST_BYTES.key: 0,
+    settings.VALUES_PER_TASK.key: 0,
+    settings.BRANCH_ROWS.key: 150,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 class Stopped(Exception):
     """Stands in for a crash."""
@@ -47,6 +58,21 @@ def configured(spark: SparkSession, values: Mapping[str, object]) -> Iterator[No
                 spark.conf.set(key, value)
 
 
+def run_queries(
+    spark: SparkSession, folder: str, queries: Iterable[Callable]
+) -> dict[Callable, Future]:
+    """Each query's result as an Arrow table, or its error.
+
+    The queries run side by side, because one tiny job leaves most cores idle.
+    """
+
+    def run(query: Callable) -> pa.Table:
+        return query(spark, folder).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(run, query) for query in queries}
+
+
 def run_sql(folder: str, sql: str, **tables: pa.Table) -> pa.Table:
     """Run ``sql`` in DuckDB over the tables in ``folder`` and the given ones."""
     with duckdb.connect() as connection:

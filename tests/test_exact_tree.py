@@ -1,5 +1,7 @@
 """The distributed exact tree equals one that is grown row by row in exact arithmetic."""
 
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,11 +10,19 @@ from shelfcast.errors import NoTrainingRowsError
 from shelfcast.functions.statistics import MEDIAN, SPREAD
 from shelfcast.models.exact_tree import fit_exact_tree
 from shelfcast.queries import forecasts, sql_parts
-from shelfcast.schema import DEMAND
+from shelfcast.schema import DEMAND, ID_COLUMNS
 from tests import odd_tables
-from tests.support import assert_same_rows, brute_force_tree, predict_with, rows_of, run_sql
+from tests.support import (
+    assert_same_rows,
+    brute_force_tree,
+    predict_with,
+    rows_of,
+    run_queries,
+    run_sql,
+)
 
 
+@cache
 def expected_nodes(folder, statistics, max_depth=None) -> list[dict]:
     training = run_sql(folder, sql_parts.encoded(sql_parts.LABELLED, DEMAND, statistics))
     labels, *features = training.columns
@@ -30,16 +40,36 @@ def expected_nodes(folder, statistics, max_depth=None) -> list[dict]:
     ]
 
 
-def check_segments(spark, folder):
-    expected = pa.Table.from_pylist(expected_nodes(folder, MEDIAN, max_depth=5))
-    assert_same_rows(forecasts.exact_tree_segments(spark, folder), expected.drop_columns("fall"))
+def expected_segments(folder) -> pa.Table:
+    return pa.Table.from_pylist(expected_nodes(folder, MEDIAN, max_depth=5)).drop_columns("fall")
 
 
-def check_forecast(spark, folder):
+def expected_forecast(folder) -> pa.Table:
     requests = run_sql(folder, sql_parts.encoded("demand_requests", "id", SPREAD))
     predicted = predict_with(expected_nodes(folder, SPREAD), requests)
-    expected = pa.table({"id": requests["id"], DEMAND: predicted})
-    assert_same_rows(forecasts.full_depth_exact_tree_forecast(spark, folder), expected)
+    return pa.table({"id": requests["id"], DEMAND: predicted})
+
+
+def expected_importances(folder) -> pa.Table:
+    falls = {f"{key}_{statistic}": 0.0 for key in ID_COLUMNS for statistic in SPREAD}
+    for node in expected_nodes(folder, SPREAD):
+        if node["split_feature"]:
+            falls[node["split_feature"]] += node["fall"]
+    ranked = sorted(falls, key=lambda feature: (-falls[feature], feature))
+    shares = [falls[feature] / sum(falls.values()) for feature in ranked]
+    return pa.table({"feature": ranked, "importance": shares, "importance_rank": range(1, 21)})
+
+
+EXPECTED = {
+    forecasts.exact_tree_segments: expected_segments,
+    forecasts.full_depth_exact_tree_forecast: expected_forecast,
+    forecasts.exact_tree_feature_importances: expected_importances,
+}
+
+
+def check_queries(spark, folder):
+    for query, result in run_queries(spark, folder, EXPECTED).items():
+        assert_same_rows(result.result(), EXPECTED[query](folder))
 
 
 def history_of(spark, rows):
@@ -48,24 +78,12 @@ def history_of(spark, rows):
     return spark.createDataFrame(odd_tables.table(full, odd_tables.HISTORY_SCHEMA))
 
 
-@pytest.mark.parametrize("check", [check_segments, check_forecast])
-def test_on_sample_tables(spark, small_dir, check):
-    check(spark, small_dir)
-
-
-@pytest.mark.parametrize("check", [check_segments, check_forecast])
-def test_on_odd_tables_with_large_data_plans(spark, odd_dir, large_data_plans, check):
-    check(spark, odd_dir)
+def test_on_sample_tables(spark, small_dir):
+    check_queries(spark, small_dir)
 
 
-def test_importances_are_shares_of_the_fall_in_error(spark, small_dir):
-    nodes = expected_nodes(small_dir, SPREAD)
-    total = sum(node["fall"] for node in nodes)
-    found = rows_of(forecasts.exact_tree_feature_importances(spark, small_dir), "importance_rank")
-    assert [rank for _, _, rank in found] == list(range(1, 21))
-    for feature, importance, _ in found:
-        fall = sum(node["fall"] for node in nodes if node["split_feature"] == feature)
-        assert importance == pytest.approx(fall / total)
+def test_on_odd_tables_with_large_data_plans(spark, odd_dir, large_data_plans):
+    check_queries(spark, odd_dir)
 
 
 def test_ties_go_to_the_earlier_feature_and_then_the_lower_threshold(spark):

@@ -13,7 +13,7 @@ from shelfcast.models.inspection import feature_importances, tree_nodes
 from shelfcast.queries import forecasts, raw_files, sql_parts, streams
 from shelfcast.schema import DEMAND, HISTORY_FIELDS, ID_COLUMNS, ID_FIELDS
 from shelfcast.sources.tables import read_history, read_requests
-from tests.support import predict_with, route, rows_of, run_sql
+from tests.support import predict_with, route, rows_of, run_queries, run_sql
 
 STORED = ("demand_history", "demand_requests")
 RAW = (
@@ -39,8 +39,13 @@ def tree(spark, small_dir):
     return TREE.fit(read_history(spark, small_dir))
 
 
+@pytest.fixture(scope="module")
+def predictions(spark, small_dir):
+    return run_queries(spark, small_dir, FORECASTS)
+
+
 @pytest.mark.parametrize("query", FORECASTS)
-def test_forecasts_are_complete_consistent_and_beat_the_median(spark, small_dir, query):
+def test_forecasts_are_complete_consistent_and_beat_the_median(small_dir, predictions, query):
     history, requests = FORECASTS[query]
     sql = f"""
         WITH history AS (FROM {history} WHERE demanda_uni_equil IS NOT NULL),
@@ -54,7 +59,7 @@ def test_forecasts_are_complete_consistent_and_beat_the_median(spark, small_dir,
                    / avg(abs((SELECT median({DEMAND}) FROM history) - usual)) AS relative_error
         FROM {requests} r FULL JOIN predictions p USING (id)
         LEFT JOIN pairs USING (cliente_id, producto_id)"""
-    (verdict,) = run_sql(small_dir, sql, predictions=query(spark, small_dir).toArrow()).to_pylist()
+    (verdict,) = run_sql(small_dir, sql, predictions=predictions[query].result()).to_pylist()
     assert verdict["is_complete"] and verdict["is_consistent"]
     assert verdict["relative_error"] <= 0.6
 

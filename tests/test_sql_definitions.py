@@ -4,29 +4,37 @@ import pyarrow as pa
 import pytest
 
 from shelfcast.errors import NoTrainingRowsError
+from shelfcast.queries import encodings, forecasts, raw_files
 from shelfcast.queries.catalog import all_queries, sql_definition
 from tests import odd_tables
-from tests.support import assert_same_rows, configured, run_sql
-
-DEFINED = {name: query for name, query in all_queries().items() if sql_definition(query)}
+from tests.support import LARGE_DATA_PLANS, assert_same_rows, configured, run_queries, run_sql
+
+DEFINED = [query for query in all_queries().values() if sql_definition(query)]
+
+NEED_TRAINING_ROWS = (
+    raw_files.quantile_features_job,
+    encodings.encode_median,
+    encodings.encode_spread,
+    encodings.encode_quantiles,
+    encodings.fill_quantiles_p5,
+    encodings.encoder_save_reload,
+    forecasts.median_backoff_forecast,
+)
+NEED_EARLIER_WEEKS = (
+    encodings.encoding_holdout_error,
+    encodings.quantile_band_coverage,
+    encodings.encoding_drift,
+    encodings.encode_from_past_weeks,
+)
 
-NEED_TRAINING_ROWS = {
-    "quantile_features_job",
-    "encode_median",
-    "encode_spread",
-    "encode_quantiles",
-    "fill_quantiles_p5",
-    "encoder_save_reload",
-    "median_backoff_forecast",
+# The fixture that holds the tables, and the session settings.
+SCENARIOS = {
+    "sample tables": ("small_dir", {}),
+    "odd tables, other time zone": ("odd_dir", {"spark.sql.session.timeZone": "America/Denver"}),
+    "odd tables, large-data plans": ("odd_dir", LARGE_DATA_PLANS),
+    "empty tables": ("empty_dir", {}),
 }
 
-every_query = pytest.mark.parametrize("name", DEFINED)
-
-
-def check(spark, name, folder):
-    query = DEFINED[name]
-    assert_same_rows(query(spark, folder), run_sql(folder, sql_definition(query)))
-
 
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
@@ -34,46 +42,28 @@ def empty_dir(tmp_path_factory):
     return odd_tables.write(tmp_path_factory.mktemp("empty"), tables)
 
 
-@pytest.fixture(scope="module")
-def one_week_dir(tmp_path_factory):
-    history = odd_tables.build()["demand_history"]
-    history = history.set_column(1, "semana", pa.array([5] * len(history), pa.int32()))
-    return odd_tables.write(tmp_path_factory.mktemp("one-week"), {"demand_history": history})
-
-
-@every_query
-def test_on_sample_tables(spark, small_dir, name):
-    check(spark, name, small_dir)
-
-
-@every_query
-def test_on_odd_tables_in_another_time_zone(spark, odd_dir, name):
-    with configured(spark, {"spark.sql.session.timeZone": "America/Mexico_City"}):
-        check(spark, name, odd_dir)
+@pytest.fixture(scope="module", params=SCENARIOS)
+def scenario(request, spark):
+    fixture, settings = SCENARIOS[request.param]
+    folder = request.getfixturevalue(fixture)
+    with configured(spark, settings):
+        return folder, run_queries(spark, folder, DEFINED)
 
 
-@every_query
-def test_on_odd_tables_with_large_data_plans(spark, odd_dir, large_data_plans, name):
-    check(spark, name, odd_dir)
-
-
-@every_query
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in NEED_TRAINING_ROWS:
+@pytest.mark.parametrize("query", DEFINED)
+def test_the_result_is_as_defined(scenario, empty_dir, query):
+    folder, results = scenario
+    if folder == empty_dir and query in NEED_TRAINING_ROWS:
         with pytest.raises(NoTrainingRowsError, match="no training row has a value in demanda"):
-            DEFINED[name](spark, empty_dir)
+            results[query].result()
     else:
-        check(spark, name, empty_dir)
+        assert_same_rows(results[query].result(), run_sql(folder, sql_definition(query)))
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "encoding_holdout_error",
-        "quantile_band_coverage",
-        "encoding_drift",
-        "encode_from_past_weeks",
-    ],
-)
-def test_without_earlier_weeks(spark, one_week_dir, name):
-    check(spark, name, one_week_dir)
+@pytest.mark.parametrize("n_weeks", [1, 30])
+def test_with_one_week_and_with_many(spark, tmp_path, n_weeks):
+    history = odd_tables.build()["demand_history"]
+    weeks = pa.array([i % n_weeks for i in range(len(history))], pa.int32())
+    folder = odd_tables.write(tmp_path, {"demand_history": history.set_column(1, "semana", weeks)})
+    for query, result in run_queries(spark, folder, NEED_EARLIER_WEEKS).items():
+        assert_same_rows(result.result(), run_sql(folder, sql_definition(query)))

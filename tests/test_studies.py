@@ -2,14 +2,16 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from shelfcast.models.forecaster import FOREST, TREE
 from shelfcast.plans import studies
 from shelfcast.queries import evaluations, sql_parts
+from shelfcast.queries.catalog import all_queries
 from shelfcast.schema import DEMAND, ID_COLUMNS, WEEK
 from shelfcast.sources.tables import read_history
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_queries, run_sql
 
 BASELINES_SQL = f"""
     WITH past AS (
@@ -27,8 +29,14 @@ def latest(medium_dir):
     return run_sql(medium_dir, BASELINES_SQL).to_pylist()[-1]
 
 
+@pytest.fixture(scope="module")
+def results(spark, medium_dir):
+    own = [query for query in all_queries().values() if query.__module__ == evaluations.__name__]
+    return run_queries(spark, medium_dir, own)
+
+
 def by_variant(report, latest):
-    rows = {row[0]: row for row in report.collect()}
+    rows = {row[report.column_names[0]]: Row(**row) for row in report.to_pylist()}
     for row in rows.values():
         assert row.n_holdout == latest["n_holdout"]
         assert row.mae <= row.rmse
@@ -37,6 +45,10 @@ def by_variant(report, latest):
     return rows
 
 
+def mean_absolute_error(forecast):
+    return np.abs(forecast["actual"].to_numpy() - forecast["predicted"].to_numpy()).mean()
+
+
 def assert_only_the_best_is_marked(rows):
     assert [row for row in rows if row.is_best] == [min(rows, key=lambda row: row.rmse)]
 
@@ -44,12 +56,11 @@ def assert_only_the_best_is_marked(rows):
 @pytest.mark.parametrize(
     "query", [evaluations.tree_holdout_forecast, evaluations.forest_holdout_forecast]
 )
-def test_the_latest_week_is_predicted_row_by_row(spark, medium_dir, latest, query):
-    result = query(spark, medium_dir).toArrow()
+def test_the_latest_week_is_predicted_row_by_row(results, medium_dir, latest, query):
+    result = results[query].result()
     held_out = f"SELECT row_id, {DEMAND} AS actual FROM {sql_parts.LATEST_WEEK}"
     assert_same_rows(result.drop_columns("predicted"), run_sql(medium_dir, held_out))
-    errors = result["actual"].to_numpy() - result["predicted"].to_numpy()
-    assert np.abs(errors).mean() <= 0.7 * latest["baseline_mae"]
+    assert mean_absolute_error(result) <= 0.7 * latest["baseline_mae"]
 
 
 @pytest.mark.parametrize("recipe", [TREE, FOREST], ids=["tree", "forest"])
@@ -61,8 +72,8 @@ def test_held_out_demand_never_affects_a_prediction(spark, small_dir, recipe):
     )
 
 
-def test_model_comparison(spark, medium_dir, latest):
-    rows = by_variant(evaluations.model_comparison(spark, medium_dir), latest)
+def test_model_comparison(results, latest):
+    rows = by_variant(results[evaluations.model_comparison].result(), latest)
     assert_only_the_best_is_marked(rows.values())
     assert rows.pop("mean").rmse == pytest.approx(latest["mean_rmse"])
     assert rows.pop("median").mae == pytest.approx(latest["baseline_mae"])
@@ -70,8 +81,30 @@ def test_model_comparison(spark, medium_dir, latest):
     assert all(row.mae <= 0.7 * latest["baseline_mae"] for row in rows.values())
 
 
-def test_rolling_backtest(spark, medium_dir):
-    result = evaluations.rolling_week_backtest(spark, medium_dir).toArrow()
+def test_tree_comparison(results, latest):
+    rows = by_variant(results[evaluations.exact_tree_comparison].result(), latest)
+    binned = results[evaluations.tree_holdout_forecast].result()
+    assert rows["binned"].mae == pytest.approx(mean_absolute_error(binned), rel=0.02)
+    assert rows["binned"].mae != rows["exact"].mae <= 0.7 * latest["baseline_mae"]
+
+
+def test_fallbacks_are_compared_on_the_rows_that_need_one(results, medium_dir):
+    unfilled = sql_parts.encoded(
+        sql_parts.LATEST_WEEK,
+        "row_id",
+        ["median"],
+        training=sql_parts.EARLIER_WEEKS,
+        fallbacks={"median": None},
+    )
+    held_out = run_sql(medium_dir, unfilled)
+    rows = results[evaluations.fallback_comparison].result().to_pylist()
+    assert {row["fallback"] for row in rows} == {"matched", "low_tail"}
+    assert {row["n_holdout"] for row in rows} == {len(held_out) - len(held_out.drop_null())}
+    assert rows[0]["mae"] != rows[1]["mae"]
+
+
+def test_rolling_backtest(results, medium_dir):
+    result = results[evaluations.rolling_week_backtest].result()
     baselines = run_sql(medium_dir, BASELINES_SQL).drop_columns("mean_rmse")
     assert_same_rows(result.select(baselines.column_names), baselines)
     assert all(row["mae"] <= 0.7 * row["baseline_mae"] for row in result.to_pylist())
@@ -83,8 +116,8 @@ def test_one_week_leaves_nothing_to_backtest(tiny_history):
     assert result.dtypes == studies.rolling_backtest(tiny_history).dtypes
 
 
-def test_leaf_size_search(spark, medium_dir, latest):
-    rows = by_variant(evaluations.leaf_size_search(spark, medium_dir), latest)
+def test_leaf_size_search(results, latest):
+    rows = by_variant(results[evaluations.leaf_size_search].result(), latest)
     assert set(rows) == {5, 10, 20, 50, 100}
     assert_only_the_best_is_marked(rows.values())
     assert len({row.mae for row in rows.values()}) == 5
@@ -96,25 +129,24 @@ def test_the_greatest_leaf_size_wins_a_tie(tiny_history):
     assert rows_of(result.select("min_leaf", "is_best")) == [(5, False), (10, False), (20, True)]
 
 
-def test_noise_search(spark, medium_dir, latest):
-    rows = by_variant(evaluations.jitter_strength_search(spark, medium_dir), latest)
+def test_noise_search(results, latest):
+    rows = by_variant(results[evaluations.jitter_strength_search].result(), latest)
     assert set(rows) == {0, 15, 30}
     assert len({row.mae for row in rows.values()}) == 3
     assert all(row.mae <= 0.7 * row.baseline_mae for row in rows.values())
 
 
-def test_the_size_curve_ends_at_the_whole_forest(spark, medium_dir, latest):
-    rows = by_variant(evaluations.forest_size_curve(spark, medium_dir), latest)
+def test_the_size_curve_ends_at_the_whole_forest(results, latest):
+    rows = by_variant(results[evaluations.forest_size_curve].result(), latest)
     assert set(rows) == {1, 5, 10, 25, 50}
     assert all(row.mae <= 0.7 * row.baseline_mae for row in rows.values())
     assert rows[50].rmse < rows[1].rmse
-    whole = evaluations.forest_holdout_forecast(spark, medium_dir)
-    (whole_mae,) = whole.selectExpr("avg(abs(actual - predicted))").first()
-    assert rows[50].mae == pytest.approx(whole_mae)
+    whole = results[evaluations.forest_holdout_forecast].result()
+    assert rows[50].mae == pytest.approx(mean_absolute_error(whole))
 
 
-def test_ablation(spark, medium_dir, latest):
-    rows = by_variant(evaluations.id_feature_ablation(spark, medium_dir), latest)
+def test_ablation(results, latest):
+    rows = by_variant(results[evaluations.id_feature_ablation].result(), latest)
     assert set(rows) == {"all", "with_semana", *[f"without_{key}" for key in ID_COLUMNS]}
     assert rows["all"].mae <= 0.7 * latest["baseline_mae"]
     assert rows["all"].mae < rows["without_producto_id"].mae
