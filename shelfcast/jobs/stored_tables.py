@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models.forecaster import Forecaster, Recipe
-from shelfcast.operators.incremental import COMPACT_EVERY
-from shelfcast.plans.refresh import StoredStatistics
-from shelfcast.sources.history import StoredHistory
-from shelfcast.sources.model_store import ModelStore
 from shelfcast.sources.outputs import read_predictions, require_separate, write_predictions
+from shelfcast.state.commits import ModelStore
+from shelfcast.state.encodings import StoredStatistics
+from shelfcast.state.history import StoredHistory
+from shelfcast.state.tables import COMPACT_EVERY
 
 
 def train(spark: SparkSession, recipe: Recipe, history_path: str, model_path: str) -> None:

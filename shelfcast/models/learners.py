@@ -17,7 +17,7 @@ from shelfcast.functions.noise import DEFAULT_STRENGTH, jittered
 from shelfcast.operators.encoding import QuantileTargetEncoderModel
 from shelfcast.operators.histograms import labelled
 from shelfcast.operators.reshape import spread
-from shelfcast.sources.scratch import materialize
+from shelfcast.scratch import materialize
 
 LABEL = "label"
 WEIGHT = "weight"

@@ -23,7 +23,7 @@ from shelfcast.functions.statistics import MEDIAN, percent_of
 from shelfcast.operators.histograms import category_statistics
 from shelfcast.operators.lookup import CategoryTable
 from shelfcast.schema import DEMAND, ID_COLUMNS
-from shelfcast.sources.scratch import materialize
+from shelfcast.scratch import materialize
 
 # What a null or unseen id is encoded as:
 # the same statistic of all training rows,

@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 from shelfcast.functions.statistics import decides, order_statistic
 from shelfcast.operators.lookup import Lookup, attach
 from shelfcast.operators.ordering import running_totals
+from shelfcast.scratch import materialize
 from shelfcast.settings import VALUES_PER_TASK
-from shelfcast.sources.scratch import materialize
 
 OVERALL = "overall"
 

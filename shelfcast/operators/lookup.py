@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfcast.scratch import materialize
 from shelfcast.settings import BROADCAST_BYTES, SHUFFLE_PARTITIONS
-from shelfcast.sources.scratch import materialize
 
 _SALT = "_salt"
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.operators.lookup import join_null_safe
-from shelfcast.sources.scratch import materialize
+from shelfcast.scratch import materialize
 
 SLICE = "_slice"
 

@@ -16,7 +16,7 @@ from shelfcast.operators.histograms import (
 from shelfcast.operators.lookup import CategoryTable, Lookup, attach
 from shelfcast.operators.reshape import union_all
 from shelfcast.schema import DEMAND, ID_COLUMNS, WEEK
-from shelfcast.sources.scratch import materialize
+from shelfcast.scratch import materialize
 
 HELD_OUT = "held_out"
 

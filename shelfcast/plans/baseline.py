@@ -8,7 +8,7 @@ from shelfcast.functions.statistics import MEDIAN
 from shelfcast.operators.histograms import OVERALL, has_many_values, labelled, order_statistics
 from shelfcast.operators.lookup import Lookup, attach
 from shelfcast.schema import CLIENT, DEMAND, PRODUCT, REQUEST_ID
-from shelfcast.sources.scratch import materialize
+from shelfcast.scratch import materialize
 
 # The groups whose median is tried, from most to least specific.
 BACKOFF = {"client_product": (CLIENT, PRODUCT), "product": (PRODUCT,), "client": (CLIENT,)}

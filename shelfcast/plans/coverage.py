@@ -13,7 +13,7 @@ from shelfcast.operators.histograms import (
 )
 from shelfcast.operators.lookup import CategoryTable
 from shelfcast.schema import DEMAND, ID_COLUMNS, REQUEST_ID, WEEK
-from shelfcast.sources.scratch import materialize
+from shelfcast.scratch import materialize
 
 
 def known_categories(history: DataFrame, features: Sequence[str] = ID_COLUMNS) -> DataFrame:

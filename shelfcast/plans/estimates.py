@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -11,6 +11,7 @@ from shelfcast.operators.histograms import labelled
 from shelfcast.operators.reshape import aggregate_to_rows
 from shelfcast.operators.weeks import list_weeks
 from shelfcast.schema import CLIENT, DEMAND, ID_COLUMNS, WEEK
+from shelfcast.state.commits import Commits
 
 # 2 ** 14 registers give distinct counts a standard error of 0.8%.
 _HLL_LOG2_REGISTERS = 14
@@ -59,7 +60,22 @@ def approximate_statistics(
     )
 
 
-def weekly_summaries(history: DataFrame) -> DataFrame:
+class StoredSummaries:
+    """Weekly summaries under one folder. New and late rows add to them; none is read twice."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._summaries = Commits(spark, root)
+
+    def add_rows(self, batch_no: int, rows: DataFrame) -> None:
+        """Summarize a batch of history rows. A repeated batch number changes nothing."""
+        self._summaries.write(batch_no, _weekly_summaries(rows))
+
+    def to_date(self) -> DataFrame:
+        """Per week: labelled rows, clients, and the median and 95th percentile of demand so far."""
+        return _merge_to_date(self._summaries.read())
+
+
+def _weekly_summaries(history: DataFrame) -> DataFrame:
     """Some tens of kilobytes per week: its labelled rows, and sketches of clients and demand."""
     return (
         history.where(F.isnotnull(WEEK))
@@ -72,7 +88,7 @@ def weekly_summaries(history: DataFrame) -> DataFrame:
     )
 
 
-def figures_to_date(summaries: DataFrame) -> DataFrame:
+def _merge_to_date(summaries: DataFrame) -> DataFrame:
     """Merge the summaries up to each week. A week may have several, say one for its late rows."""
     weeks = F.lit(list_weeks(summaries)).cast(ArrayType(summaries.schema[WEEK].dataType))
     merged = (

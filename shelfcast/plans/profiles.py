@@ -17,7 +17,7 @@ from shelfcast.operators.histograms import (
 )
 from shelfcast.operators.reshape import aggregate_to_rows, pad_groups
 from shelfcast.schema import CHANNEL, DEMAND, ID_COLUMNS, MEASURES, MEDIAN_NAMES, WEEK
-from shelfcast.sources.scratch import materialize
+from shelfcast.scratch import materialize
 
 CHART_DIMENSIONS = (WEEK, CHANNEL)
 

@@ -28,7 +28,7 @@ from shelfcast.operators.encoding import (
 from shelfcast.operators.reshape import aggregate_to_rows, union_all
 from shelfcast.operators.weeks import dated, list_weeks, split_latest_week
 from shelfcast.schema import DEMAND, ID_COLUMNS, ROW_ID, WEEK
-from shelfcast.sources.scratch import materialize
+from shelfcast.scratch import materialize
 
 # Tree fitting alternates between the cluster and short waits, so a few fits overlap well.
 _CONCURRENT_FITS = 4

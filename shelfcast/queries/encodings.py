@@ -19,7 +19,7 @@ from shelfcast.plans import diagnostics
 from shelfcast.queries import sql_parts as sql
 from shelfcast.queries.columns import DECIMALS
 from shelfcast.schema import DEMAND, ID_COLUMNS, REQUEST_ID, ROW_ID, WEEK
-from shelfcast.sources.scratch import scratch_path
+from shelfcast.scratch import scratch_path
 from shelfcast.sources.tables import REQUESTS, read_history, read_requests, read_table
 
 _ALL_STATISTICS = (*QUANTILES, "range")

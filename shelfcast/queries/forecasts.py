@@ -12,8 +12,8 @@ from shelfcast.operators.encoding import QuantileTargetEncoder
 from shelfcast.plans.baseline import backoff_forecast
 from shelfcast.queries import sql_parts as sql
 from shelfcast.schema import DEMAND, PRODUCT, REQUEST_ID
+from shelfcast.scratch import materialize, scratch_path
 from shelfcast.sources.outputs import read_predictions, read_predictions_in_order, write_predictions
-from shelfcast.sources.scratch import materialize, scratch_path
 from shelfcast.sources.tables import HISTORY, REQUESTS, read_history, read_requests, table_path
 
 SEGMENT_DEPTH = 5

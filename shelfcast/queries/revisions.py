@@ -5,12 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.functions.statistics import MEDIAN, SPREAD
 from shelfcast.jobs.stored_tables import merge_revisions, refresh_statistics
 from shelfcast.operators.encoding import QuantileTargetEncoder
-from shelfcast.plans.refresh import StoredFeatures
 from shelfcast.queries import sql_parts as sql
 from shelfcast.queries.columns import CATEGORY_COLUMNS, statistic_columns
 from shelfcast.schema import ID_COLUMNS
-from shelfcast.sources.history import IS_NEW, apply_revisions
-from shelfcast.sources.scratch import scratch_path
+from shelfcast.scratch import scratch_path
 from shelfcast.sources.tables import (
     HISTORY,
     REQUESTS,
@@ -20,6 +18,8 @@ from shelfcast.sources.tables import (
     read_revisions,
     table_path,
 )
+from shelfcast.state.encodings import StoredFeatures
+from shelfcast.state.history import IS_NEW, apply_revisions
 
 
 def history_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -18,8 +18,7 @@ from shelfcast.queries.columns import (
     statistic_columns,
 )
 from shelfcast.schema import DEMAND, ID_COLUMNS
-from shelfcast.sources.outputs import write_table
-from shelfcast.sources.scratch import scratch_path
+from shelfcast.scratch import scratch_path
 from shelfcast.sources.tables import HISTORY, REQUESTS, read_history, read_table
 
 _SPREAD_AND_EXTREMES = ("median", "25pct", "75pct", "min", "max", "range")
@@ -93,8 +92,9 @@ def approx_continuous_target_quantiles(spark: SparkSession, sf_dir: str) -> Data
 
 def approx_weekly_summary_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Clients and demand quantiles to date for each week, from stored weekly sketches alone."""
-    summaries = estimates.weekly_summaries(read_history(spark, sf_dir))
-    return estimates.figures_to_date(write_table(summaries, scratch_path(spark, "summaries")))
+    summaries = estimates.StoredSummaries(spark, scratch_path(spark, "summaries"))
+    summaries.add_rows(0, read_history(spark, sf_dir))
+    return summaries.to_date()
 
 
 def _per_category(

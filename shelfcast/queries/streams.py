@@ -9,9 +9,8 @@ from shelfcast.queries import sql_parts as sql
 from shelfcast.queries.columns import CATEGORY_COLUMNS, statistic_columns
 from shelfcast.queries.raw_files import CSV_HISTORY_INGEST_SQL
 from shelfcast.schema import HISTORY_COLUMNS, ID_COLUMNS, MEDIAN_NAMES, REVISION_ID, ROW_ID
+from shelfcast.scratch import scratch_path
 from shelfcast.sources.csv_lines import LINE_NO
-from shelfcast.sources.history import IS_NEW, StoredHistory
-from shelfcast.sources.scratch import scratch_path
 from shelfcast.sources.tables import (
     HISTORY,
     HISTORY_LINES,
@@ -20,6 +19,7 @@ from shelfcast.sources.tables import (
     read_history,
     table_path,
 )
+from shelfcast.state.history import IS_NEW, StoredHistory
 from shelfcast.streaming.feeds import csv_feed, parquet_feed
 from shelfcast.streaming.ingest import CsvIngestSink, RevisionSink
 from shelfcast.streaming.reports import (

@@ -1 +1 @@
-"""Reading and writing: raw CSV files, Parquet tables, outputs and stored state."""
+"""Reading and writing: raw CSV files, Parquet tables and job outputs."""

@@ -1,14 +1,16 @@
 """Reading CSV files without a declared schema. Types come from all values, never from a sample."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.csv_fields import TYPE_NAMES, field_value, split_fields, type_rank
 from shelfcast.operators.lookup import Lookup, attach
 from shelfcast.operators.reshape import spread
+from shelfcast.scratch import materialize
 from shelfcast.sources.csv_lines import FILE_NAME, LINE_KEY, LINE_TEXT
 from shelfcast.sources.csv_records import bind_headers, is_data_line, pick_fields, read_headers
-from shelfcast.sources.scratch import materialize
 
 
 def infer_column_types(lines: DataFrame) -> DataFrame:
@@ -71,9 +73,16 @@ def read_inferred(lines: DataFrame) -> DataFrame:
         return lines.select(*LINE_KEY).limit(0)
     data_lines = bind_headers(lines, list(schema)).where(is_data_line())
     picked, values = pick_fields(data_lines, len(schema))
-    columns = [_typed(value, schema[name]).alias(name) for name, value in zip(schema, values)]
-    return picked.select(*LINE_KEY, *columns)
+    kinds = ["string" if kind == "empty" else kind for kind in schema.values()]
+    typed = picked.select(*LINE_KEY, *[value.cast(kind) for value, kind in zip(values, kinds)])
+    return typed.toDF(*_told_apart([*LINE_KEY, *schema]))
 
 
-def _typed(value: Column, kind: str) -> Column:
-    return value if kind == "empty" else value.cast(kind)
+def _told_apart(names: Sequence[str]) -> list[str]:
+    """The names, with underscores after any that equals an earlier one in all but case."""
+    by_lower_case = {}
+    for name in names:
+        while name.lower() in by_lower_case:
+            name += "_"
+        by_lower_case[name.lower()] = name
+    return list(by_lower_case.values())

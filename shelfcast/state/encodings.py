@@ -15,11 +15,11 @@ from shelfcast.operators.histograms import (
     labelled,
     order_statistics,
 )
-from shelfcast.operators.incremental import IncrementalReport
 from shelfcast.schema import DEMAND, ID_COLUMNS, REQUEST_ID
-from shelfcast.sources.history import SIGN, StoredHistory
-from shelfcast.sources.scratch import materialize
-from shelfcast.sources.stored import KeyedTable
+from shelfcast.scratch import materialize
+from shelfcast.state.history import SIGN, StoredHistory
+from shelfcast.state.reports import IncrementalReport
+from shelfcast.state.tables import KeyedTable
 
 
 class StoredStatistics:

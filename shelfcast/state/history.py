@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.operators.lookup import Lookup, drop_matching, keep_matching
 from shelfcast.schema import HISTORY_COLUMNS, REVISION_ID, ROW_ID
-from shelfcast.sources.scratch import materialize
-from shelfcast.sources.stored import KeyedTable, newest
+from shelfcast.scratch import materialize
+from shelfcast.state.tables import KeyedTable, newest
 
 IS_NEW = "is_new"
 SIGN = "sign"

@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.lookup import Lookup, join_null_safe, keep_matching
-from shelfcast.sources.stored import CountTable, KeyedTable
-
-COMPACT_EVERY = 16
+from shelfcast.state.tables import COMPACT_EVERY, CountTable, KeyedTable
 
 _LIVE = "_live"
 

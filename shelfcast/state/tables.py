@@ -1,12 +1,5 @@
-"""Parquet tables that grow by numbered batches and can be stopped at any moment.
+"""Tables that grow by numbered batches, without rewriting what they already hold."""
 
-Each batch is an ordinary Spark write to a new folder, and counts once its ``_SUCCESS`` marker is
-there. A batch number is committed at most once, so replaying a batch changes nothing, and the
-leftovers of a failed write are never read. Nothing is renamed, overwritten or deleted, so this
-also holds on object stores. A table has one writer at a time.
-"""
-
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,44 +7,12 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import NothingStoredError
 from shelfcast.operators.lookup import Lookup, drop_matching
-from shelfcast.sources import files
-
-_BATCH = "_batch"
-
+from shelfcast.state.commits import Commits
 
-class Commits:
-    """The numbered, completely written folders under one root."""
+# Jobs and streams compact a table once so many batches have been added to it.
+COMPACT_EVERY = 16
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self._schema = None
-
-    def folders(self) -> dict[int, str]:
-        """The committed folders by number, in ascending order."""
-        markers = files.glob(self.spark, f"{self.root}/[0-9]*-*/_SUCCESS")
-        paths = [marker.removesuffix("/_SUCCESS") for marker in markers]
-        return {int(path.rsplit("/", 1)[-1].split("-")[0]): path for path in paths}
-
-    def new_folder(self, number: int) -> str:
-        """A path for one attempt at writing ``number``."""
-        return f"{self.root}/{number:010d}-{uuid.uuid4().hex[:8]}"
-
-    def write(self, number: int, rows: DataFrame) -> None:
-        """Commit ``rows`` as ``number``, unless that number is committed already."""
-        if number not in self.folders():
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(self.new_folder(number))
-            self._schema = rows.schema
-
-    def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given commits, or of all of them."""
-        folders = self.folders()
-        paths = list(folders.values()) if numbers is None else [folders[n] for n in numbers]
-        if not paths:
-            raise NothingStoredError(f"Nothing has been committed to {self.root}.")
-        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-        return reader.parquet(*paths)
+_BATCH = "_batch"
 
 
 class BatchedTable:

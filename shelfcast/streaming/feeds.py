@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.sources import files
+from shelfcast import files
 from shelfcast.sources.csv_lines import LINE_SCHEMA, is_line_archive, with_source
 
 

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.jobs.raw_files import ACCEPTED_COLUMNS, QUARANTINE_COLUMNS
-from shelfcast.operators.incremental import COMPACT_EVERY
 from shelfcast.schema import HISTORY_FIELDS
+from shelfcast.scratch import cached
 from shelfcast.sources.csv_lines import LINE_NO, number_lines, with_scan_order
-from shelfcast.sources.csv_records import check_records
-from shelfcast.sources.history import StoredHistory
-from shelfcast.sources.scratch import cached
-from shelfcast.sources.stored import Commits
+from shelfcast.sources.csv_records import accepted_rows, check_records, rejected_lines
+from shelfcast.state.commits import Commits
+from shelfcast.state.history import StoredHistory
+from shelfcast.state.tables import COMPACT_EVERY
 from shelfcast.streaming.sink import StreamSink
 
 
@@ -24,10 +23,8 @@ class CsvIngestSink(StreamSink):
     def process(self, batch: DataFrame, batch_no: int) -> None:
         lines = batch if LINE_NO in batch.columns else number_lines(with_scan_order(batch))
         with cached(check_records(lines, HISTORY_FIELDS)) as checked:
-            accepted = checked.where("reason IS NULL").select(*ACCEPTED_COLUMNS)
-            rejected = checked.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
-            self._accepted.write(batch_no, accepted)
-            self._quarantine.write(batch_no, rejected)
+            self._accepted.write(batch_no, accepted_rows(checked))
+            self._quarantine.write(batch_no, rejected_lines(checked))
 
     def read(self) -> DataFrame:
         return self._accepted.read()

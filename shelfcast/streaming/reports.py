@@ -13,13 +13,13 @@ from shelfcast.operators.histograms import (
     has_many_values,
     order_statistics,
 )
-from shelfcast.operators.incremental import IncrementalReport
 from shelfcast.operators.lookup import join_null_safe
 from shelfcast.plans.coverage import known_categories
 from shelfcast.plans.profiles import CHART_DIMENSIONS, measure_medians
-from shelfcast.plans.refresh import StoredStatistics
 from shelfcast.schema import ID_COLUMNS, MEASURES, RETURNS, REVISION_ID, ROW_ID, WEEK
-from shelfcast.sources.stored import Commits
+from shelfcast.state.commits import Commits
+from shelfcast.state.encodings import StoredStatistics
+from shelfcast.state.reports import IncrementalReport
 from shelfcast.streaming.sink import StreamSink
 
 _MICROS_PER_DAY = 24 * 60 * 60 * 1_000_000

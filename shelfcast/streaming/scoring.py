@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models.forecaster import Forecaster, Recipe
 from shelfcast.operators.encoding import QuantileTargetEncoder, QuantileTargetEncoderModel
-from shelfcast.sources.model_store import ModelStore
-from shelfcast.sources.stored import Commits
+from shelfcast.state.commits import Commits, ModelStore
 from shelfcast.streaming.sink import StreamSink
 
 

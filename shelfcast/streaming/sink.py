@@ -10,7 +10,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfcast.sources.scratch import scratch_scope
+from shelfcast.scratch import scratch_scope
 
 
 class StreamSink(ABC):

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast import settings
-from shelfcast.sources.stored import Commits
+from shelfcast.state.commits import Commits
 
 # Limits so low that every operator takes the plan that it would take on a cluster.
 LARGE_DATA_PLANS = {

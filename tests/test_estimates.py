@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from shelfcast.plans.estimates import figures_to_date, weekly_summaries
+from shelfcast.plans.estimates import StoredSummaries
 from shelfcast.queries import sql_parts, statistics
 from tests.support import rows_of, run_sql
 
@@ -87,9 +87,9 @@ def test_figures_to_date(spark, folder):
         assert_within_rank_error(quantiles, (0.5, 0.95), demand)
 
 
-def test_a_late_summary_is_merged_and_a_week_may_lack_demand(spark):
+def test_a_late_summary_is_merged_and_a_week_may_lack_demand(spark, tmp_path):
     schema = "semana int, cliente_id bigint, demanda_uni_equil bigint"
-    on_time = spark.createDataFrame([(1, None, None), (2, 7, 4)], schema)
-    late = spark.createDataFrame([(2, 7, 4), (2, 8, 4)], schema)
-    summaries = weekly_summaries(on_time).union(weekly_summaries(late))
-    assert rows_of(figures_to_date(summaries)) == [(1, 0, 0, None, None), (2, 3, 2, 4, 4)]
+    summaries = StoredSummaries(spark, str(tmp_path))
+    summaries.add_rows(0, spark.createDataFrame([(1, None, None), (2, 7, 4)], schema))
+    summaries.add_rows(1, spark.createDataFrame([(2, 7, 4), (2, 8, 4)], schema))
+    assert rows_of(summaries.to_date()) == [(1, 0, 0, None, None), (2, 3, 2, 4, 4)]

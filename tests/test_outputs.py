@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import UnsafeOutputError
 from shelfcast.schema import DEMAND
+from shelfcast.scratch import materialize, scratch_scope, shared_folder
 from shelfcast.sources.outputs import (
     read_predictions,
     require_separate,
     write_predictions,
     write_table,
 )
-from shelfcast.sources.scratch import materialize, scratch_scope, shared_folder
 from tests.support import rows_of
 
 

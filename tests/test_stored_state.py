@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from shelfcast.errors import NothingStoredError
 from shelfcast.functions.statistics import SPREAD
 from shelfcast.operators.encoding import QuantileTargetEncoder, QuantileTargetEncoderModel
-from shelfcast.plans.refresh import StoredFeatures, StoredStatistics
 from shelfcast.queries.revisions import HISTORY_UPSERT_SQL
 from shelfcast.schema import CLIENT, DEMAND
-from shelfcast.sources.history import IS_NEW, StoredHistory, apply_revisions
-from shelfcast.sources.model_store import ModelStore
-from shelfcast.sources.stored import Commits, CountTable, KeyedTable
 from shelfcast.sources.tables import read_history, read_revisions
+from shelfcast.state.commits import Commits, ModelStore
+from shelfcast.state.encodings import StoredFeatures, StoredStatistics
+from shelfcast.state.history import IS_NEW, StoredHistory, apply_revisions
+from shelfcast.state.tables import CountTable, KeyedTable
 from tests.support import Stopped, assert_same_rows, rows_of, run_sql, stop_before_commit
 
 

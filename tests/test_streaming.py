@@ -9,13 +9,12 @@ from pyspark.errors import StreamingQueryException
 
 from shelfcast.functions.statistics import SPREAD
 from shelfcast.models.forecaster import TREE, Forecaster
-from shelfcast.operators import incremental
 from shelfcast.operators.encoding import QuantileTargetEncoder
 from shelfcast.queries import raw_files, revisions, streams
 from shelfcast.queries.columns import CATEGORY_COLUMNS, statistic_columns
-from shelfcast.sources.history import IS_NEW, StoredHistory
-from shelfcast.sources.model_store import ModelStore
 from shelfcast.sources.tables import HISTORY, REQUESTS, REVISIONS, read_history, read_requests
+from shelfcast.state.commits import ModelStore
+from shelfcast.state.history import IS_NEW, StoredHistory
 from shelfcast.streaming.feeds import csv_feed, parquet_feed
 from shelfcast.streaming.ingest import CsvIngestSink, RevisionSink
 from shelfcast.streaming.reports import (
@@ -77,7 +76,7 @@ def test_sales_profile(spark, odd_dir, root, feed_of):
 
 
 def test_category_statistics_with_compaction(spark, odd_dir, root, feed_of, monkeypatch):
-    monkeypatch.setattr(incremental, "COMPACT_EVERY", 1)
+    monkeypatch.setattr("shelfcast.state.reports.COMPACT_EVERY", 1)
     feed = feed_of(HISTORY)
     with stop_before_commit("report/batches", 1), pytest.raises(StreamingQueryException):
         CategoryStatisticsSink(spark, root).catch_up(feed)
