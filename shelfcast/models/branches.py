@@ -33,69 +33,87 @@ NODE_SCHEMA = pa.schema(
 def grow_branch(examples: pa.Table, features: list[str], min_leaf: int) -> pa.Table:
     """All nodes at and below the node that ``examples`` have reached, grown a level at a time.
 
-    Row f of ``order`` lists the examples node by node, and within a node by feature f. Splitting
-    keeps that order, so each feature is sorted only once.
+    Each feature has an *order* that lists the examples node by node, and within a node by that
+    feature. Splitting keeps it, so a feature is sorted only once.
     """
     branch = examples["node_path"][0].as_py()
     values = np.stack([examples[name].to_numpy() for name in features])
-    weights, totals = examples["n"].to_numpy(), examples["labels"].to_numpy()
-    if np.abs(totals).sum() >= 2**53:
+    counts, labels = examples["n"].to_numpy(), examples["labels"].to_numpy()
+    if np.abs(labels).sum() >= 2**53:
         # Running totals span nodes, so one huge label must not cost the other nodes their digits.
-        totals = totals.astype(np.longdouble)
+        labels = labels.astype(np.longdouble)
 
     levels = []
-    order = np.argsort(values, axis=1)
-    paths, sizes = np.array([branch], dtype=object), np.array([len(weights)])
-    goes_left, goes_right = np.empty((2, len(weights)), dtype=bool)
+    orders = list(np.argsort(values, axis=1))
+    paths, sizes = np.array([branch], dtype=object), np.array([len(examples)])
     while len(paths):
-        sorted_values = np.take_along_axis(values, order, axis=1)
-        level = _split_level(sorted_values, weights[order], totals[order], sizes, min_leaf)
+        if len(levels) % 4 == 3:
+            # Storing each node's examples side by side again keeps lookups within the CPU cache.
+            members, moved_to = orders[0], np.empty(len(counts), dtype=int)
+            moved_to[members] = np.arange(len(members))
+            values, counts, labels = values.take(members, axis=1), counts[members], labels[members]
+            orders = [moved_to[order] for order in orders]
+        level = _split_level(values, counts, labels, orders, sizes, min_leaf)
         columns = level | {"node_path": paths, "branch": [branch] * len(paths)}
         levels.append(pa.table({k: pa.array(v, from_pandas=True) for k, v in columns.items()}))
 
         # A leaf's threshold is NaN, so its examples go to neither side and drop out.
-        node, members = np.repeat(np.arange(len(paths)), sizes), order[0]
+        node, members = np.repeat(np.arange(len(paths)), sizes), orders[0]
         value = values[np.nan_to_num(level["feature"]).astype(int)[node], members]
-        goes_left[members] = value <= level["threshold"][node]
-        goes_right[members] = value > level["threshold"][node]
-        sides = (goes_left[order], goes_right[order])
-        order = np.hstack([order[side].reshape(len(features), -1) for side in sides])
-        sizes = np.hstack([np.bincount(node[side[0]], minlength=len(paths)) for side in sides])
+        left, right = value <= level["threshold"][node], value > level["threshold"][node]
+        side = np.zeros(len(counts), dtype=np.int8)
+        side[members[left]], side[members[right]] = -1, 1
+        orders = [_left_then_right(order, side[order]) for order in orders]
+        sizes = np.hstack([np.bincount(node[goes], minlength=len(paths)) for goes in (left, right)])
         paths, sizes = np.hstack([paths + "L", paths + "R"])[sizes > 0], sizes[sizes > 0]
     return pa.concat_tables(levels).select(NODE_SCHEMA.names).cast(NODE_SCHEMA)
 
 
+def _left_then_right(order: np.ndarray, side: np.ndarray) -> np.ndarray:
+    return np.hstack([order.compress(side < 0), order.compress(side > 0)])
+
+
 def _split_level(
-    values: np.ndarray, weights: np.ndarray, totals: np.ndarray, sizes: np.ndarray, min_leaf: int
+    values: np.ndarray,
+    counts: np.ndarray,
+    labels: np.ndarray,
+    orders: list[np.ndarray],
+    sizes: np.ndarray,
+    min_leaf: int,
 ) -> dict[str, np.ndarray]:
-    """The size, mean and best split of each node; NaN where a node has no split."""
-    starts = np.cumsum(sizes) - sizes
-    n_rows, total = np.add.reduceat(weights[0], starts), np.add.reduceat(totals[0], starts)
-
-    # A cut after a node's last example leaves nothing on the right, and so is never balanced.
-    feature, place = np.nonzero(values[:, :-1] < values[:, 1:])
-    node = np.repeat(np.arange(len(sizes)), sizes)[place]
-    n_left = weights.cumsum(axis=1)[feature, place] - (np.cumsum(n_rows) - n_rows)[node]
-    balanced = np.minimum(n_left, n_rows[node] - n_left) >= min_leaf
-    feature, place, node, n_left = (column[balanced] for column in (feature, place, node, n_left))
-
-    n_right = n_rows[node] - n_left
-    total_left = totals.cumsum(axis=1)[feature, place] - (np.cumsum(total) - total)[node]
-    gap = (total_left / n_left - (total[node] - total_left) / n_right).astype(float)
-    fall = gap * gap * n_left * n_right / n_rows[node]
-    best_fall = np.zeros(len(sizes))
-    np.maximum.at(best_fall, node, fall)
+    """The rows, mean and best split of each node; NaN where a node has no split."""
+    node_at, starts = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - sizes
+    n_rows, total = (np.add.reduceat(column[orders[0]], starts) for column in (counts, labels))
+    n_before, total_before = np.cumsum(n_rows) - n_rows, np.cumsum(total) - total
+
+    best_fall, contenders = np.zeros(len(sizes)), []
+    for feature, order in enumerate(orders):
+        value = values[feature][order]
+        place = np.flatnonzero(value[:-1] < value[1:])
+        node = node_at[place]
+        n_left = counts[order].cumsum()[place] - n_before[node]
+        # A cut after a node's last example leaves nothing on the right, so it drops out here.
+        allowed = np.flatnonzero(np.minimum(n_left, n_rows[node] - n_left) >= min_leaf)
+        place, node, n_left = place[allowed], node[allowed], n_left[allowed]
+
+        n_right = n_rows[node] - n_left
+        total_left = labels[order].cumsum()[place] - total_before[node]
+        gap = (total_left / n_left - (total[node] - total_left) / n_right).astype(float)
+        fall = gap * gap * n_left * n_right / n_rows[node]
+        np.maximum.at(best_fall, node, fall)
+        middle = (value[place] + value[place + 1]) / 2
+        threshold = np.where(middle < value[place + 1], middle, value[place])
+        contenders.append((node, np.full(len(node), feature), threshold, fall))
 
     # Cuts are listed by feature and then by value, so a node's first tie is its winner.
+    node, feature, threshold, fall = map(np.hstack, zip(*contenders))
     ties = np.flatnonzero((fall > MIN_FALL) & (fall >= best_fall[node] * (1 - TIE_TOLERANCE)))
     split_nodes, first = np.unique(node[ties], return_index=True)
-    best = ties[first]
-    below, above = values[feature[best], place[best]], values[feature[best], place[best] + 1]
-    middle = (below + above) / 2
-    splits = np.full((3, len(sizes)), np.nan)
-    splits[:, split_nodes] = feature[best], np.where(middle < above, middle, below), fall[best]
-    summary = {"n_rows": n_rows, "mean": (total / n_rows).astype(float)}
-    return summary | dict(zip(("feature", "threshold", "fall"), splits))
+    level = {"n_rows": n_rows, "mean": (total / n_rows).astype(float)}
+    for name, column in {"feature": feature, "threshold": threshold, "fall": fall}.items():
+        level[name] = np.full(len(sizes), np.nan)
+        level[name][split_nodes] = column[ties[first]]
+    return level
 
 
 def descend_branch(rows: pa.Table, nodes: pa.Table, features: list[str]) -> pa.Table:

@@ -17,7 +17,7 @@ from shelfcast.functions.noise import DEFAULT_STRENGTH, jittered
 from shelfcast.operators.encoding import QuantileTargetEncoderModel
 from shelfcast.operators.histograms import labelled
 from shelfcast.operators.reshape import spread
-from shelfcast.scratch import materialize
+from shelfcast.scratch import cached, materialize
 
 LABEL = "label"
 WEIGHT = "weight"
@@ -33,18 +33,20 @@ def assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol=FEATURES)
 
 
-def pooled_examples(
-    history: DataFrame, encoding: QuantileTargetEncoderModel, also_by: Sequence[str] = ()
-) -> DataFrame:
+def pool(rows: DataFrame, by: Sequence[str], target: str) -> DataFrame:
+    """Per combination of ``by``: its labelled rows as the weight, and their mean as the label."""
+    pools = labelled(rows, target).groupBy(*by)
+    return pools.agg(F.count("*").alias(WEIGHT), F.avg(target).alias(LABEL))
+
+
+def pooled_examples(history: DataFrame, encoding: QuantileTargetEncoderModel) -> DataFrame:
     """One encoded example per combination of ids, with its row count and its mean label.
 
     Rows with equal ids have equal features, and so always reach the same leaf. Under squared
     error their count and mean are all that a tree can learn from them. Pooling them loses nothing,
     and shrinks the busiest clients before they meet a join.
     """
-    target = encoding.getLabelCol()
-    pools = labelled(history, target).groupBy(*encoding.getInputCols(), *also_by)
-    pooled = pools.agg(F.count("*").alias(WEIGHT), F.avg(target).alias(LABEL))
+    pooled = pool(history, encoding.getInputCols(), encoding.getLabelCol())
     return encoding.transform(materialize(pooled, "pools")).drop(*encoding.getInputCols())
 
 
@@ -145,4 +147,6 @@ class Forest:
             seed=self.seed,
         )
         vectors = assembler(features)
-        return PipelineModel([vectors, regressor.fit(vectors.transform(examples))])
+        # MLlib reads its input several times, and the examples should be sorted only once.
+        with cached(examples):
+            return PipelineModel([vectors, regressor.fit(vectors.transform(examples))])

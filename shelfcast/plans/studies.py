@@ -17,7 +17,7 @@ from shelfcast.functions.statistics import QUANTILES
 from shelfcast.models.exact_tree import fit_exact_tree
 from shelfcast.models.forecaster import FOREST, TREE, Forecaster, Recipe
 from shelfcast.models.inspection import tree_votes
-from shelfcast.models.learners import FEATURES, PREDICTION, Forest, Tree, pooled_examples
+from shelfcast.models.learners import FEATURES, PREDICTION, Forest, Tree, pool, pooled_examples
 from shelfcast.operators.encoding import (
     LOW_TAIL,
     MATCHED,
@@ -134,7 +134,9 @@ def ablate_features(history: DataFrame) -> DataFrame:
     feature_sets = {"all": list(medians.values()), f"with_{WEEK}": [*medians.values(), WEEK]}
     for left_out in medians:
         feature_sets[f"without_{left_out}"] = [medians[key] for key in medians if key != left_out]
-    examples = materialize(pooled_examples(training, encoding, also_by=[WEEK]), "examples")
+    # Many ids share a median, so pooling after the encoding leaves far fewer examples.
+    pooled = pool(encoding.transform(training), [*medians.values(), WEEK], DEMAND)
+    examples = materialize(pooled, "examples")
     models = _fit_each(
         history.sparkSession,
         lambda name: Tree().fit(examples, feature_sets[name], encoding.n_rows),
