@@ -1,17 +1,34 @@
 """The command line: ``python -m shelfcast <command> ...``, or the same through ``spark-submit``."""
 
 import argparse
-import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
 from shelfcast.jobs import raw_files, stored_tables
-from shelfcast.models.forecaster import RECIPES, Recipe
+from shelfcast.models.exact_tree import EXACT_TREE
+from shelfcast.models.forecaster import RECIPES
 from shelfcast.operators.encoding import LOW_TAIL, MATCHED
 from shelfcast.queries.catalog import all_queries
 from shelfcast.sources.outputs import require_separate, write_table
 
+_ARGUMENTS = {
+    "training_path": {"help": "CSV files of past sales, or a line archive of them"},
+    "scoring_path": {"help": "CSV files of the rows to predict, or a line archive of them"},
+    "history_path": {"help": "Parquet table of past sales"},
+    "requests_path": {"help": "Parquet table of the rows to predict"},
+    "revisions_path": {"help": "Parquet table of late and corrected rows"},
+    "tables_path": {"help": "folder that holds each table as <name>.parquet"},
+    "model_path": {"help": "folder of stored models"},
+    "store_path": {"help": "folder of the stored history; the first run fills it from the table"},
+    "output_path": {"help": "folder for the result; a rerun replaces it"},
+    "--output-path": {"help": "write the result there as Parquet instead of showing it"},
+    "--fallback": {"choices": [LOW_TAIL, MATCHED], "default": LOW_TAIL, "help": "for unseen ids"},
+    "--max-rows": {"type": int, "help": "read only the first so many rows of each input"},
+    "--single-file": {"action": "store_true", "help": "write one CSV file"},
+    "--show-preview": {"action": "store_true", "help": "show the first ten encoded rows"},
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. The session's settings come from ``spark-submit`` or ``spark-defaults.conf``."""
@@ -33,45 +50,55 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfcast")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def add(name: str, job: Callable, *positionals: str) -> argparse.ArgumentParser:
-        text = inspect.getdoc(job)
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+    def add(name: str, job: Callable, purpose: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=purpose, description=purpose)
         command.set_defaults(job=job)
-        for positional in positionals:
-            command.add_argument(positional, **_POSITIONALS.get(positional, {}))
         return command
 
-    add("profile", raw_files.profile_sales, "training_path", "output_path")
-    add("ingest", raw_files.ingest_history, "training_path", "output_path")
-    raw_paths = ("training_path", "scoring_path", "output_path")
-    features = add("features", raw_files.build_quantile_features, *raw_paths)
-    forecast = add("forecast", raw_files.forecast_files, "recipe", *raw_paths)
-    add("train", stored_tables.train, "recipe", "history_path", "model_path")
-    score = add("score", stored_tables.score, "model_path", "requests_path", "output_path")
-    store_paths = ("history_path", "revisions_path", "store_path")
-    add("merge", stored_tables.merge_revisions, *store_paths)
-    add("refresh", stored_tables.refresh_statistics, *store_paths)
-    query = add("query", run_query, "name", "tables_path")
-
-    features.add_argument(
-        "--fallback", choices=[LOW_TAIL, MATCHED], default=LOW_TAIL, help="what unseen ids get"
-    )
-    forecast.add_argument("--show-preview", action="store_true", help="show ten encoded rows")
-    query.add_argument("--output-path", help="write the result there as Parquet")
-    for command in (features, forecast):
-        command.add_argument("--max-rows", type=int, help="read only so many rows of each input")
-    for command in (forecast, score):
-        command.add_argument("--single-file", action="store_true", help="write one CSV file")
+    command = add("profile", raw_files.profile_sales, "report medians by week and by channel")
+    _add_arguments(command, "training_path", "output_path")
+
+    command = add("ingest", raw_files.ingest_history, "load training files, quarantining bad lines")
+    _add_arguments(command, "training_path", "output_path")
+
+    command = add("features", raw_files.build_quantile_features, "write 25 features per row")
+    _add_arguments(command, "training_path", "scoring_path", "output_path")
+    _add_arguments(command, "--fallback", "--max-rows")
+
+    command = add("forecast", raw_files.forecast_files, "fit a model on CSV files and predict")
+    _add_recipe(command, RECIPES | {"exact_tree": EXACT_TREE})
+    _add_arguments(command, "training_path", "scoring_path", "output_path")
+    _add_arguments(command, "--max-rows", "--single-file", "--show-preview")
+
+    command = add("train", stored_tables.train, "fit a model and store it with its encoding")
+    _add_recipe(command, RECIPES)
+    _add_arguments(command, "history_path", "model_path")
+
+    command = add("score", stored_tables.score, "predict with the newest stored model")
+    _add_arguments(command, "model_path", "requests_path", "output_path", "--single-file")
+
+    command = add("merge", stored_tables.merge_revisions, "merge revisions into a stored history")
+    _add_arguments(command, "history_path", "revisions_path", "store_path")
+
+    command = add("refresh", stored_tables.refresh_statistics, "merge, and update the encoding")
+    _add_arguments(command, "history_path", "revisions_path", "store_path")
+
+    command = add("query", run_query, "run a ready-made query")
+    names = list(all_queries())
+    command.add_argument("name", choices=names, metavar="name", help=", ".join(names))
+    _add_arguments(command, "tables_path", "--output-path")
     return parser
 
 
-def _recipe(name: str) -> Recipe:
-    if name not in RECIPES:
-        raise argparse.ArgumentTypeError(f"choose from {', '.join(RECIPES)}")
-    return RECIPES[name]
+def _add_arguments(command: argparse.ArgumentParser, *names: str) -> None:
+    for name in names:
+        command.add_argument(name, **_ARGUMENTS[name])
 
 
-_POSITIONALS = {
-    "recipe": {"type": _recipe, "help": ", ".join(RECIPES)},
-    "name": {"choices": list(all_queries()), "metavar": "name", "help": ", ".join(all_queries())},
-}
+def _add_recipe(command: argparse.ArgumentParser, recipes: Mapping) -> None:
+    def recipe(name: str):
+        if name not in recipes:
+            raise argparse.ArgumentTypeError(f"choose from {', '.join(recipes)}")
+        return recipes[name]
+
+    command.add_argument("recipe", type=recipe, help=", ".join(recipes))

@@ -1,8 +1,9 @@
 """Many-to-one left joins that stay balanced when one key holds a large share of the rows.
 
 A lookup table is measured before it is used. A small one is broadcast, and the rows do not move.
-A large one is joined by shuffle: the rows of each hot key are dealt out over several salts, and
-that key's one table row is repeated for each salt.
+A large one is first cut down to the keys in use, if the rows are few. Otherwise it is joined by
+shuffle: the rows of each hot key are dealt out over several salts, and that key's one table row is
+repeated for each salt.
 """
 
 import math
@@ -29,7 +30,7 @@ _FIELD_BYTES = 8
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with at most one row per value of ``keys``, and its measured size.
+    """A table and its measured size. For ``attach``, ``keys`` must identify a row of it.
 
     A null key matches nothing, unless ``nulls_match`` makes null a value like any other.
     """
@@ -96,6 +97,7 @@ def row_bytes(schema: T.StructType) -> Column:
 
 def attach(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
     """Append the value columns of each lookup, null without a match. Every row is kept once."""
+    lookups = [_narrowed(lookup, rows) for lookup in lookups]
     joined = rows
     # Shuffle joins go first, while the rows are still narrow.
     for lookup in sorted(lookups, key=lambda lookup: lookup.is_small):
@@ -121,6 +123,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def _narrowed(lookup: Lookup, rows: DataFrame) -> Lookup:
+    """Cut a large table down to the keys of ``rows`` if those are few, as in a stream's batch."""
+    if lookup.is_small or rows.isStreaming:
+        return lookup
+    used = Lookup.measure(rows.select(*lookup.keys), lookup.keys, lookup.nulls_match)
+    if not used.is_small:
+        return lookup
+    table = keep_matching(lookup.table, used, unique=True)
+    return Lookup.store(table, lookup.keys, lookup.nulls_match)
+
+
 def _join(rows: DataFrame, lookup: Lookup, how: str, source: DataFrame | None) -> DataFrame:
     """Join by broadcast or by shuffle.
 

@@ -1,6 +1,8 @@
 """A forecast without a model, as the baseline that the trees have to beat."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.errors import NoTrainingRowsError
@@ -20,30 +22,34 @@ def backoff_forecast(history: DataFrame, requests: DataFrame) -> DataFrame:
     ``basis`` names the group that was used, and ``n_support`` counts its rows.
     """
     medians = materialize(_backoff_medians(history), "backoff")
-    overall = medians.where(F.isnull(CLIENT) & F.isnull(PRODUCT)).collect()
-    if not overall:
+    overall = _at_level(medians, ()).first()
+    if overall is None:
         raise NoTrainingRowsError(DEMAND)
 
-    lookups = []
+    lookups, answers = [], []
     for basis, keys in BACKOFF.items():
-        at_level = (F.isnotnull(CLIENT) == (CLIENT in keys)) & (
-            F.isnotnull(PRODUCT) == (PRODUCT in keys)
-        )
-        answer = F.struct("median", F.lit(basis).alias("basis"), "n_rows").alias(basis)
-        lookups.append(Lookup.measure(medians.where(at_level).select(*keys, answer), keys))
-    last_resort = F.struct(
-        F.lit(overall[0]["median"]).alias("median"),
-        F.lit(OVERALL).alias("basis"),
-        F.lit(overall[0]["n_rows"]).alias("n_rows"),
-    )
+        median, n_rows = f"{basis}_median", f"{basis}_rows"
+        lookups.append(Lookup.measure(_at_level(medians, keys).toDF(*keys, median, n_rows), keys))
+        answers.append(F.when(F.isnotnull(median), _answer(F.col(median), basis, F.col(n_rows))))
+    answers.append(_answer(F.lit(overall["median"]), OVERALL, F.lit(overall["n_rows"])))
     return (
         attach(requests.select(REQUEST_ID, CLIENT, PRODUCT), lookups)
-        .select(REQUEST_ID, F.coalesce(*BACKOFF, last_resort).alias("answer"))
+        .select(REQUEST_ID, F.coalesce(*answers).alias("answer"))
         .select(REQUEST_ID, "answer.*")
-        .toDF(REQUEST_ID, DEMAND, "basis", "n_support")
     )
 
 
+def _at_level(medians: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The medians of the groups that are formed by exactly ``keys``."""
+    for key in (CLIENT, PRODUCT):
+        medians = medians.where(F.isnotnull(key) if key in keys else F.isnull(key))
+    return medians.select(*keys, "median", "n_rows")
+
+
+def _answer(median: Column, basis: str, n_rows: Column) -> Column:
+    return F.struct(median.alias(DEMAND), F.lit(basis).alias("basis"), n_rows.alias("n_support"))
+
+
 def _backoff_medians(history: DataFrame) -> DataFrame:
     """Medians by client, product, both and neither. A null id means "any", never a null value."""
     rows = labelled(history, DEMAND).withColumnRenamed(DEMAND, "value")

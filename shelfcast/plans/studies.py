@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.functions.statistics import QUANTILES
-from shelfcast.models.exact_tree import fit_exact_tree
+from shelfcast.models.exact_tree import EXACT_TREE
 from shelfcast.models.forecaster import FOREST, TREE, Forecaster, Recipe
 from shelfcast.models.inspection import tree_votes
 from shelfcast.models.learners import FEATURES, PREDICTION, Forest, Tree, pool, pooled_examples
@@ -68,7 +68,7 @@ def compare_models(history: DataFrame) -> DataFrame:
 def compare_trees(history: DataFrame) -> DataFrame:
     """The errors of the binned, depth-limited tree and of the exact tree, on the same features."""
     training, holdout = split_latest_week(history)
-    exact = fit_exact_tree(training, TREE.statistics)
+    exact = EXACT_TREE.fit(training)
     scored = {
         "binned": TREE.fit_with(exact.encoding, training).transform(holdout),
         "exact": exact.predict(holdout, [ROW_ID, DEMAND]),

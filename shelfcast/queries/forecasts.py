@@ -3,21 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.functions.statistics import MEDIAN, SPREAD
+from shelfcast.functions.statistics import MEDIAN
 from shelfcast.jobs.stored_tables import train_and_score
-from shelfcast.models.exact_tree import fit_exact_tree
+from shelfcast.models.exact_tree import EXACT_TREE, SEGMENTS
 from shelfcast.models.forecaster import BOOSTED, FOREST, QUANTILE_TREE, TREE
 from shelfcast.models.inspection import feature_importances, tree_nodes
 from shelfcast.operators.encoding import QuantileTargetEncoder
 from shelfcast.plans.baseline import backoff_forecast
 from shelfcast.queries import sql_parts as sql
-from shelfcast.schema import DEMAND, PRODUCT, REQUEST_ID
+from shelfcast.schema import DEMAND, PRODUCT
 from shelfcast.scratch import materialize, scratch_path
 from shelfcast.sources.outputs import read_predictions, read_predictions_in_order, write_predictions
 from shelfcast.sources.tables import HISTORY, REQUESTS, read_history, read_requests, table_path
 
-SEGMENT_DEPTH = 5
-
 
 def prediction_csv_sink(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each request's product median, written as prediction files and read back in file order."""
@@ -82,8 +80,7 @@ def saved_model_batch_predict(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def full_depth_exact_tree_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predictions from a tree on the twenty features with exact splits and no depth limit."""
-    tree = fit_exact_tree(read_history(spark, sf_dir), SPREAD)
-    return tree.predict(read_requests(spark, sf_dir), [REQUEST_ID]).toDF(REQUEST_ID, DEMAND)
+    return EXACT_TREE.fit(read_history(spark, sf_dir)).forecast(read_requests(spark, sf_dir))
 
 
 def decision_tree_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -98,7 +95,7 @@ def random_forest_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def exact_tree_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """At most 32 readable segments of demand: five levels of exact splits on the five medians."""
-    return fit_exact_tree(read_history(spark, sf_dir), MEDIAN, max_depth=SEGMENT_DEPTH).nodes()
+    return SEGMENTS.fit(read_history(spark, sf_dir)).nodes()
 
 
 def tree_feature_importances(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -113,7 +110,7 @@ def forest_feature_importances(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def exact_tree_feature_importances(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The twenty features, ranked by their importance in the exact tree without a depth limit."""
-    return fit_exact_tree(read_history(spark, sf_dir), SPREAD).feature_importances()
+    return EXACT_TREE.fit(read_history(spark, sf_dir)).feature_importances()
 
 
 def _through_files(predictions: DataFrame) -> DataFrame:

@@ -13,10 +13,11 @@ from shelfcast.operators.histograms import (
     has_many_values,
     order_statistics,
 )
-from shelfcast.operators.lookup import join_null_safe
+from shelfcast.operators.lookup import Lookup, join_null_safe, keep_matching
 from shelfcast.plans.coverage import known_categories
 from shelfcast.plans.profiles import CHART_DIMENSIONS, measure_medians
 from shelfcast.schema import ID_COLUMNS, MEASURES, RETURNS, REVISION_ID, ROW_ID, WEEK
+from shelfcast.scratch import materialize
 from shelfcast.state.commits import Commits
 from shelfcast.state.encodings import StoredStatistics
 from shelfcast.state.reports import IncrementalReport
@@ -75,8 +76,11 @@ class UnseenCategorySink(ReportSink):
         self._known.write(0, known_categories(history))
 
     def count(self, batch: DataFrame) -> DataFrame:
-        requested = category_counts(batch, ID_COLUMNS, [WEEK])
-        return requested.join(self._known.read(), list(self.keys), "left_anti")
+        requested = materialize(category_counts(batch, ID_COLUMNS, [WEEK]), "requested")
+        # A batch is small beside the known ids, so those are narrowed down before the join.
+        wanted = Lookup.measure(requested.select(*self.keys), self.keys)
+        seen = keep_matching(self._known.read(), wanted, unique=True)
+        return requested.join(seen, list(self.keys), "left_anti")
 
     def summarize(self, counts: DataFrame) -> DataFrame:
         return counts.groupBy(*self.keys).agg(

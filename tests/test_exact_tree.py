@@ -8,7 +8,7 @@ import pytest
 
 from shelfcast.errors import NoTrainingRowsError
 from shelfcast.functions.statistics import MEDIAN, SPREAD
-from shelfcast.models.exact_tree import fit_exact_tree
+from shelfcast.models.exact_tree import EXACT_TREE, ExactRecipe
 from shelfcast.queries import forecasts, sql_parts
 from shelfcast.schema import DEMAND, ID_COLUMNS
 from tests import odd_tables
@@ -88,7 +88,7 @@ def test_on_odd_tables_with_large_data_plans(spark, odd_dir, large_data_plans):
 
 def test_ties_go_to_the_earlier_feature_and_then_the_lower_threshold(spark):
     history = history_of(spark, [(client, client) for client in (0, 2, 4) for _ in range(10)])
-    assert rows_of(fit_exact_tree(history, MEDIAN).nodes()) == [
+    assert rows_of(ExactRecipe(MEDIAN).fit(history).nodes()) == [
         ("T", "agencia_id_median", 1.0, 30, 2.0),
         ("TL", None, None, 10, 0.0),
         ("TR", "agencia_id_median", 3.0, 20, 3.0),
@@ -98,7 +98,7 @@ def test_ties_go_to_the_earlier_feature_and_then_the_lower_threshold(spark):
 
 
 def test_too_few_rows_give_one_leaf(tiny_history, tiny_requests):
-    tree = fit_exact_tree(tiny_history, SPREAD)
+    tree = EXACT_TREE.fit(tiny_history)
     assert rows_of(tree.nodes()) == [("T", None, None, 8, 8.875)]
     assert rows_of(tree.predict(tiny_requests, ["id"])) == [(i, 8.875) for i in range(5)]
     assert tree.predict(tiny_requests.limit(0), ["id"]).count() == 0
@@ -106,4 +106,4 @@ def test_too_few_rows_give_one_leaf(tiny_history, tiny_requests):
 
 def test_no_labelled_row_is_an_error(spark):
     with pytest.raises(NoTrainingRowsError):
-        fit_exact_tree(history_of(spark, [(1, None)]), SPREAD)
+        EXACT_TREE.fit(history_of(spark, [(1, None)]))

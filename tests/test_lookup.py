@@ -29,6 +29,13 @@ def test_a_table_over_the_limit_is_not_broadcast(spark, squares):
         assert "Broadcast" not in final_plan(attach(rows_with_hot_key(spark, 7), [squares]))
 
 
+def test_few_rows_do_not_shuffle_a_large_table(spark, squares):
+    with configured(spark, {BROADCAST_BYTES.key: 1000}):
+        joined = attach(rows_with_hot_key(spark, 7).where("id < 4"), [squares])
+        assert "hashpartitioning" not in final_plan(joined)
+    assert rows_of(joined) == [(0, 7, 49), (1, 1, 1), (2, 7, 49), (3, 3, 9)]
+
+
 def test_long_text_counts_towards_the_size(spark):
     table = spark.range(10).selectExpr("repeat(string(id), 5000) AS key")
     assert Lookup.measure(table, ["key"]).size_bytes > 50_000
