@@ -4,6 +4,7 @@ MLlib tries a limited number of thresholds per feature and stops at a fixed dept
 the size of a model however large the history is. ``exact_tree`` has neither limit.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,7 +17,6 @@ from pyspark.sql import functions as F
 from shelfcast.functions.noise import DEFAULT_STRENGTH, jittered
 from shelfcast.operators.encoding import QuantileTargetEncoderModel
 from shelfcast.operators.histograms import labelled
-from shelfcast.operators.reshape import spread
 from shelfcast.scratch import cached, materialize
 
 LABEL = "label"
@@ -24,8 +24,10 @@ WEIGHT = "weight"
 FEATURES = "features"
 PREDICTION = "prediction"
 
-# Below this many rows, a training task spends more on its histograms than on its rows.
+# With fewer rows, a forest's task spends more on its histograms than on its rows. With more, the
+# bootstrap draws that MLlib caches for it run to gigabytes.
 _MIN_ROWS_PER_TASK = 10_000
+_MAX_ROWS_PER_TASK = 2_000_000
 
 
 def assembler(features: Sequence[str]) -> VectorAssembler:
@@ -118,17 +120,20 @@ class Forest:
         """One example per labelled row, since each row has its own noise and its own draws."""
         target, features = encoding.getLabelCol(), encoding.getOutputCols()
         rows = labelled(history, target).select(*row_key, *encoding.getInputCols(), target)
-        cores = history.sparkSession.sparkContext.defaultParallelism
-        rows = spread(rows, row_key, min(cores, 1 + encoding.n_rows // _MIN_ROWS_PER_TASK))
-
         noisy = {name: jittered(name, row_key, self.noise, self.seed) for name in features}
 
+        # A shuffle costs little beside the fit, every level of which waits for its slowest task.
+        cores = history.sparkSession.sparkContext.defaultParallelism
+        waves = math.ceil(encoding.n_rows / (cores * _MAX_ROWS_PER_TASK))
+        n_tasks = min(cores * waves, math.ceil(encoding.n_rows / _MIN_ROWS_PER_TASK))
+
         # Bootstrap draws follow the order of the rows, so a fixed order lets a lost partition be
         # recomputed with the same draws. Ordering by rough magnitude also makes neighbours take
         # the same way down the trees, which about halves the time of the fit.
         magnitudes = [F.floor(8 * F.log1p(F.abs(name))) for name in reversed(features)]
         return (
             encoding.transform(rows)
+            .repartition(n_tasks, *row_key)
             .withColumns(noisy)
             .sortWithinPartitions(*magnitudes, *row_key)
             .select(*features, F.col(target).cast("double").alias(LABEL))

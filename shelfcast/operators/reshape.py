@@ -1,6 +1,6 @@
-"""Small helpers that combine, spread and shape DataFrames."""
+"""Small helpers that combine and shape DataFrames."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -17,15 +17,6 @@ def union_labelled(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
 
 
-def spread(rows: DataFrame, key: Sequence[str], n_tasks: int | None = None) -> DataFrame:
-    """Deal a scan out over ``n_tasks``, by default one per core, if it has fewer partitions.
-
-    A large input is left where it is. Dealing by a unique ``key`` is repeatable under retries.
-    """
-    n_tasks = n_tasks or rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(n_tasks, *key) if rows.rdd.getNumPartitions() < n_tasks else rows
-
-
 def aggregate_to_rows(rows: DataFrame, report: Iterable[Mapping[str, object]]) -> DataFrame:
     """Compute a small report of whole-table aggregates in one pass.
 

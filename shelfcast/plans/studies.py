@@ -150,12 +150,11 @@ def search_noise(history: DataFrame, percents: Sequence[int] = (0, 15, 30)) -> D
     """The forest's errors for each strength of noise on its training features."""
     training, holdout = split_latest_week(history)
     encoding = QuantileTargetEncoder(statistics=FOREST.statistics).fit(training)
-
-    def fit(percent: int) -> PipelineModel:
+    models = {}
+    # One at a time: a forest fills the cluster by itself, and caches its draws for every row.
+    for percent in percents:
         recipe = replace(FOREST, learner=Forest(noise=percent / 100))
-        return _without_encoding(recipe.fit_with(encoding, training))
-
-    models = _fit_each(history.sparkSession, fit, percents)
+        models[percent] = _without_encoding(recipe.fit_with(encoding, training))
     scored, forecasts = _score_each(encoding.transform(holdout), models)
     return aggregate_to_rows(scored, _variant_report("noise_percent", forecasts, encoding))
 

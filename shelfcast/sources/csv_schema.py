@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.csv_fields import TYPE_NAMES, field_value, split_fields, type_rank
 from shelfcast.operators.lookup import Lookup, attach
-from shelfcast.operators.reshape import spread
 from shelfcast.scratch import materialize
-from shelfcast.sources.csv_lines import FILE_NAME, LINE_KEY, LINE_TEXT
+from shelfcast.sources.csv_lines import FILE_NAME, LINE_KEY, LINE_TEXT, spread_lines
 from shelfcast.sources.csv_records import bind_headers, is_data_line, pick_fields, read_headers
 
 
@@ -19,7 +18,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     layouts = headers.select(FILE_NAME, "header_no", F.size("header").alias("header_size"))
     fields = F.slice(split_fields(F.col(LINE_TEXT)), 1, F.col("header_size"))
     observed = (
-        attach(spread(lines, LINE_KEY), [Lookup.measure(layouts, [FILE_NAME])])
+        attach(spread_lines(lines), [Lookup.measure(layouts, [FILE_NAME])])
         .where(is_data_line())
         .select(FILE_NAME, F.posexplode(fields).alias("position", "field"))
         .select(FILE_NAME, "position", field_value(F.col("field")).alias("value"))
