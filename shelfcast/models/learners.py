@@ -29,6 +29,9 @@ PREDICTION = "prediction"
 _MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
+# A tree gets no draw at all, and then predicts 0, with a probability of e to the minus rows.
+_MIN_BOOTSTRAP_ROWS = 12
+
 
 def assembler(features: Sequence[str]) -> VectorAssembler:
     """Puts ``features``, in this order, into the vector column that the models read."""
@@ -147,8 +150,7 @@ class Forest:
             minInstancesPerNode=self.min_leaf,
             maxDepth=self.max_depth,
             maxBins=self.max_bins,
-            # Rows too few to split could leave a tree without any draw, and it would predict 0.
-            bootstrap=n_rows >= 2 * self.min_leaf,
+            bootstrap=n_rows >= _MIN_BOOTSTRAP_ROWS,
             seed=self.seed,
         )
         vectors = assembler(features)

@@ -28,8 +28,7 @@ class Commits:
 
     def folders(self) -> dict[int, str]:
         """The committed folders by number, in ascending order."""
-        markers = files.glob(self.spark, f"{self.root}/[0-9]*-*/_SUCCESS")
-        paths = [marker.removesuffix("/_SUCCESS") for marker in markers]
+        paths = [marker.removesuffix("/_SUCCESS") for marker in self._markers("[0-9]*")]
         return {int(path.rsplit("/", 1)[-1].split("-")[0]): path for path in paths}
 
     def new_folder(self, number: int) -> str:
@@ -38,7 +37,7 @@ class Commits:
 
     def write(self, number: int, rows: DataFrame) -> None:
         """Commit ``rows`` as ``number``, unless that number is committed already."""
-        if number not in self.folders():
+        if not self._markers(f"{number:010d}"):
             writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             writer.parquet(self.new_folder(number))
             self._schema = rows.schema
@@ -52,6 +51,9 @@ class Commits:
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
         return reader.parquet(*paths)
 
+    def _markers(self, numbers: str) -> list[str]:
+        return files.glob(self.spark, f"{self.root}/{numbers}-*/_SUCCESS")
+
 
 class ModelStore:
     """Versions of anything with ``save(path)`` and ``load(path)``. Earlier ones stay in place."""

@@ -56,6 +56,16 @@ class BatchedTable:
         if batches and len(batches) >= min_batches:
             self._snapshots.write(batches[-1], self._compacted(self.read(batches[-1])))
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that only older versions need. Their owner may delete them to free space.
+
+        Whatever follows this table must have caught up with it first.
+        """
+        snapshot, _ = self._parts(None)
+        older = [path for number, path in self._snapshots.folders().items() if number < snapshot]
+        folded = [path for number, path in self._batches.folders().items() if number <= snapshot]
+        return older + folded
+
     def _parts(self, version: int | None) -> tuple[int, list[int]]:
         limit = float("inf") if version is None else version
         snapshot = max((n for n in self._snapshots.folders() if n <= limit), default=None)

@@ -46,6 +46,12 @@ def odd_dir(tmp_path_factory) -> str:
     return odd_tables.write(tmp_path_factory.mktemp("odd"), odd_tables.build())
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    tables = {name: rows.slice(0, 0) for name, rows in odd_tables.build().items()}
+    return odd_tables.write(tmp_path_factory.mktemp("empty"), tables)
+
+
 @pytest.fixture
 def large_data_plans(spark):
     with configured(spark, LARGE_DATA_PLANS):

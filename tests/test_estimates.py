@@ -87,6 +87,14 @@ def test_figures_to_date(spark, folder):
         assert_within_rank_error(quantiles, (0.5, 0.95), demand)
 
 
+def test_empty_tables(spark, empty_dir):
+    cardinality = statistics.approx_category_cardinality(spark, empty_dir)
+    assert rows_of(cardinality.select("n_values", "approx_categories")) == [(0, 0)] * 10
+    assert statistics.approx_category_quantiles(spark, empty_dir).collect() == []
+    assert statistics.approx_continuous_target_quantiles(spark, empty_dir).collect() == []
+    assert statistics.approx_weekly_summary_merge(spark, empty_dir).collect() == []
+
+
 def test_a_late_summary_is_merged_and_a_week_may_lack_demand(spark, tmp_path):
     schema = "semana int, cliente_id bigint, demanda_uni_equil bigint"
     summaries = StoredSummaries(spark, str(tmp_path))

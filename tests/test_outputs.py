@@ -1,4 +1,5 @@
 from pathlib import Path
+from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
@@ -66,6 +67,14 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in path
 
 
+def test_a_cluster_must_name_a_shared_folder():
+    cluster = mock.Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
+
+
 def test_a_scratch_scope_removes_its_own_tables_only(spark):
     kept = materialize(spark.range(3), "kept")
     with scratch_scope(spark):

@@ -36,12 +36,6 @@ SCENARIOS = {
 }
 
 
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    tables = {name: rows.slice(0, 0) for name, rows in odd_tables.build().items()}
-    return odd_tables.write(tmp_path_factory.mktemp("empty"), tables)
-
-
 @pytest.fixture(scope="module", params=SCENARIOS)
 def scenario(request, spark):
     fixture, settings = SCENARIOS[request.param]

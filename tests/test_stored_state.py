@@ -48,6 +48,9 @@ def test_a_keyed_table_keeps_the_newest_row_per_key(spark, tmp_path):
     assert rows_of(table.read()) == newest
     assert all("/snapshots/0000000002-" in path for path in table.read().inputFiles())
     assert rows_of(table.read(1)) == [(None, "b"), (1, "a"), (2, "b")]
+    superseded = table.superseded_folders()
+    assert len(superseded) == 3
+    assert not any("/snapshots/0000000002-" in path for path in superseded)
 
 
 def test_counts_that_cancel_out_are_dropped_by_compaction(spark, tmp_path):

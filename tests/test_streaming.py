@@ -107,6 +107,14 @@ def test_encoding_resumes_without_a_refit(spark, odd_dir, root, feed_of):
     assert_as_defined(encoded, odd_dir, streams.STREAM_ENCODE_REQUESTS_SQL)
 
 
+def test_an_encoding_also_joins_a_plain_stream(spark, odd_dir, root, feed_of, large_data_plans):
+    encoding = QuantileTargetEncoder().fit(read_history(spark, odd_dir))
+    writer = encoding.transform(feed_of(REQUESTS)).writeStream.trigger(availableNow=True)
+    writer.start(f"{root}/rows", checkpointLocation=f"{root}/checkpoint").awaitTermination()
+    encoded = spark.read.parquet(f"{root}/rows")
+    assert_as_defined(encoded, odd_dir, streams.STREAM_ENCODE_REQUESTS_SQL)
+
+
 def test_scoring_resumes_with_the_same_model(spark, odd_dir, root, feed_of):
     feed, history = feed_of(REQUESTS), read_history(spark, odd_dir)
     crash_after_second_batch(forecast_sink(root, TREE, history), feed)
