@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.noise import DEFAULT_STRENGTH, jittered
@@ -24,9 +24,9 @@ WEIGHT = "weight"
 FEATURES = "features"
 PREDICTION = "prediction"
 
-# With fewer rows, a forest's task spends more on its histograms than on its rows. With more, the
-# bootstrap draws that MLlib caches for it run to gigabytes.
-_MIN_ROWS_PER_TASK = 10_000
+# With fewer rows, a training task spends more on its histograms than on its rows. With more, what
+# MLlib caches for it runs to gigabytes.
+_MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
 # A tree gets no draw at all, and then predicts 0, with a probability of e to the minus rows.
@@ -41,7 +41,7 @@ def assembler(features: Sequence[str]) -> VectorAssembler:
 def pool(rows: DataFrame, by: Sequence[str], target: str) -> DataFrame:
     """Per combination of ``by``: its labelled rows as the weight, and their mean as the label."""
     pools = labelled(rows, target).groupBy(*by)
-    return pools.agg(F.count("*").alias(WEIGHT), F.avg(target).alias(LABEL))
+    return materialize(pools.agg(F.count("*").alias(WEIGHT), F.avg(target).alias(LABEL)), "pools")
 
 
 def pooled_examples(history: DataFrame, encoding: QuantileTargetEncoderModel) -> DataFrame:
@@ -52,7 +52,7 @@ def pooled_examples(history: DataFrame, encoding: QuantileTargetEncoderModel) ->
     and shrinks the busiest clients before they meet a join.
     """
     pooled = pool(history, encoding.getInputCols(), encoding.getLabelCol())
-    return encoding.transform(materialize(pooled, "pools")).drop(*encoding.getInputCols())
+    return encoding.transform(pooled).drop(*encoding.getInputCols())
 
 
 @dataclass(frozen=True)
@@ -71,8 +71,12 @@ class Tree:
 
     def fit(self, examples: DataFrame, features: Sequence[str], n_rows: int) -> PipelineModel:
         """Fit on pooled ``examples`` that stand for ``n_rows`` rows."""
+        # MLlib picks its thresholds from a sample. With the examples in a fixed order, that sample
+        # does not depend on how the history was stored.
+        fingerprint = F.xxhash64(*examples.columns)
+        ordered = _deal(examples, [fingerprint], n_rows).sortWithinPartitions(fingerprint)
         vectors = assembler(features)
-        return PipelineModel([vectors, self._regressor(n_rows).fit(vectors.transform(examples))])
+        return PipelineModel([vectors, self._regressor(n_rows).fit(vectors.transform(ordered))])
 
     def _regressor(self, n_rows: int) -> DecisionTreeRegressor:
         return DecisionTreeRegressor(**self._tree_settings(n_rows))
@@ -125,18 +129,12 @@ class Forest:
         rows = labelled(history, target).select(*row_key, *encoding.getInputCols(), target)
         noisy = {name: jittered(name, row_key, self.noise, self.seed) for name in features}
 
-        # A shuffle costs little beside the fit, every level of which waits for its slowest task.
-        cores = history.sparkSession.sparkContext.defaultParallelism
-        waves = math.ceil(encoding.n_rows / (cores * _MAX_ROWS_PER_TASK))
-        n_tasks = min(cores * waves, math.ceil(encoding.n_rows / _MIN_ROWS_PER_TASK))
-
         # Bootstrap draws follow the order of the rows, so a fixed order lets a lost partition be
         # recomputed with the same draws. Ordering by rough magnitude also makes neighbours take
         # the same way down the trees, which about halves the time of the fit.
         magnitudes = [F.floor(8 * F.log1p(F.abs(name))) for name in reversed(features)]
         return (
-            encoding.transform(rows)
-            .repartition(n_tasks, *row_key)
+            _deal(encoding.transform(rows), row_key, encoding.n_rows)
             .withColumns(noisy)
             .sortWithinPartitions(*magnitudes, *row_key)
             .select(*features, F.col(target).cast("double").alias(LABEL))
@@ -157,3 +155,10 @@ class Forest:
         # MLlib reads its input several times, and the examples should be sorted only once.
         with cached(examples):
             return PipelineModel([vectors, regressor.fit(vectors.transform(examples))])
+
+
+def _deal(examples: DataFrame, key: Sequence[str | Column], n_rows: int) -> DataFrame:
+    """Spread the examples of ``n_rows`` rows evenly; each level waits for its slowest task."""
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(n_rows / (cores * _MAX_ROWS_PER_TASK))
+    return examples.repartition(min(cores * waves, math.ceil(n_rows / _MIN_ROWS_PER_TASK)), *key)

@@ -135,8 +135,7 @@ def ablate_features(history: DataFrame) -> DataFrame:
     for left_out in medians:
         feature_sets[f"without_{left_out}"] = [medians[key] for key in medians if key != left_out]
     # Many ids share a median, so pooling after the encoding leaves far fewer examples.
-    pooled = pool(encoding.transform(training), [*medians.values(), WEEK], DEMAND)
-    examples = materialize(pooled, "examples")
+    examples = pool(encoding.transform(training), [*medians.values(), WEEK], DEMAND)
     models = _fit_each(
         history.sparkSession,
         lambda name: Tree().fit(examples, feature_sets[name], encoding.n_rows),

@@ -13,7 +13,7 @@ from shelfcast.models.inspection import feature_importances, tree_nodes
 from shelfcast.queries import forecasts, raw_files, sql_parts, streams
 from shelfcast.schema import DEMAND, HISTORY_FIELDS, ID_COLUMNS, ID_FIELDS
 from shelfcast.sources.tables import read_history, read_requests
-from tests.support import predict_with, route, rows_of, run_queries, run_sql
+from tests.support import assert_same_rows, predict_with, route, rows_of, run_queries, run_sql
 
 STORED = ("demand_history", "demand_requests")
 RAW = (
@@ -129,6 +129,13 @@ def test_client_and_product_matter_most(spark, medium_dir, query, n_features, sh
     assert sum(row[1] for row in ranked if row[0].startswith(("cliente", "producto"))) > share
 
 
+@pytest.mark.parametrize("name", ["tree", "forest"])
+def test_a_fit_does_not_depend_on_how_the_rows_are_stored(spark, medium_dir, name):
+    history, requests = read_history(spark, medium_dir), read_requests(spark, medium_dir)
+    layouts = (history, history.repartition(5))
+    assert_same_rows(*(RECIPES[name].fit(rows).forecast(requests) for rows in layouts))
+
+
 @pytest.mark.parametrize("name", RECIPES)
 def test_rows_too_few_to_split_predict_their_mean(tiny_history, tiny_requests, name):
     predicted = rows_of(RECIPES[name].fit(tiny_history).forecast(tiny_requests))

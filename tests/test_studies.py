@@ -84,7 +84,7 @@ def test_model_comparison(results, latest):
 def test_tree_comparison(results, latest):
     rows = by_variant(results[evaluations.exact_tree_comparison].result(), latest)
     binned = results[evaluations.tree_holdout_forecast].result()
-    assert rows["binned"].mae == pytest.approx(mean_absolute_error(binned), rel=0.02)
+    assert rows["binned"].mae == pytest.approx(mean_absolute_error(binned))
     assert rows["binned"].mae != rows["exact"].mae <= 0.7 * latest["baseline_mae"]
 
 
