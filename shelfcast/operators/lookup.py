@@ -96,7 +96,10 @@ def row_bytes(schema: T.StructType) -> Column:
 
 
 def attach(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
-    """Append the value columns of each lookup, null without a match. Every row is kept once."""
+    """Append the value columns of each lookup, null without a match. Every row is kept once.
+
+    For a large table the keys of ``rows`` are read beforehand, so ``rows`` must be repeatable.
+    """
     lookups = [_narrowed(lookup, rows) for lookup in lookups]
     joined = rows
     # Shuffle joins go first, while the rows are still narrow.

@@ -172,9 +172,9 @@ def forest_size_curve(history: DataFrame, sizes: Sequence[int] = (1, 5, 10, 25,
 
 def _fit_each(spark: SparkSession, fit: Callable, variants: Iterable) -> dict:
     """``fit`` of each variant, by variant. The fits run as concurrent Spark jobs."""
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
+    with ThreadPoolExecutor(_CONCURRENT_FITS) as executor:
         fits = {
-            variant: pool.submit(inheritable_thread_target(spark)(fit), variant)
+            variant: executor.submit(inheritable_thread_target(spark)(fit), variant)
             for variant in variants
         }
         return {variant: future.result() for variant, future in fits.items()}
