@@ -1,7 +1,7 @@
 """Intermediate results that survive the loss of any executor.
 
 They are Parquet tables under ``spark.checkpoint.dir``, in a folder that this run creates for
-itself and that goes away when the application ends.
+itself. It goes away when the application ends, or earlier with ``scratch_scope``.
 """
 
 import re
@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,15 +21,18 @@ _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may go without naming one."""
+    """The session's checkpoint folder.
+
+    Only a local session, whose executors share the machine, may go without naming one. It gets
+    the system's temporary folder.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfcast-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).resolve().as_uri()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -44,7 +48,10 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Give a block its own scratch folder, and remove it afterwards. For runs that never end."""
+    """Give a block its own scratch folder, and remove it afterwards.
+
+    Nothing that the block materializes can be read after it.
+    """
     folder = TemporaryFolder(spark, shared_folder(spark))
     token = _scope.set(folder)
     try:
@@ -54,11 +61,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Compute ``rows`` once and return them as a written table, without their lineage."""
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
