@@ -16,12 +16,25 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import list_offsets, pack
 from shelfcast.llm.bpe import BpeTokenizer
+from shelfcast.llm.capture_index import capture_index
+from shelfcast.llm.exact_dedup import exact_duplicate_groups
+from shelfcast.llm.labelled import in_fold
+from shelfcast.llm.language_model import score_documents
+from shelfcast.llm.line_dedup import delete_repeated_lines
+from shelfcast.llm.minhash import MinMaxHash, near_duplicate_groups
+from shelfcast.llm.nn_descent import Descent, near_duplicate_vectors
 from shelfcast.llm.packing import cut_pieces, pack_pieces
+from shelfcast.llm.quality import QualityClassifier
+from shelfcast.llm.toxicity import ToxicityClassifier
+from shelfcast.llm.warc import read_archives, write_archives
+from shelfcast.scratch import scratch_path
 from shelfcast.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SEQUENCE_LENGTH = 1024
 END_OF_DOCUMENT = 2
+GOOD_FROM = 0.7
+TOXIC_FROM = 0.5
 
 
 @cache
@@ -50,6 +63,86 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def minhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies: three-word shingles, Jaccard similarity from 0.85."""
+    hashing = MinMaxHash(shingle_words=3, threshold=0.85)
+    return near_duplicate_groups(read_table(spark, folder, "documents"), hashing)
+
+
+def embedding_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links and group among the vectors of its label, from a cosine of 0.98."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return near_duplicate_vectors(embeddings, Descent(threshold=0.98)).groups
+
+
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the runs of three lines or fifty words that stood earlier."""
+    return delete_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being good prose. A quarter of the labels is held out."""
+    return _classify(spark, folder, QualityClassifier, in_fold("doc_id", 4, 2), GOOD_FROM)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic. A fifth of the labels is held out."""
+    return _classify(spark, folder, ToxicityClassifier, in_fold("doc_id", 5, 0), TOXIC_FROM)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log probability under a model trained on four fifths of them."""
+    return score_documents(read_table(spark, folder, "documents"), in_fold("doc_id", 5, 1))
+
+
+def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page, read the archives back, and return the index of their captures."""
+    archives = write_archives(read_table(spark, folder, "pages"), scratch_path(spark, "archives"))
+    return capture_index(read_archives(archives, payloads=False)).select(
+        "page_id",
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        "refers_to",
+        "url_key",
+        "position",
+        "capture_no",
+    )
+
+
+def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of copies, which differ in white space at most."""
+    return exact_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+EXACT_DEDUP_SQL = r"""
+WITH bare AS (
+    SELECT doc_id, length(coalesce(text, '')) AS code_points,
+        regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS text
+    FROM documents
+)
+SELECT doc_id,
+    first(doc_id) OVER (PARTITION BY text ORDER BY code_points DESC, doc_id) AS keep_id,
+    count(*) OVER (PARTITION BY text) AS group_size,
+    doc_id = keep_id AS kept,
+    sha256(text) AS text_sha256
+FROM bare
+"""
+
+
+def _classify(
+    spark: SparkSession,
+    folder: str,
+    classifier: type[QualityClassifier | ToxicityClassifier],
+    held_out: Column,
+    threshold: float,
+) -> DataFrame:
+    documents = read_table(spark, folder, "documents")
+    model = classifier.fit(documents, read_table(spark, folder, "labels").where(~held_out))
+    scores = documents.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
 def _sha256(data: bytes) -> str:
     return hashlib.sha256(data).hexdigest()
 
