@@ -25,7 +25,17 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import lists, mix, offsets_of, owners, pack, slices, text_function, unpack
+from shelfcast.llm.arrays import (
+    distinct,
+    lists,
+    mix,
+    offsets_of,
+    owners,
+    pack,
+    slices,
+    text_function,
+    unpack,
+)
 from shelfcast.llm.components import connected_components, smallest_reachable
 from shelfcast.llm.tiles import Tile, compare_in_tiles
 from shelfcast.llm.words import split_words
@@ -87,20 +97,21 @@ class MinMaxHash:
         n_words = np.diff(offsets)
         firsts = offsets[:-1] + gap * np.arange(len(texts))
         ends = firsts + np.maximum(n_words - gap, n_words > 0)
-        sets = [_distinct(shingles[first:end]) for first, end in zip(firsts, ends)]
+        sets = [distinct(shingles[first:end]) for first, end in zip(firsts, ends)]
         return pack(np.concatenate(sets), offsets_of([len(each) for each in sets]))
 
     def signatures(self, shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """A row for each non-empty set: its minimum under every permutation, then its maximums."""
         n = self.n_permutations
-        masks, factors = np.random.default_rng(self.seed).integers(0, 1 << 32, (2, n), np.uint32)
+        # Multiplying by an odd number permutes the 32-bit values, which are scrambled already.
+        factors = np.random.default_rng(self.seed).integers(0, 1 << 32, n, np.uint32) | np.uint32(1)
         values = mix(shingles).astype(np.uint32)
         extremes = np.empty((2 * n, len(offsets) - 1), np.uint32)
         for part in slices(offsets, _HASHED_AT_ONCE):
             chunk = values[offsets[part.start] : offsets[part.stop]]
             firsts = offsets[part] - offsets[part.start]
-            for index, (mask, factor) in enumerate(zip(masks, factors | np.uint32(1))):
-                permuted = (chunk ^ mask) * factor
+            for index, factor in enumerate(factors):
+                permuted = chunk * factor
                 extremes[index, part] = np.minimum.reduceat(permuted, firsts)
                 extremes[n + index, part] = np.maximum.reduceat(permuted, firsts)
         return extremes.T
@@ -243,7 +254,7 @@ def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
         values = np.concatenate(sets)
         order = np.argsort(values)
         sides.append((values[order], owners(offsets_of([len(each) for each in sets]))[order]))
-    common = np.intersect1d(*(_distinct(values) for values, _ in sides), assume_unique=True)
+    common = np.intersect1d(*(distinct(values) for values, _ in sides), assume_unique=True)
 
     def incidence(values: np.ndarray, owner: np.ndarray, n_sets: int, columns: np.ndarray):
         span = slice(values.searchsorted(columns[0]), values.searchsorted(columns[-1], "right"))
@@ -259,8 +270,3 @@ def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
         product = incidence(*sides[0], len(left), columns) @ incidence(*sides[1], len(right), columns).T
         shared += product.astype(np.int64)
     return shared
-
-
-def _distinct(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values)
-    return np.concatenate((values[:1], values[1:][values[1:] != values[:-1]]))

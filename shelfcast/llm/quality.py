@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 
 from shelfcast.llm.arrays import byte_view, offsets_of, owners, text_function
@@ -45,7 +46,7 @@ class Training:
     """How the network is fitted: by ``steps`` Adam steps on ``batch_size`` texts of the sample."""
 
     sample: Sample = Sample(max_rows=6000, max_bytes=24 << 20)
-    steps: int = 500
+    steps: int = 400
     batch_size: int = 24
     learning_rate: float = 0.02
     seed: int = 0
@@ -148,7 +149,7 @@ class _Pass:
     def __init__(self, weights: _Weights, peaks: np.ndarray, offsets: np.ndarray):
         self.first_half = np.delete(np.arange(len(peaks)), offsets[1:] - 1)
         self.chunk_offsets = offsets - np.arange(len(offsets))
-        self.pooled = np.maximum(peaks[self.first_half], peaks[self.first_half + 1]).astype(float)
+        self.pooled = np.maximum(peaks[self.first_half], peaks[self.first_half + 1])
         self.hidden = np.maximum(self.pooled @ weights.hidden + weights.hidden_bias, 0)
         firsts, n_chunks = self.chunk_offsets[:-1], np.diff(self.chunk_offsets)
         self.mean = np.add.reduceat(self.hidden, firsts) / n_chunks[:, None]
@@ -188,16 +189,21 @@ def _convolve(
     filters: np.ndarray, strides: np.ndarray, with_places: bool = False
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each filter's highest response in each stride, and if asked for, where it was."""
+    # Responses are added up in 16-bit fixed point, which halves the memory traffic.
+    unit = max(float(np.abs(filters).max()), 1e-9) * _FILTER_WIDTH / 32_000
+    tables = np.round(filters / unit).astype(np.int16)
     symbols = _with_margin(strides)
-    taps = [symbols[tap : tap + strides.size].reshape(strides.shape) for tap in range(_FILTER_WIDTH)]
-    peaks = np.empty((len(strides), _FILTERS), filters.dtype)
+    spans = sliding_window_view(symbols, _STRIDE + _FILTER_WIDTH - 1)[::_STRIDE]
+    peaks = np.empty((len(strides), _FILTERS), np.int16)
     places = np.zeros(peaks.shape, np.uint8)
+    numbering = np.arange(_STRIDE, dtype=np.uint8)[:, None, None]
     for first in range(0, len(strides), _STRIDES_AT_ONCE):
         part = slice(first, first + _STRIDES_AT_ONCE)
-        responses = filters[0].take(taps[0][part].T, axis=0)
-        for table, tap in zip(filters[1:], taps[1:]):
-            responses += table.take(tap[part].T, axis=0)
+        by_place = np.ascontiguousarray(spans[part].T, np.intp)
+        responses = tables[0].take(by_place[:_STRIDE], axis=0)
+        for tap in range(1, _FILTER_WIDTH):
+            responses += tables[tap].take(by_place[tap : tap + _STRIDE], axis=0)
         peaks[part] = responses.max(axis=0)
         if with_places:
-            places[part] = (responses == peaks[part]).argmax(axis=0)
-    return peaks, places
+            places[part] = ((responses == peaks[part]).view(np.uint8) * numbering).max(axis=0)
+    return peaks * unit, places

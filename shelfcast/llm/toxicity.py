@@ -11,7 +11,7 @@ Fairness in Text Classification through Robustness", 2019).
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from shelfcast.llm.arrays import list_offsets, lists, owners, text_function, text_slices
+from shelfcast.llm.arrays import distinct, list_offsets, lists, owners, text_function, text_slices
 from shelfcast.llm.labelled import Sample
 from shelfcast.llm.words import split_words
 
@@ -54,7 +54,7 @@ class Training:
     ``swaps_per_sentence`` swaps against the mean log loss.
     """
 
-    sample: Sample = Sample(max_rows=12_000, max_bytes=40 << 20)
+    sample: Sample = Sample(max_rows=8000, max_bytes=24 << 20)
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
     fairness: float = 4.0
     swaps_per_sentence: int = 2
@@ -143,11 +143,12 @@ def counterfactuals(texts: pa.Array, training: Training) -> tuple[pa.Array, pa.A
         for group in training.identity_terms
         for term in group
     }
-    mention = re.compile(rf"\b(?:{'|'.join(map(re.escape, others))})\b" if others else "(?!)")
+    any_term = "|".join(map(re.escape, others))
+    mention = re.compile(rf"\b(?:{any_term})\b" if others else "(?!)")
     swap = partial(mention.sub, lambda found: random.choice(others[found[0]] or [found[0]]))
     sentences = [
         sentence
-        for text in texts
+        for text in texts.filter(pc.match_substring_regex(texts, any_term, ignore_case=True))
         for sentence in re.split(r"[.!?\n]+", text.as_py().lower())
         if mention.search(sentence)
     ] * training.swaps_per_sentence
@@ -166,13 +167,13 @@ class _Presence(NamedTuple):
         cells = [np.zeros(0, np.int64)]
         for part in text_slices(texts):
             words, text, word = _words(texts[part])
-            found = [pc.index_in(each, features).fill_null(-1).to_numpy() for each in _parts(words)]
-            found = np.stack(found, axis=1)
+            found = pc.index_in(_parts(words), features).fill_null(-1).to_numpy()
+            found = found.reshape(len(_PARTS), -1).T
             counts = (found >= 0).sum(axis=1)
             text, word = text[counts[word] > 0], word[counts[word] > 0]
             per_word = lists(found[found >= 0], np.append(0, counts.cumsum())).take(word)
             text = text[owners(list_offsets(per_word))] + part.start
-            cells.append(pc.unique(text * len(features) + per_word.values.to_numpy()).to_numpy())
+            cells.append(distinct(text * len(features) + per_word.values.to_numpy()))
         return cls(*np.divmod(np.concatenate(cells), max(len(features), 1)), (len(texts), len(features)))
 
     def times(self, per_feature: np.ndarray) -> np.ndarray:
@@ -194,21 +195,20 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words.dictionary, owners(list_offsets(per_token)[offsets]), per_token.values.to_numpy()
 
 
-def _parts(words: pa.Array) -> Iterator[pa.Array]:
+def _parts(words: pa.Array) -> pa.Array:
+    """The first of ``_PARTS`` of every word, then the second of every word, and so on."""
     marked = pc.binary_join_element_wise(" ", words, " ", "")
-    return (pc.utf8_slice_codeunits(marked, start, stop) for start, stop in _PARTS)
+    return pa.concat_arrays([pc.utf8_slice_codeunits(marked, *bounds) for bounds in _PARTS])
 
 
 def _candidates(texts: pa.Array, labels: np.ndarray, limit: int) -> pa.Array:
     """The features that are clearly more common in toxic texts than in others."""
     toxic = texts.filter(labels == 1)
-    parts = [each for part in text_slices(toxic) for each in _parts(_words(toxic[part])[0])]
+    parts = [_parts(_words(toxic[part])[0]) for part in text_slices(toxic)]
     features = pc.unique(pa.chunked_array(parts))
-    in_toxic, in_other = np.zeros((2, len(features)))
-    for part in text_slices(texts, 2 << 20):
-        present = _Presence.of(texts[part], features)
-        in_toxic += present.sums(labels[part])
-        in_other += present.sums(1 - labels[part])
+    in_toxic = _text_counts(toxic, features)
+    features, in_toxic = features.filter(in_toxic > 1), in_toxic[in_toxic > 1]
+    in_other = _text_counts(texts.filter(labels == 0), features)
 
     # The log-likelihood ratio of a feature's own toxic share against the overall one.
     share, overall = in_toxic / (in_toxic + in_other), labels.mean()
@@ -217,3 +217,9 @@ def _candidates(texts: pa.Array, labels: np.ndarray, limit: int) -> pa.Array:
     association *= share > overall
     strongest = np.argsort(-association, kind="stable")[:limit]
     return features.take(strongest[association[strongest] > _MIN_ASSOCIATION])
+
+
+def _text_counts(texts: pa.Array, features: pa.Array) -> np.ndarray:
+    """How many of the texts contain each feature."""
+    found = (_Presence.of(texts[part], features).features for part in text_slices(texts, 1 << 20))
+    return sum(np.bincount(each, minlength=len(features)) for each in found)
