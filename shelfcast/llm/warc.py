@@ -131,7 +131,8 @@ def _warc_date(time_col: str | None) -> Column:
         return F.lit(_NO_TIME)
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     in_utc = F.timestamp_add("SECOND", F.unix_seconds(F.col(time_col).cast("timestamp")), epoch)
-    return F.coalesce(F.date_format(in_utc, "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit(_NO_TIME))
+    # Unlike date_format, a cast does not go through the session's time zone.
+    return F.coalesce(F.regexp_replace(in_utc.cast("string"), " (.*)", "T$1Z"), F.lit(_NO_TIME))
 
 
 def _record(
