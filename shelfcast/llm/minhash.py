@@ -103,9 +103,9 @@ class MinMaxHash:
     def signatures(self, shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """A row for each non-empty set: its minimum under every permutation, then its maximums."""
         n = self.n_permutations
-        # Multiplying by an odd number permutes the 32-bit values, which are scrambled already.
+        # Multiplying by an odd number permutes the odd 32-bit values, and favours none of them.
         factors = np.random.default_rng(self.seed).integers(0, 1 << 32, n, np.uint32) | np.uint32(1)
-        values = mix(shingles).astype(np.uint32)
+        values = mix(shingles).astype(np.uint32) | np.uint32(1)
         extremes = np.empty((2 * n, len(offsets) - 1), np.uint32)
         for part in slices(offsets, _HASHED_AT_ONCE):
             chunk = values[offsets[part.start] : offsets[part.stop]]
