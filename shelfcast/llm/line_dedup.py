@@ -43,10 +43,12 @@ def delete_repeated_lines(
     if min_lines < 1 or min_words < 1:
         raise ValueError("A run needs at least one line and one word.")
     rows = documents.select(
-        F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.struct("*").alias("row")
+        F.col(id_col).alias("id"),
+        F.xxhash64(text_col).alias("text_hash"),
+        F.struct("*").alias("row"),
     )
     text = F.col("row")[text_col]
-    numbered = rows.where("id IS NOT NULL").select(*_DOCUMENT, _lines(text, min_words).alias("lines"))
+    numbered = rows.where("id IS NOT NULL").withColumn("lines", _once(_lines(text, min_words)))
     fingerprints = materialize(_fingerprints(numbered, min_lines, min_words), "fingerprints")
     deletions = _runs(_extend(_matches(fingerprints), min_lines - 1))
 
@@ -69,12 +71,14 @@ def _lines(text: Column, min_words: int) -> Column:
     return F.array_compact(F.transform(trimmed, describe))
 
 
+def _once(value: Column) -> Column:
+    """Behind a generator, Spark computes a value once per row instead of once per use."""
+    return F.explode_outer(F.array(value))
+
+
 def _fingerprints(documents: DataFrame, min_lines: int, min_words: int) -> DataFrame:
-    """A row per window: its ``fingerprint``, that line's ``place`` and the lines ``around`` it."""
-    reach = min_lines - 1
-    # The generator makes Spark compute each document's lines once, not once per use.
-    documents = documents.select(*_DOCUMENT, F.explode(F.array("lines")).alias("lines"))
-    lines = F.col("lines")
+    """A row per selected line: its hash, its place, the windows that chose it, its neighbours."""
+    reach, lines = min_lines - 1, F.col("lines")
 
     def window_at(_: Column, start: Column) -> Column:
         n_words, members = F.lit(0), []
@@ -85,22 +89,27 @@ def _fingerprints(documents: DataFrame, min_lines: int, min_words: int) -> DataF
         is_whole = (n_words >= min_words) | (start + min_lines <= F.size(lines))
         return F.when(is_whole, F.array(*members))
 
-    def select_minimum(window: Column, start: Column) -> Column:
-        place = start + F.array_position(window, F.array_min(window)).cast("int") - 1
-        return F.when(F.isnotnull(window), F.struct(place.alias("place"), window.alias("window")))
+    def minimum(window: Column, start: Column) -> Column:
+        place = start + F.array_position(window, F.array_min(window)) - 1
+        return F.struct(place.alias("place"), F.xxhash64(window).alias("window"))
 
-    def with_neighbours(minimum: Column) -> Column:
-        around = F.array(*[F.get(lines, minimum["place"] + step) for step in range(-reach, reach + 1)])
+    def fingerprint(line: Column, place: Column) -> Column:
+        covering = F.array(*[F.get("minimums", place - step) for step in range(min_lines)])
+        choosing = F.filter(covering, lambda choice: choice["place"] == place)
+        around = F.array(*[F.get(lines, place + step) for step in range(-reach, reach + 1)])
         return F.struct(
-            F.array_min(minimum["window"]).alias("fingerprint"),
-            F.xxhash64(minimum["window"]).alias("window"),
-            minimum["place"].alias("place"),
+            line["hash"].alias("fingerprint"),
+            place.alias("place"),
+            choosing["window"].alias("windows"),
             around["hash"].alias("around"),
             around["number"].alias("numbers"),
         )
 
-    minimums = F.array_compact(F.transform(F.transform(lines, window_at), select_minimum))
-    return documents.select(*_DOCUMENT, F.inline(F.transform(minimums, with_neighbours)))
+    return (
+        documents.withColumn("minimums", _once(F.transform(F.transform(lines, window_at), minimum)))
+        .select(*_DOCUMENT, F.inline(F.transform(lines, fingerprint)))
+        .where(F.size("windows") > 0)
+    )
 
 
 def _matches(fingerprints: DataFrame) -> DataFrame:
@@ -109,11 +118,13 @@ def _matches(fingerprints: DataFrame) -> DataFrame:
     The very first position of a fingerprint would not do: a common line may stand there among
     other neighbours.
     """
-    keys = ["fingerprint", "window"]
-    position = F.struct(*_DOCUMENT, "place", "around")
-    firsts = fingerprints.groupBy(*keys).agg(F.min(position).alias("first"), F.count("*").alias("n"))
-    joined = salted_join(fingerprints, firsts.where("n > 1"), keys)
-    return joined.where(position > F.col("first"))
+    repeated = fingerprints.groupBy("fingerprint").count().where("count > 1").drop("count")
+    candidates = materialize(salted_join(fingerprints, repeated, ["fingerprint"]), "repeated")
+    candidates = candidates.withColumn("window", F.explode("windows")).drop("windows")
+
+    keys, position = ["fingerprint", "window"], F.struct(*_DOCUMENT, "place", "around")
+    firsts = candidates.groupBy(*keys).agg(F.min(position).alias("first"))
+    return salted_join(candidates, firsts, keys).where(position > F.col("first"))
 
 
 def _extend(matches: DataFrame, reach: int) -> DataFrame:
