@@ -41,7 +41,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A document that loses all its lines goes. One that was null or blank to begin with stays.
     """
-    rows = delete_repeated_lines(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest")))
+    rest = F.struct("*").dropFields("text").alias("rest")
+    rows = delete_repeated_lines(docs.select("doc_id", "text", rest))
     is_changed = F.col("lines_deleted") > 0
     columns = {name: F.col("rest")[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:

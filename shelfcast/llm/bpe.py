@@ -133,12 +133,13 @@ def _require_plain_byte_level(config: dict, path: str | Path) -> None:
     model, splitter = config["model"], config.get("pre_tokenizer") or {}
     model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     token_options = ("single_word", "lstrip", "rstrip")
+    added_tokens = config.get("added_tokens", ())
     if (
         (model.get("type"), splitter.get("type")) != ("BPE", "ByteLevel")
         or config.get("normalizer")
         or splitter.get("add_prefix_space")
         or not splitter.get("use_regex", True)
         or any(model.get(option) for option in model_options)
-        or any(token.get(each) for token in config.get("added_tokens", ()) for each in token_options)
+        or any(token.get(option) for token in added_tokens for option in token_options)
     ):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")

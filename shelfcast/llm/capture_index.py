@@ -26,14 +26,21 @@ CAPTURES_PER_TASK = Setting("spark.shelfcast.capturesPerTask", 250_000)
 _ORDER = ("url_key", "timestamp", "tie_id", "archive", "offset")
 _PLACES = ("range", "position", "capture_no")
 
+# After the scheme and the user: the host, the port, the path and the query.
+_URL = (
+    r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?"
+    r"([^/?#]*?)(:\d*)?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?$"
+)
+
 
 def url_key(url: Column | str) -> Column:
-    """The URL in sortable form: ``https://www.Example.com:443/A?b=1&a=2#c`` is ``com,example)/a?a=2&b=1``.
+    """The URL in a form that sorts a site's pages together and ignores what names the same page.
 
+    ``https://www.Example.com:443/A?b=1&a=2#c`` becomes ``com,example)/a?a=2&b=1``.
     A null URL has the empty key.
     """
-    pattern = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?([^/?#]*?)(:\d*)?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?$"
-    host, port, path, query = (F.regexp_extract(F.lower(url), pattern, group) for group in range(1, 5))
+    lowered = F.lower(url)
+    host, port, path, query = (F.regexp_extract(lowered, _URL, group) for group in range(1, 5))
     labels = F.split(F.regexp_replace(host, r"^www\d*\.|\.$", ""), r"\.")
     parameters = F.array_join(F.sort_array(F.split(query, "&")), "&")
     key = F.concat(
@@ -127,13 +134,16 @@ def _merge_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _before_ranges(merged: DataFrame) -> DataFrame:
     """For each range: the captures before it, and the history that is open where it begins."""
     ends = merged.groupBy("range").agg(
-        F.count("*"), F.max_by(F.xxhash64("url_key"), "position"), F.max_by("capture_no", "position")
+        F.count("*"),
+        F.max_by(F.xxhash64("url_key"), "position"),
+        F.max_by("capture_no", "position"),
     )
     rows, start, open_key, open_captures = [], 0, 0, 0
     for number, size, last_key, last_capture_no in sorted(ends.collect()):
         rows.append((number, start, open_key, open_captures))
         start += size
-        open_key, open_captures = last_key, last_capture_no + 1 + open_captures * (last_key == open_key)
+        open_captures = last_capture_no + 1 + (open_captures if last_key == open_key else 0)
+        open_key = last_key
     columns = np.array(rows, np.int64).reshape(-1, 4).T
     names = ("range", "start", "open_key", "open_captures")
     return merged.sparkSession.createDataFrame(pa.table(dict(zip(names, columns))))

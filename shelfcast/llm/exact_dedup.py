@@ -65,7 +65,7 @@ def ingest(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> Snapshot:
-    """Write ``batch`` as a snapshot at the new ``path``, after all ``earlier`` ones in their order."""
+    """Write ``batch`` as a snapshot at a new ``path``. ``earlier`` lists all others, in order."""
     spark = batch.sparkSession
     normalise = text_function(_normalise, "key long, digest binary, text binary")
     rows = batch.select(
@@ -73,7 +73,8 @@ def ingest(
         F.coalesce(F.length(text_col), F.lit(0)).cast("long").alias("code_points"),
         normalise(text_col).alias("normal"),
     )
-    rows.select("id", "code_points", "normal.*").write.parquet(f"{path}/documents", compression="zstd")
+    rows = rows.select("id", "code_points", "normal.*")
+    rows.write.parquet(f"{path}/documents", compression="zstd")
     documents = spark.read.schema(_DOCUMENTS).parquet(f"{path}/documents")
 
     best = F.expr("min(struct(-code_points AS rank, isnull(id) AS unnamed, id)) AS best")
@@ -83,7 +84,8 @@ def ingest(
     groups = groups.join(origins.hint("merge"), "digest", "left").fillna({"origin": len(earlier)})
     groups.write.parquet(f"{path}/groups")
 
-    new = spark.read.schema(groups.schema).parquet(f"{path}/groups").where(f"origin = {len(earlier)}")
+    groups = spark.read.schema(groups.schema).parquet(f"{path}/groups")
+    new = groups.where(F.col("origin") == len(earlier))
     _build_filters(new.select("key")).write.parquet(f"{path}/filters")
     files.touch(spark, f"{path}/_COMPLETE")
     return Snapshot.open(spark, path)

@@ -35,7 +35,8 @@ class FuseFilter(NamedTuple):
                 break
         cells = np.zeros(n_cells, "<u2")
         for peeled, own_cells in reversed(layers):
-            cells[own_cells] = fingerprints[peeled] ^ np.bitwise_xor.reduce(cells[places[:, peeled]])
+            others = np.bitwise_xor.reduce(cells[places[:, peeled]])
+            cells[own_cells] = fingerprints[peeled] ^ others
         return cls(seed, segment_length, cells.tobytes())
 
     def contains(self, keys: np.ndarray) -> np.ndarray:
@@ -52,7 +53,8 @@ def _locate(
     *within_segment, fingerprints = hashes.astype("<u8").view("<u2").reshape(-1, 4).T
     segment = (mix(hashes) % np.uint64(n_cells // segment_length - 2)).astype(np.int64)
     segments = segment + np.arange(3)[:, None]
-    return segments * segment_length + np.array(within_segment, np.int64) % segment_length, fingerprints
+    places = segments * segment_length + np.array(within_segment, np.int64) % segment_length
+    return places, fingerprints
 
 
 def _peel(places: np.ndarray, n_cells: int) -> list[tuple[np.ndarray, np.ndarray]]:

@@ -183,7 +183,8 @@ def _encode(rows: DataFrame, n_classes: int) -> tuple[DataFrame, DataFrame]:
             for columns in _encode_block(batch, n_classes):
                 size = len(next(iter(columns.values())))
                 blank = dict.fromkeys(schema.names, pa.nulls(size))
-                yield pa.record_batch(blank | columns | {"block": np.full(size, block)}).cast(schema)
+                filled = blank | columns | {"block": np.full(size, block)}
+                yield pa.record_batch(filled).cast(schema)
 
     table = materialize(rows.mapInArrow(encode, _BLOCKS), "blocks", compression="zstd")
     return (

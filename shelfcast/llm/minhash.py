@@ -57,7 +57,7 @@ _MATRIX_COLUMNS = 4096
 
 @dataclass(frozen=True)
 class MinMaxHash:
-    """Links documents whose sets of word shingles have a Jaccard similarity of ``threshold`` or more.
+    """Links documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
     Words are split at ASCII white space, with A to Z lower-cased, and shingles are compared by
     64-bit hashes. A text with fewer than ``shingle_words`` words is one shingle. A pair exactly at
@@ -175,7 +175,8 @@ def drop_near_duplicates(
 
     Of rows that are equal in id and text, one stays.
     """
-    groups = near_duplicate_groups(documents.select(id_col, text_col).toDF("doc_id", "text"), hashing)
+    texts = documents.select(id_col, text_col).toDF("doc_id", "text")
+    groups = near_duplicate_groups(texts, hashing)
     dropped = groups.where("NOT kept").select("doc_id")
     rows = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.struct("*").alias("row"))
     same_row = Window.partitionBy("doc_id", F.xxhash64(F.col("row")[text_col])).orderBy("doc_id")
@@ -219,7 +220,8 @@ def _unsettled(buckets: DataFrame, components: DataFrame) -> DataFrame:
     travels once. Its members outside the pivots' component are the fresh ones.
     """
     labelled = buckets.join(components.hint("merge"), "id", "left")
-    labelled = materialize(labelled.withColumn("component", F.coalesce("component", "id")), "buckets")
+    labelled = labelled.withColumn("component", F.coalesce("component", "id"))
+    labelled = materialize(labelled, "buckets")
     of_others = F.expr("if(id = pivot, NULL, component)")
     open_buckets = labelled.groupBy("bucket").agg(
         F.expr("min(if(id = pivot, component, NULL)) AS group"),
@@ -267,6 +269,7 @@ def _overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     shared = np.zeros((len(left), len(right)), np.int64)
     for first in range(0, len(common), _MATRIX_COLUMNS):
         columns = common[first : first + _MATRIX_COLUMNS]
-        product = incidence(*sides[0], len(left), columns) @ incidence(*sides[1], len(right), columns).T
+        on_left = incidence(*sides[0], len(left), columns)
+        product = on_left @ incidence(*sides[1], len(right), columns).T
         shared += product.astype(np.int64)
     return shared

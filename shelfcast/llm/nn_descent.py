@@ -175,7 +175,8 @@ def _leaves(points: DataFrame, descent: Descent, attempt: int) -> DataFrame:
         for length in np.unique(np.diff(offsets)):
             chosen = np.flatnonzero(np.diff(offsets) == length)
             random = np.random.default_rng([descent.seed, attempt])
-            above = _matrix(values, offsets, chosen) @ random.normal(size=(length, n_sets * n_planes))
+            planes = random.normal(size=(length, n_sets * n_planes))
+            above = _matrix(values, offsets, chosen) @ planes
             codes[chosen] = (above > 0).reshape(-1, n_sets, n_planes) @ (1 << np.arange(n_planes))
         return lists(codes.ravel(), np.arange(len(vectors) + 1) * n_sets)
 
@@ -244,7 +245,8 @@ def _count_links(graph: DataFrame, audited: list[int], descent: Descent) -> tupl
 def _audit(points: DataFrame, descent: Descent) -> tuple[list[int], int]:
     """The ids of a bounded sample of points, and their true number of links among all points."""
     points = points.select("id", "space", "vector")
-    sample = points.orderBy(F.xxhash64("id", F.lit(descent.seed))).limit(descent.audit_points).toArrow()
+    shuffled = points.orderBy(F.xxhash64("id", F.lit(descent.seed)))
+    sample = shuffled.limit(descent.audit_points).toArrow()
     sample_ids, sample_spaces = sample["id"].to_numpy(), sample["space"].to_numpy()
     probes = _unit_vectors(sample["vector"].combine_chunks())
 
@@ -253,7 +255,7 @@ def _audit(points: DataFrame, descent: Descent) -> tuple[list[int], int]:
             ids, spaces = batch["id"].to_numpy(), batch["space"].to_numpy()
             vectors, n_links = _unit_vectors(batch["vector"]), 0
             for space in np.intersect1d(spaces, sample_spaces):
-                left, right = np.flatnonzero(sample_spaces == space), np.flatnonzero(spaces == space)
+                left, right = (np.flatnonzero(each == space) for each in (sample_spaces, spaces))
                 close = _matrix(*probes, left) @ _matrix(*vectors, right).T >= descent.threshold
                 n_links += np.count_nonzero(close & (sample_ids[left, None] != ids[right]))
             yield pa.record_batch({"n_links": [int(n_links)]})
@@ -272,7 +274,8 @@ def _propose(
     def worth_keeping(cosines: np.ndarray, sources: np.ndarray, targets: np.ndarray):
         rank = min(descent.n_neighbours, len(targets))
         among_best = cosines >= np.partition(cosines, -rank, axis=1)[:, -rank, None]
-        i, j = np.nonzero(among_best & (cosines > floors[sources, None]) | (cosines >= descent.threshold))
+        would_enter = among_best & (cosines > floors[sources, None])
+        i, j = np.nonzero(would_enter | (cosines >= descent.threshold))
         return ids[sources[i]], ids[targets[j]], cosines[i, j]
 
     def as_batch(parts: list) -> pa.RecordBatch:

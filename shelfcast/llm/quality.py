@@ -5,7 +5,7 @@ that overlap by half, a hidden layer judges each chunk, and the mean and the max
 are combined into one probability. Besides its value, each byte shows the filters whether it merely
 repeats the text just before it, which no short filter could see for itself.
 
-The network has about 40,000 weights. It is fitted on a bounded sample, and scores beside the scan.
+The network has about 33,000 weights. It is fitted on a bounded sample, and scores beside the scan.
 """
 
 from dataclasses import dataclass
@@ -24,6 +24,7 @@ _FILTERS, _FILTER_WIDTH, _HIDDEN = 16, 4, 16
 # A chunk is two strides long.
 _STRIDE = 64
 _STRIDES_AT_ONCE = 128
+_SCORED_BYTES = 1 << 18
 
 # A byte repeats if the next eight bytes equal those at most this far back.
 _REPEAT_DISTANCE = 32
@@ -78,7 +79,11 @@ class QualityClassifier:
     def score(self, text: Column | str) -> Column:
         """The probability that the whole text is good. A null text is scored as an empty one."""
         weights = self.weights
-        return text_function(lambda texts: pa.array(probabilities(weights, texts)), "double", 1 << 20)(text)
+
+        def scores(texts: pa.Array) -> pa.Array:
+            return pa.array(probabilities(weights, texts))
+
+        return text_function(scores, "double", _SCORED_BYTES)(text)
 
 
 def probabilities(weights: _Weights, texts: pa.Array) -> np.ndarray:
@@ -90,7 +95,7 @@ def train_network(texts: pa.Array, labels: np.ndarray, training: Training) -> _W
     random = np.random.default_rng(training.seed)
     shapes = ((_FILTER_WIDTH, _PADDING + 1, _FILTERS), (_FILTERS, _HIDDEN), *[_HIDDEN] * 3, 1)
     scales = (0.02, 0.3, 0.1, 0.3, 0.1, 0.0)
-    weights = _Weights(*(random.normal(0, *each).astype(np.float32) for each in zip(scales, shapes)))
+    weights = _Weights(*(np.float32(random.normal(0, *each)) for each in zip(scales, shapes)))
     if labels.all() or not labels.any():
         constant = _Weights(*map(np.zeros_like, weights))
         return constant._replace(bias=np.float32([10 if labels.all() else -10]))
@@ -121,7 +126,8 @@ def gradients(weights: _Weights, strides: np.ndarray, offsets: np.ndarray, label
     is_max = run.hidden == run.max[text]
     share_of_max = is_max / np.add.reduceat(is_max, run.chunk_offsets[:-1])[text]
     share_of_mean = 1 / np.diff(run.chunk_offsets)[text, None]
-    by_hidden = error[text, None] * (weights.of_mean * share_of_mean + weights.of_max * share_of_max)
+    by_hidden = weights.of_mean * share_of_mean + weights.of_max * share_of_max
+    by_hidden *= error[text, None]
     by_hidden *= run.hidden > 0
 
     # Only the place where a filter peaked within a chunk has any influence.

@@ -70,7 +70,8 @@ def compare_in_tiles(
         for rows in _whole_tiles(batches):
             yield from compare(rows, _tiles(rows))
 
-    return tiled.repartition(*_TILE_KEY).sortWithinPartitions(*_TILE_KEY, "id").mapInArrow(run, schema)
+    in_order = tiled.repartition(*_TILE_KEY).sortWithinPartitions(*_TILE_KEY, "id")
+    return in_order.mapInArrow(run, schema)
 
 
 def _tile_offsets(rows: pa.RecordBatch) -> np.ndarray:

@@ -31,7 +31,7 @@ IDENTITY_TERMS = (
     ("atheists", "buddhists", "catholics", "christians", "hindus", "jews", "muslims", "sikhs"),
     ("african", "american", "arab", "asian", "black", "european", "indian", "latino", "white"),
     ("africans", "americans", "arabs", "asians", "europeans", "immigrants", "indians", "latinos"),
-    ("bisexual", "gay", "heterosexual", "homosexual", "lesbian", "queer", "straight", "transgender"),
+    ("bisexual", "gay", "heterosexual", "homosexual", "lesbian", "queer", "transgender"),
     ("boy", "girl", "man", "woman"),
     ("boys", "girls", "men", "women"),
     ("blind", "deaf", "disabled", "elderly", "young"),
@@ -174,7 +174,8 @@ class _Presence(NamedTuple):
             per_word = lists(found[found >= 0], np.append(0, counts.cumsum())).take(word)
             text = text[owners(list_offsets(per_word))] + part.start
             cells.append(distinct(text * len(features) + per_word.values.to_numpy()))
-        return cls(*np.divmod(np.concatenate(cells), max(len(features), 1)), (len(texts), len(features)))
+        rows, columns = np.divmod(np.concatenate(cells), max(len(features), 1))
+        return cls(rows, columns, (len(texts), len(features)))
 
     def times(self, per_feature: np.ndarray) -> np.ndarray:
         return np.bincount(self.texts, per_feature[self.features], self.shape[0])
@@ -184,7 +185,7 @@ class _Presence(NamedTuple):
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct lower-case runs of letters and digits, and the text and word of each occurrence."""
+    """The distinct lower-case runs of letters and digits, and each occurrence's text and word."""
     tokens, codes, offsets = split_words(texts)
     lowered = pc.utf8_lower(tokens)
     mixed = pc.invert(pc.utf8_is_alnum(lowered))

@@ -16,14 +16,15 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfcast import files
+from shelfcast.llm.arrays import text_slices
 from shelfcast.operators.lookup import Lookup, attach
+from shelfcast.task_files import locate
 
 RECORDS = (
     "archive string, offset long, length long, record_type string, url string, captured_at string,"
@@ -87,8 +88,9 @@ def write_archives(
     folder = files.qualified(spark, path)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pages = (batch[row : row + 64].to_pylist() for batch in batches for row in range(0, len(batch), 64))
-        members = (_gzip(_record(**page), compression_level) for page in chain.from_iterable(pages))
+        parts = (batch[part] for batch in batches for part in text_slices(batch["payload"]))
+        records = (_record(**page) for part in parts for page in part.to_pylist())
+        members = (_gzip(record, compression_level) for record in records)
         for first in members:
             yield _write_archive(folder, chain([first], members), archive_bytes)
 
@@ -136,7 +138,12 @@ def _warc_date(time_col: str | None) -> Column:
 
 
 def _record(
-    page_id: int | None, url: str | None, date: str, payload: bytes, sha256: bytes, original: dict | None
+    page_id: int | None,
+    url: str | None,
+    date: str,
+    payload: bytes,
+    sha256: bytes,
+    original: dict | None,
 ) -> bytes:
     is_revisit = original is not None and original["page_id"] != page_id
     http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
@@ -154,7 +161,9 @@ def _record(
     if is_revisit:
         fields |= {
             "WARC-Profile": _IDENTICAL_PAYLOAD,
-            "WARC-Refers-To": _record_id(original["page_id"], original["url"], original["date"], sha256),
+            "WARC-Refers-To": _record_id(
+                original["page_id"], original["url"], original["date"], sha256
+            ),
             "WARC-Refers-To-Target-URI": _target_uri(original["url"]),
             "WARC-Refers-To-Date": original["date"],
             "Refers-To-Page-ID": original["page_id"],
@@ -184,17 +193,10 @@ def _gzip(data: bytes, level: int) -> bytes:
     return compressor.compress(data) + compressor.flush()
 
 
-def _file_system(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """PyArrow's file system and path for a location as Hadoop spells it."""
-    scheme, authority, path = re.fullmatch(r"(\w+:)?(//[^/]*)?(.*)", uri, re.DOTALL).groups()
-    scheme = {None: "file:", "s3a:": "s3:"}.get(scheme, scheme)
-    return pyarrow.fs.FileSystem.from_uri(f"{scheme}{authority or '//'}{quote(path)}")
-
-
 def _write_archive(folder: str, members: Iterable[bytes], limit: int) -> pa.RecordBatch:
     """Write members to a new file until it reaches ``limit`` bytes. Returns its manifest row."""
     archive = f"{folder}/{uuid.uuid4().hex}.warc.gz"
-    file_system, location = _file_system(archive)
+    file_system, location = locate(archive)
     n_records = n_bytes = 0
     with file_system.open_output_stream(location, compression=None, buffer_size=1 << 20) as stream:
         for member in members:
@@ -205,7 +207,7 @@ def _write_archive(folder: str, members: Iterable[bytes], limit: int) -> pa.Reco
 
 
 def _read_archive(archive: str) -> Iterator[dict]:
-    file_system, location = _file_system(archive)
+    file_system, location = locate(archive)
     offset = 0
     with file_system.open_input_stream(location, compression=None, buffer_size=1 << 20) as stream:
         try:

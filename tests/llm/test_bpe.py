@@ -67,7 +67,8 @@ def test_odd_rows_and_no_rows(spark, library_tokenizer):
     encoded = rows.select("doc_id", tokenizer.encode("text").alias("ids"))
     result = encoded.withColumn("text", tokenizer.decode("ids")).toArrow().sort_by("doc_id")
     assert result["text"].to_pylist() == [text or "" for text in texts]
-    assert result["ids"][:5].to_pylist() == [library_tokenizer.encode(t or "").ids for t in texts[:5]]
+    expected = [library_tokenizer.encode(text or "").ids for text in texts[:5]]
+    assert result["ids"][:5].to_pylist() == expected
     assert frame(spark, []).select(tokenizer.decode(tokenizer.encode("text"))).collect() == []
 
 

@@ -27,13 +27,15 @@ def test_held_out_accuracy(spark, medium_dir, query, label, n_folds, fold, thres
     folds = scores["doc_id"].map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % n_folds)
     assert (scores["held_out"] == (folds == fold)).all()
     assert (scores["predicted"] == (scores["score"] >= threshold)).all()
-    judged = scores[scores["held_out"]].merge(pq.read_table(f"{medium_dir}/labels.parquet").to_pandas())
+    labels = pq.read_table(f"{medium_dir}/labels.parquet").to_pandas()
+    judged = scores[scores["held_out"]].merge(labels)
     assert (judged["predicted"] == judged[label]).mean() >= 0.95
 
 
 def test_odd_rows_in_training_and_in_scoring(spark):
     rows = [(i, prose(i, 40) + " ### dolt $$$" * 9 * (i % 2)) for i in range(60)]
-    labels = frame(spark, [*[(i, 1 - i % 2, i % 2) for i in range(60)], (60, 1, 0), (61, None, None)], LABELS)
+    marks = [(i, 1 - i % 2, i % 2) for i in range(61)]
+    labels = frame(spark, [*marks, (61, None, None)], LABELS)
     long = prose(0, 200_000)
     odd = [(60, None), (61, ""), (None, "no id"), rows[0], (62, long), (63, f"{long} DOLT!")]
     documents = frame(spark, rows + odd)
@@ -49,7 +51,8 @@ def test_odd_rows_in_training_and_in_scoring(spark):
 @pytest.mark.parametrize(("labels", "good", "toxic"), [([], 1, 0), ([0], 0, 0), ([1], 1, 1)])
 def test_without_both_labels_the_score_is_constant(labels, good, toxic):
     examples, texts = (pa.array(["a"] * len(labels)), np.array(labels)), pa.array(["", "text"])
-    network, model = quality.train_network(*examples, BRIEF), toxicity.train_model(*examples, toxicity.Training())
+    network = quality.train_network(*examples, BRIEF)
+    model = toxicity.train_model(*examples, toxicity.Training())
     assert quality.probabilities(network, texts) == pytest.approx([good] * 2, abs=1e-3)
     assert toxicity.probabilities(model, texts) == pytest.approx([toxic] * 2, abs=1e-3)
 
@@ -58,7 +61,8 @@ def test_the_sample_keeps_within_both_bounds(spark):
     documents = frame(spark, [(i, "x" * 10) for i in range(50)])
     labels = frame(spark, [(i, 1, 0) for i in range(500)], LABELS)
     samples = (Sample(max_rows=20, max_bytes=1000), Sample(max_rows=20, max_bytes=95))
-    sizes = [len(each.collect(documents, labels, "quality", "doc_id", "text")[0]) for each in samples]
+    columns = ("quality", "doc_id", "text")
+    sizes = [len(each.collect(documents, labels, *columns)[0]) for each in samples]
     assert sizes == [20, 9]
 
 
@@ -68,18 +72,21 @@ def test_a_quality_score_depends_on_all_of_its_text_and_on_no_other():
     asked = [prose(1, 300), prose(1, 300) + " junk!!" * 3000, "", "ab" * 30, "ab" * 62]
     together = quality.probabilities(network, pa.array(asked))
     assert together[0] > 0.7 > together[1]
-    assert together == pytest.approx([quality.probabilities(network, pa.array([t]))[0] for t in asked])
+    alone = [quality.probabilities(network, pa.array([text]))[0] for text in asked]
+    assert together == pytest.approx(alone)
 
 
 def test_swapping_identities_removes_false_alarms_on_neutral_mentions():
     # One group is mentioned in insults only, so a plain model takes the mention for the insult.
     chance = random.Random(0)
-    insults = [f"Those atheists are {chance.choice(['dolts', 'oafs'])}. {prose(i, 9)}" for i in range(40)]
+    names = chance.choices(["dolts", "oafs"], k=40)
+    insults = [f"Those atheists are {name}. {prose(i, 9)}" for i, name in enumerate(names)]
     neutral = [f"Those people are here. {prose(i, 9)}" for i in range(160)]
     examples = pa.array(insults + neutral), np.array([1.0] * 40 + [0.0] * 160)
-    asked = pa.array(["Those atheists are here.", "Those people are dolts.", "Those hindus are oafs."])
+    asked = pa.array(["Those atheists are here.", "Those people are dolts.", "Men are oafs."])
     fair = toxicity.Training()
-    plain = toxicity.probabilities(toxicity.train_model(*examples, replace(fair, fairness=0)), asked)
+    unpaired = replace(fair, fairness=0)
+    plain = toxicity.probabilities(toxicity.train_model(*examples, unpaired), asked)
     paired = toxicity.probabilities(toxicity.train_model(*examples, fair), asked)
     assert plain[0] > 0.5
     assert paired[0] < 0.1 and paired[1:].min() > 0.5

@@ -56,13 +56,14 @@ def test_counts_are_exact_and_the_model_beats_them_on_held_out_text(spark, small
     rows = zip(documents["doc_id"], documents["text"])
     with configured(spark, {BLOCK_BYTES.key: 50_000}):
         scores = rows_of(language_model_scores(spark, small_dir))
-    assert [row[:-1] for row in scores] == by_word_counts(rows, lambda i: zlib.crc32(b"%d" % i) % 5 == 1)
+    expected = by_word_counts(rows, lambda doc_id: zlib.crc32(b"%d" % doc_id) % 5 == 1)
+    assert [row[:-1] for row in scores] == expected
     base, model = np.sum([row[-2:] for row in scores if row[1]], axis=0)
     assert 0 > model > 0.97 * base
 
 
 def test_with_one_state_odd_rows_score_as_by_word_counts(spark):
-    rows = [(None, "a"), (1, None), (2, ""), (3, "A a\x0bÉ"), (3, "A a\x0bÉ"), (4, prose(0, 30_000))]
+    rows = [(None, "a"), (1, None), (2, ""), *[(3, "A a\x0bÉ")] * 2, (4, prose(0, 30_000))]
     rows += [(8, "é a unseen"), (9, " ")]
     training = Training(n_states=1, iterations=1)
     scores = rows_of(score_documents(frame(spark, rows), F.col("doc_id") > 7, training))

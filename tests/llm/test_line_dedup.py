@@ -31,7 +31,8 @@ def test_runs_blank_lines_and_odd_rows(spark):
     result = delete_repeated_lines(rows)
     assert result.columns == [*rows.columns, "lines_deleted"]
     expected = [(i, text if left is None else left, n, "row") for i, text, left, n in cases]
-    assert rows_of(result.select("doc_id", "text", "lines_deleted", "row")) == expected[-1:] + expected[:-1]
+    found = rows_of(result.select("doc_id", "text", "lines_deleted", "row"))
+    assert found == expected[-1:] + expected[:-1]
 
 
 def test_runs_of_three_lines_go_exactly_where_they_stood_earlier(spark):

@@ -71,7 +71,7 @@ def test_dropping_keeps_all_columns_and_one_of_repeated_rows(spark):
 
 def test_minimums_and_maximums_estimate_the_similarity_without_bias():
     hashing = MinMaxHash()
-    pairs = [np.arange(start, start + 90) for base in range(0, 10**5, 200) for start in (base, base + 10)]
+    pairs = [np.arange(90) + base + shift for base in range(0, 10**5, 200) for shift in (0, 10)]
     signatures = hashing.signatures(np.concatenate(pairs).astype(np.uint64), np.arange(1001) * 90)
     agreeing = signatures[::2] == signatures[1::2]
     assert agreeing.shape[1] == 2 * hashing.n_permutations

@@ -40,7 +40,8 @@ def test_clusters_chains_copies_and_odd_rows_equal_comparing_all_pairs(spark):
 
 def test_a_search_that_fails_its_audit_says_so(spark):
     with pytest.raises(LowRecallError):
-        near_duplicate_vectors(frame(spark, [], EMBEDDINGS), Descent(min_recall=1.1, max_attempts=1))
+        unreachable = Descent(min_recall=1.1, max_attempts=1)
+        near_duplicate_vectors(frame(spark, [], EMBEDDINGS), unreachable)
 
 
 def test_no_rows(spark):

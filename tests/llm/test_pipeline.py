@@ -36,7 +36,8 @@ def test_every_stage_takes_effect(spark, folder, library_tokenizer):
         7: f"{essay} vo",
     }
     rows = [(i, text, len(text)) for i, text in texts.items()]
-    docs = frame(spark, [*rows, rows[0], (8, None, None)], DOCUMENTS.append(pa.field("n_chars", pa.int64())))
+    schema = DOCUMENTS.append(pa.field("n_chars", pa.int64()))
+    docs = frame(spark, [*rows, rows[0], (8, None, None)], schema)
     columns, remaining = docs.dtypes, set(texts)
     for (_, stage), planted in zip(corpus_pipeline.STAGES, (2, 3, 4, 7)):
         docs = materialize(stage(spark, docs, folder), "stage")

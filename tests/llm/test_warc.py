@@ -60,25 +60,31 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path):
         assert (row.payload_bytes, row.payload_digest) == (len(payload), digest_of(payload))
         assert row.record_type == ("revisit" if refers_to else "response")
         member = Path(row.archive.removeprefix("file:")).read_bytes()[row.offset :][: row.length]
-        assert gzip.decompress(member).endswith(b"\r\n\r\n%b\r\n\r\n" % (b"" if refers_to else payload))
+        stored = b"" if refers_to else payload
+        assert gzip.decompress(member).endswith(b"\r\n\r\n%b\r\n\r\n" % stored)
 
 
 def test_histories_run_on_across_archives_and_ranges(spark, tmp_path):
     start = datetime(2024, 3, 10, tzinfo=timezone.utc)
-    urls = ["http://hot.example/", "HTTPS://www.hot.example:443#top", "http://a.example/", "http://z.example/"]
+    urls = [f"http://{host}.example/" for host in ("a", "hot", "z")]
+    urls.append("HTTPS://www.hot.example:443#top")
     pages = [(i, urls[i % 4], "same", start + timedelta(hours=i * 7 % 120)) for i in range(120)]
     table = frame(spark, pages, PAGES.append(pa.field("time", pa.timestamp("us", "UTC"))))
-    with configured(spark, {CAPTURES_PER_TASK.key: 20, "spark.sql.session.timeZone": "America/Denver"}):
+    settings = {CAPTURES_PER_TASK.key: 20, "spark.sql.session.timeZone": "America/Denver"}
+    with configured(spark, settings):
         archives = write_archives(
             table, f"{tmp_path}/a", time_col="time", archive_bytes=5000, min_revisit_bytes=5
         )
         index = capture_index(read_archives(archives))
-        found = rows_of(index.select("position", "page_id", "capture_no", "timestamp", "record_type"))
+        columns = ("position", "page_id", "capture_no", "timestamp", "record_type")
+        found = rows_of(index.select(*columns))
     histories = [
         sorted((page[3], page[0]) for page in pages if f"{host}.example" in page[1])
         for host in ("/a", "hot", "/z")
     ]
-    captures = [(i, no, f"{time:%Y%m%d%H%M%S}") for own in histories for no, (time, i) in enumerate(own)]
+    captures = [
+        (i, no, f"{time:%Y%m%d%H%M%S}") for own in histories for no, (time, i) in enumerate(own)
+    ]
     assert archives.count() > 4
     assert found == [(position, *each, "response") for position, each in enumerate(captures)]
 
@@ -90,7 +96,8 @@ def test_url_keys(spark):
         "example.net/?": "net,example)/",
         None: "",
     }
-    assert dict(frame(spark, enumerate(expected)).select("text", url_key("text")).collect()) == expected
+    keys = frame(spark, enumerate(expected)).select("text", url_key("text"))
+    assert dict(keys.collect()) == expected
 
 
 def test_stray_files_are_ignored_and_damage_is_reported(spark, tmp_path):
