@@ -1,13 +1,10 @@
 """Many-to-one left joins that stay balanced when one key holds a large share of the rows.
 
 A lookup table is measured before it is used. A small one is broadcast, and the rows do not move.
-A large one is first cut down to the keys in use, if the rows are few. Otherwise it is joined by
-shuffle: the rows of each hot key are dealt out over several salts, and that key's one table row is
-repeated for each salt.
+For a large one, the keys of the rows are read once. If they are few, the table is cut down to them.
+Otherwise it is joined by shuffle, with the hot keys salted.
 """
 
-import math
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -15,14 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfcast.operators.salting import KeyProfile, salted_join
 from shelfcast.scratch import materialize
-from shelfcast.settings import BROADCAST_BYTES, SHUFFLE_PARTITIONS
-
-_SALT = "_salt"
-
-# Hot keys are cut into pieces so small that an average shuffle partition holds several.
-_PIECES_PER_PARTITION = 8
-_SAMPLED_ROWS_PER_PIECE = 100
+from shelfcast.settings import BROADCAST_BYTES
 
 _ROW_OVERHEAD_BYTES = 24
 _FIELD_BYTES = 8
@@ -100,23 +92,25 @@ def attach(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
 
     For a large table the keys of ``rows`` are read beforehand, so ``rows`` must be repeatable.
     """
-    lookups = [_narrowed(lookup, rows) for lookup in lookups]
+    planned = [_planned(lookup, rows) for lookup in lookups]
     joined = rows
     # Shuffle joins go first, while the rows are still narrow.
-    for lookup in sorted(lookups, key=lambda lookup: lookup.is_small):
-        joined = _join(joined, lookup, "left", rows)
+    for lookup, profile in sorted(planned, key=lambda plan: plan[0].is_small):
+        joined = _join(joined, lookup, "left", profile)
     values = [name for each in lookups for name in each.table.columns if name not in each.keys]
     return joined.select(*rows.columns, *values)
 
 
 def keep_matching(rows: DataFrame, wanted: Lookup, *, unique: bool = False) -> DataFrame:
     """The rows whose key is in ``wanted``. ``unique`` says that no key of ``rows`` can be hot."""
-    return _join(rows, wanted, "left_semi", None if unique else rows).select(*rows.columns)
+    profile = None if unique else _profile(rows, wanted)
+    return _join(rows, wanted, "left_semi", profile).select(*rows.columns)
 
 
 def drop_matching(rows: DataFrame, unwanted: Lookup, *, unique: bool = False) -> DataFrame:
     """The rows whose key is not in ``unwanted``. See ``keep_matching``."""
-    return _join(rows, unwanted, "left_anti", None if unique else rows).select(*rows.columns)
+    profile = None if unique else _profile(rows, unwanted)
+    return _join(rows, unwanted, "left_anti", profile).select(*rows.columns)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -126,55 +120,31 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def _narrowed(lookup: Lookup, rows: DataFrame) -> Lookup:
-    """Cut a large table down to the keys of ``rows`` if those are few, as in a stream's batch."""
+def _profile(rows: DataFrame, lookup: Lookup) -> KeyProfile | None:
+    """The size and the hot values of the keys of ``rows``, if the join needs and can have them."""
     if lookup.is_small or rows.isStreaming:
-        return lookup
-    used = Lookup.measure(rows.select(*lookup.keys), lookup.keys, lookup.nulls_match)
-    if not used.is_small:
-        return lookup
-    table = keep_matching(lookup.table, used, unique=True)
-    return Lookup.store(table, lookup.keys, lookup.nulls_match)
+        return None
+    key_bytes = row_bytes(rows.select(*lookup.keys).schema)
+    return KeyProfile.of(rows, lookup.table, lookup.keys, key_bytes)
 
 
-def _join(rows: DataFrame, lookup: Lookup, how: str, source: DataFrame | None) -> DataFrame:
-    """Join by broadcast or by shuffle.
+def _planned(lookup: Lookup, rows: DataFrame) -> tuple[Lookup, KeyProfile | None]:
+    """Cut a large table down to the keys of ``rows`` if those are few, as in a stream's batch."""
+    profile = _profile(rows, lookup)
+    if profile is not None:
+        used = Lookup(rows.select(*lookup.keys), lookup.keys, profile.size, lookup.nulls_match)
+        if used.is_small:
+            table = keep_matching(lookup.table, used, unique=True)
+            lookup = Lookup.store(table, lookup.keys, lookup.nulls_match)
+    return lookup, profile
 
-    Hot keys are looked for in ``source``, which is ``rows`` before any earlier join, if given.
-    """
+
+def _join(rows: DataFrame, lookup: Lookup, how: str, profile: KeyProfile | None) -> DataFrame:
     table, keys = lookup.table, list(lookup.keys)
     join = join_null_safe if lookup.nulls_match else DataFrame.join
     if lookup.is_small:
         return join(rows, F.broadcast(table), keys, how)
-
-    if source is not None and not source.isStreaming:
-        key_hash = F.xxhash64(*[F.col(key).try_cast(table.schema[key].dataType) for key in keys])
-        n_salts = _salts_per_key(source, key_hash)
-        # The salt is a hash of the row, so a recomputed task sends each row where it went before.
-        scalars = [each.name for each in source.schema if isinstance(each.dataType, T.AtomicType)]
-        rows = rows.withColumn(_SALT, F.pmod(F.hash(key_hash, *scalars), n_salts))
-        table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        keys.append(_SALT)
-    # Compressed files understate the measured size, so the planner is told not to broadcast.
-    return join(rows, table.hint("merge"), keys, how).drop(_SALT)
-
-
-def _salts_per_key(rows: DataFrame, key_hash: Column) -> Column:
-    """How many salts a key gets: 1, or for a hot key a power of two in line with its rows.
-
-    The shares are estimated from a sample. They decide where rows go, never which rows are joined.
-    """
-    n_pieces = SHUFFLE_PARTITIONS.of(rows.sparkSession) * _PIECES_PER_PARTITION
-    n_rows = max(rows.count(), 1)
-    n_sampled = min(n_rows, n_pieces * _SAMPLED_ROWS_PER_PIECE)
-    piece_rows = math.ceil(n_sampled / n_pieces)
-    counts = rows.sample(n_sampled / n_rows, seed=0).groupBy(key_hash).count()
-
-    tiers = defaultdict(list)
-    # At most about n_pieces keys can hold more than one piece each.
-    for hashed_key, count in counts.where(F.col("count") > piece_rows).collect():
-        tiers[2 ** math.ceil(math.log2(count / piece_rows))].append(hashed_key)
-    n_salts = F.lit(1)
-    for salts, hashed_keys in tiers.items():
-        n_salts = F.when(key_hash.isin(hashed_keys), salts).otherwise(n_salts)
-    return n_salts
+    if profile is None:
+        # Compressed files understate the measured size, so the planner is told not to broadcast.
+        return join(rows, table.hint("merge"), keys, how)
+    return salted_join(rows, table, keys, how, profile=profile, join=join)

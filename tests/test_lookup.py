@@ -1,9 +1,12 @@
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.operators.lookup import Lookup, attach, keep_matching
-from shelfcast.settings import BROADCAST_BYTES
-from tests.support import assert_same_rows, configured, final_plan, rows_of
+from shelfcast.operators.salting import KeyProfile
+from shelfcast.settings import BROADCAST_BYTES, Setting
+from tests.support import assert_same_rows, configured, final_plan, plan_nodes, rows_of
 
 N_ROWS = 30_000
 
@@ -26,7 +29,28 @@ def test_a_small_table_is_broadcast_and_the_rows_stay(spark, squares):
 
 def test_a_table_over_the_limit_is_not_broadcast(spark, squares):
     with configured(spark, {BROADCAST_BYTES.key: squares.size_bytes - 1}):
-        assert "Broadcast" not in final_plan(attach(rows_with_hot_key(spark, 7), [squares]))
+        plan = final_plan(attach(rows_with_hot_key(spark, 7), [squares]))
+    assert "SortMergeJoin [key" in plan.replace("cast(", "")
+    assert all("_hot_key" in join for join in plan_nodes([plan], "BroadcastHashJoin"))
+
+
+def test_a_large_lookup_reads_the_rows_once_beforehand(spark, squares, large_data_plans):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    attach(rows_with_hot_key(spark, 7).mapInArrow(counting, "id long, key int"), [squares])
+    assert n_read.value == N_ROWS
+
+
+def test_keys_of_equal_size_get_no_salt_on_a_large_cluster(spark, squares):
+    rows = spark.range(300_000).selectExpr("id % 6000 AS key")
+    with mock.patch("shelfcast.operators.salting.SHUFFLE_PARTITIONS", Setting("unset", 20_000)):
+        assert KeyProfile.of(rows, squares.table, ["key"]).salts is None
+        assert KeyProfile.of(rows_with_hot_key(spark, 7), squares.table, ["key"]).salts.count() == 1
 
 
 def test_few_rows_do_not_shuffle_a_large_table(spark, squares):
