@@ -14,3 +14,10 @@ class UnsafeOutputError(ValueError):
 
 class NothingStoredError(LookupError):
     """A stored table or model was read before anything was committed to it."""
+
+
+class RepeatedPredictionError(ValueError):
+    """A prediction file holds more than one line for the same id."""
+
+    def __init__(self, request_id: int):
+        super().__init__(f"The id {request_id} is predicted more than once.")

@@ -1,13 +1,19 @@
 """The few file-system calls that DataFrames lack, for any file system that Spark can reach."""
 
+import re
 import uuid
+from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    # Hadoop keeps a checksum file beside each local one, which would not change with it atomically.
+    is_local = file_system.getClass().getSimpleName() in ("LocalFileSystem", "ProxyLocalFileSystem")
+    return file_system.getRawFileSystem() if is_local else file_system, location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -21,6 +27,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def as_pattern(uri: str) -> str:
+    """What a reader must be given to read just the file with this percent-encoded URI."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(uri))
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The URIs of the files and folders that match ``pattern``, in name order."""
     file_system, location = _locate(spark, pattern)
@@ -29,16 +45,36 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
+    write_text(spark, path, "")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
-    file_system.create(location).close()
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that does not exist yet."""
+    file_system, location = _locate(spark, target)
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"Cannot rename {source} to {target}.")
 
 
 class TemporaryFolder:
     """A new folder with a name of its own under ``parent``, gone when the application ends."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent.rstrip('/')}/shelfcast-{uuid.uuid4().hex}"
-        self._file_system, self._location = _locate(spark, self.path)
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "shelfcast"):
+        self.path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+        self._location = _locate(spark, self.path)[1]
+        # Only the file system that Hadoop caches is closed, and so tidied, at the end.
+        self._file_system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
 

@@ -1,21 +1,29 @@
-"""Jobs on Parquet tables: training once, scoring later, and merging revisions."""
+"""Jobs on Parquet tables: training once, scoring later, reviewing, and merging revisions."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models.forecaster import Forecaster, Recipe
-from shelfcast.sources.outputs import read_predictions, require_separate, write_predictions
+from shelfcast.plans.accuracy import forecast_accuracy
+from shelfcast.scratch import releases_scratch
+from shelfcast.sources.outputs import (
+    read_predictions,
+    require_separate,
+    write_predictions,
+    write_table,
+)
 from shelfcast.state.commits import ModelStore
 from shelfcast.state.encodings import StoredStatistics
 from shelfcast.state.history import StoredHistory
-from shelfcast.state.tables import COMPACT_EVERY
 
 
+@releases_scratch
 def train(spark: SparkSession, recipe: Recipe, history_path: str, model_path: str) -> None:
     """Fit ``recipe`` and store encoding, fallbacks, feature order and regressor together."""
     require_separate(spark, model_path, history_path)
     ModelStore(spark, model_path).save(recipe.fit(spark.read.parquet(history_path)))
 
 
+@releases_scratch
 def score(
     spark: SparkSession,
     model_path: str,
@@ -46,16 +54,29 @@ def train_and_score(
     return score(spark, model_path, requests_path, output_path)
 
 
+@releases_scratch
+def review_forecast(
+    spark: SparkSession, predictions_path: str, actuals_path: str, output_path: str
+) -> DataFrame:
+    """Write, and return, the errors of a prediction file against the history rows that followed."""
+    require_separate(spark, output_path, predictions_path, actuals_path)
+    predictions = read_predictions(spark, predictions_path)
+    report = forecast_accuracy(predictions, spark.read.parquet(actuals_path))
+    return write_table(report, output_path)
+
+
+@releases_scratch
 def merge_revisions(
     spark: SparkSession, history_path: str, revisions_path: str, store_path: str
 ) -> StoredHistory:
     """Merge revisions into the history under ``store_path``, which the first run creates."""
     history = _open_history(spark, history_path, revisions_path, store_path)
     history.merge(spark.read.parquet(revisions_path))
-    history.compact(COMPACT_EVERY)
+    history.compact()
     return history
 
 
+@releases_scratch
 def refresh_statistics(
     spark: SparkSession, history_path: str, revisions_path: str, store_path: str
 ) -> StoredStatistics:

@@ -5,25 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.sources.csv_lines import FILE_NAME, LINE_NO
-from shelfcast.sources.csv_records import (
-    BAD_NUMBER,
-    FIELD_COUNT,
-    bind_headers,
-    is_data_line,
-    parse_integers,
-)
+from shelfcast.sources.csv_lines import FILE_NAME, Lines
+from shelfcast.sources.csv_records import BAD_NUMBER, FIELD_COUNT, all_lines, parse_integers
 
 
-def audit_files(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+def audit_files(lines: Lines, fields: Sequence[str]) -> DataFrame:
     """Per file: how many of ``fields`` it lacks, and its empty, broken and sound lines."""
-    is_data, fault = is_data_line(), F.col("fault")
+    is_data, fault = ~F.col("is_header") & ~F.col("is_empty"), F.col("fault")
     return (
-        parse_integers(bind_headers(lines, fields), fields)
+        all_lines(lines, parse_integers(lines, fields), "n_missing_columns", "fault")
         .groupBy(FILE_NAME)
         .agg(
             F.max("n_missing_columns").alias("n_missing_columns"),
-            F.count_if((F.col(LINE_NO) > F.col("header_no")) & ~is_data).alias("n_empty"),
+            F.count_if(~F.col("is_header") & F.col("is_empty")).alias("n_empty"),
             F.count_if(is_data).alias("n_data"),
             F.count_if(is_data & (fault == FIELD_COUNT)).alias("n_field_count"),
             F.count_if(is_data & (fault == BAD_NUMBER)).alias("n_bad_number"),

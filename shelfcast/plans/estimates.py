@@ -11,7 +11,7 @@ from shelfcast.operators.histograms import labelled
 from shelfcast.operators.reshape import aggregate_to_rows
 from shelfcast.operators.weeks import list_weeks
 from shelfcast.schema import CLIENT, DEMAND, ID_COLUMNS, WEEK
-from shelfcast.state.commits import Commits
+from shelfcast.state.tables import AppendTable
 
 # 2 ** 14 registers give distinct counts a standard error of 0.8%.
 _HLL_LOG2_REGISTERS = 14
@@ -64,11 +64,11 @@ class StoredSummaries:
     """Weekly summaries under one folder. New and late rows add to them; none is read twice."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._summaries = Commits(spark, root)
+        self._summaries = AppendTable(spark, root)
 
     def add_rows(self, batch_no: int, rows: DataFrame) -> None:
-        """Summarize a batch of history rows. A repeated batch number changes nothing."""
-        self._summaries.write(batch_no, _weekly_summaries(rows))
+        """Summarize a batch of history rows. Numbers ascend; a repeated one changes nothing."""
+        self._summaries.append(batch_no, _weekly_summaries(rows))
 
     def to_date(self) -> DataFrame:
         """Per week: labelled rows, clients, and the median and 95th percentile of demand so far."""

@@ -18,8 +18,8 @@ from shelfcast.sources.tables import (
     read_revisions,
     table_path,
 )
-from shelfcast.state.encodings import StoredFeatures
-from shelfcast.state.history import IS_NEW, apply_revisions
+from shelfcast.state.encodings import StoredFeatures, StoredStatistics
+from shelfcast.state.history import IS_NEW, revision_changes
 
 
 def history_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -44,8 +44,11 @@ def encoded_requests_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     history = read_history(spark, sf_dir)
     encoder = QuantileTargetEncoder(allowEmpty=True)
     features = StoredFeatures(spark, scratch_path(spark, "features"))
-    features.create(read_requests(spark, sf_dir), encoder.fit(history))
-    return features.refresh(encoder.fit(apply_revisions(history, read_revisions(spark, sf_dir))))
+    statistics = StoredStatistics(spark, scratch_path(spark, "statistics"))
+    statistics.add_rows(0, history)
+    features.create(read_requests(spark, sf_dir), encoder.from_statistics(statistics.read()))
+    statistics.add_changes(1, revision_changes(history, read_revisions(spark, sf_dir)))
+    return features.refresh(encoder.from_statistics(statistics.read()))
 
 
 _N_CHANGED = " + ".join(

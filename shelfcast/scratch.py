@@ -7,9 +7,10 @@ itself. It goes away when the application ends, or earlier with ``scratch_scope`
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,6 +62,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def releases_scratch(job: Callable) -> Callable:
+    """Run a job, which takes the session first, in a scope of its own."""
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *arguments, **options):
+        with scratch_scope(spark):
+            return job(spark, *arguments, **options)
+
+    return scoped
+
+
 def materialize(rows: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Compute ``rows`` once and return them as a written table, without their lineage."""
     spark = rows.sparkSession

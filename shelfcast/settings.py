@@ -27,6 +27,12 @@ BROADCAST_BYTES = Setting("spark.shelfcast.broadcastBytes", 64 * 1024 * 1024)
 VALUES_PER_TASK = Setting("spark.shelfcast.valuesPerTask", 250_000)
 
 # The most feature vectors that one task holds while it grows or applies a branch of an exact tree.
-BRANCH_ROWS = Setting("spark.shelfcast.branchRows", 250_000)
+BRANCH_ROWS = Setting("spark.shelfcast.branchRows", 125_000)
+
+# The rows in one partition of a table that is stored by id. Read when the table is created.
+PARTITION_ROWS = Setting("spark.shelfcast.partitionRows", 64_000_000)
+
+# The partitions of a report that is stored by a hash of its keys. Read when it is created.
+REPORT_BUCKETS = Setting("spark.shelfcast.reportBuckets", 8)
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)

@@ -6,27 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.csv_fields import TYPE_NAMES, field_value, split_fields, type_rank
-from shelfcast.operators.lookup import Lookup, attach
-from shelfcast.scratch import materialize
-from shelfcast.sources.csv_lines import FILE_NAME, LINE_KEY, LINE_TEXT, spread_lines
-from shelfcast.sources.csv_records import bind_headers, is_data_line, pick_fields, read_headers
+from shelfcast.sources.csv_lines import FILE_NAME, LINE_KEY, LINE_NO, LINE_TEXT, Lines
+from shelfcast.sources.csv_records import data_lines, header_names, pick_fields
 
 
-def infer_column_types(lines: DataFrame) -> DataFrame:
+def infer_column_types(lines: Lines) -> DataFrame:
     """Per file and header field: its place from 1, its name and type, and its value counts."""
-    headers = materialize(read_headers(lines), "headers")
-    layouts = headers.select(FILE_NAME, "header_no", F.size("header").alias("header_size"))
+    headers = lines.headers().select(FILE_NAME, header_names().alias("header"))
+    bound = lines.with_layouts(F.size(header_names()).alias("header_size"))
     fields = F.slice(split_fields(F.col(LINE_TEXT)), 1, F.col("header_size"))
+    ranks = F.transform(F.transform(fields, field_value), type_rank)
     observed = (
-        attach(spread_lines(lines), [Lookup.measure(layouts, [FILE_NAME])])
-        .where(is_data_line())
-        .select(FILE_NAME, F.posexplode(fields).alias("position", "field"))
-        .select(FILE_NAME, "position", field_value(F.col("field")).alias("value"))
+        data_lines(lines, bound, ranks.alias("ranks"))
+        .select(FILE_NAME, F.posexplode_outer("ranks").alias("position", "type_rank"))
         .groupBy(FILE_NAME, "position")
         .agg(
             F.count("*").alias("n_lines"),
-            F.count("value").alias("n_values"),
-            F.max(type_rank(F.col("value"))).alias("type_rank"),
+            F.count_if(F.col("type_rank") != TYPE_NAMES.index("empty")).alias("n_values"),
+            F.max("type_rank").alias("type_rank"),
         )
     )
     # Every data line has a first field, so the greatest count is the file's number of lines.
@@ -50,7 +47,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def infer_schema(lines: DataFrame) -> dict[str, str]:
+def infer_schema(lines: Lines) -> dict[str, str]:
     """The type of each named column over all files, in order of first appearance."""
     width = F.array_position(F.lit(list(TYPE_NAMES)), F.col("inferred_type"))
     columns = (
@@ -62,18 +59,19 @@ def infer_schema(lines: DataFrame) -> dict[str, str]:
     return {name: kind for name, kind, _ in sorted(columns.collect(), key=lambda row: row[2])}
 
 
-def read_inferred(lines: DataFrame) -> DataFrame:
+def read_inferred(lines: Lines) -> DataFrame:
     """One row per data line: its file and line number, and every column that any file names.
 
     Columns keep the spelling of the header. One without any value is read as text.
     """
     schema = infer_schema(lines)
     if not schema:
-        return lines.select(*LINE_KEY).limit(0)
-    data_lines = bind_headers(lines, list(schema)).where(is_data_line())
-    picked, values = pick_fields(data_lines, len(schema))
+        return lines.headers().select(FILE_NAME, F.lit(0).cast("bigint").alias(LINE_NO)).limit(0)
+    picked, values = pick_fields(lines, list(schema))
     kinds = ["string" if kind == "empty" else kind for kind in schema.values()]
-    typed = picked.select(*LINE_KEY, *[value.cast(kind) for value, kind in zip(values, kinds)])
+    # Only the header lines, which are dropped afterwards, can fail a cast.
+    columns = [values[i].try_cast(kind).alias(f"column_{i}") for i, kind in enumerate(kinds)]
+    typed = data_lines(lines, picked, *columns)
     return typed.toDF(*_told_apart([*LINE_KEY, *schema]))
 
 

@@ -1,16 +1,15 @@
-"""Numbered writes that count wholly or not at all.
+"""Commits that count wholly or not at all, for one writer at a time.
 
-Each is an ordinary Spark write to a new folder, and counts once its ``_SUCCESS`` marker is there.
-A number is committed at most once, so replaying a write changes nothing, and the leftovers of a
-failed one are never read. Nothing is renamed, overwritten or deleted, so this also holds on object
-stores. There must be one writer at a time.
+Data always goes to a new folder first, and counts once a manifest or a marker names it. So the
+leftovers of a failed write are never read, and nothing that was committed changes afterwards.
 """
 
+import json
 import uuid
-from collections.abc import Sequence
-from typing import TypeVar
+from collections.abc import Iterator
+from typing import NamedTuple, TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from shelfcast import files
 from shelfcast.errors import NothingStoredError
@@ -18,61 +17,90 @@ from shelfcast.errors import NothingStoredError
 M = TypeVar("M")
 
 
-class Commits:
-    """The numbered, completely written folders under one root."""
+class Layer(NamedTuple):
+    """What one write put into one partition."""
+
+    path: str
+    n_rows: int
+
+
+class Manifest(NamedTuple):
+    """A table after batch ``version``: the layers of each partition, and those just ``added``."""
+
+    version: int
+    schema: dict
+    partition_by: str
+    partitions: dict[str, list[Layer]]
+    added: list[Layer]
+
+
+class ManifestLog:
+    """A table's manifests, numbered without gaps.
+
+    A pointer names the newest, so nothing is ever listed. It is only a hint: after a stop it may
+    lag or be torn, and the manifests that follow it are then found by their numbers.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self._schema = None
+        self.root = root
+        self._pointer = f"{root}/log/newest"
 
-    def folders(self) -> dict[int, str]:
-        """The committed folders by number, in ascending order."""
-        paths = [marker.removesuffix("/_SUCCESS") for marker in self._markers("[0-9]*")]
-        return {int(path.rsplit("/", 1)[-1].split("-")[0]): path for path in paths}
+    def newest_first(self) -> Iterator[Manifest]:
+        for number in reversed(range(self._length())):
+            stored = Manifest(**json.loads(files.read_text(self.spark, self._path(number))))
+            yield stored._replace(
+                partitions={key: _layers(stack) for key, stack in stored.partitions.items()},
+                added=_layers(stored.added),
+            )
+
+    def commit(self, manifest: Manifest) -> None:
+        number = self._length()
+        draft = f"{self._path(number)}.{uuid.uuid4().hex[:8]}"
+        files.write_text(self.spark, draft, json.dumps(manifest._asdict()))
+        files.rename(self.spark, draft, self._path(number))
+        files.write_text(self.spark, self._pointer, str(number))
 
-    def new_folder(self, number: int) -> str:
-        """A path for one attempt at writing ``number``."""
-        return f"{self.root}/{number:010d}-{uuid.uuid4().hex[:8]}"
+    def _length(self) -> int:
+        has_pointer = files.is_file(self.spark, self._pointer)
+        number = int(files.read_text(self.spark, self._pointer) or 0) if has_pointer else 0
+        while files.is_file(self.spark, self._path(number)):
+            number += 1
+        return number
 
-    def write(self, number: int, rows: DataFrame) -> None:
-        """Commit ``rows`` as ``number``, unless that number is committed already."""
-        if not self._markers(f"{number:010d}"):
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(self.new_folder(number))
-            self._schema = rows.schema
+    def _path(self, number: int) -> str:
+        return f"{self.root}/log/{number:010d}.json"
 
-    def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given commits, or of all of them."""
-        folders = self.folders()
-        paths = list(folders.values()) if numbers is None else [folders[n] for n in numbers]
-        if not paths:
-            raise NothingStoredError(f"Nothing has been committed to {self.root}.")
-        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
-        return reader.parquet(*paths)
 
-    def _markers(self, numbers: str) -> list[str]:
-        return files.glob(self.spark, f"{self.root}/{numbers}-*/_SUCCESS")
+def _layers(stored: list[list]) -> list[Layer]:
+    return [Layer(*fields) for fields in stored]
 
 
 class ModelStore:
     """Versions of anything with ``save(path)`` and ``load(path)``. Earlier ones stay in place."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._versions = Commits(spark, root)
+        self._spark = spark
+        self._root = root.rstrip("/")
 
     def is_empty(self) -> bool:
-        return not self._versions.folders()
+        return not self._folders()
 
     def save(self, model) -> None:
         """Store ``model`` as the newest version."""
-        folder = self._versions.new_folder(max(self._versions.folders(), default=0) + 1)
+        number = max(self._folders(), default=0) + 1
+        folder = f"{self._root}/{number:010d}-{uuid.uuid4().hex[:8]}"
         model.save(folder)
-        files.touch(self._versions.spark, f"{folder}/_SUCCESS")
+        files.touch(self._spark, f"{folder}/_SUCCESS")
 
     def load(self, kind: type[M]) -> M:
         """The newest complete version."""
-        folders = self._versions.folders()
+        folders = self._folders()
         if not folders:
-            raise NothingStoredError(f"No model has been stored under {self._versions.root}.")
+            raise NothingStoredError(f"No model has been stored under {self._root}.")
         return kind.load(folders[max(folders)])
+
+    def _folders(self) -> dict[int, str]:
+        markers = files.glob(self._spark, f"{self._root}/[0-9]*-*/_SUCCESS")
+        paths = [marker.removesuffix("/_SUCCESS") for marker in markers]
+        return {int(path.rsplit("/", 1)[-1].split("-")[0]): path for path in paths}

@@ -25,7 +25,7 @@ from shelfcast.state.tables import KeyedTable
 class StoredStatistics:
     """The median, quartiles and range of demand per id and overall, updated without a refit.
 
-    Feed a store either batches of new rows or the versions of one stored history, not both.
+    Feed a store either numbered batches or the versions of one stored history, not both.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -35,14 +35,17 @@ class StoredStatistics:
         """Count a batch of new history rows. A repeated batch number changes nothing."""
         self._report.update(batch_no, _demand_counts(rows, F.count("*")))
 
+    def add_changes(self, batch_no: int, changes: DataFrame) -> None:
+        """Count rows in or out by their ``sign``. A repeated batch number changes nothing."""
+        self._report.update(batch_no, _demand_counts(changes, F.sum(SIGN)))
+
     def follow(self, history: StoredHistory) -> None:
         """Catch up with ``history``: replaced rows are counted out, and their revisions in."""
         counted, latest = self._report.version(), history.version()
         if counted == latest:
             self._report.catch_up()
         else:
-            changes = history.changes(counted, latest)
-            self._report.update(latest, _demand_counts(changes, F.sum(SIGN)))
+            self.add_changes(latest, history.changes(counted, latest))
 
     def read(self) -> DataFrame:
         """``feature``, ``category``, ``n_rows`` and the statistics; a null category is overall."""
@@ -61,7 +64,7 @@ class StoredFeatures:
 
     def create(self, requests: DataFrame, encoding: QuantileTargetEncoderModel) -> "StoredFeatures":
         """Store the encoded requests, unless the table exists already."""
-        self._table.add(0, encoding.transform(requests))
+        self._table.create_by_id(encoding.transform(requests), requests)
         return self
 
     def refresh(self, encoding: QuantileTargetEncoderModel) -> DataFrame:
@@ -76,6 +79,7 @@ class StoredFeatures:
         compared = both.select(*stored.columns, reduce(add, differs).alias("n_changed"))
         changed = materialize(compared.where("n_changed > 0"), "changed-features")
         self._table.upsert(changed.drop("n_changed"))
+        self._table.compact()
         return changed.select(REQUEST_ID, *features, "n_changed")
 
     def read(self) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.operators.lookup import Lookup, drop_matching, keep_matching
+from shelfcast.operators.lookup import Lookup, drop_matching, keep_matching, row_bytes
 from shelfcast.schema import HISTORY_COLUMNS, REVISION_ID, ROW_ID
 from shelfcast.scratch import materialize
 from shelfcast.state.tables import KeyedTable, newest
@@ -20,11 +20,21 @@ def apply_revisions(history: DataFrame, revisions: DataFrame) -> DataFrame:
     return untouched.unionByName(revised.drop(REVISION_ID))
 
 
+def revision_changes(history: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The rows that ``apply_revisions`` adds (``sign`` 1) and those that it replaces (-1)."""
+    revised = newest(revisions.select(*history.columns, REVISION_ID), [ROW_ID], REVISION_ID)
+    revised_ids = Lookup.measure(revisions.select(ROW_ID), [ROW_ID])
+    replaced = keep_matching(history, revised_ids, unique=True)
+    came = revised.drop(REVISION_ID).withColumn(SIGN, F.lit(1))
+    return came.unionByName(replaced.withColumn(SIGN, F.lit(-1)))
+
+
 class StoredHistory(KeyedTable):
     """History rows by ``row_id``.
 
     Each row also holds the ``revision_id`` that last wrote it (null if none has) and ``is_new``:
-    whether it was inserted by a revision. A merge writes the changed rows only, never the table.
+    whether it was inserted by a revision. The table is partitioned by ranges of ids. A merge reads
+    only the partitions that it has revisions for, and writes only the changed rows.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -33,7 +43,7 @@ class StoredHistory(KeyedTable):
     def create(self, history: DataFrame) -> "StoredHistory":
         """Store the unrevised history, unless the table exists already."""
         unrevised = {REVISION_ID: F.lit(None).cast("bigint"), IS_NEW: F.lit(False)}
-        self.add(0, history.select(ROW_ID, *HISTORY_COLUMNS).withColumns(unrevised))
+        self.create_by_id(history.select(ROW_ID, *HISTORY_COLUMNS).withColumns(unrevised), history)
         return self
 
     def merge(self, revisions: DataFrame) -> None:
@@ -43,10 +53,11 @@ class StoredHistory(KeyedTable):
         that were merged before change no row, so batches may come in any order, and a merge that
         was stopped can simply be run again.
         """
-        stored = self.read().select(ROW_ID, F.col(REVISION_ID).alias("_stored"), IS_NEW)
         incoming = revisions.select(ROW_ID, *HISTORY_COLUMNS, REVISION_ID)
         incoming = newest(incoming, [ROW_ID], REVISION_ID)
-        stored = _with_ids_of(stored, incoming)
+        stored = self._with_ids_of(revisions).select(
+            ROW_ID, F.col(REVISION_ID).alias("_stored"), IS_NEW
+        )
         changes = materialize(
             incoming.join(stored, ROW_ID, "left")
             .where(F.isnull("_stored") | (F.col(REVISION_ID) > F.col("_stored")))
@@ -64,19 +75,19 @@ class StoredHistory(KeyedTable):
 
         With ``after`` None, every row has come.
         """
-        new_rows = self.read(upto).withColumn(SIGN, F.lit(1))
         if after is None:
-            return new_rows
-        old_rows = self.read(after).withColumn(SIGN, F.lit(-1))
-        revised_rows = new_rows.where(F.isnotnull(REVISION_ID))
-        return _with_ids_of(old_rows.unionByName(revised_rows), self.added(after, upto))
+            return self.read(upto).withColumn(SIGN, F.lit(1))
+        added = self.added(after, upto)
+        came = newest(added, [ROW_ID], REVISION_ID).withColumn(SIGN, F.lit(1))
+        return came.unionByName(self._with_ids_of(added, after).withColumn(SIGN, F.lit(-1)))
 
+    def _with_ids_of(self, batch: DataFrame, version: int | None = None) -> DataFrame:
+        """The stored rows whose id is in ``batch``.
 
-def _with_ids_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored rows whose id is in ``batch``.
-
-    Ids rise in load order and most revisions are recent, so the range lets the scan skip old files.
-    """
-    first, last = batch.agg(F.min(ROW_ID), F.max(ROW_ID)).first()
-    in_range = stored.where(F.col(ROW_ID).between(first, last))
-    return keep_matching(in_range, Lookup.measure(batch.select(ROW_ID), [ROW_ID]), unique=True)
+        Within the partitions that are read, the range of the ids lets the scan skip row groups.
+        """
+        ids = batch.select(ROW_ID)
+        extent = ids.agg(F.min(ROW_ID), F.max(ROW_ID), F.sum(row_bytes(ids.schema)))
+        first, last, size = extent.first()
+        in_range = self.read(version, around=ids).where(F.col(ROW_ID).between(first, last))
+        return keep_matching(in_range, Lookup(ids, [ROW_ID], size or 0), unique=True)

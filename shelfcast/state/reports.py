@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators.lookup import Lookup, join_null_safe, keep_matching
-from shelfcast.state.tables import COMPACT_EVERY, CountTable, KeyedTable
+from shelfcast.settings import REPORT_BUCKETS
+from shelfcast.state.tables import CountTable, KeyedTable
 
 _LIVE = "_live"
 
@@ -18,7 +19,9 @@ class IncrementalReport:
     groups that it touches are summarized again and upserted. Negative counts take rows back out,
     and a group that loses all its rows disappears.
 
-    ``summarize`` turns the counts of some whole groups into one row for each of them.
+    ``summarize`` turns the counts of some whole groups into one row for each of them. Counts and
+    report are stored by ``partition_by``, an expression of the keys, or else by a hash of these.
+    A batch reads only the partitions of the groups that it touches.
     """
 
     def __init__(
@@ -27,11 +30,15 @@ class IncrementalReport:
         root: str,
         keys: Sequence[str],
         summarize: Callable[[DataFrame], DataFrame],
+        partition_by: str | None = None,
     ):
+        partition_by = partition_by or f"pmod(hash({', '.join(keys)}), {REPORT_BUCKETS.of(spark)})"
         self._keys = tuple(keys)
         self._summarize = summarize
-        self._counts = CountTable(spark, f"{root}/counts")
-        self._report = KeyedTable(spark, f"{root}/report", keys, null_keys=True)
+        self._counts = CountTable(spark, f"{root}/counts", partition_by)
+        self._report = KeyedTable(
+            spark, f"{root}/report", keys, null_keys=True, partition_by=partition_by
+        )
 
     def version(self) -> int | None:
         """The number of the last batch whose counts are stored, or None."""
@@ -48,17 +55,17 @@ class IncrementalReport:
         reported, counted = self._report.version(), self._counts.version()
         if reported == counted:
             return
-        counts = self._counts.read(counted)
         if reported is None:
-            rows = self._live_rows(counts)
+            rows = self._live_rows(self._counts.read(counted))
         else:
             groups = self._counts.added(reported, counted).select(*self._keys).distinct()
             touched = Lookup.store(groups, self._keys, nulls_match=True)
+            counts = self._counts.read(counted, around=touched.table)
             live = self._live_rows(CountTable.total(keep_matching(counts, touched)))
             rows = join_null_safe(touched.table, live, self._keys, "left").select(*live.columns)
         self._report.add(counted, rows)
-        self._counts.compact(COMPACT_EVERY)
-        self._report.compact(COMPACT_EVERY)
+        self._counts.compact()
+        self._report.compact()
 
     def read(self) -> DataFrame:
         """The report as of the last finished update."""

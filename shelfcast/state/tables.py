@@ -1,85 +1,161 @@
-"""Tables that grow by numbered batches, without rewriting what they already hold."""
+"""Partitioned tables that grow by numbered batches, at a cost in line with what a batch changes.
 
-from collections.abc import Sequence
+A partition is a stack of layers: its base, and what later batches wrote to it. A batch adds a layer
+to the partitions that it has rows for. Reads can be limited to partitions, and each partition is
+compacted by itself, once its later layers have become a fair share of it.
+"""
+
+import uuid
+from collections.abc import Collection, Iterable, Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from shelfcast import files
 from shelfcast.errors import NothingStoredError
 from shelfcast.operators.lookup import Lookup, drop_matching
-from shelfcast.state.commits import Commits
+from shelfcast.settings import PARTITION_ROWS
+from shelfcast.state.commits import Layer, Manifest, ManifestLog
 
-# Jobs and streams compact a table once so many batches have been added to it.
-COMPACT_EVERY = 16
+BATCH = "_batch"
+_PARTITION = "partition"
 
-_BATCH = "_batch"
+# With more layers than this, a partition's small ones are merged even if its base is left alone.
+_MAX_LAYERS = 8
 
 
 class BatchedTable:
-    """A snapshot and the batches after it. The first batch is the first snapshot.
+    """A table under ``root``. Subclasses say how the layers of a partition combine.
 
-    Adding a batch writes that batch only. ``compact`` folds the batches into a new snapshot, to
-    keep reads short. Subclasses say how batches combine.
+    ``partition_by`` is a SQL expression that gives each row a non-null integer. The one in force
+    at the first batch is stored with the table, and holds from then on.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.root = root
-        self._snapshots = Commits(spark, f"{root}/snapshots")
-        self._batches = Commits(spark, f"{root}/batches")
+    # A layer is rewritten together with the later ones once these have this share of its rows.
+    _fold_share = 0.25
+
+    def __init__(self, spark: SparkSession, root: str, partition_by: str = "0"):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.partition_by = partition_by
+        self._log = ManifestLog(spark, self.root)
 
     def version(self) -> int | None:
         """The number of the last committed batch, or None for a table that is still empty."""
-        return max([*self._snapshots.folders(), *self._batches.folders()], default=None)
-
-    def add(self, number: int, rows: DataFrame) -> None:
-        """Commit ``rows`` as batch ``number``. Numbers ascend; a repeated one is ignored."""
-        version = self.version()
-        if version is None:
-            self._snapshots.write(number, rows)
-        elif number > version:
-            self._batches.write(number, rows.withColumn(_BATCH, F.lit(number).cast("bigint")))
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table after batch ``version``, by default the last."""
-        snapshot, batches = self._parts(version)
-        rows = self._snapshots.read([snapshot])
-        return self._combine(rows, self._batches.read(batches)) if batches else rows
+        return next((manifest.version for manifest in self._log.newest_first()), None)
+
+    def add(self, number: int, rows: DataFrame, *, clustered: bool = False) -> None:
+        """Commit ``rows`` as batch ``number``. Numbers ascend; a repeated one is ignored.
+
+        ``clustered`` says that the rows of a partition lie together already, which saves a shuffle.
+        """
+        before = next(self._log.newest_first(), None)
+        if before is not None and number <= before.version:
+            return
+        rows = rows.withColumn(BATCH, F.lit(number).cast("bigint"))
+        before = before or Manifest(number, rows.schema.jsonValue(), self.partition_by, {}, [])
+        added = self._write(rows, before, clustered)
+        grown = {key: [*before.partitions.get(key, ()), layer] for key, layer in added.items()}
+        partitions = before.partitions | grown
+        self._log.commit(
+            before._replace(version=number, partitions=partitions, added=list(added.values()))
+        )
+
+    def read(self, version: int | None = None, around: DataFrame | None = None) -> DataFrame:
+        """The table after batch ``version``, by default the last.
+
+        With ``around``, only the partitions that these rows would belong to are read.
+        """
+        manifest = self._manifest(version)
+        stacks = list(manifest.partitions.values())
+        if around is not None and len(stacks) > 1:
+            wanted = around.selectExpr(f"string({manifest.partition_by})").distinct().collect()
+            stacks = [manifest.partitions[key] for (key,) in wanted if key in manifest.partitions]
+        return self._combine(manifest, stacks).drop(BATCH)
 
     def added(self, after: int, upto: int) -> DataFrame:
         """The rows of the batches in (``after``, ``upto``], as they were added."""
-        numbers = [number for number in self._batches.folders() if after < number <= upto]
-        return self._batches.read(numbers).drop(_BATCH)
-
-    def compact(self, min_batches: int = 1) -> None:
-        """Write a new snapshot if at least ``min_batches`` have been added since the last."""
-        _, batches = self._parts(None)
-        if batches and len(batches) >= min_batches:
-            self._snapshots.write(batches[-1], self._compacted(self.read(batches[-1])))
+        later = takewhile(lambda manifest: manifest.version > after, self._log.newest_first())
+        layers = [layer for each in later if each.version <= upto for layer in each.added]
+        return self._scan(self._manifest(upto), layers).drop(BATCH)
+
+    def compact(self, *, everything: bool = False) -> None:
+        """Merge layers where that pays, or with ``everything`` wherever there are several."""
+        manifest = self._manifest()
+        stacks = {key: stack for key, stack in manifest.partitions.items() if len(stack) > 1}
+        cuts = {key: 0 if everything else self._first_to_fold(stacks[key]) for key in stacks}
+        cuts = {key: cut for key, cut in cuts.items() if cut is not None}
+        if not cuts:
+            return
+        layers = [layer for key, cut in cuts.items() for layer in stacks[key][cut:]]
+        merged = self._write(self._folded(self._scan(manifest, layers)), manifest)
+        partitions = manifest.partitions | {key: stacks[key][:cut] for key, cut in cuts.items()}
+        for key, layer in merged.items():
+            partitions[key].append(layer)
+        partitions = {key: stack for key, stack in partitions.items() if stack}
+        self._log.commit(manifest._replace(partitions=partitions, added=[]))
 
     def superseded_folders(self) -> list[str]:
         """The folders that only older versions need. Their owner may delete them to free space.
 
-        Whatever follows this table must have caught up with it first.
+        Whatever follows this table must have caught up with it first, and nothing may be writing.
         """
-        snapshot, _ = self._parts(None)
-        older = [path for number, path in self._snapshots.folders().items() if number < snapshot]
-        folded = [path for number, path in self._batches.folders().items() if number <= snapshot]
-        return older + folded
-
-    def _parts(self, version: int | None) -> tuple[int, list[int]]:
-        limit = float("inf") if version is None else version
-        snapshot = max((n for n in self._snapshots.folders() if n <= limit), default=None)
-        if snapshot is None:
-            raise NothingStoredError(f"Nothing has been committed to {self.root}.")
-        return snapshot, [n for n in self._batches.folders() if snapshot < n <= limit]
-
-    def _combine(self, snapshot: DataFrame, batches: DataFrame) -> DataFrame:
-        return snapshot.unionByName(batches.drop(_BATCH))
-
-    def _compacted(self, rows: DataFrame) -> DataFrame:
+        live = {layer.path for stack in self._manifest().partitions.values() for layer in stack}
+        folders = files.glob(self.spark, f"{self.root}/data/*/{_PARTITION}=*")
+        return [folder for folder in folders if "/".join(folder.split("/")[-2:]) not in live]
+
+    def _manifest(self, version: int | None = None) -> Manifest:
+        for manifest in self._log.newest_first():
+            if version is None or manifest.version <= version:
+                return manifest
+        raise NothingStoredError(f"Nothing has been committed to {self.root}.")
+
+    def _first_to_fold(self, stack: Sequence[Layer]) -> int | None:
+        for index in range(len(stack) - 1 if len(stack) > _MAX_LAYERS else 1):
+            n_later = sum(layer.n_rows for layer in stack[index + 1 :])
+            if n_later >= self._fold_share * stack[index].n_rows:
+                return index
+        return None
+
+    def _write(
+        self, rows: DataFrame, manifest: Manifest, clustered: bool = False
+    ) -> dict[str, Layer]:
+        """Write ``rows`` to a new folder, and return the layer of each partition among them."""
+        name = uuid.uuid4().hex[:16]
+        path = f"{self.root}/data/{name}"
+        rows = rows.withColumn(_PARTITION, F.expr(f"bigint({manifest.partition_by})"))
+        gathered = rows if clustered else rows.hint("rebalance", _PARTITION)
+        gathered.write.partitionBy(_PARTITION).parquet(path)
+        sizes = self.spark.read.schema(rows.schema).parquet(path).groupBy(_PARTITION).count()
+        return {str(key): Layer(f"{name}/{_PARTITION}={key}", n) for key, n in sizes.collect()}
+
+    def _scan(self, manifest: Manifest, layers: Iterable[Layer]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
+        return reader.parquet(*[f"{self.root}/data/{layer.path}" for layer in layers])
+
+    def _combine(self, manifest: Manifest, stacks: Collection[Sequence[Layer]]) -> DataFrame:
+        return self._scan(manifest, [layer for stack in stacks for layer in stack])
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
         return rows
 
 
+class AppendTable(BatchedTable):
+    """The rows of all batches. Consecutive batches share a partition, and so get merged."""
+
+    _fold_share = 7.0
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, f"{BATCH} div 512")
+
+    def append(self, number: int, rows: DataFrame) -> None:
+        """Add ``rows`` as batch ``number``, unless the table holds that batch already."""
+        self.add(number, rows, clustered=True)
+        self.compact()
+
+
 class CountTable(BatchedTable):
     """Counts ``n`` per combination of the other columns. Batches add up and may be negative.
 
@@ -92,32 +168,60 @@ class CountTable(BatchedTable):
         keys = [name for name in counts.columns if name != "n"]
         return counts.groupBy(*keys).agg(F.sum("n").alias("n")).where(F.col("n") != 0)
 
-    def _compacted(self, rows: DataFrame) -> DataFrame:
-        return self.total(rows)
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return self.total(rows.withColumn(BATCH, F.lit(self.version()).cast("bigint")))
 
 
 class KeyedTable(BatchedTable):
     """One row per value of ``keys``. A batch updates the keys it holds and inserts the new ones.
 
-    Keys must not be null, unless ``null_keys`` says so.
+    ``partition_by`` may use the keys only. They must not be null, unless ``null_keys`` says so.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, keys: Sequence[str], null_keys: bool = False
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str],
+        null_keys: bool = False,
+        partition_by: str = "0",
     ):
-        super().__init__(spark, root)
+        super().__init__(spark, root, partition_by)
         self._keys = tuple(keys)
         self._null_keys = null_keys
 
+    def create_by_id(self, rows: DataFrame, ids: DataFrame) -> None:
+        """Store the first rows in ranges of the one integer key, unless the table exists already.
+
+        The ranges are as wide as ``PARTITION_ROWS`` rows are at the density of ``ids``, so later
+        ids open new partitions.
+        """
+        if self.version() is not None:
+            return
+        (key,) = self._keys
+        first, last, n_rows = ids.agg(F.min(key), F.max(key), F.count(key)).first()
+        spacing = (last - first) // n_rows + 1 if n_rows else 1
+        self.partition_by = f"{key} div {min(spacing * PARTITION_ROWS.of(self.spark), 2**62)}"
+        self.add(0, rows, clustered=True)
+
     def upsert(self, rows: DataFrame) -> None:
         """Add ``rows`` to an existing table as its next batch. No rows make no batch."""
         if not rows.isEmpty():
             self.add(self.version() + 1, rows)
 
-    def _combine(self, snapshot: DataFrame, batches: DataFrame) -> DataFrame:
-        updated = Lookup.measure(batches.select(*self._keys), self._keys, self._null_keys)
-        latest = newest(batches, self._keys, _BATCH).drop(_BATCH)
-        return drop_matching(snapshot, updated, unique=True).unionByName(latest)
+    def _combine(self, manifest: Manifest, stacks: Collection[Sequence[Layer]]) -> DataFrame:
+        settled = self._scan(manifest, [stack[0] for stack in stacks if len(stack) == 1])
+        changed = [stack for stack in stacks if len(stack) > 1]
+        if not changed:
+            return settled
+        bases = self._scan(manifest, [stack[0] for stack in changed])
+        changes = self._scan(manifest, [layer for stack in changed for layer in stack[1:]])
+        updated = Lookup.measure(changes.select(*self._keys), self._keys, self._null_keys)
+        untouched = drop_matching(bases, updated, unique=True)
+        return settled.union(untouched).union(self._folded(changes))
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return newest(rows, self._keys, BATCH)
 
 
 def newest(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:

@@ -29,4 +29,4 @@ def csv_feed(spark: SparkSession, path: str, files_per_batch: int | None = None)
     reader = spark.readStream
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return with_source(reader.text(path))
+    return with_source(reader.text(path), path)

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.schema import HISTORY_FIELDS
 from shelfcast.scratch import cached
-from shelfcast.sources.csv_lines import LINE_NO, number_lines, with_scan_order
+from shelfcast.sources.csv_lines import batch_lines
 from shelfcast.sources.csv_records import accepted_rows, check_records, rejected_lines
-from shelfcast.state.commits import Commits
 from shelfcast.state.history import StoredHistory
-from shelfcast.state.tables import COMPACT_EVERY
+from shelfcast.state.tables import AppendTable
 from shelfcast.streaming.sink import StreamSink
 
 
@@ -17,14 +16,13 @@ class CsvIngestSink(StreamSink):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._accepted = Commits(spark, f"{root}/accepted")
-        self._quarantine = Commits(spark, f"{root}/quarantine")
+        self._accepted = AppendTable(spark, f"{root}/accepted")
+        self._quarantine = AppendTable(spark, f"{root}/quarantine")
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        lines = batch if LINE_NO in batch.columns else number_lines(with_scan_order(batch))
-        with cached(check_records(lines, HISTORY_FIELDS)) as checked:
-            self._accepted.write(batch_no, accepted_rows(checked))
-            self._quarantine.write(batch_no, rejected_lines(checked))
+        with cached(check_records(batch_lines(batch), HISTORY_FIELDS)) as checked:
+            self._accepted.append(batch_no, accepted_rows(checked))
+            self._quarantine.append(batch_no, rejected_lines(checked))
 
     def read(self) -> DataFrame:
         return self._accepted.read()
@@ -43,7 +41,7 @@ class RevisionSink(StreamSink):
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         self._history.merge(batch)
-        self._history.compact(COMPACT_EVERY)
+        self._history.compact()
 
     def read(self) -> DataFrame:
         return self._history.revised_rows()

@@ -18,9 +18,9 @@ from shelfcast.plans.coverage import known_categories
 from shelfcast.plans.profiles import CHART_DIMENSIONS, measure_medians
 from shelfcast.schema import ID_COLUMNS, MEASURES, RETURNS, REVISION_ID, ROW_ID, WEEK
 from shelfcast.scratch import materialize
-from shelfcast.state.commits import Commits
 from shelfcast.state.encodings import StoredStatistics
 from shelfcast.state.reports import IncrementalReport
+from shelfcast.state.tables import AppendTable
 from shelfcast.streaming.sink import StreamSink
 
 _MICROS_PER_DAY = 24 * 60 * 60 * 1_000_000
@@ -30,10 +30,11 @@ class ReportSink(StreamSink):
     """A stream into an ``IncrementalReport`` with one row per value of ``keys``."""
 
     keys: Sequence[str]
+    partition_by: str | None = None
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._report = IncrementalReport(spark, root, self.keys, self.summarize)
+        self._report = IncrementalReport(spark, root, self.keys, self.summarize, self.partition_by)
 
     @abstractmethod
     def count(self, batch: DataFrame) -> DataFrame:
@@ -72,8 +73,8 @@ class UnseenCategorySink(ReportSink):
 
     def __init__(self, spark: SparkSession, root: str, history: DataFrame):
         super().__init__(spark, root)
-        self._known = Commits(spark, f"{root}/known")
-        self._known.write(0, known_categories(history))
+        self._known = AppendTable(spark, f"{root}/known")
+        self._known.append(0, known_categories(history))
 
     def count(self, batch: DataFrame) -> DataFrame:
         requested = materialize(category_counts(batch, ID_COLUMNS, [WEEK]), "requested")
@@ -98,6 +99,8 @@ class DailyRevisionSink(ReportSink):
     """
 
     keys = ("issue_date", WEEK)
+    # By week of issue, so that a batch does not read the revisions of earlier weeks.
+    partition_by = "coalesce(unix_date(issue_date), 0) div 7"
 
     def count(self, batch: DataFrame) -> DataFrame:
         # Counting days from the epoch keeps the session's time zone out of it.

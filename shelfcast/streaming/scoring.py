@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.models.forecaster import Forecaster, Recipe
 from shelfcast.operators.encoding import QuantileTargetEncoder, QuantileTargetEncoderModel
-from shelfcast.state.commits import Commits, ModelStore
+from shelfcast.state.commits import ModelStore
+from shelfcast.state.tables import AppendTable
 from shelfcast.streaming.sink import StreamSink
 
 
@@ -19,10 +20,10 @@ class AppendSink(StreamSink):
     def __init__(self, spark: SparkSession, root: str, transform: Callable[[DataFrame], DataFrame]):
         super().__init__(spark, root)
         self._transform = transform
-        self._rows = Commits(spark, f"{root}/rows")
+        self._rows = AppendTable(spark, f"{root}/rows")
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        self._rows.write(batch_no, self._transform(batch))
+        self._rows.append(batch_no, self._transform(batch))
 
     def read(self) -> DataFrame:
         return self._rows.read()

@@ -1,5 +1,6 @@
 """Helpers for comparing results, and plain single-machine versions to compare them with."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast import settings
-from shelfcast.state.commits import Commits
+from shelfcast.state.commits import Manifest, ManifestLog
 
 # Limits so low that every operator takes the plan that it would take on a cluster.
 LARGE_DATA_PLANS = {
@@ -32,17 +33,41 @@ class Stopped(Exception):
 @contextmanager
 def stop_before_commit(table: str, number: int) -> Iterator[None]:
     """Crash instead of committing ``number`` to the table whose path ends in ``table``."""
-    write = Commits.write
+    commit = ManifestLog.commit
 
-    def write_or_stop(commits: Commits, wanted: int, rows: DataFrame) -> None:
-        if commits.root.endswith(table) and wanted == number:
+    def commit_or_stop(log: ManifestLog, manifest: Manifest) -> None:
+        if log.root.endswith(table) and manifest.version == number:
             raise Stopped
-        write(commits, wanted, rows)
+        commit(log, manifest)
 
-    with mock.patch.object(Commits, "write", write_or_stop):
+    with mock.patch.object(ManifestLog, "commit", commit_or_stop):
         yield
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """After the block, the list holds the final physical plan of each query that it ran."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions() -> list:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = store.executionsList(max(store.executionsCount() - 100, 0), 100)
+        return [latest.apply(index) for index in range(latest.size())]
+
+    before = max((each.executionId() for each in executions()), default=-1)
+    readable = {"spark.sql.ui.explainMode": "simple", "spark.sql.maxMetadataStringLength": 2000}
+    with configured(spark, readable):
+        yield plans
+    new = [each for each in executions() if each.executionId() > before]
+    descriptions = [each.physicalPlanDescription() for each in new]
+    plans += [description.split("== Initial Plan ==")[0] for description in descriptions]
+
+
+def plan_nodes(plans: Iterable[str], pattern: str) -> list[str]:
+    """The lines of ``plans`` in which the regular expression is found."""
+    return [line for plan in plans for line in plan.splitlines() if re.search(pattern, line)]
+
+
 @contextmanager
 def configured(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in values}
@@ -120,6 +145,7 @@ def unpack_archive(lines: pa.Table, folder: Path, line_end: str = "\n") -> list[
         texts.setdefault(folder / line["file_name"], []).append(line["line_text"] + line_end)
     folder.mkdir(exist_ok=True)
     for path, text in texts.items():
+        path.parent.mkdir(exist_ok=True)
         path.write_bytes("".join(text).encode())
     return sorted(texts)
 

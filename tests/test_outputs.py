@@ -35,12 +35,30 @@ def test_ids_ascend_through_the_files(spark, tmp_path, large_data_plans):
 
 def test_a_rerun_replaces_the_output_and_no_digit_is_lost(spark, tmp_path, large_data_plans):
     write_predictions(predictions(spark, 1000), str(tmp_path))
-    write_predictions(predictions(spark, 100), str(tmp_path), single_file=True)
-    (lines,) = written_lines(tmp_path)
-    assert [int(line.split(",")[0]) for line in lines[1:]] == list(range(100))
+    write_predictions(predictions(spark, 100), str(tmp_path))
     assert rows_of(read_predictions(spark, str(tmp_path))) == rows_of(predictions(spark, 100))
 
 
+def test_a_single_file_lies_at_the_path_itself(spark, tmp_path, large_data_plans):
+    result = tmp_path / "result.csv"
+    for n_rows in (1000, 100):
+        write_predictions(predictions(spark, n_rows), str(result), single_file=True)
+        ids = [line.split(",")[0] for line in result.read_text().splitlines()]
+        assert ids == ["id", *map(str, range(n_rows))]
+    assert rows_of(read_predictions(spark, str(result))) == rows_of(predictions(spark, 100))
+    (replaced,) = set(tmp_path.iterdir()) - {result}
+    assert replaced.name.startswith(".result.csv.replaced-")
+
+
+def test_a_failing_rerun_leaves_the_earlier_output(spark, tmp_path):
+    write_table(spark.range(3), f"{tmp_path}/out")
+    with pytest.raises(Exception, match="broken"):
+        failing = spark.range(9).selectExpr("if(id < 8, id, raise_error('broken')) AS id")
+        write_table(failing, f"{tmp_path}/out")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [(0,), (1,), (2,)]
+    assert [path.name for path in tmp_path.iterdir()] == ["out"]
+
+
 def test_no_predictions_still_give_a_header(spark, tmp_path):
     write_predictions(predictions(spark, 0), str(tmp_path))
     assert written_lines(tmp_path) == [["id,Demanda_uni_equil"]]
@@ -64,7 +82,15 @@ def test_an_output_may_not_overlap_an_input(spark):
 
 def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     (path,) = materialize(spark.range(3).coalesce(1), "example").inputFiles()
-    assert shared_folder(spark).removeprefix("file:") in path
+    assert urlparse(path).path.startswith(urlparse(shared_folder(spark)).path)
+
+
+def test_a_local_session_needs_no_checkpoint_folder_and_is_given_none():
+    local = mock.Mock()
+    local.conf.get.return_value = local.sparkContext.getCheckpointDir.return_value = None
+    local.sparkContext.master = "local[2]"
+    assert Path(urlparse(shared_folder(local)).path).is_dir()
+    local.sparkContext.setCheckpointDir.assert_not_called()
 
 
 def test_a_cluster_must_name_a_shared_folder():

@@ -1,19 +1,31 @@
 """Stored tables give the same result for any batching, and after a stop at any write."""
 
+from unittest import mock
+
+import pyarrow.dataset as ds
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast import files
 from shelfcast.errors import NothingStoredError
 from shelfcast.functions.statistics import SPREAD
 from shelfcast.operators.encoding import QuantileTargetEncoder, QuantileTargetEncoderModel
 from shelfcast.queries.revisions import HISTORY_UPSERT_SQL
 from shelfcast.schema import CLIENT, DEMAND
+from shelfcast.settings import PARTITION_ROWS
 from shelfcast.sources.tables import read_history, read_revisions
-from shelfcast.state.commits import Commits, ModelStore
+from shelfcast.state.commits import ModelStore
 from shelfcast.state.encodings import StoredFeatures, StoredStatistics
 from shelfcast.state.history import IS_NEW, StoredHistory, apply_revisions
-from shelfcast.state.tables import CountTable, KeyedTable
-from tests.support import Stopped, assert_same_rows, rows_of, run_sql, stop_before_commit
+from shelfcast.state.tables import AppendTable, CountTable, KeyedTable
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    configured,
+    rows_of,
+    run_sql,
+    stop_before_commit,
+)
 
 
 def refit(history):
@@ -27,14 +39,53 @@ def revision(history, row_id, revision_id, **values):
 
 
 def test_an_unfinished_write_is_not_read_and_a_replay_is_ignored(spark, tmp_path):
-    commits = Commits(spark, str(tmp_path))
-    without_marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
-    spark.range(99).write.options(**without_marker).parquet(commits.new_folder(0))
+    table = AppendTable(spark, f"{tmp_path}/rows")
+    with stop_before_commit("rows", 0), pytest.raises(Stopped):
+        table.append(0, spark.range(99))
     with pytest.raises(NothingStoredError):
-        commits.read()
-    commits.write(0, spark.range(2))
-    commits.write(0, spark.range(50))
-    assert rows_of(Commits(spark, str(tmp_path)).read()) == [(0,), (1,)]
+        table.read()
+    table.append(0, spark.range(2))
+    table.append(0, spark.range(50))
+    table.append(1, spark.range(0))
+    table.append(2, spark.range(2, 3))
+    # A stop while the pointer to the newest manifest is written leaves it empty.
+    (tmp_path / "rows/log/newest").write_text("")
+    assert rows_of(AppendTable(spark, f"{tmp_path}/rows").read()) == [(0,), (1,), (2,)]
+
+
+def test_small_batches_leave_other_partitions_alone_and_list_nothing(spark, tmp_path):
+    table, rows = KeyedTable(spark, str(tmp_path), ["id"]), spark.range(0, 3000, 1, 1)
+    with configured(spark, {PARTITION_ROWS.key: 1000}):
+        table.create_by_id(rows.withColumn("value", F.lit(-1)), rows)
+    n_calls = []
+    for number in range(1, 41):
+        change = spark.range(2000 + number % 30, 2001 + number % 30, 1, 1)
+        with mock.patch.object(files, "_locate", wraps=files._locate) as calls:
+            with mock.patch.object(files, "glob", side_effect=AssertionError):
+                table.add(number, change.withColumn("value", F.lit(number)), clustered=True)
+                table.compact()
+        n_calls.append(calls.call_count)
+    assert max(n_calls[20:]) <= max(n_calls[:20])
+
+    stored = ds.dataset(list(map(str, tmp_path.glob("data/*/*/*.parquet"))))
+    assert stored.count_rows(filter=ds.field("value") == -1) == 3000
+    around = table.read(around=change)
+    assert all("partition=2" in path for path in around.inputFiles())
+    assert len(around.inputFiles()) <= 9
+    expected = sorted((2000 + number % 30, number) for number in range(11, 41))
+    assert rows_of(table.read().where("value > 0")) == expected
+
+
+def test_a_merge_does_not_read_other_partitions(spark, tiny_history, tmp_path):
+    with configured(spark, {PARTITION_ROWS.key: 4}):
+        stored = StoredHistory(spark, str(tmp_path)).create(tiny_history)
+    for path in tmp_path.glob("data/*/partition=0/*.parquet"):
+        path.write_text("deliberately corrupted, so that any read of it fails")
+    correction = revision(tiny_history, 6, 1, **{DEMAND: 50})
+    stored.merge(correction)
+    stored.compact()
+    merged = stored.read(around=correction).select("row_id", DEMAND)
+    assert rows_of(merged) == [(4, 5), (5, 7), (6, 50), (7, 4)]
 
 
 def test_a_keyed_table_keeps_the_newest_row_per_key(spark, tmp_path):
@@ -46,11 +97,11 @@ def test_a_keyed_table_keeps_the_newest_row_per_key(spark, tmp_path):
     assert rows_of(table.read()) == newest
     table.compact()
     assert rows_of(table.read()) == newest
-    assert all("/snapshots/0000000002-" in path for path in table.read().inputFiles())
+    (live,) = table.read().inputFiles()
     assert rows_of(table.read(1)) == [(None, "b"), (1, "a"), (2, "b")]
     superseded = table.superseded_folders()
     assert len(superseded) == 3
-    assert not any("/snapshots/0000000002-" in path for path in superseded)
+    assert not any(path.removeprefix("file:") in live for path in superseded)
 
 
 def test_counts_that_cancel_out_are_dropped_by_compaction(spark, tmp_path):
@@ -69,7 +120,7 @@ def test_revisions_merge_to_the_same_table_in_any_order(spark, odd_dir, tmp_path
     stored.merge(revisions.where("revision_id % 3 = 2"))
     statistics.follow(stored)
     stored.merge(revisions.where("revision_id % 3 = 0"))
-    stored.compact()
+    stored.compact(everything=True)
     stored.merge(revisions.where("revision_id % 3 = 1"))
     stored.merge(revisions)
     assert stored.version() == 3
@@ -80,7 +131,7 @@ def test_revisions_merge_to_the_same_table_in_any_order(spark, odd_dir, tmp_path
     assert_same_rows(statistics.read(), refit(stored.read()).table)
 
 
-@pytest.mark.parametrize("table", ["history/batches", "counts/batches", "report/batches"])
+@pytest.mark.parametrize("table", ["history", "counts", "report"])
 def test_a_stopped_refresh_can_be_run_again(spark, tiny_history, tiny_requests, tmp_path, table):
     moved = revision(tiny_history, 6, 1, **{CLIENT: 100, DEMAND: 1})
 

@@ -12,6 +12,7 @@ from shelfcast.models.forecaster import TREE, Forecaster
 from shelfcast.operators.encoding import QuantileTargetEncoder
 from shelfcast.queries import raw_files, revisions, streams
 from shelfcast.queries.columns import CATEGORY_COLUMNS, statistic_columns
+from shelfcast.schema import HISTORY_FIELDS
 from shelfcast.sources.tables import HISTORY, REQUESTS, REVISIONS, read_history, read_requests
 from shelfcast.state.commits import ModelStore
 from shelfcast.state.history import IS_NEW, StoredHistory
@@ -24,7 +25,14 @@ from shelfcast.streaming.reports import (
     UnseenCategorySink,
 )
 from shelfcast.streaming.scoring import encoding_sink, forecast_sink
-from tests.support import Stopped, assert_same_rows, run_sql, stop_before_commit, unpack_archive
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    rows_of,
+    run_sql,
+    stop_before_commit,
+    unpack_archive,
+)
 
 N_DELIVERIES = 3
 
@@ -75,10 +83,9 @@ def test_sales_profile(spark, odd_dir, root, feed_of):
     assert_as_defined(report, odd_dir, streams.STREAM_SALES_PROFILE_SQL)
 
 
-def test_category_statistics_with_compaction(spark, odd_dir, root, feed_of, monkeypatch):
-    monkeypatch.setattr("shelfcast.state.reports.COMPACT_EVERY", 1)
+def test_category_statistics_with_compaction(spark, odd_dir, root, feed_of):
     feed = feed_of(HISTORY)
-    with stop_before_commit("report/batches", 1), pytest.raises(StreamingQueryException):
+    with stop_before_commit("report", 1), pytest.raises(StreamingQueryException):
         CategoryStatisticsSink(spark, root).catch_up(feed)
     report = CategoryStatisticsSink(spark, root).catch_up(feed)
     named = report.select(*CATEGORY_COLUMNS, *statistic_columns(SPREAD))
@@ -144,3 +151,12 @@ def test_csv_files_are_ingested_once_as_they_land(spark, small_dir, root, tmp_pa
     sink = CsvIngestSink(spark, root)
     assert_as_defined(sink.catch_up(feed), small_dir, raw_files.CSV_HISTORY_INGEST_SQL)
     assert_as_defined(sink.quarantined(), small_dir, raw_files.CSV_QUARANTINE_SQL)
+
+
+def test_files_of_one_name_keep_their_own_headers_and_line_numbers(spark, root, tmp_path):
+    for folder, step in {"a": 1, "b": -1}.items():
+        (tmp_path / "land" / folder).mkdir(parents=True)
+        lines = (",".join(fields[::step]) for fields in (HISTORY_FIELDS, "123456789"))
+        (tmp_path / "land" / folder / "train.csv").write_text("\n".join(lines))
+    stored = CsvIngestSink(spark, root).catch_up(csv_feed(spark, f"{tmp_path}/land/*"))
+    assert rows_of(stored) == [(f"{folder}/train.csv", 2, *range(1, 10)) for folder in "ab"]
