@@ -2,12 +2,14 @@
 
 import argparse
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import fields, replace
 
 from pyspark.sql import SparkSession
 
 from shelfcast.jobs import raw_files, stored_tables
+from shelfcast.models.deep_forest import DEEP_FOREST
 from shelfcast.models.exact_tree import EXACT_TREE
-from shelfcast.models.forecaster import RECIPES
+from shelfcast.models.forecaster import RECIPES, Recipe
 from shelfcast.operators.encoding import LOW_TAIL, MATCHED
 from shelfcast.queries.catalog import all_queries
 from shelfcast.sources.outputs import require_separate, write_table
@@ -18,6 +20,8 @@ _ARGUMENTS = {
     "history_path": {"help": "Parquet table of past sales"},
     "requests_path": {"help": "Parquet table of the rows to predict"},
     "revisions_path": {"help": "Parquet table of late and corrected rows"},
+    "predictions_path": {"help": "CSV file or folder with the header id,Demanda_uni_equil"},
+    "actuals_path": {"help": "Parquet table of the sales that followed, with the id as row_id"},
     "tables_path": {"help": "folder that holds each table as <name>.parquet"},
     "model_path": {"help": "folder of stored models"},
     "store_path": {"help": "folder of the stored history; the first run fills it from the table"},
@@ -25,15 +29,27 @@ _ARGUMENTS = {
     "--output-path": {"help": "write the result there as Parquet instead of showing it"},
     "--fallback": {"choices": [LOW_TAIL, MATCHED], "default": LOW_TAIL, "help": "for unseen ids"},
     "--max-rows": {"type": int, "help": "read only the first so many rows of each input"},
-    "--single-file": {"action": "store_true", "help": "write one CSV file"},
+    "--single-file": {"action": "store_true", "help": "make the output path one CSV file"},
+    "--details-path": {"help": "also store all that the model says about each row, as Parquet"},
     "--show-preview": {"action": "store_true", "help": "show the first ten encoded rows"},
 }
 
+_MODEL_SETTINGS = {
+    "max_depth": "the most splits from a root to a leaf",
+    "max_bins": "the most thresholds that are tried per feature",
+    "min_leaf": "the least rows in a leaf",
+    "n_trees": "the number of trees",
+    "seed": "the seed of noise, draws and samples",
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job. The session's settings come from ``spark-submit`` or ``spark-defaults.conf``."""
-    options = vars(_parser().parse_args(arguments))
+    parser = _parser()
+    options = vars(parser.parse_args(arguments))
     job, command = options.pop("job"), options.pop("command")
+    if settings := {name: options.pop(name) for name in _MODEL_SETTINGS if name in options}:
+        options["recipe"] = _with_settings(options["recipe"], settings, parser)
     job(SparkSession.builder.appName(f"shelfcast {command}").getOrCreate(), **options)
 
 
@@ -66,9 +82,9 @@ def _parser() -> argparse.ArgumentParser:
     _add_arguments(command, "--fallback", "--max-rows")
 
     command = add("forecast", raw_files.forecast_files, "fit a model on CSV files and predict")
-    _add_recipe(command, RECIPES | {"exact_tree": EXACT_TREE})
+    _add_recipe(command, RECIPES | {"exact_tree": EXACT_TREE, "deep_forest": DEEP_FOREST})
     _add_arguments(command, "training_path", "scoring_path", "output_path")
-    _add_arguments(command, "--max-rows", "--single-file", "--show-preview")
+    _add_arguments(command, "--max-rows", "--single-file", "--show-preview", "--details-path")
 
     command = add("train", stored_tables.train, "fit a model and store it with its encoding")
     _add_recipe(command, RECIPES)
@@ -77,6 +93,9 @@ def _parser() -> argparse.ArgumentParser:
     command = add("score", stored_tables.score, "predict with the newest stored model")
     _add_arguments(command, "model_path", "requests_path", "output_path", "--single-file")
 
+    command = add("review", stored_tables.review_forecast, "report the errors of past predictions")
+    _add_arguments(command, "predictions_path", "actuals_path", "output_path")
+
     command = add("merge", stored_tables.merge_revisions, "merge revisions into a stored history")
     _add_arguments(command, "history_path", "revisions_path", "store_path")
 
@@ -102,3 +121,18 @@ def _add_recipe(command: argparse.ArgumentParser, recipes: Mapping) -> None:
         return recipes[name]
 
     command.add_argument("recipe", type=recipe, help=", ".join(recipes))
+    for name, meaning in _MODEL_SETTINGS.items():
+        command.add_argument(_option(name), type=int, default=argparse.SUPPRESS, help=meaning)
+
+
+def _with_settings(recipe, settings: Mapping[str, int], parser: argparse.ArgumentParser):
+    """``recipe`` with other model settings. One that its model lacks is a usage error."""
+    if isinstance(recipe, Recipe):
+        return replace(recipe, learner=_with_settings(recipe.learner, settings, parser))
+    for name in settings.keys() - {field.name for field in fields(recipe)}:
+        parser.error(f"{_option(name)} does not apply to this model")
+    return replace(recipe, **settings)
+
+
+def _option(name: str) -> str:
+    return f"--{name.replace('_', '-')}"

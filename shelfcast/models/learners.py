@@ -8,8 +8,8 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import Model, PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,14 +24,11 @@ WEIGHT = "weight"
 FEATURES = "features"
 PREDICTION = "prediction"
 
-# With fewer rows, a training task spends more on its histograms than on its rows. With more, what
-# MLlib caches for it runs to gigabytes.
-_MIN_ROWS_PER_TASK = 20_000
+# A task pays for its histograms once per level, and for its rows. The two balance with as many
+# tasks as the square root of the rows over this. Beyond the maximum, its cache runs to gigabytes.
+_BALANCED_ROWS = 12_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
-# A tree gets no draw at all, and then predicts 0, with a probability of e to the minus rows.
-_MIN_BOOTSTRAP_ROWS = 12
-
 
 def assembler(features: Sequence[str]) -> VectorAssembler:
     """Puts ``features``, in this order, into the vector column that the models read."""
@@ -112,6 +109,7 @@ class Forest:
     """The mean of bootstrapped trees, fitted on features blurred by multiplicative noise.
 
     A row's own demand is part of its encoding. The noise keeps the trees from reading it back.
+    A tree that happens to draw no row has no vote.
     """
 
     n_trees: int = 50
@@ -148,17 +146,36 @@ class Forest:
             minInstancesPerNode=self.min_leaf,
             maxDepth=self.max_depth,
             maxBins=self.max_bins,
-            bootstrap=n_rows >= _MIN_BOOTSTRAP_ROWS,
             seed=self.seed,
         )
         vectors = assembler(features)
         # MLlib reads its input several times, and the examples should be sorted only once.
         with cached(examples):
-            return PipelineModel([vectors, regressor.fit(vectors.transform(examples))])
+            forest = regressor.fit(vectors.transform(examples))
+            return PipelineModel([vectors, forest, _without_empty_trees(forest, examples)])
+
+
+def _without_empty_trees(forest: Model, examples: DataFrame) -> SQLTransformer:
+    """Corrects MLlib's mean, in which a tree without draws votes 0.
+
+    If no tree has a vote, the mean label is predicted.
+    """
+    trees = forest.trees
+    n_voting = sum(tree._java_obj.rootNode().impurityStats().count() > 0 for tree in trees)
+    low, mean, high = examples.agg(F.min(LABEL), F.avg(LABEL), F.max(LABEL)).first()
+    vote = f"coalesce(try_divide({len(trees)}D, {n_voting}) * {PREDICTION}, {mean!r}D)"
+    # Rounding must not carry a mean of labels beyond them.
+    corrected = f"least(greatest({vote}, {low!r}D), {high!r}D)"
+    return SQLTransformer(
+        statement=f"SELECT * EXCEPT ({PREDICTION}), {corrected} AS {PREDICTION} FROM __THIS__"
+    )
 
 
 def _deal(examples: DataFrame, key: Sequence[str | Column], n_rows: int) -> DataFrame:
-    """Spread the examples of ``n_rows`` rows evenly; each level waits for its slowest task."""
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    waves = math.ceil(n_rows / (cores * _MAX_ROWS_PER_TASK))
-    return examples.repartition(min(cores * waves, math.ceil(n_rows / _MIN_ROWS_PER_TASK)), *key)
+    """Spread the examples of ``n_rows`` rows evenly; each level waits for its slowest task.
+
+    MLlib's samples and draws follow the partitions, so their number depends on the rows alone and
+    never on the cluster.
+    """
+    balanced = 2 ** max(math.ceil(math.log(n_rows / _BALANCED_ROWS, 4)), 0)
+    return examples.repartition(max(balanced, math.ceil(n_rows / _MAX_ROWS_PER_TASK)), *key)

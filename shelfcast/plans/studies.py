@@ -163,10 +163,11 @@ def forest_size_curve(history: DataFrame, sizes: Sequence[int] = (1, 5, 10, 25,
     training, holdout = split_latest_week(history)
     forecaster = replace(FOREST, learner=Forest(n_trees=max(sizes))).fit(training)
     scored = tree_votes(forecaster, holdout)
-    forecasts = {
-        size: F.aggregate(F.slice("votes", 1, size), F.lit(0.0), lambda a, b: a + b) / size
-        for size in sizes
-    }
+    forecasts = {}
+    for size in sizes:
+        votes = F.array_compact(F.slice("votes", 1, size))
+        mean = F.try_divide(F.aggregate(votes, F.lit(0.0), lambda a, b: a + b), F.size(votes))
+        forecasts[size] = F.coalesce(mean, F.lit(forecaster.encoding.overall("median")))
     return aggregate_to_rows(scored, _variant_report("n_trees", forecasts, forecaster.encoding))
 
 

@@ -1,6 +1,7 @@
 """Fitted models agree with their training rows and predict better than a constant."""
 
 import math
+from contextlib import contextmanager
 from itertools import groupby
 
 import numpy as np
@@ -13,7 +14,15 @@ from shelfcast.models.inspection import feature_importances, tree_nodes
 from shelfcast.queries import forecasts, raw_files, sql_parts, streams
 from shelfcast.schema import DEMAND, HISTORY_FIELDS, ID_COLUMNS, ID_FIELDS
 from shelfcast.sources.tables import read_history, read_requests
-from tests.support import assert_same_rows, predict_with, route, rows_of, run_queries, run_sql
+from tests.support import (
+    assert_same_rows,
+    configured,
+    predict_with,
+    route,
+    rows_of,
+    run_queries,
+    run_sql,
+)
 
 STORED = ("demand_history", "demand_requests")
 RAW = (
@@ -30,6 +39,19 @@ FORECASTS = {
 }
 
 
+@contextmanager
+def cluster_of(spark, n_cores):
+    """Make the session plan as it would with so many cores."""
+    settings = spark._jsc.sc().conf()
+    settings.set("spark.default.parallelism", str(n_cores))
+    try:
+        with configured(spark, {"spark.sql.shuffle.partitions": n_cores}):
+            assert spark.sparkContext.defaultParallelism == n_cores
+            yield
+    finally:
+        settings.remove("spark.default.parallelism")
+
+
 def training_matrix(folder, statistics):
     return run_sql(folder, sql_parts.encoded(sql_parts.LABELLED, DEMAND, statistics))
 
@@ -130,18 +152,29 @@ def test_client_and_product_matter_most(spark, medium_dir, query, n_features, sh
 
 
 @pytest.mark.parametrize("name", ["tree", "forest"])
-def test_a_fit_does_not_depend_on_how_the_rows_are_stored(spark, medium_dir, name):
+def test_a_fit_depends_neither_on_the_cores_nor_on_the_storage(spark, medium_dir, name):
     history, requests = read_history(spark, medium_dir), read_requests(spark, medium_dir)
-    layouts = (history, history.repartition(5))
-    assert_same_rows(*(RECIPES[name].fit(rows).forecast(requests) for rows in layouts))
+    results = []
+    for n_cores, rows in ((2, history), (3, history.repartition(5))):
+        with cluster_of(spark, n_cores):
+            results.append(RECIPES[name].fit(rows).forecast(requests).toArrow())
+    assert_same_rows(*results)
 
 
-@pytest.mark.parametrize("name", RECIPES)
+@pytest.mark.parametrize("name", ["tree", "quantile_tree", "boosted"])
 def test_rows_too_few_to_split_predict_their_mean(tiny_history, tiny_requests, name):
     predicted = rows_of(RECIPES[name].fit(tiny_history).forecast(tiny_requests))
     assert predicted == [(i, pytest.approx(8.875)) for i in range(5)]
 
 
+def test_even_eight_rows_are_bootstrapped(tiny_history, tiny_requests):
+    forest = RECIPES["forest"].fit(tiny_history)
+    means = [root.mean_demand for root in tree_nodes(forest).where("n_rows > 0").collect()]
+    assert len(set(means)) > 25
+    predicted = rows_of(forest.forecast(tiny_requests))
+    assert predicted == [(i, pytest.approx(np.mean(means))) for i in range(5)]
+
+
 @pytest.mark.parametrize("name", ["tree", "forest"])
 def test_one_training_row_is_enough_and_none_is_an_error(tiny_history, tiny_requests, name):
     forecaster = RECIPES[name].fit(tiny_history.where("row_id = 3"))
