@@ -216,18 +216,22 @@ def _links(buckets: DataFrame, texts: DataFrame, hashing: MinMaxHash) -> DataFra
 def _unsettled(buckets: DataFrame, components: DataFrame) -> DataFrame:
     """Groups that cover every pair in a bucket which is neither checked nor connected yet.
 
-    Buckets whose pivots are connected form one group, so that a document which is in many of them
-    travels once. Its members outside the pivots' component are the fresh ones.
+    The buckets in which one component is the largest form one group, so that a document which is
+    in many of them travels once. Only members outside that component are fresh, so a crowd that is
+    connected already is never compared with itself.
     """
-    labelled = buckets.join(components.hint("merge"), "id", "left")
+    labelled = buckets.where("id > pivot").join(components.hint("merge"), "id", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "id"))
     labelled = materialize(labelled, "buckets")
-    of_others = F.expr("if(id = pivot, NULL, component)")
-    open_buckets = labelled.groupBy("bucket").agg(
-        F.expr("min(if(id = pivot, component, NULL)) AS group"),
-        (F.min(of_others) < F.max(of_others)).alias("is_open"),
+    largest = F.max(F.struct("count", "component"))["component"]
+    open_buckets = (
+        labelled.groupBy("bucket", "component")
+        .count()
+        .groupBy("bucket")
+        .agg(largest.alias("group"), F.count("*").alias("n_components"))
+        .where("n_components > 1")
     )
-    members = salted_join(labelled.where("id > pivot"), open_buckets.where("is_open"), ["bucket"])
+    members = salted_join(labelled, open_buckets, ["bucket"])
     return members.selectExpr("group", "id", "weight", "component <> group AS fresh").distinct()
 
 
