@@ -23,8 +23,8 @@ from shelfcast.settings import SHUFFLE_PARTITIONS, Setting
 CAPTURES_PER_TASK = Setting("spark.shelfcast.capturesPerTask", 250_000)
 
 # The last two columns make the order total, even among records that are equal in all else.
-_ORDER = ("url_key", "timestamp", "tie_id", "archive", "offset")
-_PLACES = ("range", "position", "capture_no")
+_ORDER = ("url_key", "timestamp", "_tie_id", "archive", "offset")
+_PLACES = ("_range", "position", "capture_no")
 
 # After the scheme and the user: the host, the port, the path and the query.
 _URL = (
@@ -60,30 +60,30 @@ def capture_index(records: DataFrame) -> DataFrame:
     within the history of the URL key, both gapless from 0. Equal captures each get a place.
     """
     spark = records.sparkSession
-    captures = records.drop("payload", "run", "place", *_PLACES).withColumns(
+    captures = records.drop("payload", *_PLACES).withColumns(
         {
             "url_key": url_key("url"),
             "timestamp": F.expr("rpad(translate(coalesce(captured_at, ''), '-:TZ', ''), 14, '0')"),
-            "tie_id": F.coalesce("page_id", F.lit(2**63 - 1)),
+            "_tie_id": F.coalesce("page_id", F.lit(2**63 - 1)),
         }
     )
     runs = captures.sortWithinPartitions(*_ORDER).withColumns(
-        {"run": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+        {"_run": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     )
     runs = materialize(runs, "capture-runs")
 
     n_ranges = max(runs.count() // CAPTURES_PER_TASK.of(spark) + 1, SHUFFLE_PARTITIONS.of(spark))
     # A shuffle may deliver rows in any order, so each range first lines its runs up again.
-    ranges = runs.repartitionByRange(n_ranges, *_ORDER).sortWithinPartitions("place")
+    ranges = runs.repartitionByRange(n_ranges, *_ORDER).sortWithinPartitions("_place")
     schema = StructType([*captures.schema, *[StructField(name, LongType()) for name in _PLACES]])
     merged = materialize(ranges.mapInArrow(_merge_range, schema), "capture-index")
 
-    continued = F.when(F.xxhash64("url_key") == F.col("open_key"), F.col("open_captures"))
+    continued = F.when(F.xxhash64("url_key") == F.col("_open_key"), F.col("_open_captures"))
     return (
-        merged.join(F.broadcast(_before_ranges(merged)), "range")
-        .withColumn("position", F.col("position") + F.col("start"))
+        merged.join(F.broadcast(_before_ranges(merged)), "_range")
+        .withColumn("position", F.col("position") + F.col("_start"))
         .withColumn("capture_no", F.col("capture_no") + F.coalesce(continued, F.lit(0)))
-        .drop("range", "tie_id", "start", "open_key", "open_captures")
+        .drop("_range", "_tie_id", "_start", "_open_key", "_open_captures")
     )
 
 
@@ -120,8 +120,8 @@ def _merge_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return
     rows = pa.concat_batches(batches)
     keys = list(zip(*(rows[name].to_pylist() for name in _ORDER), range(len(rows))))
-    runs = [keys[first:end] for first, end in pairwise(run_offsets(rows["run"].to_numpy()))]
-    rows = rows.drop_columns(["run", "place"]).take([key[-1] for key in merge_runs(runs)])
+    runs = [keys[first:end] for first, end in pairwise(run_offsets(rows["_run"].to_numpy()))]
+    rows = rows.drop_columns(["_run", "_place"]).take([key[-1] for key in merge_runs(runs)])
 
     histories = run_offsets(rows["url_key"].dictionary_encode().indices.to_numpy())
     position = np.arange(len(rows))
@@ -133,7 +133,7 @@ def _merge_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _before_ranges(merged: DataFrame) -> DataFrame:
     """For each range: the captures before it, and the history that is open where it begins."""
-    ends = merged.groupBy("range").agg(
+    ends = merged.groupBy("_range").agg(
         F.count("*"),
         F.max_by(F.xxhash64("url_key"), "position"),
         F.max_by("capture_no", "position"),
@@ -145,5 +145,5 @@ def _before_ranges(merged: DataFrame) -> DataFrame:
         open_captures = last_capture_no + 1 + (open_captures if last_key == open_key else 0)
         open_key = last_key
     columns = np.array(rows, np.int64).reshape(-1, 4).T
-    names = ("range", "start", "open_key", "open_captures")
+    names = ("_range", "_start", "_open_key", "_open_captures")
     return merged.sparkSession.createDataFrame(pa.table(dict(zip(names, columns))))
