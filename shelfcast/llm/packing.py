@@ -39,7 +39,7 @@ def cut_pieces(
     ``ids``. All pieces but a document's first are full. A null or empty text gives one piece that
     holds ``end_id``. Every row is cut by itself, even if its id is null or repeated.
     """
-    encode = tokenizer.encode_batch
+    encode = tokenizer.task_encoder()
     texts = documents.select(id_col, text_or_empty(text_col))
     names = [id_col, "piece", "start", "length", "ids"]
 

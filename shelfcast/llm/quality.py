@@ -9,6 +9,7 @@ The network has about 33,000 weights. It is fitted on a bounded sample, and scor
 """
 
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 
 from shelfcast.llm.arrays import byte_view, offsets_of, owners, text_function
-from shelfcast.llm.labelled import Sample, sigmoid
+from shelfcast.llm.labelled import Sample, draw_examples, fit_in_task, sigmoid
 
 _FILTERS, _FILTER_WIDTH, _HIDDEN = 16, 4, 16
 
@@ -73,8 +74,8 @@ class QualityClassifier:
 
         Without a junk example every text scores about 1, and with nothing else about 0.
         """
-        examples = training.sample.collect(documents, labels, label_col, id_col, text_col)
-        return cls(train_network(*examples, training))
+        examples = draw_examples(training.sample, documents, labels, label_col, id_col, text_col)
+        return cls(fit_in_task(examples, partial(train_network, training=training)))
 
     def score(self, text: Column | str) -> Column:
         """The probability that the whole text is good. A null text is scored as an empty one."""

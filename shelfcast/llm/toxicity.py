@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from shelfcast.llm.arrays import distinct, list_offsets, lists, owners, text_function, text_slices
-from shelfcast.llm.labelled import Sample
+from shelfcast.llm.labelled import Sample, draw_examples, fit_in_task
 from shelfcast.llm.words import split_words
 
 # Groups of identity terms. Within a group, one term can stand for another in a sentence.
@@ -91,8 +91,8 @@ class ToxicityClassifier:
 
         Without a toxic example every text scores about 0, and with nothing else about 1.
         """
-        examples = training.sample.collect(documents, labels, label_col, id_col, text_col)
-        return cls(train_model(*examples, training))
+        examples = draw_examples(training.sample, documents, labels, label_col, id_col, text_col)
+        return cls(fit_in_task(examples, partial(train_model, training=training)))
 
     def score(self, text: Column | str) -> Column:
         """The probability that the whole text is toxic. A null text is scored as an empty one."""

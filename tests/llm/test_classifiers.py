@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfcast.llm import quality, queries, toxicity
-from shelfcast.llm.labelled import Sample
+from shelfcast.llm.labelled import Sample, draw_examples
 from tests.llm.support import frame, prose
 
 LABELS = pa.schema([("doc_id", pa.int64()), ("quality", pa.int32()), ("toxic", pa.int32())])
@@ -62,7 +62,7 @@ def test_the_sample_keeps_within_both_bounds(spark):
     labels = frame(spark, [(i, 1, 0) for i in range(500)], LABELS)
     samples = (Sample(max_rows=20, max_bytes=1000), Sample(max_rows=20, max_bytes=95))
     columns = ("quality", "doc_id", "text")
-    sizes = [len(each.collect(documents, labels, *columns)[0]) for each in samples]
+    sizes = [draw_examples(each, documents, labels, *columns).count() for each in samples]
     assert sizes == [20, 9]
 
 
