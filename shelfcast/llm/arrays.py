@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # How much text a task works on at once. A longer text is worked on alone, and whole.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def offsets_of(sizes) -> np.ndarray:
@@ -46,7 +46,7 @@ def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """One binary value per part, holding the raw bytes of its ``values``."""
     bounds = np.asarray(offsets, np.int64) * values.itemsize
     buffers = [None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(values))]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
 
 
 def lists(values, offsets: np.ndarray) -> pa.ListArray:

@@ -13,7 +13,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import list_offsets, lists, offsets_of, owners, text_or_empty, text_slices
+from shelfcast.llm.arrays import (
+    list_offsets,
+    lists,
+    offsets_of,
+    owners,
+    pack,
+    text_or_empty,
+    text_slices,
+)
 from shelfcast.llm.bpe import BpeTokenizer
 from shelfcast.scratch import materialize
 
@@ -32,16 +40,20 @@ def cut_pieces(
     end_id: int,
     id_col: str = "doc_id",
     text_col: str = "text",
+    *,
+    as_bytes: bool = False,
 ) -> DataFrame:
     """Tokenize each document, append ``end_id``, and cut it if it exceeds ``capacity``.
 
     Returns the id, ``piece`` (from 0), ``start`` (the document's tokens before it), ``length`` and
-    ``ids``. All pieces but a document's first are full. A null or empty text gives one piece that
-    holds ``end_id``. Every row is cut by itself, even if its id is null or repeated.
+    ``ids``: an array, or with ``as_bytes`` little-endian 32-bit integers in one binary value. All
+    pieces but a document's first are full. A null or empty text gives one piece that holds
+    ``end_id``. Every row is cut by itself, even if its id is null or repeated.
     """
     encode = tokenizer.task_encoder()
     texts = documents.select(id_col, text_or_empty(text_col))
     names = [id_col, "piece", "start", "length", "ids"]
+    gather, ids_type = (pack, "binary") if as_bytes else (lists, "array<int>")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -56,10 +68,10 @@ def cut_pieces(
                 end = remainder[document] + 1 + piece * capacity
                 start = np.maximum(end - capacity, 0)
                 columns = [batch[0][part].take(document), piece.astype(np.int32), start, end - start]
-                yield pa.record_batch([*columns, lists(ids, offsets_of(end - start))], names)
+                yield pa.record_batch([*columns, gather(ids, offsets_of(end - start))], names)
 
     id_type = texts.schema[0].dataType.simpleString()
-    schema = f"`{id_col}` {id_type}, piece int, start long, length long, ids array<int>"
+    schema = f"`{id_col}` {id_type}, piece int, start long, length long, ids {ids_type}"
     return texts.mapInArrow(cut, schema)
 
 
@@ -189,9 +201,11 @@ def _ranked(table: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     n_shards = ", ".join(str(histogram.get(length, 0) // per_shard + 1) for length in lengths)
     sharded = table.withColumn("_shard", F.expr(f"pmod(_order, array({n_shards})[int(length)])"))
 
-    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("_shard")) - F.col("count")
     # At most one row per shard, and one more per length.
-    starts = sharded.groupBy("length", "_shard").count().withColumn("_earlier", earlier)
+    sizes = sharded.groupBy("length", "_shard").count().toArrow().to_pandas()
+    sizes = sizes.sort_values(["length", "_shard"], ignore_index=True)
+    sizes["_earlier"] = sizes.groupby("length")["count"].cumsum() - sizes["count"]
+    starts = table.sparkSession.createDataFrame(pa.Table.from_pandas(sizes))
     place = F.row_number().over(Window.partitionBy("length", "_shard").orderBy("_order"))
     return sharded.join(F.broadcast(starts), ["length", "_shard"]).withColumn(
         "_rank", F.col("_earlier") + place - 1

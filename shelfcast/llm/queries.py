@@ -6,15 +6,14 @@ with digests in place of bulky outputs such as token ids.
 
 import hashlib
 import os
-import zlib
-from collections.abc import Callable
 from functools import cache
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import list_offsets, pack
+from shelfcast.llm.arrays import list_offsets
 from shelfcast.llm.bpe import BpeTokenizer
 from shelfcast.llm.capture_index import capture_index
 from shelfcast.llm.exact_dedup import exact_duplicate_groups
@@ -46,9 +45,9 @@ def load_tokenizer(folder: str | None = None) -> BpeTokenizer:
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its ids' CRC-32."""
     documents = read_table(spark, folder, "documents")
-    pieces = cut_pieces(documents, load_tokenizer(), SEQUENCE_LENGTH, END_OF_DOCUMENT)
-    checked = pieces.withColumn("ids_crc32", _ids_digest("ids", zlib.crc32, "long")).drop("ids")
-    return pack_pieces(checked, SEQUENCE_LENGTH)
+    tokenizer = load_tokenizer()
+    pieces = cut_pieces(documents, tokenizer, SEQUENCE_LENGTH, END_OF_DOCUMENT, as_bytes=True)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +57,7 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return documents.select("doc_id", tokenizer.encode("text").alias("ids")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        _ids_digest("ids", _sha256, "string").alias("ids_sha256"),
+        F.arrow_udf(_ids_sha256, "string")("ids").alias("ids_sha256"),
         F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
     )
 
@@ -143,15 +142,8 @@ def _classify(
     return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _sha256(data: bytes) -> str:
-    return hashlib.sha256(data).hexdigest()
-
-
-def _ids_digest(ids: str, digest: Callable[[bytes], int | str], result_type: str) -> Column:
-    """A digest of token ids, taken as little-endian unsigned 32-bit integers."""
-
-    def apply(rows: pa.Array) -> pa.Array:
-        packed = pack(rows.flatten().to_numpy().astype("<u4"), list_offsets(rows))
-        return pa.array([digest(row.as_buffer()) for row in packed])
-
-    return F.arrow_udf(apply, result_type)(ids)
+def _ids_sha256(rows: pa.Array) -> pa.Array:
+    """The digest of each row's token ids, taken as little-endian unsigned 32-bit integers."""
+    ids = rows.flatten().to_numpy().astype("<i4", copy=False)
+    digests = [hashlib.sha256(ids[first:end]) for first, end in pairwise(list_offsets(rows))]
+    return pa.array([digest.hexdigest() for digest in digests], pa.string())
