@@ -67,7 +67,8 @@ def cut_pieces(
                 piece = np.arange(len(document)) - piece_offsets[document]
                 end = remainder[document] + 1 + piece * capacity
                 start = np.maximum(end - capacity, 0)
-                columns = [batch[0][part].take(document), piece.astype(np.int32), start, end - start]
+                owner_ids = batch[0][part].take(document)
+                columns = [owner_ids, piece.astype(np.int32), start, end - start]
                 yield pa.record_batch([*columns, gather(ids, offsets_of(end - start))], names)
 
     id_type = texts.schema[0].dataType.simpleString()

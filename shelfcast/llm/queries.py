@@ -39,7 +39,8 @@ TOXIC_FROM = 0.5
 @cache
 def load_tokenizer(folder: str | None = None) -> BpeTokenizer:
     """The production tokenizer, from ``folder`` or else the one that ``TOKENIZER_DIR`` names."""
-    return BpeTokenizer.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    return BpeTokenizer.from_file(os.path.join(folder, TOKENIZER_FILE))
 
 
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +139,8 @@ def _classify(
 ) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     model = classifier.fit(documents, read_table(spark, folder, "labels").where(~held_out))
-    scores = documents.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    score = model.score("text").alias("score")
+    scores = documents.select("doc_id", held_out.alias("held_out"), score)
     return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
