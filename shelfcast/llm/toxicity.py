@@ -2,7 +2,8 @@
 
 It is a sparse noisy-OR model over the words, word beginnings and word endings that a text contains:
 each adds evidence, and a text is harmless with probability ``exp(-evidence)``. Evidence is never
-negative, so no amount of harmless text around an insult hides it.
+negative, so no amount of harmless text around an insult hides it. A beginning or an ending has a
+second weight for texts in which several different words share it: one such word may be chance.
 
 Labelled corpora mention some groups mostly in abuse, and a plain model then flags every sentence
 about them. So each labelled sentence with an identity term is paired with copies in which the term
@@ -66,6 +67,8 @@ class Training:
 
 
 class _Weights(NamedTuple):
+    """``values`` has a weight for each column of the ``_Presence`` of ``features``."""
+
     features: pa.Array
     values: np.ndarray
     background: float
@@ -122,7 +125,7 @@ def train_model(texts: pa.Array, labels: np.ndarray, training: Training) -> _Wei
         return np.append(by_value, error.sum() * background - 1)
 
     # Adam, with the weights projected back to zero. The last parameter is the background's log.
-    parameters, mean, square = np.zeros((3, len(features) + 1))
+    parameters, mean, square = np.zeros((3, present.shape[1] + 1))
     parameters[-1] = np.log(labels.mean() / 2)
     for step in range(1, training.steps + 1):
         slope = slopes(parameters[:-1], np.exp(parameters[-1]))
@@ -131,8 +134,9 @@ def train_model(texts: pa.Array, labels: np.ndarray, training: Training) -> _Wei
         rate = 0.1 * (1 - (step - 1) / training.steps)
         parameters -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.98**step)) + 1e-8)
         np.maximum(parameters[:-1], 0, out=parameters[:-1])
-    used = parameters[:-1] > 0
-    return _Weights(features.filter(used), parameters[:-1][used], float(np.exp(parameters[-1])))
+    values = parameters[:-1].reshape(-1, 2)
+    used = values.any(axis=1)
+    return _Weights(features.filter(used), values[used].ravel(), float(np.exp(parameters[-1])))
 
 
 def counterfactuals(texts: pa.Array, training: Training) -> tuple[pa.Array, pa.Array]:
@@ -156,10 +160,13 @@ def counterfactuals(texts: pa.Array, training: Training) -> tuple[pa.Array, pa.A
 
 
 class _Presence(NamedTuple):
-    """A sparse matrix with a one wherever a text contains a feature."""
+    """A sparse matrix of ones, with a row per text and two columns per feature.
+
+    Column ``2 * f`` says that a word of the text has feature ``f``, and the next that several do.
+    """
 
     texts: np.ndarray
-    features: np.ndarray
+    columns: np.ndarray
     shape: tuple[int, int]
 
     @classmethod
@@ -168,20 +175,25 @@ class _Presence(NamedTuple):
         for part in text_slices(texts):
             words, text, word = _words(texts[part])
             found = pc.index_in(_parts(words), features).fill_null(-1).to_numpy()
-            found = found.reshape(len(_PARTS), -1).T
+            found = np.sort(found.reshape(len(_PARTS), -1).T)
+            # Several parts of a short word are the whole word, which must count once.
+            found[:, 1:][found[:, 1:] == found[:, :-1]] = -1
             counts = (found >= 0).sum(axis=1)
-            text, word = text[counts[word] > 0], word[counts[word] > 0]
+            telling = counts[word] > 0
+            text, word = np.divmod(distinct(text[telling] * len(words) + word[telling]), len(words))
             per_word = lists(found[found >= 0], np.append(0, counts.cumsum())).take(word)
             text = text[owners(list_offsets(per_word))] + part.start
-            cells.append(distinct(text * len(features) + per_word.values.to_numpy()))
-        rows, columns = np.divmod(np.concatenate(cells), max(len(features), 1))
-        return cls(rows, columns, (len(texts), len(features)))
+            hits = text * len(features) + per_word.values.to_numpy()
+            hits, n_words = np.unique(hits, return_counts=True)
+            cells += [2 * hits, 2 * hits[n_words > 1] + 1]
+        rows, columns = np.divmod(np.concatenate(cells), max(2 * len(features), 1))
+        return cls(rows, columns, (len(texts), 2 * len(features)))
 
-    def times(self, per_feature: np.ndarray) -> np.ndarray:
-        return np.bincount(self.texts, per_feature[self.features], self.shape[0])
+    def times(self, per_column: np.ndarray) -> np.ndarray:
+        return np.bincount(self.texts, per_column[self.columns], self.shape[0])
 
     def sums(self, per_text: np.ndarray) -> np.ndarray:
-        return np.bincount(self.features, per_text[self.texts], self.shape[1])
+        return np.bincount(self.columns, per_text[self.texts], self.shape[1])
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -222,5 +234,5 @@ def _candidates(texts: pa.Array, labels: np.ndarray, limit: int) -> pa.Array:
 
 def _text_counts(texts: pa.Array, features: pa.Array) -> np.ndarray:
     """How many of the texts contain each feature."""
-    found = (_Presence.of(texts[part], features).features for part in text_slices(texts, 1 << 20))
-    return sum(np.bincount(each, minlength=len(features)) for each in found)
+    found = (_Presence.of(texts[part], features).columns for part in text_slices(texts, 1 << 20))
+    return sum(np.bincount(each, minlength=2 * len(features))[::2] for each in found)

@@ -76,6 +76,17 @@ def test_a_quality_score_depends_on_all_of_its_text_and_on_no_other():
     assert together == pytest.approx(alone)
 
 
+def test_several_words_of_one_stem_weigh_more_than_one_word_repeated():
+    forms = [f"grumblish{number}x" for number in range(1000, 1480)]
+    abusive = [f"{forms[i]} {prose(i, 9)} {forms[i + 40]}" for i in range(40)]
+    harmless = [f"{forms[i + 80] * (i < 60)} {prose(i, 9)}" for i in range(400)]
+    labels = np.array([1.0] * len(abusive) + [0.0] * len(harmless))
+    model = toxicity.train_model(pa.array(abusive + harmless), labels, toxicity.Training())
+    asked = pa.array(["grumblisher grumblishest", "grumblisher grumblisher", "grumblisher", ""])
+    several, repeated, once, empty = toxicity.probabilities(model, asked)
+    assert several > 0.5 > repeated == once >= empty
+
+
 def test_swapping_identities_removes_false_alarms_on_neutral_mentions():
     # One group is mentioned in insults only, so a plain model takes the mention for the insult.
     chance = random.Random(0)
