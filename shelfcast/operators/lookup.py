@@ -2,7 +2,8 @@
 
 A lookup table is measured before it is used. A small one is broadcast, and the rows do not move.
 For a large one, the keys of the rows are read once. If they are few, the table is cut down to them.
-Otherwise it is joined by shuffle, with the hot keys salted.
+Otherwise it is joined by shuffle, with the hot keys salted. A stream cannot be read beforehand, so
+its hot keys are taken to be those that were frequent when the table was made.
 """
 
 from collections.abc import Mapping, Sequence
@@ -25,12 +26,14 @@ class Lookup:
     """A table and its measured size. For ``attach``, ``keys`` must identify a row of it.
 
     A null key matches nothing, unless ``nulls_match`` makes null a value like any other.
+    ``frequencies``, if known, has the keys and the ``n_rows`` that each has had so far.
     """
 
     table: DataFrame
     keys: Sequence[str]
     size_bytes: int
     nulls_match: bool = False
+    frequencies: DataFrame | None = None
 
     @classmethod
     def store(cls, table: DataFrame, keys: Sequence[str], nulls_match: bool = False) -> "Lookup":
@@ -51,7 +54,8 @@ class Lookup:
 class CategoryTable:
     """A written table keyed by ``feature`` and ``category``, used as one lookup per feature.
 
-    ``shared_keys`` are further key columns that every lookup has, such as the week.
+    ``shared_keys`` are further key columns that every lookup has, such as the week. A column
+    ``n_rows``, if there is one, says how frequent each category is.
     """
 
     def __init__(self, table: DataFrame, features: Sequence[str], shared_keys: Sequence[str] = ()):
@@ -69,12 +73,13 @@ class CategoryTable:
         for feature in self.features:
             keys = (feature, *self.shared_keys)
             category = f"category.{feature}" if is_struct else "category"
-            table = (
-                self.table.where(F.col("feature") == feature)
-                .select(category, *self.shared_keys, *named)
-                .toDF(*keys, *[f"{feature}_{name}" for name in values])
-            )
-            lookups.append(Lookup(table, keys, self._sizes.get(feature, 0)))
+            own = self.table.where(F.col("feature") == feature)
+            table = own.select(category, *self.shared_keys, *named)
+            table = table.toDF(*keys, *[f"{feature}_{name}" for name in values])
+            counts = None
+            if rows.isStreaming and "n_rows" in own.columns:
+                counts = own.select(category, *self.shared_keys, "n_rows").toDF(*keys, "n_rows")
+            lookups.append(Lookup(table, keys, self._sizes.get(feature, 0), frequencies=counts))
         return attach(rows, lookups)
 
 
@@ -122,8 +127,10 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def _profile(rows: DataFrame, lookup: Lookup) -> KeyProfile | None:
     """The size and the hot values of the keys of ``rows``, if the join needs and can have them."""
-    if lookup.is_small or rows.isStreaming:
+    if lookup.is_small or (rows.isStreaming and lookup.frequencies is None):
         return None
+    if rows.isStreaming:
+        return KeyProfile.expected(lookup.frequencies, lookup.keys)
     key_bytes = row_bytes(rows.select(*lookup.keys).schema)
     return KeyProfile.of(rows, lookup.table, lookup.keys, key_bytes)
 
@@ -131,7 +138,7 @@ def _profile(rows: DataFrame, lookup: Lookup) -> KeyProfile | None:
 def _planned(lookup: Lookup, rows: DataFrame) -> tuple[Lookup, KeyProfile | None]:
     """Cut a large table down to the keys of ``rows`` if those are few, as in a stream's batch."""
     profile = _profile(rows, lookup)
-    if profile is not None:
+    if profile is not None and not rows.isStreaming:
         used = Lookup(rows.select(*lookup.keys), lookup.keys, profile.size, lookup.nulls_match)
         if used.is_small:
             table = keep_matching(lookup.table, used, unique=True)

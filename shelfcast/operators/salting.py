@@ -38,18 +38,29 @@ class KeyProfile:
         cls, rows: DataFrame, table: DataFrame, keys: Sequence[str], row_size: Column | None = None
     ) -> "KeyProfile":
         """Profile ``rows`` for a join with ``table``."""
-        key_hash = F.xxhash64(*[F.col(key).try_cast(table.schema[key].dataType) for key in keys])
+        key_hash = _key_hash(table, keys)
         # Rows outside the sample share the null key, so they shrink to one row before the shuffle.
         marked = rows.select(
             F.when(F.rand(0) < _SAMPLED_SHARE, key_hash).alias(_KEY),
             (F.lit(1) if row_size is None else row_size).alias("size"),
         )
         per_key = marked.groupBy(_KEY).agg(F.count(_KEY).alias("n"), F.sum("size").alias("size"))
+        return cls._from_counts(key_hash, per_key, _MIN_HOT_ROWS * _SAMPLED_SHARE)
+
+    @classmethod
+    def expected(cls, frequencies: DataFrame, keys: Sequence[str]) -> "KeyProfile":
+        """Profile rows that are yet to come, by the ``n_rows`` that each key has had so far."""
+        key_hash, n = _key_hash(frequencies, keys), F.col("n_rows")
+        per_key = frequencies.select(key_hash.alias(_KEY), n.alias("n"), n.alias("size"))
+        return cls._from_counts(key_hash, per_key, _MIN_HOT_ROWS)
+
+    @classmethod
+    def _from_counts(cls, key_hash: Column, per_key: DataFrame, min_hot: float) -> "KeyProfile":
         with cached(per_key):
             totals = per_key.agg(F.sum("n"), F.max("n"), F.sum("size")).first()
-            sampled, largest, size = (total or 0 for total in totals)
-            n_pieces = 2 * SHUFFLE_PARTITIONS.of(rows.sparkSession)
-            piece = max(sampled / n_pieces, _MIN_HOT_ROWS * _SAMPLED_SHARE)
+            counted, largest, size = (total or 0 for total in totals)
+            n_pieces = 2 * SHUFFLE_PARTITIONS.of(per_key.sparkSession)
+            piece = max(counted / n_pieces, min_hot)
             if largest <= piece:
                 return cls(key_hash, None, size)
             n_salts = F.ceil(2 * F.col("n") / piece).cast("int").alias(_SALTS)
@@ -85,3 +96,8 @@ def salted_join(
     dealt = salted(rows, F.pmod(F.hash(profile.key_hash, *scalars), n_salts))
     repeated = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return join(dealt, repeated.hint("merge"), [*keys, _SALT], how).drop(_SALT)
+
+
+def _key_hash(table: DataFrame, keys: Sequence[str]) -> Column:
+    """Hashes the keys in the types of ``table``, so that both sides of a join agree."""
+    return F.xxhash64(*[F.col(key).try_cast(table.schema[key].dataType) for key in keys])

@@ -3,6 +3,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
+from shelfcast.operators.encoding import QuantileTargetEncoder
 from shelfcast.operators.lookup import Lookup, attach, keep_matching
 from shelfcast.operators.salting import KeyProfile
 from shelfcast.settings import BROADCAST_BYTES, Setting
@@ -74,6 +75,20 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, squares, large_data_plans, ho
     assert max(entry["counts"].as_py() for entry in joined["task"].value_counts()) < N_ROWS / 3
 
 
+def test_a_stream_is_salted_by_the_keys_that_were_hot_in_training(spark, tmp_path):
+    rows = rows_with_hot_key(spark, 7).withColumn("units", F.col("id") % 5)
+    rows.write.parquet(f"{tmp_path}/feed")
+    encoding = QuantileTargetEncoder(inputCols=["key"], labelCol="units").fit(rows)
+    with configured(spark, {BROADCAST_BYTES.key: 0, "spark.sql.adaptive.enabled": "false"}):
+        feed = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/feed")
+        writer = encoding.transform(feed).withColumn("task", F.spark_partition_id()).writeStream
+        writer = writer.trigger(availableNow=True).option("checkpointLocation", f"{tmp_path}/state")
+        writer.start(f"{tmp_path}/encoded").awaitTermination()
+    encoded = spark.read.parquet(f"{tmp_path}/encoded").toArrow()
+    assert_same_rows(encoded.drop_columns("task"), encoding.transform(rows))
+    assert max(entry["counts"].as_py() for entry in encoded["task"].value_counts()) < N_ROWS / 3
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 10_000])
 def test_null_can_be_a_key(spark, broadcast_bytes):
     keys = spark.createDataFrame([(None,), (1,)], "key int")
