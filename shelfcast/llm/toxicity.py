@@ -215,24 +215,25 @@ def _parts(words: pa.Array) -> pa.Array:
 
 
 def _candidates(texts: pa.Array, labels: np.ndarray, limit: int) -> pa.Array:
-    """The features that are clearly more common in toxic texts than in others."""
+    """The features that, in one word or in several, are clearly more common in toxic texts."""
     toxic = texts.filter(labels == 1)
     parts = [_parts(_words(toxic[part])[0]) for part in text_slices(toxic)]
     features = pc.unique(pa.chunked_array(parts))
     in_toxic = _text_counts(toxic, features)
-    features, in_toxic = features.filter(in_toxic > 1), in_toxic[in_toxic > 1]
+    recurring = in_toxic[:, 0] > 1
+    features, in_toxic = features.filter(recurring), in_toxic[recurring]
     in_other = _text_counts(texts.filter(labels == 0), features)
 
     # The log-likelihood ratio of a feature's own toxic share against the overall one.
-    share, overall = in_toxic / (in_toxic + in_other), labels.mean()
-    association = in_toxic * np.log(share / overall)
+    share, overall = in_toxic / np.maximum(in_toxic + in_other, 1), labels.mean()
+    association = in_toxic * np.log(np.maximum(share, 1e-9) / overall)
     association += in_other * np.log(np.maximum(1 - share, 1e-9) / (1 - overall))
-    association *= share > overall
+    association = (association * (share > overall)).max(axis=1)
     strongest = np.argsort(-association, kind="stable")[:limit]
     return features.take(strongest[association[strongest] > _MIN_ASSOCIATION])
 
 
 def _text_counts(texts: pa.Array, features: pa.Array) -> np.ndarray:
-    """How many of the texts contain each feature."""
+    """Per feature, how many of the texts have it in a word, and how many in several."""
     found = (_Presence.of(texts[part], features).columns for part in text_slices(texts, 1 << 20))
-    return sum(np.bincount(each, minlength=2 * len(features))[::2] for each in found)
+    return sum(np.bincount(each, minlength=2 * len(features)) for each in found).reshape(-1, 2)

@@ -87,6 +87,17 @@ def test_several_words_of_one_stem_weigh_more_than_one_word_repeated():
     assert several > 0.5 > repeated == once >= empty
 
 
+def test_a_stem_that_is_common_in_single_words_is_still_learnt_from_its_pairs():
+    forms = [f"grumblish{number}x" for number in range(1000, 1240)]
+    abusive = [f"{forms[i]} {prose(i, 9)} {forms[i + 20]}" for i in range(20)]
+    harmless = [f"{forms[i + 40]} {prose(i, 9)}" for i in range(200)]
+    labels = np.array([1.0] * len(abusive) + [0.0] * len(harmless))
+    model = toxicity.train_model(pa.array(abusive + harmless), labels, toxicity.Training())
+    asked = pa.array(["grumblisher grumblishest", "grumblisher"])
+    several, once = toxicity.probabilities(model, asked)
+    assert several > 0.5 > once
+
+
 def test_swapping_identities_removes_false_alarms_on_neutral_mentions():
     # One group is mentioned in insults only, so a plain model takes the mention for the insult.
     chance = random.Random(0)
