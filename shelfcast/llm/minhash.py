@@ -6,7 +6,8 @@ a bucket. Buckets are never expanded into pairs:
 
 1. Documents with equal sets are represented by one of them.
 2. Each member of a bucket is compared with the bucket's first. This connects most groups.
-3. Wherever the other members still lie in different components, they are compared in tiles.
+3. Wherever the other members still lie in different components, they are compared in tiles. In a
+   crowd, such as the pages of one template, pairs that are provably too different are left out.
 
 So the components are those that checking every pair in every bucket would give.
 """
@@ -22,7 +23,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import (
@@ -47,6 +48,9 @@ from shelfcast.settings import Setting
 SHINGLES_PER_BLOCK = Setting("spark.shelfcast.shinglesPerBlock", 500_000)
 _DOCUMENT_WEIGHT = 500
 
+# Beyond this many blocks, counting a group's shingles costs less than comparing all its members.
+_CROWD_BLOCKS = 8
+
 # A band is as wide as still lets a pair at the threshold agree in it with this probability.
 _BAND_HIT_RATE = 0.25
 _MAX_BAND_WIDTH = 32
@@ -201,16 +205,20 @@ def _links(buckets: DataFrame, texts: DataFrame, hashing: MinMaxHash) -> DataFra
     """Pairs of ids that connect what the similar pairs within all buckets connect."""
     candidates = texts.join(buckets.select("id").distinct().hint("merge"), "id", "left_semi")
     shingles = text_function(hashing.shingle_sets, "binary")("text").alias("shingles")
+    sets = materialize(candidates.select("id", shingles), "shingle-sets")
+    threshold = Fraction(str(hashing.threshold)).limit_denominator(10**6)
+    block_weight = SHINGLES_PER_BLOCK.of(texts.sparkSession)
     confirm = partial(
         compare_in_tiles,
-        items=materialize(candidates.select("id", shingles), "shingle-sets"),
-        compare=partial(_confirm, Fraction(str(hashing.threshold)).limit_denominator(10**6)),
+        items=sets,
+        compare=partial(_confirm, threshold),
         schema="id long, linked long",
-        block_weight=SHINGLES_PER_BLOCK.of(texts.sparkSession),
+        block_weight=block_weight,
     )
     stars = buckets.selectExpr("pivot AS group", "id", "weight", "id = pivot AS fresh").distinct()
     components = connected_components(confirm(materialize(stars, "stars")))
-    return components.union(confirm(materialize(_unsettled(buckets, components), "unsettled")))
+    unsettled = materialize(_unsettled(buckets, components), "unsettled")
+    return components.union(confirm(_thin_crowds(unsettled, sets, threshold, block_weight)))
 
 
 def _unsettled(buckets: DataFrame, components: DataFrame) -> DataFrame:
@@ -235,6 +243,63 @@ def _unsettled(buckets: DataFrame, components: DataFrame) -> DataFrame:
     return members.selectExpr("group", "id", "weight", "component <> group AS fresh").distinct()
 
 
+def _thin_crowds(
+    members: DataFrame, sets: DataFrame, threshold: Fraction, block_weight: int
+) -> DataFrame:
+    """The same groups, with fewer fresh members in the crowded ones and no link lost.
+
+    No two ``_loners`` are linked, so it is enough that all other members of a group are fresh. A
+    crowd takes that choice if it weighs less than the present one.
+    """
+
+    def weight_of(condition: str) -> Column:
+        return F.sum(F.expr(f"if({condition}, weight, 0)"))
+
+    crowds = members.groupBy("group").agg(weight_of("fresh").alias("weight"))
+    crowds = crowds.where(F.col("weight") > _CROWD_BLOCKS * block_weight).select("group")
+    if crowds.isEmpty():
+        return members
+    crowded = salted_join(members, crowds, ["group"]).select("id").distinct()
+    loners = _loners(sets.join(crowded.hint("merge"), "id", "left_semi"), threshold)
+    marked = members.join(loners.withColumn("loner", F.lit(True)).hint("merge"), "id", "left")
+    marked = materialize(marked, "loners")
+
+    is_lighter = weight_of("loner IS NULL") < weight_of("fresh")
+    choices = marked.groupBy("group").agg(is_lighter.alias("is_lighter"))
+    thinned = salted_join(marked, choices, ["group"]).selectExpr(
+        "group", "id", "weight", "if(is_lighter, loner IS NULL, fresh) AS fresh"
+    )
+    return materialize(thinned, "unsettled")
+
+
+def _loners(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The ids of the sets that share less than ``2t / (1 + t)`` of their shingles with all others.
+
+    Of two sets with a similarity of ``t``, the smaller has at least that share in the larger.
+    """
+
+    def unpacked(packed: pa.Array) -> pa.Array:
+        return lists(*unpack(packed, np.int64))
+
+    shingle = F.explode(F.arrow_udf(unpacked, "array<long>")("shingles")).alias("shingle")
+    unshared = (
+        sets.select("id", shingle)
+        .groupBy("shingle")
+        .agg(F.min("id").alias("id"), F.max("id").alias("last_id"))
+        .where("id = last_id")
+        .groupBy("id")
+        .count()
+    )
+    sizes = sets.groupBy("id").agg(
+        F.expr("max(length(shingles)) div 8").alias("size"),
+        F.count_distinct(F.xxhash64("shingles")).alias("n_sets"),
+    )
+    needed = 2 * threshold / (1 + threshold)
+    shares_less = f"(size - count) * {needed.denominator} < size * {needed.numerator}"
+    counted = unshared.join(sizes.where("n_sets = 1").hint("merge"), "id")
+    return counted.where(shares_less).select("id")
+
+
 def _confirm(
     threshold: Fraction, rows: pa.RecordBatch, tiles: Iterable[Tile]
 ) -> Iterator[pa.RecordBatch]:

@@ -1,11 +1,13 @@
 import random
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from shelfcast.llm import minhash
 from shelfcast.llm.components import LINKS_PER_TASK, connected_components
 from shelfcast.llm.minhash import (
     SHINGLES_PER_BLOCK,
@@ -61,6 +63,27 @@ def test_crowds_chains_and_odd_texts_in_small_tiles(spark):
     assert rows_of(groups) == brute_force(rows)
 
 
+def test_pages_of_one_template_are_not_all_compared_and_no_link_is_lost(spark):
+    template = prose(5, 160)
+
+    def page(number, n_own):
+        return " ".join([template, *[f"own{number}-{place}" for place in range(n_own)]])
+
+    pages = [page(number, 20) for number in range(400)]
+    # A page with few words of its own links with every other such page, and with no long one.
+    related = [page(0, 19), page(1, 24), page(400, 13), page(401, 14), page(402, 14), page(403, 15)]
+    rows = list(enumerate(pages + related))
+    with (
+        configured(spark, {SHINGLES_PER_BLOCK.key: 5000}),
+        mock.patch.object(minhash, "compare_in_tiles", wraps=minhash.compare_in_tiles) as compare,
+    ):
+        groups = near_duplicate_groups(frame(spark, rows), MinMaxHash(3, 0.85))
+    assert rows_of(groups) == brute_force(rows)
+    assert groups.where("NOT kept").count() == 4
+    fresh = compare.call_args.args[0].where("fresh").select("id").distinct()
+    assert fresh.count() < 20
+
+
 def test_dropping_keeps_all_columns_and_one_of_repeated_rows(spark):
     text = prose(4, 200)
     rows = frame(spark, [(None, text), (1, text), (1, text), (2, edited(text, 0, 1)), (3, None)])
