@@ -2,13 +2,13 @@
 
 Equal vectors become one weighted point. Random hyperplanes give each point its first neighbours.
 In every round a point then introduces its neighbours to one another, and each keeps the best it
-has met. A list that fills up with links is enlarged, so no link that was found is dropped. When a
-round finds no new link, recall is audited against brute force; if it falls short, the descent goes
-on from fresh hyperplanes.
+has met. A list that fills up with links is enlarged. When a round finds no new link, recall is
+audited against brute force; if it falls short, the descent goes on from fresh hyperplanes.
 
-A point takes part in a bounded number of introductions per round, however long its list is, and a
-crowd around one point is compared in tiles. The graph holds one row per link between distinct
-vectors, so its size follows the number of links.
+A point whose largest list is still full of links lies in a *crowd*. Listing a crowd's links would
+take the square of its size, so ``crowds`` counts them exactly instead. No connection is lost with
+the links that a list has no room for: every tile also leaves *bridges*, edges without a cosine from
+each point to the first one that its links there lead to. So the graph grows only with the points.
 """
 
 import math
@@ -19,12 +19,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import list_offsets, lists, owners
-from shelfcast.llm.components import connected_components
+from shelfcast.llm.arrays import lists
+from shelfcast.llm.components import connected_components, smallest_reachable
+from shelfcast.llm.crowds import count_crowd_links
 from shelfcast.llm.tiles import Tile, compare_in_tiles
+from shelfcast.llm.vectors import matrix, unit_vectors
 from shelfcast.operators.salting import salted_join
 from shelfcast.scratch import materialize
 
@@ -36,14 +38,16 @@ _EDGES_PER_BATCH = 1 << 18
 class Descent:
     """Settings of the search.
 
-    Vectors are linked from a cosine of ``threshold``. Lists start at ``n_neighbours`` entries.
-    Hyperplanes cut each label into leaves of about ``leaf_size`` points, often enough that a pair
-    at the threshold shares none with at most ``seed_miss``. The audit compares ``audit_points``
-    points with all others, and the search fails if ``max_attempts`` do not reach ``min_recall``.
+    Vectors are linked from a cosine of ``threshold``. Lists grow from ``n_neighbours`` entries to
+    ``max_neighbours``, beyond which links are counted instead of listed. Hyperplanes cut each label
+    into leaves of about ``leaf_size`` points, often enough that a pair at the threshold shares none
+    with at most ``seed_miss``. The audit compares ``audit_points`` points with all others, and the
+    search fails if ``max_attempts`` do not reach ``min_recall``.
     """
 
     threshold: float = 0.98
     n_neighbours: int = 4
+    max_neighbours: int = 32
     leaf_size: int = 128
     seed_miss: float = 1e-3
     audit_points: int = 1024
@@ -51,9 +55,16 @@ class Descent:
     max_attempts: int = 4
     seed: int = 0
 
+    def __post_init__(self):
+        if not 0 < self.n_neighbours <= self.max_neighbours:
+            raise ValueError("A list must start with between 1 and max_neighbours entries.")
+
 
 class NearDuplicates(NamedTuple):
-    """``groups`` has a row per input row. ``links`` pairs the first ids of distinct vectors."""
+    """``groups`` has a row per input row. ``links`` pairs the first ids of distinct vectors.
+
+    Within a crowd, ``links`` has only each point's nearest; ``groups`` accounts for all of them.
+    """
 
     groups: DataFrame
     links: DataFrame
@@ -84,26 +95,17 @@ def near_duplicate_vectors(
         F.col(vector_col).alias("vector"),
     )
     points, point_of = _distinct_points(rows, descent)
-    graph, recall = _search(points, descent)
-    links = graph.where(F.col("cosine") >= descent.threshold)
-    pairs = links.where("id < neighbour")
-
-    # The graph holds every link in both directions.
-    weighted = salted_join(links, points.select("id", "copies"), ["id"])
-    linked = weighted.groupBy(F.col("neighbour").alias("id")).agg(F.sum("copies").alias("linked"))
-    per_point = (
-        points.join(linked.hint("merge"), "id", "left")
-        .join(connected_components(pairs.select("id", "neighbour")).hint("merge"), "id", "left")
-        .selectExpr("id AS point", "copies - 1 + coalesce(linked, 0) AS n_links", "component")
-    )
-    per_id = salted_join(point_of, per_point, ["point"])
-    component = F.coalesce("component", "point", "id")
+    per_point, graph, recall = _search(points, descent)
+    per_id = salted_join(point_of, per_point.withColumnRenamed("id", "point"), ["point"])
+    component = F.coalesce("component", "id")
     groups = rows.join(per_id.hint("merge"), "id", "left").select(
         F.col("id").alias(id_col),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
         component.eqNullSafe(F.col("id")).alias("kept"),
     )
+    ends = F.least("id", "neighbour").alias("id"), F.greatest("id", "neighbour").alias("neighbour")
+    pairs = _links(graph, descent).groupBy(*ends).agg(F.max("cosine").alias("cosine"))
     return NearDuplicates(groups, pairs, recall)
 
 
@@ -133,8 +135,8 @@ def _distinct_points(rows: DataFrame, descent: Descent) -> tuple[DataFrame, Data
     return points, point_of.select("id", "point")
 
 
-def _search(points: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
-    """The neighbour graph, and the share of the audited links that it holds."""
+def _search(points: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame, float]:
+    """The ``_tally`` of the points, their graph, and the share of the audited links found."""
     introduce = partial(
         compare_in_tiles,
         compare=partial(_propose, descent),
@@ -142,27 +144,65 @@ def _search(points: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
         block_weight=2 * descent.leaf_size,
     )
     vectors = points.select("id", "vector")
-    audited, n_audited_links = _audit(points, descent)
+    is_audited, n_audited_links = _audit(points, descent)
     graph = points.selectExpr("id", "id AS neighbour", "0D AS cosine").limit(0)
     circles = points.selectExpr("id AS group", "id").limit(0)
 
     for attempt in range(descent.max_attempts):
         leaves = materialize(_leaves(points, descent, attempt), "leaves")
         seeds = introduce(leaves, vectors.withColumn("floor", F.lit(-2.0)), across_blocks=False)
-        graph = _best_lists(graph.union(seeds), descent)
-        n_before, (n_links, n_found) = None, _count_links(graph, audited, descent)
+        graph = _best_lists(graph, seeds, descent)
+        n_before, n_links = None, _links(graph, descent).count()
         while n_links != n_before:
             circles = materialize(_circles(graph, circles, descent), "circles")
-            proposals = introduce(circles, _with_floors(vectors, graph))
-            graph = _best_lists(graph.drop("rank", "capacity").union(proposals), descent)
-            n_before, (n_links, n_found) = n_links, _count_links(graph, audited, descent)
-        graph = graph.drop("rank", "capacity")
+            graph = _best_lists(graph, introduce(circles, _with_floors(vectors, graph)), descent)
+            n_before, n_links = n_links, _links(graph, descent).count()
+        per_point = materialize(_tally(points, graph, descent), "tally")
+        (n_found,) = per_point.where(is_audited).agg(F.sum("n_points")).first()
         recall = min(n_found / n_audited_links, 1.0) if n_audited_links else 1.0
         if recall >= descent.min_recall:
-            return graph, recall
+            return per_point, graph, recall
     raise LowRecallError(f"Recall is {recall:.3f} after {descent.max_attempts} attempts.")
 
 
+def _links(graph: DataFrame, descent: Descent) -> DataFrame:
+    return graph.where(F.col("cosine") >= descent.threshold)
+
+
+def _saturated(graph: DataFrame, descent: Descent) -> DataFrame:
+    """The ids of the points whose largest list is full of links."""
+    return _links(graph, descent).where(F.col("rank") == descent.max_neighbours).select("id")
+
+
+def _tally(points: DataFrame, graph: DataFrame, descent: Descent) -> DataFrame:
+    """Per point: its ``component``, and its links to other points and to other vectors."""
+    connecting = graph.where(F.isnull("cosine") | (F.col("cosine") >= descent.threshold))
+    components = connected_components(connecting.select("id", "neighbour"))
+    placed = points.join(components.hint("merge"), "id", "left")
+    placed = placed.withColumn("group", F.coalesce("component", "id"))
+
+    # A crowd takes in all points that link to a saturated one, so every other link is in the lists.
+    links, saturated = _links(graph, descent), _saturated(graph, descent)
+    fringe = salted_join(links, saturated.toDF("neighbour"), ["neighbour"], "left_semi")
+    crowded = materialize(saturated.union(fringe.select("id")).distinct(), "crowded").hint("merge")
+    counted = count_crowd_links(placed.join(crowded, "id", "left_semi"), descent.threshold)
+
+    outside = links.join(crowded, "id", "left_anti")
+    both_ways = outside.selectExpr("stack(2, id, neighbour, neighbour, id) AS (id, neighbour)")
+    listed = both_ways.distinct().join(points.select("id", "copies").hint("merge"), "id")
+    totals = (
+        counted.union(listed.selectExpr("neighbour", "1L", "copies"))
+        .groupBy("id")
+        .agg(F.sum("n_points").alias("n_points"), F.sum("n_vectors").alias("n_vectors"))
+    )
+    return placed.join(totals.hint("merge"), "id", "left").selectExpr(
+        "id",
+        "group AS component",
+        "zeroifnull(n_points) AS n_points",
+        "copies - 1 + zeroifnull(n_vectors) AS n_links",
+    )
+
+
 def _leaves(points: DataFrame, descent: Descent, attempt: int) -> DataFrame:
     """For each of several sets of hyperplanes, the group of points on the same sides of them."""
     n_planes = points.agg(F.max("n_planes")).first()[0] or 1
@@ -170,13 +210,13 @@ def _leaves(points: DataFrame, descent: Descent, attempt: int) -> DataFrame:
     n_sets = math.ceil(math.log(descent.seed_miss) / math.log1p(-together))
 
     def sides(vectors: pa.Array) -> pa.Array:
-        values, offsets = _unit_vectors(vectors)
+        values, offsets = unit_vectors(vectors)
         codes = np.zeros((len(vectors), n_sets), np.int64)
         for length in np.unique(np.diff(offsets)):
             chosen = np.flatnonzero(np.diff(offsets) == length)
             random = np.random.default_rng([descent.seed, attempt])
             planes = random.normal(size=(length, n_sets * n_planes))
-            above = _matrix(values, offsets, chosen) @ planes
+            above = matrix(values, offsets, chosen) @ planes
             codes[chosen] = (above > 0).reshape(-1, n_sets, n_planes) @ (1 << np.arange(n_planes))
         return lists(codes.ravel(), np.arange(len(vectors) + 1) * n_sets)
 
@@ -189,24 +229,27 @@ def _circles(graph: DataFrame, before: DataFrame, descent: Descent) -> DataFrame
     """The groups of a round: each point with its nearest neighbours and those it is nearest to.
 
     A linked point also joins the group of the smallest id within two links, where a dense cluster
-    meets as a whole. Members that were in a group in the round before need not meet again.
+    meets as a whole. Members that were in a group in the round before need not meet again, and
+    saturated points, whose links are counted later, need not meet one another.
     """
     nearest = graph.where(F.col("rank") <= descent.n_neighbours)
     members = nearest.selectExpr("stack(3, id, neighbour, neighbour, id, id, id) AS (group, id)")
     anchor = F.least("id", F.min("neighbour").over(Window.partitionBy("id")))
     hubs = (
-        graph.where(F.col("cosine") >= descent.threshold)
+        _links(graph, descent)
         .select("neighbour", anchor.alias("anchor"))
         .groupBy(F.col("neighbour").alias("id"))
         .agg(F.min("anchor").alias("group"))
     )
     now = members.unionByName(hubs).withColumn("now", F.lit(True))
+    saturated = _saturated(graph, descent).withColumn("saturated", F.lit(True))
     return (
         now.union(before.select("group", "id", F.lit(False)))
         .groupBy("group", "id")
         .agg(F.bool_or("now").alias("now"), F.bool_and("now").alias("fresh"))
         .where("now")
-        .selectExpr("group", "id", "1 AS weight", "fresh")
+        .join(saturated.hint("merge"), "id", "left")
+        .selectExpr("group", "id", "1 AS weight", "fresh AND saturated IS NULL AS fresh")
     )
 
 
@@ -216,79 +259,85 @@ def _with_floors(vectors: DataFrame, graph: DataFrame) -> DataFrame:
     return vectors.join(floors.hint("merge"), "id", "left").fillna({"floor": -2.0})
 
 
-def _best_lists(edges: DataFrame, descent: Descent) -> DataFrame:
-    """Each point's best neighbours. A list doubles until it has room beyond its links."""
+def _best_lists(graph: DataFrame, proposals: DataFrame, descent: Descent) -> DataFrame:
+    """Each point's bridges and best neighbours. A list doubles to make room beyond its links."""
     by_cosine = Window.partitionBy("id").orderBy(F.desc("cosine"), "neighbour")
     whole_list = by_cosine.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     n_links = F.count_if(F.col("cosine") >= descent.threshold).over(whole_list)
     doublings = F.ceil(F.log2(F.floor(n_links / descent.n_neighbours) + 1))
+    doubled = (descent.n_neighbours * F.pow(F.lit(2), doublings)).cast("long")
     ranked = (
-        edges.repartition("id")
-        .groupBy("id", "neighbour")
+        proposals.union(graph.select(*proposals.columns))
+        .repartition("id")
+        .groupBy("id", "neighbour", F.isnull("cosine"))
         .agg(F.max("cosine").alias("cosine"))
         .select(
-            "*",
+            *proposals.columns,
             F.row_number().over(by_cosine).alias("rank"),
-            (descent.n_neighbours * F.pow(F.lit(2), doublings)).cast("long").alias("capacity"),
+            F.least(doubled, F.lit(descent.max_neighbours)).alias("capacity"),
         )
     )
-    return materialize(ranked.where("rank <= capacity"), "graph")
-
+    return materialize(ranked.where("rank <= capacity OR cosine IS NULL"), "graph")
 
-def _count_links(graph: DataFrame, audited: list[int], descent: Descent) -> tuple[int, int]:
-    """How many links the graph holds, and how many of them start at an audited point."""
-    is_audited = F.expr(f"id IN ({', '.join(f'{each}L' for each in audited) or 'NULL'})")
-    links = graph.where(F.col("cosine") >= descent.threshold)
-    return tuple(links.agg(F.count("*"), F.count_if(is_audited)).first())
 
-
-def _audit(points: DataFrame, descent: Descent) -> tuple[list[int], int]:
-    """The ids of a bounded sample of points, and their true number of links among all points."""
+def _audit(points: DataFrame, descent: Descent) -> tuple[Column, int]:
+    """Whether an id is in a bounded sample of points, and the sample's true number of links."""
     points = points.select("id", "space", "vector")
     shuffled = points.orderBy(F.xxhash64("id", F.lit(descent.seed)))
     sample = shuffled.limit(descent.audit_points).toArrow()
     sample_ids, sample_spaces = sample["id"].to_numpy(), sample["space"].to_numpy()
-    probes = _unit_vectors(sample["vector"].combine_chunks())
+    probes = unit_vectors(sample["vector"].combine_chunks())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, spaces = batch["id"].to_numpy(), batch["space"].to_numpy()
-            vectors, n_links = _unit_vectors(batch["vector"]), 0
+            vectors, n_links = unit_vectors(batch["vector"]), 0
             for space in np.intersect1d(spaces, sample_spaces):
                 left, right = (np.flatnonzero(each == space) for each in (sample_spaces, spaces))
-                close = _matrix(*probes, left) @ _matrix(*vectors, right).T >= descent.threshold
+                close = matrix(*probes, left) @ matrix(*vectors, right).T >= descent.threshold
                 n_links += np.count_nonzero(close & (sample_ids[left, None] != ids[right]))
             yield pa.record_batch({"n_links": [int(n_links)]})
 
     (n_links,) = points.mapInArrow(count, "n_links long").agg(F.sum("n_links")).first()
-    return sample_ids.tolist(), n_links or 0
+    listed_ids = ", ".join(f"{each}L" for each in sample_ids) or "NULL"
+    return F.expr(f"id IN ({listed_ids})"), n_links or 0
 
 
 def _propose(
     descent: Descent, rows: pa.RecordBatch, tiles: Iterable[Tile]
 ) -> Iterator[pa.RecordBatch]:
-    """From each tile: all links, and for each point the few others that would enter its list."""
+    """From each tile: its bridges, and for each point the others that could enter its list."""
     ids, floors = rows["id"].to_numpy(), rows["floor"].to_numpy()
-    values, offsets = _unit_vectors(rows["vector"])
+    values, offsets = unit_vectors(rows["vector"])
 
     def worth_keeping(cosines: np.ndarray, sources: np.ndarray, targets: np.ndarray):
-        rank = min(descent.n_neighbours, len(targets))
-        among_best = cosines >= np.partition(cosines, -rank, axis=1)[:, -rank, None]
-        would_enter = among_best & (cosines > floors[sources, None])
-        i, j = np.nonzero(would_enter | (cosines >= descent.threshold))
+        wanted = _among_best(cosines, descent.n_neighbours) & (cosines > floors[sources, None])
+        if (linked := cosines >= descent.threshold).any():
+            wanted |= linked & _among_best(cosines, descent.max_neighbours)
+        i, j = np.nonzero(wanted)
         return ids[sources[i]], ids[targets[j]], cosines[i, j]
 
+    def bridges(sources: np.ndarray, targets: np.ndarray):
+        members, ends = np.unique([sources, targets], return_inverse=True)
+        firsts = members[smallest_reachable(len(members), *ends.reshape(2, -1))]
+        later = members != firsts
+        return ids[members[later]], ids[firsts[later]], np.full(later.sum(), np.nan)
+
     def as_batch(parts: list) -> pa.RecordBatch:
-        return pa.record_batch([*map(np.concatenate, zip(*parts))], ["id", "neighbour", "cosine"])
+        columns = [pa.array(np.concatenate(each), from_pandas=True) for each in zip(*parts)]
+        return pa.record_batch(columns, ["id", "neighbour", "cosine"])
 
     found, n_found = [], 0
     for left, right in tiles:
-        cosines = _matrix(values, offsets, left) @ _matrix(values, offsets, right).T
+        cosines = matrix(values, offsets, left) @ matrix(values, offsets, right).T
         cosines[left[:, None] == right] = -np.inf
         if np.array_equal(left, right):
             new = [worth_keeping(np.maximum(cosines, cosines.T), left, right)]
         else:
             new = [worth_keeping(cosines, left, right), worth_keeping(cosines.T, right, left)]
+        i, j = np.nonzero(cosines >= descent.threshold)
+        if len(i):
+            new.append(bridges(left[i], right[j]))
         found += new
         n_found += sum(len(sources) for sources, _, _ in new)
         if n_found >= _EDGES_PER_BATCH:
@@ -298,15 +347,7 @@ def _propose(
         yield as_batch(found)
 
 
-def _unit_vectors(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The values and offsets of finite, non-zero vectors, scaled to length one."""
-    values, offsets = vectors.flatten().to_numpy().astype(np.float64), list_offsets(vectors)
-    owner = owners(offsets)
-    # Dividing by the largest component first keeps the squares from overflowing or vanishing.
-    values /= np.maximum.reduceat(np.abs(values), offsets[:-1])[owner]
-    return values / np.sqrt(np.add.reduceat(values**2, offsets[:-1]))[owner], offsets
-
-
-def _matrix(values: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The vectors with the numbers ``rows``, which are of one length."""
-    return values[offsets[rows, None] + np.arange(offsets[rows[0] + 1] - offsets[rows[0]])]
+def _among_best(cosines: np.ndarray, n: int) -> np.ndarray:
+    """Whether each cosine is one of the ``n`` highest in its row, or ties with them."""
+    n = min(n, cosines.shape[1])
+    return cosines >= np.partition(cosines, -n, axis=1)[:, -n, None]

@@ -4,15 +4,24 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from shelfcast.llm.crowds import count_crowd_links
 from shelfcast.llm.nn_descent import Descent, LowRecallError, near_duplicate_vectors
 from tests.llm.support import components_of, frame
-from tests.support import rows_of
+from tests.support import configured, rows_of
 
 EMBEDDINGS = pa.schema(
     [("vec_id", pa.int64()), ("embedding", pa.list_(pa.float64())), ("label", pa.int32())]
 )
 
 
+def by_all_pairs(vectors, labels):
+    unit = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(unit), dtype=bool)
+    component = components_of(range(len(unit)), zip(*linked.nonzero()))
+    return [(i, linked[i].sum(), component[i], component[i] == i) for i in range(len(unit))]
+
+
 def test_clusters_chains_copies_and_odd_rows_equal_comparing_all_pairs(spark):
     random = np.random.default_rng(0)
     scattered = random.normal(size=(500, 16))
@@ -21,11 +30,7 @@ def test_clusters_chains_copies_and_odd_rows_equal_comparing_all_pairs(spark):
     chain = scattered[50] + np.cumsum(0.1 * random.normal(size=(20, 16)), axis=0)
     vectors = np.vstack([scattered, crowd, pairs, chain, crowd[[0] * 30], 1e-200 * pairs[:1]])
     labels = np.arange(len(vectors)) % 7 == 0
-    unit = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-    linked = (unit @ unit.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(unit), dtype=bool)
-    component = components_of(range(len(unit)), zip(*linked.nonzero()))
-    expected = [(i, linked[i].sum(), component[i], component[i] == i) for i in range(len(unit))]
+    expected = by_all_pairs(vectors, labels)
 
     rows = list(zip(range(len(vectors)), vectors.tolist(), labels.astype(int).tolist()))
     unusable = [None, [], [0.0] * 16, [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
@@ -38,6 +43,28 @@ def test_clusters_chains_copies_and_odd_rows_equal_comparing_all_pairs(spark):
     assert found.recall == 1
 
 
+def test_crowds_are_counted_in_full_and_stay_connected_without_listing_their_links(spark):
+    random, axes = np.random.default_rng(1), np.eye(16)
+    # All lists of the two tight crowds fill up from within, so no list has a link between them.
+    first = axes[0] + 0.002 * random.normal(size=(500, 16))
+    second = axes[0] + 0.2 * axes[1] + 0.002 * random.normal(size=(200, 16))
+    loose = axes[2] + 0.03 * random.normal(size=(300, 16))
+    vectors = np.vstack([first, second, loose, first[:5], random.normal(size=(100, 16))])
+    vectors = random.permutation(vectors)
+    table = frame(spark, [(i, vector, 0) for i, vector in enumerate(vectors.tolist())], EMBEDDINGS)
+    with configured(spark, {"spark.shelfcast.vectorsPerBlock": 64}):
+        found = near_duplicate_vectors(table)
+    assert rows_of(found.groups) == by_all_pairs(vectors, np.zeros(len(vectors)))
+    assert found.links.count() <= Descent().max_neighbours * len(vectors)
+
+
+def test_a_tight_crowd_is_counted_without_comparing_its_members(spark):
+    vector = "array(1D, id / 1e7) AS vector"
+    members = spark.range(100_000).selectExpr("0L AS group", "id", "2L AS copies", vector)
+    counts = count_crowd_links(members, 0.98).groupBy("n_points", "n_vectors").count()
+    assert rows_of(counts) == [(99_999, 199_998, 100_000)]
+
+
 def test_a_search_that_fails_its_audit_says_so(spark):
     with pytest.raises(LowRecallError):
         unreachable = Descent(min_recall=1.1, max_attempts=1)
