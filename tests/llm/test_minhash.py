@@ -70,9 +70,10 @@ def test_pages_of_one_template_are_not_all_compared_and_no_link_is_lost(spark):
         return " ".join([template, *[f"own{number}-{place}" for place in range(n_own)]])
 
     pages = [page(number, 20) for number in range(400)]
-    # A page with few words of its own links with every other such page, and with no long one.
-    related = [page(0, 19), page(1, 24), page(400, 13), page(401, 14), page(402, 14), page(403, 15)]
-    rows = list(enumerate(pages + related))
+    near_copies = [page(0, 19), page(1, 24)]
+    # The first of these reaches the threshold with the next two by the template alone.
+    short = [page(400, 13), page(401, 14), page(402, 14), page(403, 15)]
+    rows = list(enumerate(pages + near_copies + short))
     with (
         configured(spark, {SHINGLES_PER_BLOCK.key: 5000}),
         mock.patch.object(minhash, "compare_in_tiles", wraps=minhash.compare_in_tiles) as compare,
