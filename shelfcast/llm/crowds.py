@@ -51,6 +51,11 @@ def count_crowd_links(members: DataFrame, threshold: float) -> DataFrame:
     return within_cores.union(compared)
 
 
+def core_cosine(threshold: float) -> float:
+    """The cosine with a centre above which vectors are all linked with one another."""
+    return math.sqrt((1 + threshold) / 2) + _CORE_MARGIN
+
+
 def _with_cores(members: DataFrame, threshold: float) -> DataFrame:
     """The members as ``unit`` vectors. Those outside their group's core are ``fresh``."""
 
@@ -68,8 +73,7 @@ def _with_cores(members: DataFrame, threshold: float) -> DataFrame:
     )
     # Sums depend on their order, so the centres are written: all members must see the same one.
     centred = salted_join(units, materialize(centres, "centres"), ["group"])
-    half_angle_cosine = math.sqrt((1 + threshold) / 2) + _CORE_MARGIN
-    in_core = _dot("unit", "centre") > half_angle_cosine * F.sqrt(_dot("centre", "centre"))
+    in_core = _dot("unit", "centre") > core_cosine(threshold) * F.sqrt(_dot("centre", "centre"))
     return materialize(centred.withColumn("fresh", ~in_core).drop("centre"), "crowds")
 
 

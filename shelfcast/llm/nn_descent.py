@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import lists
 from shelfcast.llm.components import connected_components, smallest_reachable
-from shelfcast.llm.crowds import count_crowd_links
+from shelfcast.llm.crowds import VECTORS_PER_BLOCK, count_crowd_links
+from shelfcast.llm.leaves import SPLIT_MISS, refine_leaves
 from shelfcast.llm.tiles import Tile, compare_in_tiles
 from shelfcast.llm.vectors import matrix, unit_vectors
 from shelfcast.operators.salting import salted_join
@@ -143,14 +144,16 @@ def _search(points: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame,
         schema=_EDGES,
         block_weight=2 * descent.leaf_size,
     )
-    vectors = points.select("id", "vector")
+    vectors, per_block = points.select("id", "vector"), VECTORS_PER_BLOCK.of(points.sparkSession)
     is_audited, n_audited_links = _audit(points, descent)
     graph = points.selectExpr("id", "id AS neighbour", "0D AS cosine").limit(0)
     circles = points.selectExpr("id AS group", "id").limit(0)
 
     for attempt in range(descent.max_attempts):
         leaves = materialize(_leaves(points, descent, attempt), "leaves")
-        seeds = introduce(leaves, vectors.withColumn("floor", F.lit(-2.0)), across_blocks=False)
+        seed = descent.seed, attempt
+        leaves = refine_leaves(leaves, vectors, descent.threshold, descent.max_neighbours, seed)
+        seeds = introduce(leaves, vectors.withColumn("floor", F.lit(-2.0)), block_weight=per_block)
         graph = _best_lists(graph, seeds, descent)
         n_before, n_links = None, _links(graph, descent).count()
         while n_links != n_before:
@@ -207,7 +210,7 @@ def _leaves(points: DataFrame, descent: Descent, attempt: int) -> DataFrame:
     """For each of several sets of hyperplanes, the group of points on the same sides of them."""
     n_planes = points.agg(F.max("n_planes")).first()[0] or 1
     together = (1 - math.acos(min(descent.threshold, 0.9999)) / math.pi) ** n_planes
-    n_sets = math.ceil(math.log(descent.seed_miss) / math.log1p(-together))
+    n_sets = math.ceil(math.log(descent.seed_miss) / math.log1p(-together * (1 - SPLIT_MISS)))
 
     def sides(vectors: pa.Array) -> pa.Array:
         values, offsets = unit_vectors(vectors)
@@ -222,7 +225,7 @@ def _leaves(points: DataFrame, descent: Descent, attempt: int) -> DataFrame:
 
     coded = points.select("*", F.posexplode(F.arrow_udf(sides, "array<long>")("vector")))
     leaf = "xxhash64(space, pos, col % shiftleft(1L, n_planes)) AS group"
-    return coded.selectExpr(leaf, "id", "1 AS weight", "true AS fresh")
+    return coded.selectExpr(leaf, "id")
 
 
 def _circles(graph: DataFrame, before: DataFrame, descent: Descent) -> DataFrame:

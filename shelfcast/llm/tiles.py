@@ -28,15 +28,13 @@ def compare_in_tiles(
     compare: Comparison,
     schema: str,
     block_weight: int,
-    *,
-    across_blocks: bool = True,
 ) -> DataFrame:
     """Let ``compare`` see every fresh member of a group opposite every other member.
 
     ``members`` is a written table with ``group``, ``id``, ``weight`` and ``fresh``, in which an id
     joins a bounded number of groups. ``items`` holds what is to be compared, by ``id``. ``compare``
     gets rows with the columns of both and the tiles among them, and yields batches of ``schema``.
-    A block weighs about ``block_weight``. Without ``across_blocks``, members meet only within one.
+    A block weighs about ``block_weight``.
     """
     fresh_weight = F.sum(F.col("weight") * F.col("fresh").cast("int"))
     large_groups = (
@@ -58,7 +56,7 @@ def compare_in_tiles(
         .where("n_partners > 0")
         .drop("n_fresh", "n_settled", "weight")
     )
-    partner = F.expr("explode(sequence(0, n_partners - 1))" if across_blocks else "block")
+    partner = F.expr("explode(sequence(0, n_partners - 1))")
     tiled = (
         placed.join(items.hint("merge"), "id")
         .withColumn("partner", partner)

@@ -58,6 +58,29 @@ def test_crowds_are_counted_in_full_and_stay_connected_without_listing_their_lin
     assert found.links.count() <= Descent().max_neighbours * len(vectors)
 
 
+def cluster_with_pairs(random, n_points, n_pairs, spread):
+    """A cluster around the first axis, and a partner at a cosine of 0.981 for its first points."""
+    cluster = np.eye(128)[0] + spread * random.normal(size=(n_points, 128))
+    cluster /= np.linalg.norm(cluster, axis=1, keepdims=True)
+    firsts, aside = cluster[:n_pairs], random.normal(size=(n_pairs, 128))
+    aside -= (aside * firsts).sum(axis=1, keepdims=True) * firsts
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    return np.vstack([cluster, 0.981 * firsts + math.sqrt(1 - 0.981**2) * aside])
+
+
+def one_label(spark, vectors):
+    return frame(spark, [(i, vector, 0) for i, vector in enumerate(vectors.tolist())], EMBEDDINGS)
+
+
+@pytest.mark.parametrize(("spread", "per_block"), [(0.02, 1024), (0.03, 64)])
+def test_pairs_inside_a_large_cluster_below_the_threshold_are_found(spark, spread, per_block):
+    vectors = cluster_with_pairs(np.random.default_rng(2), 5000, 200, spread)
+    # Without a recall to reach there is no second attempt, so the first must find the pairs.
+    with configured(spark, {"spark.shelfcast.vectorsPerBlock": per_block}):
+        found = near_duplicate_vectors(one_label(spark, vectors), Descent(min_recall=0))
+    assert rows_of(found.groups) == by_all_pairs(vectors, np.zeros(len(vectors)))
+
+
 def test_a_tight_crowd_is_counted_without_comparing_its_members(spark):
     vector = "array(1D, id / 1e7) AS vector"
     members = spark.range(100_000).selectExpr("0L AS group", "id", "2L AS copies", vector)
