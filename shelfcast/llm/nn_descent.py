@@ -19,13 +19,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import lists
 from shelfcast.llm.components import connected_components, smallest_reachable
 from shelfcast.llm.crowds import VECTORS_PER_BLOCK, count_crowd_links
 from shelfcast.llm.leaves import SPLIT_MISS, refine_leaves
+from shelfcast.llm.recall import audit_recall
 from shelfcast.llm.tiles import Tile, compare_in_tiles
 from shelfcast.llm.vectors import matrix, unit_vectors
 from shelfcast.operators.salting import salted_join
@@ -42,8 +43,9 @@ class Descent:
     Vectors are linked from a cosine of ``threshold``. Lists grow from ``n_neighbours`` entries to
     ``max_neighbours``, beyond which links are counted instead of listed. Hyperplanes cut each label
     into leaves of about ``leaf_size`` points, often enough that a pair at the threshold shares none
-    with at most ``seed_miss``. The audit compares ``audit_points`` points with all others, and the
-    search fails if ``max_attempts`` do not reach ``min_recall``.
+    with at most ``seed_miss``. The audit compares ``audit_points`` points inside crowds, and as
+    many outside, with all others; it draws more of a kind until ``audit_linked`` of them have a
+    link. The search fails if ``max_attempts`` do not reach ``min_recall`` for both kinds.
     """
 
     threshold: float = 0.98
@@ -52,6 +54,7 @@ class Descent:
     leaf_size: int = 128
     seed_miss: float = 1e-3
     audit_points: int = 1024
+    audit_linked: int = 256
     min_recall: float = 0.95
     max_attempts: int = 4
     seed: int = 0
@@ -59,6 +62,8 @@ class Descent:
     def __post_init__(self):
         if not 0 < self.n_neighbours <= self.max_neighbours:
             raise ValueError("A list must start with between 1 and max_neighbours entries.")
+        if min(self.audit_points, self.audit_linked) < 1:
+            raise ValueError("The audit needs at least one point with a link.")
 
 
 class NearDuplicates(NamedTuple):
@@ -137,7 +142,7 @@ def _distinct_points(rows: DataFrame, descent: Descent) -> tuple[DataFrame, Data
 
 
 def _search(points: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame, float]:
-    """The ``_tally`` of the points, their graph, and the share of the audited links found."""
+    """The ``_tally`` of the points, their graph, and its audited recall."""
     introduce = partial(
         compare_in_tiles,
         compare=partial(_propose, descent),
@@ -145,7 +150,6 @@ def _search(points: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame,
         block_weight=2 * descent.leaf_size,
     )
     vectors, per_block = points.select("id", "vector"), VECTORS_PER_BLOCK.of(points.sparkSession)
-    is_audited, n_audited_links = _audit(points, descent)
     graph = points.selectExpr("id", "id AS neighbour", "0D AS cosine").limit(0)
     circles = points.selectExpr("id AS group", "id").limit(0)
 
@@ -161,8 +165,9 @@ def _search(points: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame,
             graph = _best_lists(graph, introduce(circles, _with_floors(vectors, graph)), descent)
             n_before, n_links = n_links, _links(graph, descent).count()
         per_point = materialize(_tally(points, graph, descent), "tally")
-        (n_found,) = per_point.where(is_audited).agg(F.sum("n_points")).first()
-        recall = min(n_found / n_audited_links, 1.0) if n_audited_links else 1.0
+        recall = audit_recall(
+            per_point, descent.threshold, descent.audit_points, descent.audit_linked, descent.seed
+        )
         if recall >= descent.min_recall:
             return per_point, graph, recall
     raise LowRecallError(f"Recall is {recall:.3f} after {descent.max_attempts} attempts.")
@@ -178,7 +183,7 @@ def _saturated(graph: DataFrame, descent: Descent) -> DataFrame:
 
 
 def _tally(points: DataFrame, graph: DataFrame, descent: Descent) -> DataFrame:
-    """Per point: its ``component``, and its links to other points and to other vectors."""
+    """Each point with its ``component``, and its links to other points and to other vectors."""
     connecting = graph.where(F.isnull("cosine") | (F.col("cosine") >= descent.threshold))
     components = connected_components(connecting.select("id", "neighbour"))
     placed = points.join(components.hint("merge"), "id", "left")
@@ -198,8 +203,12 @@ def _tally(points: DataFrame, graph: DataFrame, descent: Descent) -> DataFrame:
         .groupBy("id")
         .agg(F.sum("n_points").alias("n_points"), F.sum("n_vectors").alias("n_vectors"))
     )
-    return placed.join(totals.hint("merge"), "id", "left").selectExpr(
+    marked = placed.join(crowded.withColumn("crowded", F.lit(True)), "id", "left")
+    return marked.join(totals.hint("merge"), "id", "left").selectExpr(
         "id",
+        "space",
+        "vector",
+        "crowded IS NOT NULL AS crowded",
         "group AS component",
         "zeroifnull(n_points) AS n_points",
         "copies - 1 + zeroifnull(n_vectors) AS n_links",
@@ -283,29 +292,6 @@ def _best_lists(graph: DataFrame, proposals: DataFrame, descent: Descent) -> Dat
     return materialize(ranked.where("rank <= capacity OR cosine IS NULL"), "graph")
 
 
-def _audit(points: DataFrame, descent: Descent) -> tuple[Column, int]:
-    """Whether an id is in a bounded sample of points, and the sample's true number of links."""
-    points = points.select("id", "space", "vector")
-    shuffled = points.orderBy(F.xxhash64("id", F.lit(descent.seed)))
-    sample = shuffled.limit(descent.audit_points).toArrow()
-    sample_ids, sample_spaces = sample["id"].to_numpy(), sample["space"].to_numpy()
-    probes = unit_vectors(sample["vector"].combine_chunks())
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, spaces = batch["id"].to_numpy(), batch["space"].to_numpy()
-            vectors, n_links = unit_vectors(batch["vector"]), 0
-            for space in np.intersect1d(spaces, sample_spaces):
-                left, right = (np.flatnonzero(each == space) for each in (sample_spaces, spaces))
-                close = matrix(*probes, left) @ matrix(*vectors, right).T >= descent.threshold
-                n_links += np.count_nonzero(close & (sample_ids[left, None] != ids[right]))
-            yield pa.record_batch({"n_links": [int(n_links)]})
-
-    (n_links,) = points.mapInArrow(count, "n_links long").agg(F.sum("n_links")).first()
-    listed_ids = ", ".join(f"{each}L" for each in sample_ids) or "NULL"
-    return F.expr(f"id IN ({listed_ids})"), n_links or 0
-
-
 def _propose(
     descent: Descent, rows: pa.RecordBatch, tiles: Iterable[Tile]
 ) -> Iterator[pa.RecordBatch]:

@@ -94,5 +94,18 @@ def test_a_search_that_fails_its_audit_says_so(spark):
         near_duplicate_vectors(frame(spark, [], EMBEDDINGS), unreachable)
 
 
+@pytest.mark.parametrize(("n_copies", "audit_points"), [(120, 1024), (0, 1)])
+def test_lost_pairs_are_hidden_neither_by_a_crowd_nor_by_a_sample_without_links(
+    spark, n_copies, audit_points
+):
+    random = np.random.default_rng(3)
+    copies = np.eye(128)[1] + 1e-6 * random.normal(size=(n_copies, 128))
+    vectors = np.vstack([cluster_with_pairs(random, 2000, 60, 1.0), copies])
+    # A single set of planes parts many of the pairs.
+    hasty = Descent(seed_miss=0.9, max_attempts=1, audit_points=audit_points)
+    with pytest.raises(LowRecallError):
+        near_duplicate_vectors(one_label(spark, vectors), hasty)
+
+
 def test_no_rows(spark):
     assert near_duplicate_vectors(frame(spark, [], EMBEDDINGS)).groups.collect() == []
