@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Iterable
 from contextlib import closing
 from urllib.parse import unquote
 
@@ -60,6 +61,17 @@ def read_text(spark: SparkSession, path: str) -> str:
         return stream.readAllBytes().decode()
 
 
+def concatenate(spark: SparkSession, header: str, sources: Iterable[str], target: str) -> None:
+    """Write ``header`` and then the bytes of all ``sources`` to a new file, a buffer at a time."""
+    file_system, location = _locate(spark, target)
+    with closing(file_system.create(location, False)) as joined:
+        joined.write(header.encode())
+        for source in sources:
+            source_system, source_location = _locate(spark, source)
+            with closing(source_system.open(source_location)) as stream:
+                stream.transferTo(joined)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a path that does not exist yet."""
     file_system, location = _locate(spark, target)

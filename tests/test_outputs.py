@@ -50,6 +50,28 @@ def test_a_single_file_lies_at_the_path_itself(spark, tmp_path, large_data_plans
     assert replaced.name.startswith(".result.csv.replaced-")
 
 
+def test_a_single_file_is_sorted_and_formatted_by_several_tasks(spark, tmp_path, large_data_plans):
+    context, result = spark.sparkContext, tmp_path / "result.csv"
+    context.setLocalProperty("spark.jobGroup.id", str(result))
+    try:
+        write_predictions(predictions(spark, 1000), str(result), single_file=True)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    writing = tracker.getJobInfo(max(tracker.getJobIdsForGroup(str(result))))
+    assert tracker.getStageInfo(max(writing.stageIds)).numTasks > 1
+
+    write_predictions(predictions(spark, 1000), str(tmp_path / "parts"))
+    rows = [line for lines in written_lines(tmp_path / "parts") for line in lines[1:]]
+    assert result.read_text().splitlines() == ["id,Demanda_uni_equil", *rows]
+
+
+def test_a_single_file_without_predictions_has_its_header(spark, tmp_path):
+    write_predictions(predictions(spark, 0), str(tmp_path / "result.csv"), single_file=True)
+    assert (tmp_path / "result.csv").read_text() == "id,Demanda_uni_equil\n"
+
+
 def test_a_failing_rerun_leaves_the_earlier_output(spark, tmp_path):
     write_table(spark.range(3), f"{tmp_path}/out")
     with pytest.raises(Exception, match="broken"):
