@@ -10,14 +10,27 @@ from dataclasses import dataclass
 
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
+from pyspark.ml.regression import (
+    DecisionTreeRegressor,
+    GBTRegressor,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.noise import DEFAULT_STRENGTH, jittered
+from shelfcast.models.binned_forest import (
+    ROW_HASH,
+    BinnedExamples,
+    BinnedTree,
+    tree_multipliers,
+    trees_per_pass,
+)
 from shelfcast.operators.encoding import QuantileTargetEncoderModel
 from shelfcast.operators.histograms import labelled
 from shelfcast.scratch import cached, materialize
+from shelfcast.settings import CACHED_FIT_ROWS
 
 LABEL = "label"
 WEIGHT = "weight"
@@ -52,6 +65,16 @@ def pooled_examples(history: DataFrame, encoding: QuantileTargetEncoderModel) ->
     return encoding.transform(pooled).drop(*encoding.getInputCols())
 
 
+def encoded_rows(
+    history: DataFrame, encoding: QuantileTargetEncoderModel, row_key: Sequence[str]
+) -> DataFrame:
+    """The key, the clean features and the label of each labelled row."""
+    target = encoding.getLabelCol()
+    rows = labelled(history, target).select(*row_key, *encoding.getInputCols(), target)
+    label = F.col(target).cast("double").alias(LABEL)
+    return encoding.transform(rows).select(*row_key, *encoding.getOutputCols(), label)
+
+
 @dataclass(frozen=True)
 class Tree:
     """One squared-error regression tree that tries all features at every split."""
@@ -109,7 +132,8 @@ class Forest:
     """The mean of bootstrapped trees, fitted on features blurred by multiplicative noise.
 
     A row's own demand is part of its encoding. The noise keeps the trees from reading it back.
-    A tree that happens to draw no row has no vote.
+    A tree that happens to draw no row has no vote. Beyond ``CACHED_FIT_ROWS`` rows, the trees
+    are grown by ``binned_forest``, with the same settings and with draws of its own.
     """
 
     n_trees: int = 50
@@ -123,19 +147,27 @@ class Forest:
         self, history: DataFrame, encoding: QuantileTargetEncoderModel, row_key: Sequence[str]
     ) -> DataFrame:
         """One example per labelled row, since each row has its own noise and its own draws."""
-        target, features = encoding.getLabelCol(), encoding.getOutputCols()
-        rows = labelled(history, target).select(*row_key, *encoding.getInputCols(), target)
+        rows = encoded_rows(history, encoding, row_key)
+        return self.blurred(rows, encoding.getOutputCols(), row_key, encoding.n_rows)
+
+    def blurred(
+        self, rows: DataFrame, features: Sequence[str], row_key: Sequence[str], n_rows: int
+    ) -> DataFrame:
+        """The examples for ``n_rows`` rows that come from ``encoded_rows``."""
         noisy = {name: jittered(name, row_key, self.noise, self.seed) for name in features}
+        if is_uncached(self, rows, features, n_rows):
+            row_hash = F.xxhash64(F.lit(f"{self.seed}:bootstrap"), *row_key)
+            return rows.withColumns(noisy).select(*features, LABEL, row_hash.alias(ROW_HASH))
 
         # Bootstrap draws follow the order of the rows, so a fixed order lets a lost partition be
         # recomputed with the same draws. Ordering by rough magnitude also makes neighbours take
         # the same way down the trees, which about halves the time of the fit.
         magnitudes = [F.floor(8 * F.log1p(F.abs(name))) for name in reversed(features)]
         return (
-            _deal(encoding.transform(rows), row_key, encoding.n_rows)
+            _deal(rows, row_key, n_rows)
             .withColumns(noisy)
             .sortWithinPartitions(*magnitudes, *row_key)
-            .select(*features, F.col(target).cast("double").alias(LABEL))
+            .select(*features, LABEL)
         )
 
     def fit(self, examples: DataFrame, features: Sequence[str], n_rows: int) -> PipelineModel:
@@ -149,12 +181,28 @@ class Forest:
             seed=self.seed,
         )
         vectors = assembler(features)
+        if is_uncached(self, examples, features, n_rows):
+            binned = BinnedExamples(examples, features, n_rows, self.max_bins, LABEL)
+            multipliers = tree_multipliers(self.n_trees, self.seed)
+            trees = [BinnedTree(self.min_leaf, multiplier) for multiplier in multipliers]
+            binned.grow(trees, self.max_depth)
+            weights = [1.0] * self.n_trees
+            forest = binned.as_model(RandomForestRegressionModel, regressor, trees, weights)
+            return PipelineModel([vectors, forest, _without_empty_trees(forest, binned.table)])
         # MLlib reads its input several times, and the examples should be sorted only once.
         with cached(examples):
             forest = regressor.fit(vectors.transform(examples))
             return PipelineModel([vectors, forest, _without_empty_trees(forest, examples)])
 
 
+def is_uncached(
+    learner: Tree | Forest, rows: DataFrame, features: Sequence[str], n_rows: int
+) -> bool:
+    """Whether ``binned_forest`` grows the trees of ``learner`` on so many rows."""
+    is_large = n_rows > CACHED_FIT_ROWS.of(rows.sparkSession)
+    return is_large and trees_per_pass(len(features), learner.max_depth, learner.max_bins) > 0
+
+
 def _without_empty_trees(forest: Model, examples: DataFrame) -> SQLTransformer:
     """Corrects MLlib's mean, in which a tree without draws votes 0.
 

@@ -17,7 +17,15 @@ from shelfcast.functions.statistics import QUANTILES
 from shelfcast.models.exact_tree import EXACT_TREE
 from shelfcast.models.forecaster import FOREST, TREE, Forecaster, Recipe
 from shelfcast.models.inspection import tree_votes
-from shelfcast.models.learners import FEATURES, PREDICTION, Forest, Tree, pool, pooled_examples
+from shelfcast.models.learners import (
+    FEATURES,
+    PREDICTION,
+    Forest,
+    Tree,
+    encoded_rows,
+    pool,
+    pooled_examples,
+)
 from shelfcast.operators.encoding import (
     LOW_TAIL,
     MATCHED,
@@ -149,11 +157,14 @@ def search_noise(history: DataFrame, percents: Sequence[int] = (0, 15, 30)) -> D
     """The forest's errors for each strength of noise on its training features."""
     training, holdout = split_latest_week(history)
     encoding = QuantileTargetEncoder(statistics=FOREST.statistics).fit(training)
+    features, n_rows = encoding.getOutputCols(), encoding.n_rows
+    rows = materialize(encoded_rows(training, encoding, [ROW_ID]), "examples")
     models = {}
-    # One at a time: a forest fills the cluster by itself, and caches its draws for every row.
+    # One at a time: a forest fills the cluster by itself.
     for percent in percents:
-        recipe = replace(FOREST, learner=Forest(noise=percent / 100))
-        models[percent] = _without_encoding(recipe.fit_with(encoding, training))
+        forest = Forest(noise=percent / 100)
+        examples = forest.blurred(rows, features, [ROW_ID], n_rows)
+        models[percent] = forest.fit(examples, features, n_rows)
     scored, forecasts = _score_each(encoding.transform(holdout), models)
     return aggregate_to_rows(scored, _variant_report("noise_percent", forecasts, encoding))
 
