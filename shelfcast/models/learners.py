@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.ml import Model, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
     DecisionTreeRegressor,
     GBTRegressor,
     RandomForestRegressionModel,
@@ -49,9 +50,10 @@ def assembler(features: Sequence[str]) -> VectorAssembler:
 
 
 def pool(rows: DataFrame, by: Sequence[str], target: str) -> DataFrame:
-    """Per combination of ``by``: its labelled rows as the weight, and their mean as the label."""
+    """Per combination of ``by``: its hash, its labelled rows as weight and their mean as label."""
     pools = labelled(rows, target).groupBy(*by)
-    return materialize(pools.agg(F.count("*").alias(WEIGHT), F.avg(target).alias(LABEL)), "pools")
+    pools = materialize(pools.agg(F.count("*").alias(WEIGHT), F.avg(target).alias(LABEL)), "pools")
+    return pools.withColumn(ROW_HASH, F.xxhash64(*by))
 
 
 def pooled_examples(history: DataFrame, encoding: QuantileTargetEncoderModel) -> DataFrame:
@@ -77,7 +79,10 @@ def encoded_rows(
 
 @dataclass(frozen=True)
 class Tree:
-    """One squared-error regression tree that tries all features at every split."""
+    """One squared-error regression tree that tries all features at every split.
+
+    Beyond ``CACHED_FIT_ROWS`` rows it is grown by ``binned_forest``, with the same settings.
+    """
 
     min_leaf: int = 10
     max_depth: int = 10
@@ -91,6 +96,10 @@ class Tree:
 
     def fit(self, examples: DataFrame, features: Sequence[str], n_rows: int) -> PipelineModel:
         """Fit on pooled ``examples`` that stand for ``n_rows`` rows."""
+        if is_uncached(self, examples, features, n_rows):
+            regressor = self._grow(self._binned(examples, features, n_rows), n_rows)
+            return PipelineModel([assembler(features), regressor])
+        examples = examples.drop(ROW_HASH)
         # MLlib picks its thresholds from a sample. With the examples in a fixed order, that sample
         # does not depend on how the history was stored.
         fingerprint = F.xxhash64(*examples.columns)
@@ -98,6 +107,16 @@ class Tree:
         vectors = assembler(features)
         return PipelineModel([vectors, self._regressor(n_rows).fit(vectors.transform(ordered))])
 
+    def _binned(self, examples: DataFrame, features: Sequence[str], n_rows: int) -> BinnedExamples:
+        identity = [ROW_HASH] if ROW_HASH in examples.columns else examples.columns
+        seeded = examples.withColumn(ROW_HASH, F.xxhash64(F.lit(self.seed), *identity))
+        return BinnedExamples(seeded, features, n_rows, self.max_bins, LABEL, WEIGHT)
+
+    def _grow(self, binned: BinnedExamples, n_rows: int) -> Model:
+        trees = [BinnedTree(self.min_leaf)]
+        binned.grow(trees, self.max_depth)
+        return binned.as_model(DecisionTreeRegressionModel, self._regressor(n_rows), trees)
+
     def _regressor(self, n_rows: int) -> DecisionTreeRegressor:
         return DecisionTreeRegressor(**self._tree_settings(n_rows))
 
@@ -199,6 +218,9 @@ def is_uncached(
     learner: Tree | Forest, rows: DataFrame, features: Sequence[str], n_rows: int
 ) -> bool:
     """Whether ``binned_forest`` grows the trees of ``learner`` on so many rows."""
+    if isinstance(learner, BoostedTrees):
+        # Boosted trees cannot share passes, so they read their examples too often to go uncached.
+        return False
     is_large = n_rows > CACHED_FIT_ROWS.of(rows.sparkSession)
     return is_large and trees_per_pass(len(features), learner.max_depth, learner.max_bins) > 0
 
