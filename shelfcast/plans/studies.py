@@ -35,7 +35,7 @@ from shelfcast.operators.encoding import (
 )
 from shelfcast.operators.reshape import aggregate_to_rows, union_all
 from shelfcast.operators.weeks import dated, list_weeks, split_latest_week
-from shelfcast.schema import DEMAND, ID_COLUMNS, ROW_ID, WEEK
+from shelfcast.schema import CLIENT, DEMAND, ID_COLUMNS, ROW_ID, WEEK
 from shelfcast.scratch import materialize
 
 # Tree fitting alternates between the cluster and short waits, so a few fits overlap well.
@@ -104,7 +104,7 @@ def compare_fallbacks(history: DataFrame) -> DataFrame:
 
 def rolling_backtest(history: DataFrame, recipe: Recipe = TREE) -> DataFrame:
     """For every week but the first, the errors of a model refitted on all weeks before it."""
-    rows = dated(history)
+    rows = _clustered(dated(history))
 
     def test_week(week: int) -> DataFrame:
         forecaster = recipe.fit(rows.where(F.col(WEEK) < week))
@@ -182,6 +182,17 @@ def forest_size_curve(history: DataFrame, sizes: Sequence[int] = (1, 5, 10, 25,
     return aggregate_to_rows(scored, _variant_report("n_trees", forecasts, forecaster.encoding))
 
 
+def _clustered(rows: DataFrame) -> DataFrame:
+    """What a fit needs of ``rows``, written with equal ids side by side.
+
+    Each later count by ids then shrinks before its shuffle, instead of shuffling all rows again.
+    """
+    needed = dict.fromkeys((CLIENT, *ID_COLUMNS, ROW_ID, WEEK, DEMAND))
+    order = [name for name in needed if name != ROW_ID or ROW_ID in rows.columns]
+    in_order = rows.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(in_order, "clustered")
+
+
 def _fit_each(spark: SparkSession, fit: Callable, variants: Iterable) -> dict:
     """``fit`` of each variant, by variant. The fits run as concurrent Spark jobs."""
     with ThreadPoolExecutor(_CONCURRENT_FITS) as executor:

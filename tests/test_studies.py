@@ -1,5 +1,9 @@
 """Held-out studies: the right rows are held out, and the models beat the median on them."""
 
+from unittest import mock
+
+from unittest import mock
+
 import numpy as np
 import pytest
 from pyspark.sql import Row
@@ -116,6 +120,22 @@ def test_one_week_leaves_nothing_to_backtest(tiny_history):
     assert result.dtypes == studies.rolling_backtest(tiny_history).dtypes
 
 
+def test_each_week_is_fitted_on_rows_whose_ids_lie_together(tiny_history):
+    recipe = mock.Mock(wraps=TREE)
+    studies.rolling_backtest(tiny_history.repartitionByRange(8, "row_id"), recipe)
+    (training,) = recipe.fit.call_args.args
+    places = training.select("cliente_id", F.spark_partition_id()).collect()
+    assert len(places) == 4 and len(set(places)) == 3
+
+
+def test_each_week_is_fitted_on_rows_whose_ids_lie_together(tiny_history):
+    recipe = mock.Mock(wraps=TREE)
+    studies.rolling_backtest(tiny_history.repartitionByRange(8, "row_id"), recipe)
+    (training,) = recipe.fit.call_args.args
+    places = training.select("cliente_id", F.spark_partition_id()).collect()
+    assert len(places) == 4 and len(set(places)) == 3
+
+
 def test_leaf_size_search(results, latest):
     rows = by_variant(results[evaluations.leaf_size_search].result(), latest)
     assert set(rows) == {5, 10, 20, 50, 100}
