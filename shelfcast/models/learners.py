@@ -107,6 +107,19 @@ class Tree:
         vectors = assembler(features)
         return PipelineModel([vectors, self._regressor(n_rows).fit(vectors.transform(ordered))])
 
+    def fit_leaf_sizes(
+        self, examples: DataFrame, features: Sequence[str], n_rows: int, sizes: Sequence[int]
+    ) -> dict[int, PipelineModel]:
+        """A single uncached tree per minimum leaf size. All grow in the same passes."""
+        binned = self._binned(examples, features, n_rows)
+        trees, models = [BinnedTree(size) for size in sizes], {}
+        binned.grow(trees, self.max_depth)
+        for size, tree in zip(sizes, trees):
+            settings = Tree(size, self.max_depth, self.max_bins, self.seed)._regressor(n_rows)
+            regressor = binned.as_model(DecisionTreeRegressionModel, settings, [tree])
+            models[size] = PipelineModel([assembler(features), regressor])
+        return models
+
     def _binned(self, examples: DataFrame, features: Sequence[str], n_rows: int) -> BinnedExamples:
         identity = [ROW_HASH] if ROW_HASH in examples.columns else examples.columns
         seeded = examples.withColumn(ROW_HASH, F.xxhash64(F.lit(self.seed), *identity))

@@ -23,6 +23,7 @@ from shelfcast.models.learners import (
     Forest,
     Tree,
     encoded_rows,
+    is_uncached,
     pool,
     pooled_examples,
 )
@@ -123,13 +124,17 @@ def search_leaf_size(history: DataFrame, sizes: Sequence[int] = (5, 10, 20, 50,
     """The tree's errors for each minimum leaf size. Of equally good sizes the greatest is best."""
     training, holdout = split_latest_week(history)
     encoding = QuantileTargetEncoder(statistics=TREE.statistics).fit(training)
-    features = encoding.getOutputCols()
-    examples = materialize(pooled_examples(training, encoding), "examples")
-    models = _fit_each(
-        history.sparkSession,
-        lambda size: Tree(min_leaf=size).fit(examples, features, encoding.n_rows),
-        sorted(sizes, reverse=True),
-    )
+    features, sizes = encoding.getOutputCols(), sorted(sizes, reverse=True)
+    examples = pooled_examples(training, encoding)
+    if is_uncached(Tree(), examples, features, encoding.n_rows):
+        models = Tree().fit_leaf_sizes(examples, features, encoding.n_rows, sizes)
+    else:
+        examples = materialize(examples, "examples")
+        models = _fit_each(
+            history.sparkSession,
+            lambda size: Tree(min_leaf=size).fit(examples, features, encoding.n_rows),
+            sizes,
+        )
     scored, forecasts = _score_each(encoding.transform(holdout), models)
     return aggregate_to_rows(scored, _mark_best(_variant_report("min_leaf", forecasts, encoding)))
 
@@ -209,12 +214,15 @@ def _without_encoding(forecaster: Forecaster) -> PipelineModel:
 
 def _score_each(encoded: DataFrame, models: Mapping) -> tuple[DataFrame, dict]:
     """``encoded`` with a prediction column per model, and those columns by variant."""
-    forecasts = {}
+    forecasts, assembled = {}, None
     for variant, model in models.items():
+        vectors, *stages = model.stages
+        if vectors.getInputCols() != assembled:
+            encoded, assembled = vectors.transform(encoded.drop(FEATURES)), vectors.getInputCols()
         name = f"{PREDICTION}_{len(forecasts)}"
-        encoded = model.transform(encoded).drop(FEATURES).withColumnRenamed(PREDICTION, name)
+        encoded = PipelineModel(stages).transform(encoded).withColumnRenamed(PREDICTION, name)
         forecasts[variant] = F.col(name)
-    return encoded, forecasts
+    return encoded.drop(FEATURES), forecasts
 
 
 def _errors(forecast: Column) -> dict[str, Column]:

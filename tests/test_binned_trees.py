@@ -11,7 +11,7 @@ from shelfcast.operators.encoding import QuantileTargetEncoder
 from shelfcast.scratch import materialize
 from shelfcast.settings import CACHED_FIT_ROWS
 from shelfcast.sources.tables import read_history
-from tests.support import assert_same_rows, configured
+from tests.support import assert_same_rows, configured, executed_plans, plan_nodes
 
 
 @pytest.fixture(scope="module")
@@ -31,3 +31,12 @@ def test_both_plans_fit_the_same_model(spark, training):
     with configured(spark, {CACHED_FIT_ROWS.key: 0}), caching_fit:
         uncached = Tree().fit(*training)
     assert_same_rows(predictions(uncached, training), predictions(Tree().fit(*training), training))
+
+
+def test_leaf_sizes_share_one_pass_per_level(spark, training):
+    with executed_plans(spark) as plans:
+        models = Tree(max_depth=3).fit_leaf_sizes(*training, [400, 20])
+    assert len(plan_nodes(plans, r"MapInArrow .*\[cell#")) == 3
+    for size, model in models.items():
+        alone = Tree(size, max_depth=3).fit(*training)
+        assert_same_rows(predictions(model, training), predictions(alone, training))
