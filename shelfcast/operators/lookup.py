@@ -20,6 +20,11 @@ from shelfcast.settings import BROADCAST_BYTES
 _ROW_OVERHEAD_BYTES = 24
 _FIELD_BYTES = 8
 
+# A bitmap of key hashes is broadcast in pages of so many words, with up to so many bits per key.
+_PAGE_WORDS = 16
+_BITS_PER_KEY = 16
+_MAY_MATCH = "_may_match"
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -108,14 +113,21 @@ def attach(rows: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
 
 def keep_matching(rows: DataFrame, wanted: Lookup, *, unique: bool = False) -> DataFrame:
     """The rows whose key is in ``wanted``. ``unique`` says that no key of ``rows`` can be hot."""
+    if (screened := _screened(rows, wanted)) is not None:
+        rows = screened.where(_MAY_MATCH).select(*rows.columns)
     profile = None if unique else _profile(rows, wanted)
     return _join(rows, wanted, "left_semi", profile).select(*rows.columns)
 
 
 def drop_matching(rows: DataFrame, unwanted: Lookup, *, unique: bool = False) -> DataFrame:
     """The rows whose key is not in ``unwanted``. See ``keep_matching``."""
+    if (screened := _screened(rows, unwanted)) is not None:
+        rows = screened.where(_MAY_MATCH).select(*rows.columns)
     profile = None if unique else _profile(rows, unwanted)
-    return _join(rows, unwanted, "left_anti", profile).select(*rows.columns)
+    kept = _join(rows, unwanted, "left_anti", profile).select(*rows.columns)
+    if screened is None:
+        return kept
+    return kept.union(screened.where(~F.col(_MAY_MATCH)).select(*rows.columns))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -125,6 +137,37 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def _screened(rows: DataFrame, lookup: Lookup) -> DataFrame | None:
+    """``rows`` with ``_MAY_MATCH``, which is false only if their key is not in ``lookup``.
+
+    Keys that are too many to broadcast still fit as one bit per hash, so most rows without a match
+    need no shuffle. Returns None where the keys themselves fit, or not even their bits do.
+    """
+    keys = lookup.table.select(*lookup.keys)
+    if lookup.is_small or rows.isStreaming or keys.dtypes != rows.select(*lookup.keys).dtypes:
+        return None
+    page_bits, page_bytes = 64 * _PAGE_WORDS, _ROW_OVERHEAD_BYTES + _FIELD_BYTES * (_PAGE_WORDS + 4)
+    n_keys = lookup.size_bytes // (_ROW_OVERHEAD_BYTES + _FIELD_BYTES)
+    n_pages = n_keys * _BITS_PER_KEY // page_bits + 1
+    n_pages = min(n_pages, BROADCAST_BYTES.of(rows.sparkSession) // page_bytes)
+    if n_pages * page_bits <= n_keys:
+        return None
+
+    slot = F.pmod(F.xxhash64(*lookup.keys), F.lit(n_pages * page_bits))
+    page, word = f"_slot div {page_bits}", f"int(_slot div 64 % {_PAGE_WORDS})"
+    bit = "shiftleft(1L, int(_slot % 64))"
+    words = [F.expr(f"bit_or(if({word} = {i}, {bit}, 0))") for i in range(_PAGE_WORDS)]
+    slots = keys.select(slot.alias("_slot")).withColumn("_page", F.expr(page))
+    # Slots are far smaller than the half-filled pages that each task would make of them.
+    pages = slots.repartition("_page").groupBy("_page").agg(F.array(*words).alias("_words"))
+    return (
+        rows.withColumn("_slot", slot)
+        .withColumn("_page", F.expr(page))
+        .join(F.broadcast(materialize(pages, "bitmap")), "_page", "left")
+        .withColumn(_MAY_MATCH, F.expr(f"coalesce(_words[{word}] & {bit}, 0) != 0"))
+    )
+
+
 def _profile(rows: DataFrame, lookup: Lookup) -> KeyProfile | None:
     """The size and the hot values of the keys of ``rows``, if the join needs and can have them."""
     if lookup.is_small or (rows.isStreaming and lookup.frequencies is None):
