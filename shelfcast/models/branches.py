@@ -180,18 +180,6 @@ def descend_branch(rows: pa.Table, nodes: pa.Table, features: list[str]) -> pa.T
 
 
 def _leaves_reached(rows: pa.Table, nodes: pa.Table, features: list[str]) -> np.ndarray:
-    paths = nodes["node_path"].to_pylist()
-    index = {path: i for i, path in enumerate(paths)}
-    left, right = (np.array([index.get(path + side, -1) for path in paths]) for side in "LR")
-    feature = nodes["feature"].fill_null(0).to_numpy()
-    threshold = nodes["threshold"].to_numpy()
-    values = np.stack([rows[name].to_numpy() for name in features])
-
-    at = np.full(len(rows), index[min(paths, key=len)])
-    moving = np.flatnonzero(left[at] >= 0)
-    while len(moving):
-        node = at[moving]
-        goes_left = values[feature[node], moving] <= threshold[node]
-        at[moving] = np.where(goes_left, left[node], right[node])
-        moving = moving[left[at[moving]] >= 0]
-    return at
+    top = pc.binary_length(nodes["node_path"]).to_numpy().argmin()
+    values = np.column_stack([rows[name].to_numpy() for name in features])
+    return Splits(nodes).descend(np.full(len(rows), top), values)

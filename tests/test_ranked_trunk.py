@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.models import rank_counts
-from shelfcast.models.branches import NODE_SCHEMA
+from shelfcast.models.branches import NODE_SCHEMA, descend_branch
 from shelfcast.models.exact_tree import EXACT_TREE
 from shelfcast.models.levels import route
 from shelfcast.schema import DEMAND, ID_COLUMNS
@@ -85,3 +85,16 @@ def test_a_task_counts_every_example_however_few_sums_it_may_hold(held_cells):
     sums = pa.Table.from_batches(counts).to_pandas().groupby(keys).sum()
     expected = [("TR", 0, value, 20, 10 * value, 10) for value in np.unique(values[values > 0.1])]
     assert sums.to_records().tolist() == expected
+
+
+def test_a_branch_is_walked_from_its_top_in_any_order_of_nodes():
+    nodes = [
+        {"node_path": "TLRR", "mean": 3.0},
+        {"node_path": "TLL", "mean": 1.0},
+        {"node_path": "TL", "feature": 1, "threshold": 0.5},
+        {"node_path": "TLRL", "mean": 2.0},
+        {"node_path": "TLR", "feature": 0, "threshold": -1.0},
+    ]
+    rows = pa.table({"x": [9.0, -1.0, 0.0], "y": [0.5, 1.0, 1.0]})
+    scored = descend_branch(rows, pa.Table.from_pylist(nodes, NODE_SCHEMA), ["x", "y"])
+    assert scored["prediction"].to_pylist() == [1.0, 2.0, 3.0]
