@@ -6,6 +6,7 @@ this package installed.
 
 import math
 import sys
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -21,6 +22,9 @@ BINS_PER_COLUMN = 8
 # Enough rows to outweigh NumPy's cost per call, and few enough to stay in the CPU cache.
 _BLOCK_ROWS = 60_000
 
+# Counting trees together takes a call per split and bin, which pays from so many trees per split.
+_TREES_PER_SPLIT = 10
+
 # How often a bootstrap draws a row (Poisson with mean 1), for each value of 16 random bits.
 _AT_MOST = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(13)])
 _DRAWS = np.searchsorted(_AT_MOST, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
@@ -54,28 +58,54 @@ def count_bins(
     # As the two parts of a complex number, both sums are added up in one step.
     sums = np.zeros((len(trees), n_features, n_splits * n_bins), dtype=complex)
     cuts = {cut for _, levels in trees for level in levels for cut in level[0].tolist()}
+    # The more rows there are, the further down the trees of a forest agree.
+    alike = defaultdict(list)
+    for number, (multiplier, levels) in enumerate(trees):
+        course = b"".join(part.tobytes() for level in levels for part in level)
+        alike[multiplier is not None, course].append(number)
     for block in in_blocks(batches, _BLOCK_ROWS):
         *packed, labels, weighting = (column.to_numpy() for column in block.columns)
         bins = [byte for own in packed for byte in own.view(np.uint8).reshape(len(own), -1).T]
         bins = [np.ascontiguousarray(own) for own in bins[:n_features]]
         descent = _Descent(bins, cuts, n_bins)
         once = 1 + 1j * labels
-        for tree_sums, (multiplier, levels) in zip(sums, trees):
-            rows, place = descent.smaller_sides(levels)
-            n = weighting.take(rows)
-            if multiplier is not None:
-                n = draws(n, multiplier)
-                drawn = np.flatnonzero(n > 0)
-                rows, n = rows.take(drawn), n.take(drawn)
-            amounts = once.take(rows) * n
-            first_cell = place.take(rows).astype(np.intp) * n_bins
-            for feature_sums, own in zip(tree_sums, bins):
-                np.add.at(feature_sums, first_cell + own.take(rows), amounts)
+        for (is_drawn, _), numbers in alike.items():
+            rows, place = descent.smaller_sides(trees[numbers[0]][1])
+            weights = weighting.take(rows)
+            if is_drawn and len(numbers) >= _TREES_PER_SPLIT * n_splits:
+                n = np.array([draws(weights, trees[number][0]) for number in numbers]).T.copy()
+                first_cell, amounts = place.take(rows).astype(np.intp) * n_bins, once.take(rows)
+                for feature, own in enumerate(bins):
+                    cells = first_cell + own.take(rows)
+                    sums[numbers, feature] += _sum_together(cells, n, amounts, sums.shape[2])
+                continue
+            for number in numbers:
+                counted, n = rows, weights
+                if is_drawn:
+                    n = draws(weights, trees[number][0])
+                    drawn = np.flatnonzero(n > 0)
+                    counted, n = rows.take(drawn), n.take(drawn)
+                amounts = once.take(counted) * n
+                first_cell = place.take(counted).astype(np.intp) * n_bins
+                for feature_sums, own in zip(sums[number], bins):
+                    np.add.at(feature_sums, first_cell + own.take(counted), amounts)
     cells = np.flatnonzero(sums.real)
     filled = sums.take(cells)
     yield pa.record_batch([cells, filled.real, filled.imag], names=["cell", "n", "labels"])
 
 
+def _sum_together(cells: np.ndarray, n: np.ndarray, once: np.ndarray, n_cells: int) -> np.ndarray:
+    """The sums per tree and cell of rows that count ``once`` for each of a tree's ``n`` draws."""
+    order = cells.astype(np.min_scalar_type(n_cells)).argsort(kind="stable")
+    n, parts = n.take(order, axis=0), once.take(order).view(float).reshape(-1, 2)
+    sizes = np.bincount(cells, minlength=n_cells)
+    ends, sums = sizes.cumsum(), np.zeros((n_cells, n.shape[1], 2))
+    for cell in np.flatnonzero(sizes):
+        own = slice(ends[cell] - sizes[cell], ends[cell])
+        sums[cell] = n[own].astype(float).T @ parts[own]
+    return sums.view(complex)[..., 0].T
+
+
 class _Descent:
     """Sends a block of rows down trees. Sets of rows are bit masks, so 64 rows move in one step.
 
