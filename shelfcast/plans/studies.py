@@ -178,12 +178,15 @@ def forest_size_curve(history: DataFrame, sizes: Sequence[int] = (1, 5, 10, 25,
     """The errors of the first so many trees of one forest, which is fitted only once."""
     training, holdout = split_latest_week(history)
     forecaster = replace(FOREST, learner=Forest(n_trees=max(sizes))).fit(training)
-    scored = tree_votes(forecaster, holdout)
+    scored, median = tree_votes(forecaster, holdout), forecaster.encoding.overall("median")
     forecasts = {}
+    # As columns, the votes and their mean are worked out once per row and not once per mention.
     for size in sizes:
-        votes = F.array_compact(F.slice("votes", 1, size))
+        votes, name = f"votes_{size}", f"{PREDICTION}_{size}"
         mean = F.try_divide(F.aggregate(votes, F.lit(0.0), lambda a, b: a + b), F.size(votes))
-        forecasts[size] = F.coalesce(mean, F.lit(forecaster.encoding.overall("median")))
+        scored = scored.withColumn(votes, F.array_compact(F.slice("votes", 1, size)))
+        scored = scored.withColumn(name, F.coalesce(mean, F.lit(median)))
+        forecasts[size] = F.col(name)
     return aggregate_to_rows(scored, _variant_report("n_trees", forecasts, forecaster.encoding))
 
 

@@ -100,3 +100,11 @@ def test_a_stored_forest_predicts_the_mean_of_its_votes(spark, small_dir, forest
     votes = rows_of(tree_votes(forest, requests).select("id", "votes"))
     predicted = rows_of(Forecaster.load(f"{tmp_path}/model").forecast(requests))
     assert predicted == [(i, pytest.approx(np.mean(own))) for i, own in votes]
+
+
+def test_the_size_curve_averages_the_votes_once_per_size(tiny_history):
+    with mock.patch.object(studies, "Forest", lambda n_trees: Forest(n_trees, max_depth=1)):
+        curve = studies.forest_size_curve(tiny_history, (1, 3))
+    assert [row[:2] for row in rows_of(curve)] == [(1, 4), (3, 4)]
+    plan = curve._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("aggregate(") == plan.count("slice(") == 2
