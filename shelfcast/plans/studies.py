@@ -49,14 +49,14 @@ _BACKTEST_SCHEMA = (
 
 def holdout_forecast(history: DataFrame, recipe: Recipe) -> DataFrame:
     """The actual and the predicted demand of each row of the latest week."""
-    training, holdout = split_latest_week(history)
+    training, holdout = _split(history)
     scored = recipe.fit(training).transform(holdout)
     return scored.select(ROW_ID, DEMAND, PREDICTION).toDF(ROW_ID, "actual", "predicted")
 
 
 def compare_models(history: DataFrame) -> DataFrame:
     """The errors of two constant forecasts, two trees and the forest on the latest week."""
-    training, holdout = split_latest_week(history)
+    training, holdout = _split(history)
     recipes = {"forest": FOREST, "quantile_tree": Recipe(QUANTILES, Tree()), "tree": TREE}
     encoding = QuantileTargetEncoder(statistics=(*QUANTILES, "range")).fit(training)
     models = _fit_each(
@@ -76,7 +76,7 @@ def compare_models(history: DataFrame) -> DataFrame:
 
 def compare_trees(history: DataFrame) -> DataFrame:
     """The errors of the binned, depth-limited tree and of the exact tree, on the same features."""
-    training, holdout = split_latest_week(history)
+    training, holdout = _split(history)
     exact = EXACT_TREE.fit(training)
     scored = {
         "binned": TREE.fit_with(exact.encoding, training).transform(holdout),
@@ -90,7 +90,7 @@ def compare_trees(history: DataFrame) -> DataFrame:
 
 def compare_fallbacks(history: DataFrame) -> DataFrame:
     """The quantile tree's errors under each fallback, on the rows that have a null or new id."""
-    training, holdout = split_latest_week(history)
+    training, holdout = _split(history)
     encoding = QuantileTargetEncoder(statistics=QUANTILES, fallback=NO_FALLBACK).fit(training)
     has_gap = F.greatest(*[F.isnull(f"{key}_median") for key in ID_COLUMNS])
     cold_rows = encoding.transform(holdout).where(has_gap).select(*holdout.columns)
@@ -122,7 +122,7 @@ def rolling_backtest(history: DataFrame, recipe: Recipe = TREE) -> DataFrame:
 
 def search_leaf_size(history: DataFrame, sizes: Sequence[int] = (5, 10, 20, 50, 100)) -> DataFrame:
     """The tree's errors for each minimum leaf size. Of equally good sizes the greatest is best."""
-    training, holdout = split_latest_week(history)
+    training, holdout = _split(history)
     encoding = QuantileTargetEncoder(statistics=TREE.statistics).fit(training)
     features, sizes = encoding.getOutputCols(), sorted(sizes, reverse=True)
     examples = pooled_examples(training, encoding)
@@ -141,7 +141,7 @@ def search_leaf_size(history: DataFrame, sizes: Sequence[int] = (5, 10, 20, 50,
 
 def ablate_features(history: DataFrame) -> DataFrame:
     """The errors of a tree on all five medians, without each of them, and with the week added."""
-    training, holdout = split_latest_week(history)
+    training, holdout = _split(history)
     encoding = QuantileTargetEncoder().fit(training)
     medians = dict(zip(ID_COLUMNS, encoding.getOutputCols()))
     feature_sets = {"all": list(medians.values()), f"with_{WEEK}": [*medians.values(), WEEK]}
@@ -160,7 +160,7 @@ def ablate_features(history: DataFrame) -> DataFrame:
 
 def search_noise(history: DataFrame, percents: Sequence[int] = (0, 15, 30)) -> DataFrame:
     """The forest's errors for each strength of noise on its training features."""
-    training, holdout = split_latest_week(history)
+    training, holdout = _split(history)
     encoding = QuantileTargetEncoder(statistics=FOREST.statistics).fit(training)
     features, n_rows = encoding.getOutputCols(), encoding.n_rows
     rows = materialize(encoded_rows(training, encoding, [ROW_ID]), "examples")
@@ -176,7 +176,7 @@ def search_noise(history: DataFrame, percents: Sequence[int] = (0, 15, 30)) -> D
 
 def forest_size_curve(history: DataFrame, sizes: Sequence[int] = (1, 5, 10, 25, 50)) -> DataFrame:
     """The errors of the first so many trees of one forest, which is fitted only once."""
-    training, holdout = split_latest_week(history)
+    training, holdout = _split(history)
     forecaster = replace(FOREST, learner=Forest(n_trees=max(sizes))).fit(training)
     scored, median = tree_votes(forecaster, holdout), forecaster.encoding.overall("median")
     forecasts = {}
@@ -190,6 +190,15 @@ def forest_size_curve(history: DataFrame, sizes: Sequence[int] = (1, 5, 10, 25,
     return aggregate_to_rows(scored, _variant_report("n_trees", forecasts, forecaster.encoding))
 
 
+def _split(history: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The training rows, and the latest week dealt evenly over all cores.
+
+    A history is usually stored week by week, so one task or a few would score that whole week.
+    """
+    training, holdout = split_latest_week(history)
+    return training, holdout.repartition(history.sparkSession.sparkContext.defaultParallelism)
+
+
 def _clustered(rows: DataFrame) -> DataFrame:
     """What a fit needs of ``rows``, written with equal ids side by side.
 

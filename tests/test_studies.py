@@ -170,3 +170,10 @@ def test_ablation(results, latest):
     assert set(rows) == {"all", "with_semana", *[f"without_{key}" for key in ID_COLUMNS]}
     assert rows["all"].mae <= 0.7 * latest["baseline_mae"]
     assert rows["all"].mae < rows["without_producto_id"].mae
+
+
+def test_a_week_that_is_stored_in_one_piece_is_scored_by_all_cores(spark, small_dir):
+    scored = studies.holdout_forecast(read_history(spark, small_dir).coalesce(1), TREE)
+    sizes = [n for _, n in scored.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == spark.sparkContext.defaultParallelism
+    assert max(sizes) - min(sizes) <= 1
