@@ -98,3 +98,20 @@ def test_a_branch_is_walked_from_its_top_in_any_order_of_nodes():
     rows = pa.table({"x": [9.0, -1.0, 0.0], "y": [0.5, 1.0, 1.0]})
     scored = descend_branch(rows, pa.Table.from_pylist(nodes, NODE_SCHEMA), ["x", "y"])
     assert scored["prediction"].to_pylist() == [1.0, 2.0, 3.0]
+
+
+def test_every_level_reads_its_examples_in_blocks(fitted):
+    _, plans = fitted
+    passes = plan_nodes(plans, r"MapInArrow .*\[node_path#\d+, feature#")
+    assert passes and all("(block#" in line for line in passes)
+
+
+def test_a_large_node_is_added_up_over_all_its_slices():
+    values = np.arange(3 * rank_counts._SLICE_ROWS + 3) % 3.0
+    ranks = rank_counts.Ranks({"x": np.unique(values)})
+    rows = pa.record_batch({"x": values, "n": np.full(len(values), 2), "labels": values})
+    trunk = ranks.splits(pa.Table.from_pylist([{"node_path": "T"}], NODE_SCHEMA))
+    (counts,) = ranks.count(iter([ranks.pack(rows)]), trunk, ["T"])
+    size = len(values) // 3
+    expected = [("T", 0, value, 2 * size, value * size, size) for value in range(3)]
+    assert [tuple(row.values()) for row in counts.to_pylist()] == expected
