@@ -9,6 +9,7 @@ from tests.support import configured, executed_plans, plan_nodes
 
 QUERIES = [
     forecasts.saved_model_batch_predict,
+    forecasts.random_forest_fit,
 ]
 
 
