@@ -3,13 +3,14 @@
 import pytest
 
 from shelfcast.models.forecaster import FOREST
-from shelfcast.queries import forecasts
+from shelfcast.queries import forecasts, raw_files
 from shelfcast.settings import CACHED_FIT_ROWS
 from tests.support import configured, executed_plans, plan_nodes
 
 QUERIES = [
     forecasts.saved_model_batch_predict,
     forecasts.random_forest_fit,
+    raw_files.forest_forecast_job,
 ]
 
 
