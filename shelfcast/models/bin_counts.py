@@ -13,13 +13,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-from shelfcast.models.blocks import BLOCK_ROWS, in_blocks
-
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A bin is one byte, and those of eight features travel as one integer.
+# A bin is one byte.
 MAX_BINS = 256
-BINS_PER_COLUMN = 8
 
 # Counting trees together takes a call per split and bin, which pays from so many trees per split.
 _TREES_PER_SPLIT = 10
@@ -31,17 +28,37 @@ _DRAWS = np.searchsorted(_AT_MOST, (np.arange(2**16) + 0.5) / 2**16).astype(np.u
 
 def draws(row_hashes: np.ndarray, multiplier: np.uint64) -> np.ndarray:
     """How often the tree with this random, odd ``multiplier`` draws each row."""
-    return _DRAWS.take((row_hashes.view(np.uint64) * multiplier >> np.uint64(48)).view(np.int64))
+    bits = row_hashes.astype(np.int64, copy=False).view(np.uint64) * multiplier
+    return _DRAWS.take((bits >> np.uint64(48)).view(np.int64))
+
+
+def to_bins(
+    rows: pa.Table | pa.RecordBatch, thresholds: Sequence, names: list[str]
+) -> pa.RecordBatch:
+    """Replace the leading columns by a struct of their bins, and narrow the others without loss."""
+    columns = [column.to_numpy() for column in rows.columns]
+    bins = list(map(_bins, columns, thresholds))
+    struct = pa.StructArray.from_arrays(bins, [str(feature) for feature in range(len(bins))])
+    return pa.record_batch([struct, *map(_narrowed, columns[len(bins) :])], names)
+
+
+def _bins(values: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    """The number of ``thresholds`` below each value. All values halve their range in one step."""
+    padded = np.full(MAX_BINS, np.inf)
+    padded[: len(thresholds)] = thresholds
+    bins = np.zeros(len(values), dtype=np.uint8)
+    for bit in reversed(range(len(thresholds).bit_length())):
+        bins += ~(values <= padded[2**bit - 1 :].take(bins)) * np.uint8(2**bit)
+    return bins.clip(max=len(thresholds))
 
 
-def to_bins(batch: pa.RecordBatch, thresholds: Sequence, names: list[str]) -> pa.RecordBatch:
-    """Replace the leading columns by their bins: the number of ``thresholds`` below each value."""
-    n_columns = math.ceil(len(thresholds) / BINS_PER_COLUMN)
-    bins = np.zeros((n_columns, len(batch), BINS_PER_COLUMN), dtype=np.uint8)
-    for feature, own in enumerate(thresholds):
-        column, byte = divmod(feature, BINS_PER_COLUMN)
-        bins[column, :, byte] = np.searchsorted(own, batch.column(feature).to_numpy())
-    return pa.record_batch([*bins.view(np.int64)[..., 0], *batch.columns[len(thresholds) :]], names)
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    for kind in (np.int8, np.int16, np.int32):
+        with np.errstate(invalid="ignore"):
+            narrow = values.astype(kind)
+        if np.array_equal(narrow, values):
+            return narrow
+    return values
 
 
 def summarize_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,12 +87,11 @@ def count_bins(
     for number, (multiplier, levels) in enumerate(trees):
         course = b"".join(part.tobytes() for level in levels for part in level)
         alike[multiplier is not None, course].append(number)
-    for block in in_blocks(batches, BLOCK_ROWS):
-        *packed, labels, weighting = (column.to_numpy() for column in block.columns)
-        bins = [byte for own in packed for byte in own.view(np.uint8).reshape(len(own), -1).T]
-        bins = [np.ascontiguousarray(own) for own in bins[:n_features]]
+    for block in batches:
+        bins = [own.to_numpy() for own in block.column(0).flatten()]
+        labels, weighting = (column.to_numpy() for column in block.columns[1:])
         descent = _Descent(bins, cuts, n_bins)
-        once = 1 + 1j * labels
+        once = 1 + 1j * labels.astype(float)
         for (is_drawn, _), numbers in alike.items():
             rows, place = descent.smaller_sides(trees[numbers[0]][1])
             weights = weighting.take(rows)

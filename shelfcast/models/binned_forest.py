@@ -18,14 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from shelfcast.models.bin_counts import (
-    BINS_PER_COLUMN,
-    MAX_BINS,
-    count_bins,
-    summarize_labels,
-    to_bins,
-)
-from shelfcast.models.blocks import Blocks
+from shelfcast.models.bin_counts import MAX_BINS, count_bins, summarize_labels, to_bins
+from shelfcast.models.blocks import BLOCK_ROWS, Blocks, in_blocks
 from shelfcast.models.branches import MIN_FALL, TIE_TOLERANCE
 from shelfcast.scratch import scratch_path
 
@@ -137,16 +131,20 @@ class BinnedExamples:
         self._n_bins = n_bins
 
         rows = examples.select(*features, label, weight or ROW_HASH)
-        packed = range(math.ceil(len(features) / BINS_PER_COLUMN))
-        names = [*[f"bins_{i}" for i in packed], *rows.columns[-2:]]
+        names = ["bins", *rows.columns[-2:]]
+        # Bins and hashes hardly shrink, and every level would pay for unpacking them.
         self.blocks = Blocks.write(
-            rows, lambda part: (to_bins(batch, thresholds, names) for batch in part)
+            rows,
+            lambda part: (to_bins(own, thresholds, names) for own in in_blocks(part, BLOCK_ROWS)),
+            compression="none",
         )
 
     def label_summary(self) -> tuple[float, float, float]:
         """The least, the mean and the greatest label of the examples."""
         parts = self.blocks.scan(summarize_labels, "low double, high double, total double, n long")
-        return tuple(parts.agg(F.min("low"), F.sum("total") / F.sum("n"), F.max("high")).first())
+        summary = parts.agg(F.min("low"), F.sum("total") / F.sum("n"), F.max("high"))
+        with self.blocks.one_by_one():
+            return tuple(summary.first())
 
     def grow(self, trees: Sequence[BinnedTree], max_depth: int) -> None:
         """Grow ``trees`` on all examples, as many as fit in the same passes."""
@@ -164,7 +162,8 @@ class BinnedExamples:
         counts = self.blocks.scan(
             lambda part: count_bins(part, splits, shape), "cell long, n double, labels double"
         )
-        totals = counts.groupBy("cell").agg(F.sum("n"), F.sum("labels")).toArrow()
+        with self.blocks.one_by_one():
+            totals = counts.groupBy("cell").agg(F.sum("n"), F.sum("labels")).toArrow()
         cells, n, labels = map(np.array, totals.columns)
         sums = np.zeros(shape, dtype=complex)
         sums.put(cells, n + 1j * labels)

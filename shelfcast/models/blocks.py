@@ -9,6 +9,7 @@ this package installed.
 
 import sys
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast.scratch import materialize
+from shelfcast.settings import overridden
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -34,6 +36,15 @@ _SMALL_ROW_GROUPS = {
     "parquet.enable.dictionary": "false",
 }
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+# Under a limit in bytes, Spark measures a batch anew for every row. Numbers need only be counted.
+_COUNTED_BATCHES = {_BATCH_ROWS: 10_000, _BATCH_BYTES: 2**31 - 1}
+
+# A batch of many blocks outgrows the CPU cache, and Python waits while it is filled.
+_SMALL_BATCHES = {_BATCH_BYTES: 512 * 1024}
+
 # Each task hands on sums of its own, so their number follows the cores and not the examples.
 _TASKS_PER_CORE = 4
 
@@ -45,14 +56,21 @@ class Blocks:
     table: DataFrame
 
     @classmethod
-    def write(cls, rows: DataFrame, convert: Callable[[Batches], Batches]) -> "Blocks":
-        """The examples that ``convert`` makes of each partition of ``rows``."""
-        blocks = rows.mapInArrow(lambda part: _packed(convert(part)), "block binary, n_rows long")
-        return cls(materialize(blocks, "blocks", options=_SMALL_ROW_GROUPS))
+    def write(
+        cls, rows: DataFrame, convert: Callable[[Batches], Batches], compression: str = "snappy"
+    ) -> "Blocks":
+        """The examples that ``convert`` makes of each partition of ``rows``, which hold numbers."""
+        with overridden(rows.sparkSession, _COUNTED_BATCHES):
+            return cls(_written(rows, convert, compression))
 
     def rewrite(self, convert: Callable[[Batches], Batches]) -> "Blocks":
         """The examples that ``convert`` makes of these."""
-        return self.write(self.table, lambda part: convert(_unpacked(part)))
+        with self.one_by_one():
+            return Blocks(_written(self.table, lambda part: convert(_unpacked(part)), "snappy"))
+
+    def one_by_one(self) -> AbstractContextManager:
+        """Scans that run in this context hand each full block to Python as soon as it is read."""
+        return overridden(self.table.sparkSession, _SMALL_BATCHES)
 
     def scan(self, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
         """As ``DataFrame.mapInArrow`` on the examples."""
@@ -75,6 +93,11 @@ def in_blocks(batches: Batches, n_rows: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(block)
 
 
+def _written(rows: DataFrame, convert: Callable[[Batches], Batches], compression: str) -> DataFrame:
+    blocks = rows.mapInArrow(lambda part: _packed(convert(part)), "block binary, n_rows long")
+    return materialize(blocks, "blocks", compression, _SMALL_ROW_GROUPS)
+
+
 def _packed(batches: Batches) -> Batches:
     for block in in_blocks(batches, BLOCK_ROWS):
         sink = pa.BufferOutputStream()

@@ -4,10 +4,15 @@ A limit chooses between two plans with the same result; it never drops a row. Ea
 overridden in the Spark session under its key.
 """
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
+_overriding = RLock()
+
 
 @dataclass(frozen=True)
 class Setting:
@@ -20,6 +25,23 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
+@contextmanager
+def overridden(spark: SparkSession, values: Mapping[str, int]) -> Iterator[None]:
+    """Set ``values`` in the session for a block. Threads take turns, so all are restored."""
+    with _overriding:
+        before = {key: spark.conf.get(key, None) for key in values}
+        try:
+            for key, value in values.items():
+                spark.conf.set(key, str(value))
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
 # A lookup table of at most this many bytes is broadcast; a larger one is joined with salting.
 BROADCAST_BYTES = Setting("spark.shelfcast.broadcastBytes", 64 * 1024 * 1024)
 

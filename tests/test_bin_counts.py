@@ -30,3 +30,11 @@ def test_alike_trees_share_their_work_and_keep_their_own_sums(cuts):
     with mock.patch.object(bin_counts, "_sum_together", wraps=bin_counts._sum_together) as shared:
         np.testing.assert_array_equal(count(trees), np.vstack([count([tree]) for tree in trees]))
     assert shared.call_count == 2
+
+
+@pytest.mark.parametrize("n_thresholds", [0, 1, 2, 63, 64, 200, 255])
+def test_a_bin_is_the_number_of_thresholds_below_the_value(n_thresholds):
+    thresholds = np.arange(n_thresholds, dtype=float)
+    values = np.append(np.arange(-2, 260, 0.5), [-np.inf, np.inf, np.nan])
+    binned = bin_counts.to_bins(pa.table({"x": values}), [thresholds], ["bins"])
+    np.testing.assert_array_equal(binned["bins"].field(0), np.searchsorted(thresholds, values))

@@ -1,10 +1,13 @@
 """Examples reach Python in blocks of many rows, each example exactly once."""
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+from pyspark.sql import functions as F
 
 from shelfcast.models.binned_forest import BinnedExamples
 from shelfcast.models.blocks import BLOCK_ROWS, Blocks
+from tests.support import configured, rows_of
 
 N_ROWS = 2 * BLOCK_ROWS + 7
 
@@ -32,3 +35,31 @@ def test_blocks_are_rewritten_with_the_rows_that_remain(blocks, n_kept):
 def test_labels_are_summarized_over_all_blocks(spark):
     rows = spark.range(0, 101, 1, 3).selectExpr("id / 2 AS x", "id - 1D AS y", "id AS row_hash")
     assert BinnedExamples(rows, ["x"], 101, 8, "y").label_summary() == (-1, 49, 99)
+
+
+def test_a_binned_row_takes_a_byte_per_feature(spark):
+    features = {f"x{i}": F.rand(i) for i in range(5)}
+    rows = spark.range(0, N_ROWS, 1, 1).selectExpr("id % 900D AS y", "xxhash64(id) AS row_hash")
+    binned = BinnedExamples(rows.withColumns(features), list(features), N_ROWS, 64, "y")
+    assert binned.blocks.count() == N_ROWS
+    assert binned.blocks.table.agg(F.sum(F.length("block"))).first()[0] < 16 * N_ROWS
+
+
+@pytest.mark.parametrize("last", [128.0, -40_000.0, 0.1, 2.0**53 + 2])
+def test_each_block_keeps_its_labels_exactly(spark, last):
+    label = F.when(F.col("id") == N_ROWS - 1, last).otherwise(0.0).alias("y")
+    rows = spark.range(0, N_ROWS, 1, 1).select("id", label, F.col("id").alias("row_hash"))
+    summary = BinnedExamples(rows, ["id"], N_ROWS, 8, "y").label_summary()
+    assert summary == (min(last, 0), last / N_ROWS, max(last, 0))
+
+
+def test_blocks_reach_python_one_by_one_and_the_session_is_left_as_it_was(spark):
+    def sizes(part):
+        return (pa.record_batch([[len(batch)]], ["n"]) for batch in part)
+
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 777}):
+        before = spark.conf.getAll
+        wide = Blocks.write(spark.range(0, N_ROWS, 1, 1).selectExpr("id", "-id AS other"), iter)
+        with wide.one_by_one():
+            assert rows_of(wide.table.mapInArrow(sizes, "n long")) == [(1,)] * 3
+        assert spark.conf.getAll == before
