@@ -72,9 +72,15 @@ def category_counts(
 
 def has_many_values(rows: DataFrame, *columns: str) -> bool:
     """Whether ``columns`` have more distinct combinations than one task should rank."""
+    limit = VALUES_PER_TASK.of(rows.sparkSession)
+    if len(columns) == 1 and isinstance(rows.select(*columns).schema[0].dataType, T.IntegralType):
+        # A short range of whole numbers settles it, at a fraction of the cost of a sketch.
+        low, high = rows.agg(F.min(*columns), F.max(*columns)).first()
+        if low is None or high - low < limit:
+            return False
     combination = F.xxhash64(*columns) if len(columns) > 1 else columns[0]
     (distinct,) = rows.agg(F.approx_count_distinct(combination)).first()
-    return distinct > VALUES_PER_TASK.of(rows.sparkSession)
+    return distinct > limit
 
 
 def aggregate_ranked(
