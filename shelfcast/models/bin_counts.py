@@ -70,18 +70,25 @@ def summarize_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def count_bins(
-    batches: Iterator[pa.RecordBatch], trees: Sequence[tuple], shape: tuple[int, int, int, int]
+    batches: Iterator[pa.RecordBatch],
+    trees: Sequence[tuple],
+    shape: tuple[int, int, int, int],
+    earlier: Sequence[tuple] = (),
 ) -> Iterator[pa.RecordBatch]:
     """The weight ``n`` and the sum of ``labels`` per ``cell`` of (tree, feature, split, bin).
 
     Only the smaller side of each split in a tree's last level is counted, or else its root. A tree
     is its multiplier and its levels. Rows have their bins, their label and then their hash or, for
     trees without a multiplier, their weight.
+
+    In boosting, each ``earlier`` tree is what its leaves add to a prediction, and its levels. A
+    label is then replaced by the downward slope of its squared error.
     """
     _, n_features, n_splits, n_bins = shape
     # As the two parts of a complex number, both sums are added up in one step.
     sums = np.zeros((len(trees), n_features, n_splits * n_bins), dtype=complex)
-    cuts = {cut for _, levels in trees for level in levels for cut in level[0].tolist()}
+    walked = [level for _, levels in (*trees, *earlier) for level in levels]
+    cuts = {cut for level in walked for cut in level[0].tolist()}
     # The more rows there are, the further down the trees of a forest agree.
     alike = defaultdict(list)
     for number, (multiplier, levels) in enumerate(trees):
@@ -91,6 +98,11 @@ def count_bins(
         bins = [own.to_numpy() for own in block.column(0).flatten()]
         labels, weighting = (column.to_numpy() for column in block.columns[1:])
         descent = _Descent(bins, cuts, n_bins)
+        if earlier:
+            predicted = np.zeros(len(labels))
+            for shares, levels in earlier:
+                predicted += shares.take(descent.through(levels)[0])
+            labels = 2 * (labels - predicted)
         once = 1 + 1j * labels.astype(float)
         for (is_drawn, _), numbers in alike.items():
             rows, place = descent.smaller_sides(trees[numbers[0]][1])

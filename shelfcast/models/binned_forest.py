@@ -28,6 +28,9 @@ ROW_HASH = "row_hash"
 # The most sums that a task or the driver holds in a pass. Further trees wait for the next one.
 _CELLS_PER_PASS = 2**22
 
+# So many sums of all tasks together go straight to the driver, which saves a pass its shuffle.
+_UNSHUFFLED_CELLS = 2**20
+
 # As in MLlib, candidate thresholds are quantiles of about so many rows. All rows choose among them.
 _THRESHOLD_ROWS = 10_000
 
@@ -87,6 +90,11 @@ class BinnedTree:
         self._totals.append(np.hstack([left, totals - left]))
         return sums
 
+    def means(self, depth: int) -> np.ndarray:
+        """The mean label of each node that lies below ``depth`` levels."""
+        totals = self._totals[depth]
+        return totals.imag / totals.real.clip(min=1)
+
     def nodes(self, thresholds: dict[int, tuple[int, float]], max_depth: int) -> list[tuple]:
         """The nodes in MLlib's saved form, given the feature and the threshold of each cut.
 
@@ -111,7 +119,8 @@ class BinnedTree:
 class BinnedExamples:
     """Examples that have a ``ROW_HASH`` and stand for ``n_rows`` rows, written as their bins.
 
-    With a ``weight`` column they serve plain trees, and without one bootstrapped trees.
+    With a ``weight`` column they serve plain and boosted trees, and without one bootstrapped trees.
+    Weighted examples need no hash if their ``thresholds`` are given.
     """
 
     def __init__(
@@ -122,13 +131,11 @@ class BinnedExamples:
         n_bins: int,
         label: str,
         weight: str | None = None,
+        thresholds: Sequence[np.ndarray] | None = None,
     ):
-        one_in = F.lit(max(n_rows // max(_THRESHOLD_ROWS, n_bins**2), 1))
-        n = F.col(weight) if weight else F.lit(1)
-        sample = examples.where(F.pmod(ROW_HASH, one_in) < n).groupBy(*features)
-        *values, weights = map(np.array, sample.agg(F.sum(F.greatest(n, one_in))).toArrow().columns)
-        self.thresholds = thresholds = [_even_cuts(own, weights, n_bins) for own in values]
-        self._n_bins = n_bins
+        thresholds = thresholds or _hashed_thresholds(examples, features, n_rows, n_bins, weight)
+        self.thresholds = thresholds
+        self._n_bins = max(n_bins, *[len(own) + 1 for own in thresholds])
 
         rows = examples.select(*features, label, weight or ROW_HASH)
         names = ["bins", *rows.columns[-2:]]
@@ -146,27 +153,43 @@ class BinnedExamples:
         with self.blocks.one_by_one():
             return tuple(summary.first())
 
-    def grow(self, trees: Sequence[BinnedTree], max_depth: int) -> None:
-        """Grow ``trees`` on all examples, as many as fit in the same passes."""
-        per_pass = trees_per_pass(len(self.thresholds), max_depth, self._n_bins)
+    def grow(
+        self, trees: Sequence[BinnedTree], max_depth: int, earlier: Sequence[tuple] = ()
+    ) -> None:
+        """Grow ``trees`` on all examples, as many as fit in the same passes. See ``count_bins``."""
+        per_pass = max(trees_per_pass(len(self.thresholds), max_depth, self._n_bins), 1)
         for first in range(0, len(trees), per_pass):
             group = trees[first : first + per_pass]
             sums = [None] * len(group)
             for depth in range(max(max_depth, 1)):
-                counted = self._count(group, 2 ** max(depth - 1, 0))
+                counted = self._count(group, 2 ** max(depth - 1, 0), earlier)
                 sums = list(map(BinnedTree.split_level, group, sums, counted))
 
-    def _count(self, trees: Sequence[BinnedTree], n_splits: int) -> np.ndarray:
+    def boost(self, trees: Sequence[BinnedTree], max_depth: int, weights: Sequence[float]) -> None:
+        """Grow each of ``trees`` on the errors that the weighted sum of those before it leaves.
+
+        Every pass works the errors out anew, so the examples are never written again.
+        """
+        earlier = []
+        for tree, weight in zip(trees, weights):
+            self.grow([tree], max_depth, earlier)
+            earlier.append((weight * tree.means(max_depth), tree.levels[:max_depth]))
+
+    def _count(
+        self, trees: Sequence[BinnedTree], n_splits: int, earlier: Sequence[tuple]
+    ) -> np.ndarray:
         shape = (len(trees), len(self.thresholds), n_splits, self._n_bins)
         splits = [(tree.multiplier, tree.levels) for tree in trees]
         counts = self.blocks.scan(
-            lambda part: count_bins(part, splits, shape), "cell long, n double, labels double"
+            lambda part: count_bins(part, splits, shape, earlier),
+            "cell long, n double, labels double",
         )
+        if math.prod(shape) * self.blocks.max_tasks > _UNSHUFFLED_CELLS:
+            counts = counts.groupBy("cell").agg(F.sum("n"), F.sum("labels"))
         with self.blocks.one_by_one():
-            totals = counts.groupBy("cell").agg(F.sum("n"), F.sum("labels")).toArrow()
-        cells, n, labels = map(np.array, totals.columns)
+            cells, n, labels = map(np.array, counts.toArrow().columns)
         sums = np.zeros(shape, dtype=complex)
-        sums.put(cells, n + 1j * labels)
+        np.add.at(sums.reshape(-1), cells, n + 1j * labels)
         return sums.swapaxes(1, 2)
 
     def as_model(
@@ -217,14 +240,65 @@ class BinnedExamples:
         return kind.load(path)
 
 
-def _even_cuts(values: np.ndarray, weights: np.ndarray, n_bins: int) -> np.ndarray:
-    """Midpoints between ``values`` that make at most ``n_bins`` bins of about equal weight."""
+def mllib_thresholds(
+    examples: DataFrame,
+    order: DataFrame,
+    features: Sequence[str],
+    weight: str,
+    n_bins: int,
+    seed: int,
+) -> list[np.ndarray]:
+    """The thresholds that MLlib would try, so that a model does not depend on how it is grown.
+
+    Only equal ``examples`` share a ``ROW_HASH``. MLlib samples by position, so ``order`` holds
+    these hashes in the partitions and the order in which it would be given the examples. Where
+    it would make more than ``MAX_BINS`` bins, a feature gets ``n_bins`` even ones.
+    """
+    spark = examples.sparkSession
+    n_examples, n_rows = examples.agg(F.count("*"), F.sum(weight)).first()
+    n_bins = min(n_bins, n_examples)
+    share = min(max(_THRESHOLD_ROWS, n_bins**2) / n_examples, 1.0)
+    sample_seed = spark._jvm.org.apache.spark.util.random.XORShiftRandom(seed).nextInt()
+    drawn = order._jdf.javaRDD().sample(False, share, sample_seed)
+    drawn = DataFrame(spark._jsparkSession.createDataFrame(drawn, order._jdf.schema()), spark)
+    sample = examples.join(F.broadcast(drawn.groupBy(ROW_HASH).count()), ROW_HASH).distinct()
+    sample = sample.select(*features, F.col(weight) * F.col("count"))
+    *values, weights = map(np.array, sample.toArrow().columns)
+
+    def cuts_of(own: np.ndarray) -> np.ndarray:
+        # Whatever the sample lacks of its expected weight counts as zeros.
+        own, n = own[own != 0], weights[own != 0]
+        if (lacking := share * n_rows - n.sum()) > 1e-9:
+            own, n = np.append(own, 0), np.append(n, lacking)
+        cuts = _even_cuts(own, n, n_bins, share * n_rows)
+        return cuts if len(cuts) < MAX_BINS else _even_cuts(own, n, n_bins)
+
+    return list(map(cuts_of, values))
+
+
+def _hashed_thresholds(
+    examples: DataFrame, features: Sequence[str], n_rows: int, n_bins: int, weight: str | None
+) -> list[np.ndarray]:
+    one_in = F.lit(max(n_rows // max(_THRESHOLD_ROWS, n_bins**2), 1))
+    n = F.col(weight) if weight else F.lit(1)
+    sample = examples.where(F.pmod(ROW_HASH, one_in) < n).groupBy(*features)
+    *values, weights = map(np.array, sample.agg(F.sum(F.greatest(n, one_in))).toArrow().columns)
+    return [_even_cuts(own, weights, n_bins) for own in values]
+
+
+def _even_cuts(
+    values: np.ndarray, weights: np.ndarray, n_bins: int, total: float | None = None
+) -> np.ndarray:
+    """Midpoints between ``values`` that make at most ``n_bins`` bins of about equal weight.
+
+    If the bins are to share a given ``total``, any weight beyond it makes further bins.
+    """
     values, places = np.unique(values, return_inverse=True)
     middles = (values[:-1] + values[1:]) / 2
     if len(middles) < n_bins:
         return middles
     upto, cuts = np.bincount(places, weights).cumsum().tolist(), []
     for middle, before, after in zip(middles, upto, upto[1:]):
-        if (before + after) / 2 > (len(cuts) + 1) * upto[-1] / n_bins:
+        if (before + after) / 2 > (len(cuts) + 1) * (total or upto[-1]) / n_bins:
             cuts.append(middle)
     return np.array(cuts)

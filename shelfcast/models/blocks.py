@@ -72,10 +72,14 @@ class Blocks:
         """Scans that run in this context hand each full block to Python as soon as it is read."""
         return overridden(self.table.sparkSession, _SMALL_BATCHES)
 
+    @property
+    def max_tasks(self) -> int:
+        """The most tasks that a scan takes."""
+        return _TASKS_PER_CORE * self.table.sparkSession.sparkContext.defaultParallelism
+
     def scan(self, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
         """As ``DataFrame.mapInArrow`` on the examples."""
-        n_tasks = _TASKS_PER_CORE * self.table.sparkSession.sparkContext.defaultParallelism
-        parts = self.table.coalesce(n_tasks)
+        parts = self.table.coalesce(self.max_tasks)
         return parts.mapInArrow(lambda part: function(_unpacked(part)), schema)
 
     def count(self) -> int:

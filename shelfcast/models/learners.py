@@ -13,6 +13,7 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import (
     DecisionTreeRegressionModel,
     DecisionTreeRegressor,
+    GBTRegressionModel,
     GBTRegressor,
     RandomForestRegressionModel,
     RandomForestRegressor,
@@ -25,6 +26,7 @@ from shelfcast.models.binned_forest import (
     ROW_HASH,
     BinnedExamples,
     BinnedTree,
+    mllib_thresholds,
     tree_multipliers,
     trees_per_pass,
 )
@@ -148,12 +150,28 @@ class Tree:
 
 @dataclass(frozen=True)
 class BoostedTrees(Tree):
-    """A sum of shallow trees, each fitted to the errors that the earlier ones leave."""
+    """A sum of shallow trees, each fitted to the errors that the earlier ones leave.
+
+    Beyond ``CACHED_FIT_ROWS`` rows they are grown by ``binned_forest``, on MLlib's thresholds.
+    """
 
     max_depth: int = 4
     n_trees: int = 20
     step_size: float = 0.2
 
+    def _binned(self, examples: DataFrame, features: Sequence[str], n_rows: int) -> BinnedExamples:
+        examples = materialize(examples.drop(ROW_HASH), "examples")
+        examples = examples.withColumn(ROW_HASH, F.xxhash64(*examples.columns))
+        order = _deal(examples.select(ROW_HASH), [ROW_HASH], n_rows).sortWithinPartitions(ROW_HASH)
+        thresholds = mllib_thresholds(examples, order, features, WEIGHT, self.max_bins, self.seed)
+        return BinnedExamples(examples, features, n_rows, self.max_bins, LABEL, WEIGHT, thresholds)
+
+    def _grow(self, binned: BinnedExamples, n_rows: int) -> Model:
+        weights = [1.0] + [self.step_size] * (self.n_trees - 1)
+        trees = [BinnedTree(self.min_leaf) for _ in weights]
+        binned.boost(trees, self.max_depth, weights)
+        return binned.as_model(GBTRegressionModel, self._regressor(n_rows), trees, weights)
+
     def _regressor(self, n_rows: int) -> GBTRegressor:
         settings = self._tree_settings(n_rows)
         return GBTRegressor(maxIter=self.n_trees, stepSize=self.step_size, **settings)
@@ -233,9 +251,6 @@ def is_uncached(
     learner: Tree | Forest, rows: DataFrame, features: Sequence[str], n_rows: int
 ) -> bool:
     """Whether ``binned_forest`` grows the trees of ``learner`` on so many rows."""
-    if isinstance(learner, BoostedTrees):
-        # Boosted trees cannot share passes, so they read their examples too often to go uncached.
-        return False
     is_large = n_rows > CACHED_FIT_ROWS.of(rows.sparkSession)
     return is_large and trees_per_pass(len(features), learner.max_depth, learner.max_bins) > 0
 

@@ -53,6 +53,7 @@ BRANCH_ROWS = Setting("spark.shelfcast.branchRows", 125_000)
 
 # Binned trees on more rows than this are grown without caching them. The two plans use different
 # random numbers, so, unlike with the other limits, their results differ as those of two seeds do.
+# Boosting uses the same random numbers in both.
 CACHED_FIT_ROWS = Setting("spark.shelfcast.cachedFitRows", 1_000_000)
 
 # The rows in one partition of a table that is stored by id. Read when the table is created.
