@@ -1,7 +1,10 @@
 """Beyond the size that is cached, a forest's levels read blocks, in a bounded number of tasks."""
 
+from unittest import mock
+
 import pytest
 
+from shelfcast.models.binned_forest import BinnedExamples
 from shelfcast.models.forecaster import FOREST
 from shelfcast.queries import forecasts, raw_files
 from shelfcast.settings import CACHED_FIT_ROWS
@@ -22,3 +25,17 @@ def test_each_level_is_one_scan_of_blocks(spark, small_dir, query):
     assert len(levels) == FOREST.learner.max_depth
     assert all("Coalesce" in plan for plan in levels)
     assert not result.isEmpty()
+
+
+def test_a_forest_from_raw_files_scans_narrow_rows_and_needs_no_sketch(spark, small_dir):
+    grow, widths = BinnedExamples.grow, []
+
+    def measure_and_grow(binned, *arguments):
+        widths.extend(binned.blocks.table.selectExpr("sum(length(block)) / sum(n_rows)").first())
+        grow(binned, *arguments)
+
+    measuring = mock.patch.object(BinnedExamples, "grow", measure_and_grow)
+    with configured(spark, {CACHED_FIT_ROWS.key: 0}), measuring, executed_plans(spark) as plans:
+        assert not raw_files.forest_forecast_job(spark, small_dir).isEmpty()
+    assert len(widths) == 1 and widths[0] < 24
+    assert not any("approx_count_distinct" in plan for plan in plans)
